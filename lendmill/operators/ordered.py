@@ -47,30 +47,32 @@ def running_sum(value: str, include_current: bool = True) -> Running:
     return Running(F.expr(value), F.sum, F.sum, add, include_current)
 
 
-def running_min(value: str) -> Running:
+def running_min(value: str, include_current: bool = True) -> Running:
     """The smallest value of a SQL expression over the rows so far."""
-    return Running(F.expr(value), F.min, F.min, F.least)
+    return Running(F.expr(value), F.min, F.min, F.least, include_current)
+
+
+def latest(value: str) -> Running:
+    """The last non-null value of a SQL expression over the rows so far."""
+    return Running(F.expr(value), lambda column: F.max_by(column, _place_if_set(column)), _last_set, F.coalesce)
 
 
 def previous(value: str) -> Running:
     """The nearest non-null value of a SQL expression before the row."""
-    return _nearest(value, F.max_by, backwards=False)
+    return replace(latest(value), include_current=False)
 
 
 def following(value: str) -> Running:
     """The nearest non-null value of a SQL expression after the row."""
-    return _nearest(value, F.min_by, backwards=True)
+    return replace(previous(value), summarize=lambda column: F.min_by(column, _place_if_set(column)), backwards=True)
+
 
+def _place_if_set(column: Column) -> Column:
+    return F.when(column.isNotNull(), F.col("_place"))
 
-def _nearest(value: str, pick: Callable[[Column, Column], Column], backwards: bool) -> Running:
-    return Running(
-        F.expr(value),
-        summarize=lambda column: pick(column, F.when(column.isNotNull(), F.col("_place"))),
-        accumulate=lambda column: F.last(column, ignorenulls=True),
-        merge=F.coalesce,
-        include_current=False,
-        backwards=backwards,
-    )
+
+def _last_set(column: Column) -> Column:
+    return F.last(column, ignorenulls=True)
 
 
 @dataclass(frozen=True)
@@ -84,6 +86,10 @@ class OrderedRows:
     def rows(self) -> DataFrame:
         return self.ranged.drop("_range", "_place")
 
+    def in_blocks(self, block_rows: int) -> DataFrame:
+        """The rows, with a ``block`` number that at most ``block_rows`` consecutive ones share."""
+        return self.ranged.withColumn("block", F.expr(f"_place div {block_rows}")).drop("_range", "_place")
+
     def with_columns(self, **columns: Column) -> OrderedRows:
         """Add plain columns, for a later pass to accumulate."""
         return replace(self, ranged=self.ranged.withColumns(columns))

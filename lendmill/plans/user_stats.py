@@ -123,18 +123,29 @@ def live_positions(position_days: DataFrame) -> DataFrame:
     return position_days.where("active = 1 or greatest(supply_balance_usd, borrow_balance_usd) > 0")
 
 
-def user_stats(
-    sources: Sources, ledger: DataFrame, info: DataFrame, settings: Settings, since: date | None = None
-) -> DataFrame:
-    """The rows of the table from ``since`` on. Totals and debts always draw on the whole history."""
+def labelled_spells(spells: DataFrame, sources: Sources, settings: Settings, since: date | None = None) -> DataFrame:
+    """The table in its sparse form: the spells from ``since`` on, with their fees and labels."""
     return (
-        position_spells(ledger, sources["lending_events"])
-        .transform(open_spells, since)
+        open_spells(spells, since)
         .transform(fees_in_force, sources["fees_paid"])
         .transform(account_labels, sources["account_events"], sources["account_intervals"], settings.home_chain)
-        .transform(value_positions, info, settings.run_date)
+    )
+
+
+def published_days(spells: DataFrame, info: DataFrame, run_date: date) -> DataFrame:
+    """Expand labelled spells into the table's daily rows."""
+    return (
+        value_positions(spells, info, run_date)
         .transform(fee_columns)
         .transform(activity_flags)
         .transform(live_positions)
         .selectExpr(*SCHEMA.names)
     )
+
+
+def user_stats(
+    sources: Sources, ledger: DataFrame, info: DataFrame, settings: Settings, since: date | None = None
+) -> DataFrame:
+    """The rows of the table from ``since`` on. Totals and debts always draw on the whole history."""
+    spells = labelled_spells(position_spells(ledger, sources["lending_events"]), sources, settings, since)
+    return published_days(spells, info, settings.run_date)

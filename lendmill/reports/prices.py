@@ -1,0 +1,77 @@
+"""Reports built on minute quotes."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from lendmill.functions.amounts import scale_fixed_point
+from lendmill.functions.time import day_start, seconds_between, utc_day
+from lendmill.operators.ordered import in_order, latest
+from lendmill.operators.relational import union_all
+from lendmill.plans.ledger import quotes_of_markets
+from lendmill.sources.logs import LENDING_LOG, MARKET, TOKEN, lending_logs, market_tokens, usable_quotes
+from lendmill.sources.tables import SourceFolder, read_source
+
+MAX_QUOTE_AGE_SECONDS = 24 * 3_600
+
+
+def price_bars(quotes: DataFrame) -> DataFrame:
+    """One bar per token and quoted day. For the time-weighted price a quote holds until the next one or midnight."""
+    bar = [*TOKEN, "day"]
+    next_quote = F.lead("price_time").over(Window.partitionBy(*bar).orderBy("price_time"))
+    held = seconds_between("price_time", F.coalesce(next_quote, day_start(F.date_add("day", 1))))
+    return (
+        quotes.withColumn("day", utc_day("price_time"))
+        .withColumn("held", held)
+        .groupBy(*bar)
+        .agg(
+            F.expr("count(*) as quotes"),
+            F.expr("min_by(price, price_time) as open_price"),
+            F.expr("max(price) as high_price"),
+            F.expr("min(price) as low_price"),
+            F.expr("max_by(price, price_time) as close_price"),
+            F.expr("least(greatest(sum(price * held) / sum(held), min(price)), max(price)) as time_weighted_price"),
+        )
+    )
+
+
+def daily_price_bars(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Roll minute quotes up to daily open, high, low, close and time-weighted prices per token."""
+    return price_bars(usable_quotes(read_source(spark, source_dir, "prices_minute")))
+
+
+def value_at_latest_quote(
+    logs: DataFrame, markets: DataFrame, prices_minute: DataFrame, max_age_seconds: int = MAX_QUOTE_AGE_SECONDS
+) -> DataFrame:
+    """Price each action of a listed market at its token's latest quote, unless that is older than the limit.
+
+    Actions and quotes are merged in time order, so no action is ever paired with more than one quote.
+    """
+    shown = [*LENDING_LOG, "evt_name", "evt_block_time"]
+    actions = (
+        logs.where("amount > 0")
+        .join(market_tokens(markets), MARKET)
+        .select(*shown, "token", scale_fixed_point("amount", "decimals").alias("amount_token"))
+    )
+    quotes = usable_quotes(quotes_of_markets(prices_minute, markets)).selectExpr(
+        "blockchain as chain",
+        "contract_address as token",
+        "price_time as evt_block_time",
+        "struct(price_time as quote_time, price) as own_quote",
+    )
+    quotes_first = F.asc_nulls_first("evt_tx_hash")
+    merged = in_order(union_all([actions, quotes]), ["chain", "token"], ["evt_block_time", quotes_first])
+    recent = seconds_between("quote.quote_time", "evt_block_time") <= max_age_seconds
+    return (
+        merged.scan(quote=latest("own_quote"))
+        .rows.where("own_quote is null")
+        .withColumn("quote", F.when(recent, F.col("quote")))
+        .selectExpr(*shown, "quote.*", "amount_token * quote.price as amount_usd")
+    )
+
+
+def actions_at_latest_price(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Value each lending action at the latest quote of the past day, so a missing minute needs no daily price."""
+    sources = SourceFolder(spark, source_dir)
+    return value_at_latest_quote(lending_logs(sources["lending_events"]), sources["markets"], sources["prices_minute"])

@@ -13,6 +13,9 @@ from lendmill.operators.relational import first_per_key
 from lendmill.settings import ZERO_ADDRESS
 
 MARKET = ["chain", "contract_address"]
+POSITION = [*MARKET, "account"]
+HOLDER = [*MARKET, "holder"]
+TOKEN = ["blockchain", "contract_address"]
 
 LENDING_LOG = ["chain", "evt_tx_hash", "evt_index"]
 ACCRUAL_LOG = ["chain", "evt_block_number", "evt_index"]
@@ -66,6 +69,11 @@ def normalize_actions(events: DataFrame) -> DataFrame:
     return events.withColumns({"action": action, **picked, "day": utc_day("evt_block_time")})
 
 
+def account_actions(events: DataFrame) -> DataFrame:
+    """Of normalized events, those in which a known account moves a positive amount."""
+    return events.where("account is not null and amount > 0")
+
+
 def lending_logs(events: DataFrame) -> DataFrame:
     """Each lending log once, normalized, from the copy that arrived first."""
     return normalize_actions(first_per_key(events, LENDING_LOG, ["ingested_at", "source_table"]))
@@ -116,3 +124,15 @@ def transfer_legs(transfers: DataFrame) -> DataFrame:
     """Split transfers into a leg for each ``holder``, with ``sign`` 1 for the receiver and -1 for the sender."""
     legs = "inline(array(struct(to_address as holder, 1 as sign), struct(from_address as holder, -1 as sign)))"
     return transfers.selectExpr("*", legs).where(is_holder("holder"))
+
+
+def holder_moves(transfers: DataFrame, markets: DataFrame) -> DataFrame:
+    """The credits and debits of receipt tokens: each ``holder``'s signed ``delta``, with its time and ``day``."""
+    legs = transfer_legs(receipt_transfer_logs(transfers, markets))
+    return legs.selectExpr(*HOLDER, "block_time", "sign * amount as delta").withColumn("day", utc_day("block_time"))
+
+
+def usable_quotes(prices_minute: DataFrame) -> DataFrame:
+    """One positive ``price`` per token and quoted minute: the highest, where a minute is quoted twice."""
+    quotes = prices_minute.dropna(subset=TOKEN).where("price > 0")
+    return quotes.groupBy(*TOKEN, "price_time").agg(F.expr("max(price) as price"))
