@@ -106,3 +106,8 @@ def day_counts(warehouse: Warehouse) -> DataFrame:
     return stacked.groupBy("table_name", "day").agg(
         F.expr("count(*) as row_count"), F.expr("count(distinct vtoken_address) as market_count")
     )
+
+
+def expire_replaced_days(warehouse: Warehouse, restore_points: RestorePoints) -> DataFrame:
+    """Expire the week-old restore points of every published table, and account for all the tables' files."""
+    return union_all(restore_points.expire(table) for table in warehouse.tables.values() if table.is_built())

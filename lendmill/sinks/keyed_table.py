@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
 from lendmill.files import OwnFolders, StoragePath
-from lendmill.operators.relational import first_per_key, union_all
+from lendmill.operators.relational import first_per_key
+
+DELETED = "_deleted"
 
 _COMPLETE_MARKER = "_COMPLETE"
 
@@ -38,18 +40,18 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """The current row of every key."""
-        stored = StructType([*self.schema, StructField("_deleted", BooleanType()), StructField("_batch", LongType())])
+        stored = StructType([*self.schema, StructField(DELETED, BooleanType()), StructField("_batch", LongType())])
         versions = self.spark.read.schema(stored).parquet(*(folder.uri for folder in self._live_folders()))
-        return first_per_key(versions, self.keys, [F.desc("_batch")]).where("not _deleted").drop("_deleted", "_batch")
+        return first_per_key(versions, self.keys, [F.desc("_batch")]).where(f"not {DELETED}").drop(DELETED, "_batch")
+
+    def upsert(self, batch_id: int, rows: DataFrame) -> None:
+        """Apply a batch with at most one row per key. Batch numbers must rise; a replayed batch is ignored.
 
-    def upsert(self, batch_id: int, rows: DataFrame, deleted_keys: DataFrame | None = None) -> None:
-        """Apply a batch that has at most one row or deletion per key. Batch numbers must rise; replays are ignored."""
+        If the rows have a ``DELETED`` column, those in which it is true remove their key.
+        """
         if self.has_batch(batch_id):
             return
-        changes = [rows.selectExpr(*self.schema.names, "false as _deleted")]
-        if deleted_keys is not None:
-            changes.append(deleted_keys.selectExpr(*self.keys, "true as _deleted"))
-        self._write("changes", batch_id, union_all(changes))
+        self._write("changes", batch_id, rows)
         if len(self._live_folders()) > self.snapshot_every:
             self._snapshot(batch_id)
 
@@ -59,7 +61,7 @@ class KeyedTable:
         One generation of files is kept for readers that are still at work.
         """
         previous = max(self._complete("snapshots"), default=-1)
-        self._write("snapshots", batch_id, self.read().withColumn("_deleted", F.lit(False)))
+        self._write("snapshots", batch_id, self.read())
         for kind in ("changes", "snapshots"):
             for batch in self._complete(kind):
                 if batch < previous:
@@ -68,7 +70,9 @@ class KeyedTable:
     def _write(self, kind: str, batch_id: int, rows: DataFrame) -> None:
         folder = self._folder(kind, batch_id)
         self._own_folders.make(folder)
-        rows.withColumn("_batch", F.lit(batch_id).cast("long")).write.mode("overwrite").parquet(folder.uri)
+        deleted = DELETED if DELETED in rows.columns else f"false as {DELETED}"
+        stored = rows.selectExpr(*self.schema.names, deleted, f"{batch_id}L as _batch")
+        stored.write.mode("overwrite").parquet(folder.uri)
         (folder / _COMPLETE_MARKER).touch()
 
     def _folder(self, kind: str, batch_id: int) -> StoragePath:

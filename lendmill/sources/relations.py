@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,11 +47,11 @@ class Relation:
 def read_lending_events(
     spark: SparkSession, folder: str, single_chain_sources: Mapping[str, str] = SINGLE_CHAIN_SOURCES
 ) -> DataFrame:
-    """Stack the relations under ``<folder>/<source_table>/<evt_name>`` into the ``lending_events`` table."""
-    relations = [
-        Relation(path.parent.name, path.name, single_chain_sources.get(path.parent.name)).read(path)
-        for path in StoragePath(spark, folder).glob("[^_.]*/[^_.]*")
-    ]
+    """Stack the relations in ``<folder>/source_table=<source>/evt_name=<kind>`` into the ``lending_events`` table."""
+    relations = []
+    for path in StoragePath(spark, folder).glob("source_table=*/evt_name=*"):
+        source, kind = (unquote(part.name.partition("=")[2]) for part in (path.parent, path))
+        relations.append(Relation(source, kind, single_chain_sources.get(source)).read(path))
     no_rows = spark.range(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in _EVENTS))
     return union_all([no_rows, *relations])
 
