@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendmill.operators.relational import top_per_key
-from lendmill.sources.logs import LENDING_LOG, MARKET, lending_logs
+from lendmill.sources.logs import MARKET, lending_logs
 from lendmill.sources.tables import read_source
 
 STRATUM = [*MARKET, "evt_name"]
@@ -22,7 +22,7 @@ def stratified_sample(logs: DataFrame, per_stratum: int, salt: str) -> DataFrame
     sizes = logs.groupBy(*STRATUM).agg(F.expr("count(*) as stratum_logs"))
     weight = f"stratum_logs / least(stratum_logs, {per_stratum}) as weight"
     return drawn.join(sizes, STRATUM).selectExpr(
-        *LENDING_LOG, "contract_address", "evt_name", "ticket", "stratum_logs", weight
+        "chain", "evt_tx_hash", "evt_index", "contract_address", "evt_name", "ticket", "stratum_logs", weight
     )
 
 

@@ -26,6 +26,6 @@ def round_usd(value: str) -> Column:
     """Round a double to a tenth of a cent, halves away from zero.
 
     The built-in ``round`` turns each double into text first, which would dominate the cost of the largest table.
+    ``rint`` is one instruction, but takes halves to the even neighbour; the last digit of the factor tips them over.
     """
-    mills = f"(({value}) * 1000)"
-    return F.expr(f"if(abs({mills} - rint({mills})) = 0.5D, {mills} + signum({mills}) / 2, rint({mills})) / 1000 + 0D")
+    return F.expr(f"rint(({value}) * 1000.0000000000005D) / 1000 + 0D")

@@ -1,8 +1,10 @@
 """Exact arithmetic on raw amounts whose sums outgrow the 38 digits of a Spark decimal.
 
-A *wide* number is a struct of two decimals that stands for ``high * 10^24 + low``. Each part can be summed by an
-ordinary aggregate, in any order, so totals do not depend on partitioning, and equal amounts cancel to exactly 0.
-Arguments are column names or SQL expressions.
+A *wide* number is a struct of two decimals that stands for ``high * 10^27 + low``. Each part can be summed by an
+ordinary aggregate, in any order, so totals do not depend on partitioning, and equal amounts cancel to exactly 0. A
+sum has room for 10^11 amounts of any size. Arguments are column names or SQL expressions.
+
+Spark's unary minus and ``abs`` round a decimal to 34 digits. To change a raw amount's sign, multiply it by ``-1BD``.
 """
 
 from __future__ import annotations
@@ -10,15 +12,28 @@ from __future__ import annotations
 from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
-_BASE = f"{10**24}BD"
+_BASE = f"{10**27}BD"
+_PER_BASE = "1e-27BD"
+_MAX_HIGH = 10**11 - 1
 
 
 def _pair(high: str, low: str) -> Column:
     return F.expr(f"named_struct('high', cast({high} as decimal(38, 0)), 'low', cast({low} as decimal(38, 0)))")
 
 
+def _split(raw: str) -> tuple[str, str]:
+    """The two parts of a raw amount; the high one is null for the usual amount, which needs none.
+
+    It is found by multiplying, since dividing long decimals is over ten times slower.
+    """
+    is_large = f"({raw}) >= {_BASE} or ({raw}) <= -{_BASE}"
+    high = f"cast(greatest(least(bigint(({raw}) * {_PER_BASE}), {_MAX_HIGH}), -{_MAX_HIGH}) as decimal(28, 0))"
+    return f"if({is_large}, {high}, null)", f"if({is_large}, ({raw}) - {high} * {_BASE}, {raw})"
+
+
 def _summed_parts(raw: str) -> tuple[str, str]:
-    return f"sum(cast(({raw}) div {_BASE} as decimal(28, 0)))", f"sum(cast(({raw}) % {_BASE} as decimal(28, 0)))"
+    high, low = _split(raw)
+    return f"zeroifnull(sum({high}))", f"sum({low})"
 
 
 def _double(high: str, low: str) -> str:
@@ -26,9 +41,10 @@ def _double(high: str, low: str) -> str:
     return f"coalesce(double({exact}), double({high}) * double({_BASE}) + double({low}))"
 
 
-def _normalized(high: str, low: str) -> Column:
+def from_parts(high: str, low: str) -> Column:
+    """Join two parts into a normalized wide number. Normalized numbers compare and sort like their values."""
     rest = f"pmod({low}, {_BASE})"
-    return _pair(f"{high} + ({low} - {rest}) div {_BASE}", rest)
+    return _pair(f"{high} + bigint(({low} - {rest}) * {_PER_BASE})", rest)
 
 
 def exact_sum(raw: str) -> Column:
@@ -53,22 +69,18 @@ def running_total(wide: str, window: WindowSpec) -> Column:
 
 def widen(raw: str) -> Column:
     """A raw amount as a normalized wide number."""
-    return _normalized(f"({raw}) div {_BASE}", f"({raw}) % {_BASE}")
-
-
-def from_parts(high: str, low: str) -> Column:
-    """Join two parts into a normalized wide number. Normalized numbers compare and sort like their values."""
-    return _normalized(high, low)
+    high, low = _split(raw)
+    return from_parts(f"zeroifnull({high})", low)
 
 
 def add(left: str, right: str) -> Column:
     """The normalized sum of two wide numbers."""
-    return _normalized(f"{left}.high + {right}.high", f"({left}.low + {right}.low)")
+    return from_parts(f"{left}.high + {right}.high", f"({left}.low + {right}.low)")
 
 
 def subtract(left: str, right: str, times: int = 1) -> Column:
     """``left - times * right``, normalized."""
-    return _normalized(f"{left}.high - {times} * {right}.high", f"({left}.low - {times} * {right}.low)")
+    return from_parts(f"{left}.high - {times} * {right}.high", f"({left}.low - {times} * {right}.low)")
 
 
 def to_double(wide: str) -> Column:

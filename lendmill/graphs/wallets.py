@@ -87,14 +87,15 @@ def funding_reach(transfers: DataFrame, origins: DataFrame, task_edges: int = gr
     steps = materialize(
         transfers.join(origins.selectExpr("chain", "user_address as dst"), ["chain", "dst"], "left_anti")
         .join(origins.selectExpr("chain", "user_address as src", "true as is_origin"), ["chain", "src"], "left")
-        .selectExpr("market as graph", "src", "dst", "block_time as time", "is_origin is true as usable")
+        .selectExpr("market as graph", "src", "dst", "unix_micros(block_time) as time", "is_origin is true as usable")
         .distinct()
     )
     funded = steps.where("usable").selectExpr("graph", "dst as node", "usable").distinct()
     return (
         graph.earliest_arrivals(steps, task_edges)
         .join(funded, graph.NODE, "left")
-        .selectExpr("graph.*", "node as address", "reached_at as first_reached_at", "usable is true as direct")
+        .withColumn("first_reached_at", F.timestamp_micros("reached_at"))
+        .selectExpr("graph.*", "node as address", "first_reached_at", "usable is true as direct")
     )
 
 

@@ -34,6 +34,19 @@ FLAGGED_SHARE = 0.01
 # Added to every variance, so that a measure which hardly ever varies cannot make the distance infinite.
 _VARIANCE_FLOOR = 0.01
 
+# The distance between the outer quartiles of a normal distribution, in standard deviations.
+_NORMAL_QUARTILE_RANGE = 1.349
+
+
+def usual_sizes(actions: DataFrame) -> DataFrame:
+    """The ``usual_size`` and ``size_spread`` per market and action, from quartiles, which outliers cannot inflate.
+
+    Sizes are logarithms, so rounding leaves few distinct values for the exact percentile to keep count of.
+    """
+    quartiles = actions.groupBy(*MARKET, "action").agg(F.expr("percentile(round(size, 1), array(0.25, 0.5, 0.75)) as q"))
+    spread = f"sqrt(pow((q[2] - q[0]) / {_NORMAL_QUARTILE_RANGE}, 2) + {_VARIANCE_FLOOR})"
+    return quartiles.selectExpr(*MARKET, "action", "q[1] as usual_size", f"{spread} as size_spread")
+
 
 def account_days(lending_events: DataFrame, transfers: DataFrame, markets: DataFrame) -> DataFrame:
     """The measures of every account and active day, over all chains, with each log counted once.
@@ -54,11 +67,8 @@ def account_days(lending_events: DataFrame, transfers: DataFrame, markets: DataF
     actions = materialize(
         union_all([lending.selectExpr(*shared), legs.where(is_holder("counterparty")).selectExpr(*shared, "counterparty")])
     )
-    usual = actions.groupBy(*MARKET, "action").agg(
-        F.expr("avg(size) as usual_size"), F.expr(f"sqrt(var_pop(size) + {_VARIANCE_FLOOR}) as size_spread")
-    )
     return (
-        actions.join(usual, [*MARKET, "action"], "left")
+        actions.join(usual_sizes(actions), [*MARKET, "action"], "left")
         .withColumn("relative_size", F.expr("(size - usual_size) / size_spread"))
         .groupBy("account", "day")
         .agg(*(F.expr(f"{aggregate} as {name}") for name, aggregate in MEASURES.items()))

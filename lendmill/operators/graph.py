@@ -131,9 +131,9 @@ def _lowest_reachable(edges: DataFrame, draw: int) -> DataFrame:
 def earliest_arrivals(edges: DataFrame, task_edges: int = TASK_EDGES) -> DataFrame:
     """The earliest time, ``reached_at``, at which a trail ends at each ``node``.
 
-    A trail starts with an edge marked ``usable`` and goes on along edges whose ``time`` never falls. Each graph is
-    cut by time into blocks of at most ``task_edges``, and a pass follows trails to their end within every block, so
-    passes are spent only on crossing from block to block. Edges that can no longer improve on an arrival drop out.
+    A trail starts with an edge marked ``usable`` and goes on along edges whose numeric ``time`` never falls. Each
+    graph is cut by time into blocks of at most ``task_edges``, and a pass follows trails to their end within every
+    block, so passes are spent only on crossing between blocks. Edges that can no longer improve an arrival drop out.
     """
     edges = in_order(edges, ["graph"], ["time", "src", "dst"]).in_blocks(task_edges)
     reached = edges.selectExpr("graph", "dst as node", "time as reached_at").limit(0)

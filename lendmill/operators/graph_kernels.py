@@ -45,7 +45,7 @@ def _depth_first(start, neighbours: dict, seen: set) -> list:
 
 def spread_in_time(edges: pa.Table) -> pa.Table:
     """The ``graph``, ``node`` and earliest ``reached_at`` of each node that the ``usable`` edges lead to in time."""
-    times, targets = edges["time"].cast(pa.int64()).to_pylist(), edges["dst"].to_pylist()
+    times, targets = edges["time"].to_pylist(), edges["dst"].to_pylist()
     leaving, frontier = defaultdict(list), []
     for edge, (src, usable) in enumerate(zip(edges["src"].to_pylist(), edges["usable"].to_pylist())):
         (frontier if usable else leaving[src]).append((times[edge], edge))

@@ -32,9 +32,15 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str | Co
     return top_per_key(rows, keys, order, 1, "_place").drop("_place")
 
 
+def partition_evenly(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Hash rows into the session's full number of partitions. Spark would merge small ones, even if about to grow."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def broadcast_if_small(rows: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark a stored table for broadcast if a count shows it to be small; otherwise it is joined by shuffle.
+    """Mark rows for broadcast if a count shows them to be few; otherwise they are joined by shuffle.
 
-    The planner judges by bytes on disk, which overstates a table of many tiny day files.
+    For rows that are cheap to count but whose size the planner overestimates. By the time that it found out, the
+    large side of the join would have been shuffled already.
     """
     return F.broadcast(rows) if rows.count() <= row_limit else rows

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from lendmill.operators.relational import union_all
 from lendmill.plans.period import ALL_HISTORY, Period
 from lendmill.plans.tables import TABLES, Build, Warehouse, with_upstream
+from lendmill.session import side_by_side
 from lendmill.settings import Settings
 from lendmill.sinks.compaction import compact
 from lendmill.sinks.restore_points import RestorePoints
@@ -26,7 +27,7 @@ REFRESH_DAYS = 2
 class BackfillError(RuntimeError):
     """Some tables failed. Those in neither ``failed`` nor ``skipped`` were written."""
 
-    def __init__(self, failed: dict[str, Exception], skipped: list[str]) -> None:
+    def __init__(self, failed: dict[str, BaseException], skipped: list[str]) -> None:
         super().__init__(f"failed: {', '.join(failed)}; skipped: {', '.join(skipped) or 'none'}")
         self.failed = failed
         self.skipped = skipped
@@ -48,23 +49,32 @@ def backfill(
 
     With ``restore_points``, the days about to be replaced are copied aside first.
     """
-    names = with_upstream(tables)
-    sources.check(dict.fromkeys(source for name in names for source in TABLES[name].sources))
-
-    failed: dict[str, Exception] = {}
-    skipped: list[str] = []
-    for name in names:
-        if any(needed in failed or needed in skipped for needed in TABLES[name].depends_on):
-            log.warning("Skipping %s, as a table that it reads was not built", name)
-            skipped.append(name)
-            continue
-        try:
-            _publish(name, sources, warehouse, settings, cutoff, restore_points)
-        except Exception as error:
-            log.exception("Building %s failed", name)
-            failed[name] = error
+    waiting = with_upstream(tables)
+    sources.check(source for name in waiting for source in TABLES[name].sources)
+
+    def publish(name: str) -> None:
+        table = warehouse.tables[name]
+        exists = table.is_built()
+        period = Period(since=cutoff) if exists else ALL_HISTORY
+        log.info("Building %s from %s", name, period.since or "the beginning")
+        if exists and restore_points is not None:
+            restore_points.save(table, cutoff)
+        TABLES[name].write(Build(sources, warehouse.read, settings, period), table)
+        table.mark_built()
+        compact(table, period.since)
+
+    built: set[str] = set()
+    failed: dict[str, BaseException] = {}
+    while ready := [name for name in waiting if built.issuperset(TABLES[name].depends_on)]:
+        for name, outcome in side_by_side(sources.spark, publish, ready).items():
+            waiting.remove(name)
+            if error := outcome.exception():
+                log.error("Building %s failed", name, exc_info=error)
+                failed[name] = error
+            else:
+                built.add(name)
     if failed:
-        raise BackfillError(failed, skipped) from next(iter(failed.values()))
+        raise BackfillError(failed, skipped=waiting) from next(iter(failed.values()))
 
 
 def refresh(
@@ -78,25 +88,6 @@ def refresh(
     backfill(sources, warehouse, settings, settings.run_date - timedelta(days=REFRESH_DAYS), tables, restore_points)
 
 
-def _publish(
-    name: str,
-    sources: Sources,
-    warehouse: Warehouse,
-    settings: Settings,
-    cutoff: date,
-    restore_points: RestorePoints | None,
-) -> None:
-    table = warehouse.tables[name]
-    exists = table.is_built()
-    period = Period(since=cutoff) if exists else ALL_HISTORY
-    log.info("Building %s from %s", name, period.since or "the beginning")
-    if exists and restore_points is not None:
-        restore_points.save(table, cutoff)
-    table.replace_days(TABLES[name].rows(Build(sources, warehouse.read, settings, period)))
-    table.mark_built()
-    compact(table, period.since)
-
-
 def day_counts(warehouse: Warehouse) -> DataFrame:
     """From storage, the rows and distinct markets of every published table and day."""
     stacked = union_all(

@@ -47,8 +47,7 @@ def backfill_ledger_by_month(sources: Sources, warehouse: Warehouse, settings: S
     unfinished = [month for month in _months_with_actions(sources, settings) if month not in finished]
     for month in unfinished:
         log.info("Run %d writes the ledger of %s", run, f"{month:%Y-%m}")
-        build = Build(sources, warehouse.read, settings, Period(month, next_month(month)))
-        table.replace_days(TABLES[LEDGER].rows(build))
+        TABLES[LEDGER].write(Build(sources, warehouse.read, settings, Period(month, next_month(month))), table)
         (table.path / _PROGRESS_FOLDER / f"{month}.{run}").touch()
     table.mark_built()
     return unfinished

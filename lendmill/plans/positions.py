@@ -11,9 +11,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendmill.functions.amounts import round_usd, scale_fixed_point
+from lendmill.functions.amounts import round_usd
 from lendmill.operators.relational import broadcast_if_small
-from lendmill.operators.temporal import by_day, date_spine, overlay, validity_intervals
+from lendmill.operators.temporal import by_day, cut_into_weeks, date_spine, overlay, validity_intervals
+from lendmill.sinks.day_table import rebalance_days
 from lendmill.sources.logs import LENDING_ACTIONS, normalize_actions
 from lendmill.sources.tables import read_source
 
@@ -104,19 +105,27 @@ def position_spells(ledger: DataFrame, lending_events: DataFrame) -> DataFrame:
     return overlay(spells, end_of_day_debt(lending_events).drop("chain"), HOLDING)
 
 
+def arrange_by_week(spells: DataFrame, run_date: date) -> DataFrame:
+    """Cut spells into weeks and spread these evenly over tasks, ready to be expanded.
+
+    A task then grows at most sevenfold and holds whole days, so the daily rows are written without being shuffled.
+    """
+    return rebalance_days(cut_into_weeks(spells, run_date), "week")
+
+
 def value_positions(spells: DataFrame, info: DataFrame, run_date: date) -> DataFrame:
     """Expand spells into days through ``run_date``, and value each at that day's exchange rate and price.
 
     Flows show on their own day and are null on idle days. On an unpriced day the balances are null.
     """
     market_days = broadcast_if_small(info).selectExpr(
-        "day", "vtoken_address", "exchange_rate", "price", "underlying_token_decimals"
+        "day", "vtoken_address", "exchange_rate", "price", "power(10, underlying_token_decimals) as raw_per_token"
     )
     own_day = {name: F.expr(f"if(day = flow_day, {name}, null)") for name in DAILY_FLOWS}
     in_tokens = {
         "net_daily_flow": F.expr("if(day = flow_day, net_vtoken_flow, null) * exchange_rate"),
         "supply_balance": F.expr("vtoken_balance * exchange_rate"),
-        "borrow_balance": scale_fixed_point("borrow_balance_raw", "underlying_token_decimals"),
+        "borrow_balance": F.expr("borrow_balance_raw / raw_per_token"),
     }
     in_usd = {f"{balance}_usd": round_usd(f"{balance} * price") for balance in ("supply_balance", "borrow_balance")}
     return (
@@ -129,7 +138,8 @@ def value_positions(spells: DataFrame, info: DataFrame, run_date: date) -> DataF
 
 def position_balances(ledger: DataFrame, info: DataFrame, lending_events: DataFrame, run_date: date) -> DataFrame:
     """Every position on every day from its first action through ``run_date``, idle and emptied ones included."""
-    return value_positions(position_spells(ledger, lending_events), info, run_date).selectExpr(*BALANCE_COLUMNS)
+    spells = arrange_by_week(position_spells(ledger, lending_events), run_date)
+    return value_positions(spells, info, run_date).selectExpr(*BALANCE_COLUMNS)
 
 
 def position_debt_history(spark: SparkSession, source_dir: str) -> DataFrame:

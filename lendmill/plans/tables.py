@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 from lendmill.plans import ledger, market_info, market_stats, user_stats
 from lendmill.plans.period import ALL_HISTORY, Period
 from lendmill.settings import Settings
-from lendmill.sinks.day_table import DayTable
+from lendmill.sinks.day_table import DayTable, rebalance_days, spread_days
 from lendmill.sources.tables import SourceFolder, Sources
 from lendmill.workspace import materialize
 
@@ -33,17 +33,24 @@ class Build:
 
 @dataclass(frozen=True)
 class PublishedTable:
+    """How a table is made. ``arrange`` spreads its rows over the writing tasks, unless ``make_rows`` already does."""
+
     schema: StructType
     sources: tuple[str, ...]
     depends_on: tuple[str, ...]
     make_rows: Callable[[Build], DataFrame]
+    arrange: Callable[[DataFrame, str], DataFrame] | None = None
     day_column: str = "day"
-    small_days: bool = False
 
     def rows(self, build: Build) -> DataFrame:
         """The rows of the build's period. The period is applied last, so it never restarts a running total."""
         return build.period.days_of(self.make_rows(build), self.day_column)
 
+    def write(self, build: Build, table: DayTable) -> None:
+        """Replace the stored days that the build has rows for."""
+        rows = self.rows(build)
+        table.replace_days(self.arrange(rows, self.day_column) if self.arrange else rows)
+
 
 # In dependency order.
 TABLES = {
@@ -52,20 +59,21 @@ TABLES = {
         sources=("markets", "prices_day", "rate_calls", "parameter_events"),
         depends_on=(),
         make_rows=lambda build: market_info.market_info(build.sources, build.settings),
-        small_days=True,
+        arrange=spread_days,
     ),
     MARKET_STATS: PublishedTable(
         market_stats.SCHEMA,
         sources=("lending_events", "accruals", "liquidations"),
         depends_on=(MARKET_INFO,),
         make_rows=lambda build: market_stats.market_stats(build.sources, build.upstream(MARKET_INFO), build.settings),
-        small_days=True,
+        arrange=spread_days,
     ),
     LEDGER: PublishedTable(
         ledger.SCHEMA,
         sources=("markets", "lending_events", "token_transfers", "prices_minute", "account_intervals"),
         depends_on=(MARKET_INFO,),
         make_rows=lambda build: ledger.ledger(build.sources, build.upstream(MARKET_INFO), build.settings, build.period),
+        arrange=rebalance_days,
         day_column="evt_block_date",
     ),
     USER_STATS: PublishedTable(
@@ -91,8 +99,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, folder: str) -> None:
         root = str(folder).rstrip("/")
         self.tables = {
-            name: DayTable(spark, f"{root}/{name}", table.schema, table.day_column, table.small_days)
-            for name, table in TABLES.items()
+            name: DayTable(spark, f"{root}/{name}", table.schema, table.day_column) for name, table in TABLES.items()
         }
 
     def read(self, name: str) -> DataFrame:
@@ -109,6 +116,7 @@ class Unpublished:
 
     def rows(self, name: str) -> DataFrame:
         """A table as a lazy plan, so that Spark computes only the columns that are used."""
+        self.sources.check(source for table in with_upstream([name]) for source in TABLES[table].sources)
         return TABLES[name].rows(self._build)
 
     def computed(self, name: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from lendmill.operators.temporal import non_empty, overlay, validity_intervals
 from lendmill.plans import labels
-from lendmill.plans.positions import HOLDING, position_spells, value_positions
+from lendmill.plans.positions import HOLDING, arrange_by_week, position_spells, value_positions
 from lendmill.settings import Settings
 from lendmill.sources.logs import LENDING_ACTIONS
 from lendmill.sources.schemas import DATE, DOUBLE, INT, LONG, TEXT, columns
@@ -146,6 +146,6 @@ def published_days(spells: DataFrame, info: DataFrame, run_date: date) -> DataFr
 def user_stats(
     sources: Sources, ledger: DataFrame, info: DataFrame, settings: Settings, since: date | None = None
 ) -> DataFrame:
-    """The rows of the table from ``since`` on. Totals and debts always draw on the whole history."""
+    """The rows of the table from ``since`` on, arranged by day. Totals and debts draw on the whole history."""
     spells = labelled_spells(position_spells(ledger, sources["lending_events"]), sources, settings, since)
-    return published_days(spells, info, settings.run_date)
+    return published_days(arrange_by_week(spells, settings.run_date), info, settings.run_date)

@@ -10,7 +10,7 @@ from lendmill.functions.time import day_start, seconds_between, utc_day
 from lendmill.operators.ordered import in_order, latest
 from lendmill.operators.relational import union_all
 from lendmill.plans.ledger import quotes_of_markets
-from lendmill.sources.logs import LENDING_LOG, MARKET, TOKEN, lending_logs, market_tokens, usable_quotes
+from lendmill.sources.logs import MARKET, TOKEN, lending_logs, market_tokens, usable_quotes
 from lendmill.sources.tables import SourceFolder, read_source
 
 MAX_QUOTE_AGE_SECONDS = 24 * 3_600
@@ -48,7 +48,7 @@ def value_at_latest_quote(
 
     Actions and quotes are merged in time order, so no action is ever paired with more than one quote.
     """
-    shown = [*LENDING_LOG, "evt_name", "evt_block_time"]
+    shown = ["chain", "evt_tx_hash", "evt_index", "evt_name", "evt_block_time"]
     actions = (
         logs.where("amount > 0")
         .join(market_tokens(markets), MARKET)

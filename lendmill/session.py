@@ -1,9 +1,11 @@
-"""A Spark session with the options that suit these jobs. The jobs give the same rows in any session."""
+"""Spark sessions with the options that suit these jobs. The jobs give the same rows in any session."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 RECOMMENDED_OPTIONS = {
@@ -43,3 +45,12 @@ def local_session(cores: int, options: Mapping[str, str] | None = None) -> Spark
             **(options or {}),
         }
     )
+
+
+def side_by_side(spark: SparkSession, work: Callable[[str], object], names: Iterable[str]) -> dict[str, Future]:
+    """Run ``work`` for all names at once, so that their Spark jobs share the cluster, and return when all have ended.
+
+    The jobs stay in the caller's job group, and can be cancelled with it.
+    """
+    with ThreadPoolExecutor() as pool:
+        return {name: pool.submit(inheritable_thread_target(spark)(work), name) for name in names}

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import math
 from datetime import date
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,32 +29,39 @@ def day_sizes(table: DayTable, file_bytes: int = FILE_BYTES) -> DataFrame:
 def compact(table: DayTable, since: date | None = None, file_bytes: int = FILE_BYTES) -> list[date | None]:
     """Rewrite the fragmented days from ``since`` on in place, and return them. Other days are not even read."""
     sizes = day_sizes(table, file_bytes)
-    fragmented = sizes.where(f"files > files_needed and bytes / files < {file_bytes * SMALL_FILE_SHARE}")
     if since is not None:
-        fragmented = fragmented.where(F.col("day") >= since)
-    days = [row.day for row in fragmented.select("day").collect()]
+        sizes = sizes.where(F.col("day") >= since)
+    fragmented = sizes.where(f"files > files_needed and bytes / files < {file_bytes * SMALL_FILE_SHARE}").toArrow()
+    days = fragmented["day"].to_pylist()
     if days:
         day = F.col(table.day_column)
         chosen = day.isin([value for value in days if value is not None]) | (day.isNull() & F.lit(None in days))
-        table.write_arranged(_merged(table, table.read().where(chosen), fragmented))
+        table.replace_days(_dealt_into_files(table.read().where(chosen), table.day_column, fragmented, file_bytes))
     return days
 
 
 def compact_into(table: DayTable, folder: str, file_bytes: int = FILE_BYTES) -> DayTable:
     """Write a compacted copy of the whole table to ``folder``, leaving the original as it is."""
     copy = table.at(folder)
-    copy.write_arranged(_merged(table, table.read(), day_sizes(table, file_bytes)))
+    sizes = day_sizes(table, file_bytes).toArrow()
+    copy.replace_days(_dealt_into_files(table.read(), table.day_column, sizes, file_bytes))
     copy.mark_built()
     return copy
 
 
-def _merged(table: DayTable, rows: DataFrame, sizes: DataFrame) -> DataFrame:
-    """Arrange stored rows so that each day is written as the number of files that it needs.
+def _dealt_into_files(rows: DataFrame, day_column: str, sizes: pa.Table, file_bytes: int) -> DataFrame:
+    """Arrange stored rows so that each day is written as exactly the number of files that it needs.
 
-    Rows are dealt out by their place in storage. Unlike their content that is unique, and unlike a random number it
-    is the same when a task is retried. ``sizes`` has one row per day, which bounds its broadcast.
+    The files to be are numbered through and handed to the tasks in turn. A row picks one of its day's by its place in
+    storage: unlike its content that is unique, and unlike a random number it is the same when a task is retried.
+    ``sizes`` has one row per day, which bounds its broadcast.
     """
-    placed = rows.withColumn("_ticket", F.xxhash64("_metadata.file_path", "_metadata.row_index"))
-    needed = F.broadcast(sizes.selectExpr("day as _day", "files_needed as _files"))
-    dealt = placed.join(needed, F.col(table.day_column).eqNullSafe(F.col("_day")))
-    return dealt.repartition(table.day_column, F.pmod("_ticket", "_files"))
+    spark = rows.sparkSession
+    files = sizes["files_needed"].to_numpy()
+    tasks = max(spark.sparkContext.defaultParallelism, math.ceil(sizes["bytes"].to_numpy().sum() / file_bytes))
+    numbering = spark.createDataFrame(pa.table({"_day": sizes["day"], "_files": files, "_first": files.cumsum() - files}))
+    return (
+        rows.withColumn("_ticket", F.xxhash64("_metadata.file_path", "_metadata.row_index"))
+        .join(F.broadcast(numbering), F.col(day_column).eqNullSafe(F.col("_day")))
+        .repartitionById(tasks, F.expr(f"int((_first + pmod(_ticket, _files)) % {tasks})"))
+    )

@@ -10,26 +10,34 @@ from lendmill.files import StoragePath
 
 _BUILT_MARKER = "_BUILT"
 
+# Enough shuffle partitions for days to rarely share one. Spark then merges small days into tasks and splits only the
+# large ones; splitting a partition of several days would cut each of them into small files.
+_DAY_PARTITIONS = 1_024
+
+
+def spread_days(rows: DataFrame, day_column: str) -> DataFrame:
+    """Arrange rows so that all cores write, and each day becomes one file. For tables whose days are small."""
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, day_column)
 
-class DayTable:
-    """A day-partitioned table with a declared schema. It expects one writer at a time.
 
-    ``small_days`` says that a day has a bounded number of rows, as in tables with a row per market and day.
-    """
+def rebalance_days(rows: DataFrame, day_column: str) -> DataFrame:
+    """Arrange rows so that each day is written by as many tasks, and as many files, as its size calls for."""
+    return rows.hint("rebalance", _DAY_PARTITIONS, day_column)
 
-    def __init__(
-        self, spark: SparkSession, folder: str, schema: StructType, day_column: str = "day", small_days: bool = False
-    ) -> None:
+
+class DayTable:
+    """A day-partitioned table with a declared schema. It expects one writer at a time."""
+
+    def __init__(self, spark: SparkSession, folder: str, schema: StructType, day_column: str = "day") -> None:
         self.spark = spark
         self.path = StoragePath(spark, str(folder))
         self.schema = schema
         self.day_column = day_column
-        self.small_days = small_days
         self._scan: DataFrame | None = None
 
     def at(self, folder: str) -> DayTable:
         """A table of the same shape in another folder."""
-        return DayTable(self.spark, folder, self.schema, self.day_column, self.small_days)
+        return DayTable(self.spark, folder, self.schema, self.day_column)
 
     def is_built(self) -> bool:
         """Whether a full build has ever finished. Files alone may be the remains of one that failed."""
@@ -53,18 +61,9 @@ class DayTable:
     def replace_days(self, rows: DataFrame) -> None:
         """Replace each day that ``rows`` has, the null day included, and leave all other days' files alone.
 
-        A large day is split over as many tasks and files as its size calls for.
-        """
-        if self.small_days:
-            self.write_arranged(rows.repartition(self.spark.sparkContext.defaultParallelism, self.day_column))
-        else:
-            self.write_arranged(rows.hint("rebalance", self.day_column))
-
-    def write_arranged(self, rows: DataFrame) -> None:
-        """Like ``replace_days``, for rows that the caller has already spread over tasks.
-
-        Spark stages the new files and swaps the days in only when every task has succeeded, so the stored days stay
-        readable meanwhile, also to the job that replaces them.
+        Every task writes a file for each of its days, so the rows should be arranged by day first. Spark stages the
+        files and swaps the days in only when all tasks have succeeded. The stored days stay readable meanwhile, even
+        to the job that replaces them.
         """
         writer = rows.selectExpr(*self.schema.names).to(self.schema).write.partitionBy(self.day_column)
         writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path.uri)

@@ -35,7 +35,7 @@ class RestorePoints:
         folder = _folder(table, taken_at)
         self._own_folders.make(folder)
         copy = table.at(folder.uri)
-        copy.write_arranged(table.read().where(F.col(table.day_column) >= since))
+        copy.replace_days(table.read().where(F.col(table.day_column) >= since))
         copy.mark_built()
         return taken_at
 
@@ -44,7 +44,7 @@ class RestorePoints:
         copy = table.at(_folder(table, taken_at).uri)
         if not copy.is_built():
             raise ValueError(f"{table.path.name} has no complete restore point of {taken_at}")
-        table.write_arranged(copy.read())
+        table.replace_days(copy.read())
 
     def expire(self, table: DayTable, retention: timedelta = RETENTION) -> DataFrame:
         """Remove the copies older than ``retention`` that were made here, and account for all the table's files.

@@ -17,9 +17,11 @@ POSITION = [*MARKET, "account"]
 HOLDER = [*MARKET, "holder"]
 TOKEN = ["blockchain", "contract_address"]
 
-LENDING_LOG = ["chain", "evt_tx_hash", "evt_index"]
-ACCRUAL_LOG = ["chain", "evt_block_number", "evt_index"]
-TRANSFER_LOG = ["chain", "tx_hash", "evt_index"]
+# What identifies a log. The most varied column comes first, as Spark sorts by a prefix of the first key alone and
+# compares whole rows only on a tie.
+LENDING_LOG = ["evt_tx_hash", "evt_index", "chain"]
+ACCRUAL_LOG = ["evt_block_number", "evt_index", "chain"]
+TRANSFER_LOG = ["tx_hash", "evt_index", "chain"]
 
 EVENT_ORDER = ["evt_block_time", "evt_index", "evt_tx_hash"]
 
@@ -107,12 +109,15 @@ def in_listed_markets(logs: DataFrame, markets: DataFrame) -> DataFrame:
 
 
 def receipt_transfer_logs(transfers: DataFrame, markets: DataFrame) -> DataFrame:
-    """Each transfer of a market's receipt token once, if its first copy moves a positive amount.
+    """Each transfer log once, if its first copy moves a positive amount of a market's receipt token.
 
-    All copies of a log name the contract that emitted it, so unrelated tokens, which are most of the table, are
-    dropped before the shuffle. Copies may disagree on the amount, which is therefore tested afterwards.
+    Copies may disagree, so every row has a say in which is the first. Those of no further interest, which are most
+    of the table, take only their identity through the shuffle.
     """
-    return first_per_key(in_listed_markets(transfers, markets), TRANSFER_LOG, ["ingested_at"]).where("amount > 0")
+    listed = keyed_markets(markets).selectExpr(*MARKET, "true as is_listed").distinct()
+    move = "if(is_listed and amount > 0, struct(contract_address, block_time, from_address, to_address, amount), null)"
+    copies = transfers.join(listed, MARKET, "left").selectExpr(*TRANSFER_LOG, "ingested_at", f"{move} as move")
+    return first_per_key(copies, TRANSFER_LOG, ["ingested_at"]).where("move is not null").select(*TRANSFER_LOG, "move.*")
 
 
 def is_holder(address: str) -> Column:

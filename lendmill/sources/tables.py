@@ -7,6 +7,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lendmill.session import side_by_side
 from lendmill.sources.schemas import SOURCE_SCHEMAS, SchemaError, check_schema
 
 
@@ -28,14 +29,14 @@ class Sources(ABC):
 
     def check(self, names: Iterable[str]) -> None:
         """Open all the named tables, and report the faults of all of them in one ``SchemaError``."""
-        problems = []
-        for name in names:
+        faults = []
+        for opened in side_by_side(self.spark, self.__getitem__, sorted(set(names))).values():
             try:
-                self[name]
+                opened.result()
             except SchemaError as error:
-                problems.append(str(error))
-        if problems:
-            raise SchemaError("\n".join(problems))
+                faults.append(str(error))
+        if faults:
+            raise SchemaError("\n".join(faults))
 
 
 class SourceFolder(Sources):

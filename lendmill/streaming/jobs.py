@@ -17,7 +17,6 @@ from lendmill.plans.prices import mask_price_spikes
 from lendmill.settings import DEFAULTS, Settings
 from lendmill.sources.logs import (
     HOLDER,
-    LENDING_LOG,
     MARKET,
     exclude_markets,
     in_listed_markets,
@@ -82,7 +81,7 @@ def minute_valuation(
     lending_events: DataFrame, prices_minute: DataFrame, markets: DataFrame, folder: str, settings: Settings = DEFAULTS
 ) -> StreamJob:
     """Value each lending action with every quote of its minute, whichever of the two arrives first."""
-    shown = [*LENDING_LOG, "evt_name", "evt_block_time"]
+    shown = ["chain", "evt_tx_hash", "evt_index", "evt_name", "evt_block_time"]
     actions = (
         normalize_actions(lending_events)
         .where("amount > 0")

@@ -70,3 +70,8 @@ def values(rows: DataFrame, *names: str) -> list[tuple]:
     """The named columns as sorted tuples, nulls first. Timestamps come out in UTC."""
     table = rows.select(*names).orderBy(*names).toArrow()
     return list(zip(*(column.to_pylist() for column in table.columns)))
+
+
+def data_files(folder: Path) -> dict[str, set[str]]:
+    """The names of a table's Parquet files, by the folder of their day."""
+    return {day.name: {file.name for file in day.glob("*.parquet")} for day in Path(folder).glob("*=*")}

@@ -5,10 +5,22 @@ import os
 from pathlib import Path
 
 import pytest
+from hypothesis import HealthCheck, settings
 
 from lendmill.session import local_session
 from tests.rows import write_sources
 
+# Every example runs Spark jobs, so the properties take few examples, each with many rows.
+settings.register_profile("spark", max_examples=5, deadline=None, derandomize=True, suppress_health_check=HealthCheck)
+settings.load_profile("spark")
+
+# Small data then behaves like large data: several partitions after each shuffle, and no automatic broadcasts.
+CLUSTER_LIKE_OPTIONS = {
+    "spark.sql.shuffle.partitions": "7",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+}
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -45,14 +57,7 @@ def spark_options(spark):
 
 @pytest.fixture
 def as_on_a_cluster(spark_options):
-    """Make small data behave like large data: several partitions after each shuffle, and no automatic broadcasts."""
-    spark_options(
-        {
-            "spark.sql.shuffle.partitions": "7",
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-        }
-    )
+    spark_options(CLUSTER_LIKE_OPTIONS)
 
 
 @pytest.fixture(scope="session")

@@ -160,3 +160,28 @@ def account_event(kind: str, user: str | None, time: datetime, **columns) -> dic
 def redelivered(row: dict, hours_later: float = 1, **columns) -> dict:
     """Another copy of the same log."""
     return row | {"ingested_at": row["ingested_at"] + timedelta(hours=hours_later)} | columns
+
+
+def three_day_story() -> dict[str, list[dict]]:
+    """One market of a token with 6 decimals, priced at 2, 2 and 4 dollars, whose receipt token is worth 0.02 of it.
+
+    On day 1 an account deposits 100 tokens, on day 2 it borrows 40 at a minute price of 2.5, and on day 3 it gives a
+    fifth of its receipt tokens away.
+    """
+    return {
+        "markets": [market()],
+        "prices_day": [daily_price(1, 2.0), daily_price(2, 2.0), daily_price(3, 4.0)],
+        "prices_minute": [quote(at(2), 2.5), quote(at(1, seconds=-60), 9.0)],
+        "rate_calls": [rate_call(1, 2 * 10**14), rate_call(2, 0, call_success=False)],
+        "parameter_events": [
+            parameter("reserve_factor", at(1), percent(25)),
+            parameter("comptroller", at(1), COMPTROLLER),
+            parameter("incentive", at(1), percent(110)),
+        ],
+        "lending_events": [
+            event("mint", "0xann", at(1), 10**8, 5 * 10**11),
+            event("borrow", "0xann", at(2, seconds=59), 4 * 10**7, debt=4 * 10**7),
+        ],
+        "accruals": [accrual(at(2), 2 * 10**7, 10**6), accrual(at(2, 13), 4 * 10**7, 3 * 10**6)],
+        "token_transfers": [transfer(MARKET, "0xann", at(1), 5_000.0), transfer("0xann", "0xbob", at(3), 1_000.0)],
+    }
