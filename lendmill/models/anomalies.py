@@ -111,5 +111,5 @@ def unusual_account_days(spark: SparkSession, source_dir: str, flagged_share: fl
     sources = SourceFolder(spark, source_dir)
     days = materialize(account_days(sources["lending_events"], sources["token_transfers"], sources["markets"]))
     scored = NormalBehaviour.learn(days).score(days)
-    threshold = scored.agg(F.percentile(F.round("score", 2), 1 - flagged_share)).first()[0]
+    threshold = scored.selectExpr(f"percentile_disc({1 - flagged_share}) within group (order by round(score, 2))").first()[0]
     return scored.withColumn("flagged", F.round("score", 2) > F.lit(threshold))

@@ -14,7 +14,7 @@ from lendmill.sinks.day_table import DayTable
 FILE_BYTES = 128 * 2**20
 
 # A day is worth rewriting in place when its files average less than this share of the wanted size.
-SMALL_FILE_SHARE = 1 / 8
+SMALL_FILE_SHARE = 1 / 16
 
 
 def day_sizes(table: DayTable, file_bytes: int = FILE_BYTES) -> DataFrame:
