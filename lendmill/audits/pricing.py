@@ -20,6 +20,7 @@ from lendmill.sources.tables import SourceFolder, read_source
 
 BASELINE_QUOTES = 15
 SPIKE_FACTOR = 5
+DIVERGENCE_FACTOR = 2
 
 _STRETCH_SECONDS = 7 * SECONDS_PER_DAY
 
@@ -120,3 +121,23 @@ def price_spikes(quotes: DataFrame, baseline_quotes: int = BASELINE_QUOTES, fact
 def minute_price_spikes(spark: SparkSession, source_dir: str) -> DataFrame:
     """Detect bad minute quotes of any token against its own recent prices, beyond the one known spike."""
     return price_spikes(usable_quotes(read_source(spark, source_dir, "prices_minute")))
+
+
+def diverging_prices(prices_day: DataFrame, quotes: DataFrame, factor: float = DIVERGENCE_FACTOR) -> DataFrame:
+    """The primary daily prices more than ``factor`` times above or below all of that token's quotes on that day."""
+    ranges = quotes.groupBy(*TOKEN, utc_day("price_time").alias("day")).agg(
+        F.expr("count(*) as quotes"), F.expr("min(price) as low_price"), F.expr("max(price) as high_price")
+    )
+    daily = prices_day.where("feed = 'primary'").select(*TOKEN, utc_day("price_time").alias("day"), "price")
+    return (
+        daily.withColumnRenamed("price", "daily_price")
+        .join(ranges, [*TOKEN, "day"])
+        .where(f"daily_price > {factor} * high_price or daily_price < low_price / {factor}")
+        .distinct()
+    )
+
+
+def daily_price_divergence(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Find the days on which a token's daily price and its minute quotes disagree, so that one of the two is wrong."""
+    sources = SourceFolder(spark, source_dir)
+    return diverging_prices(sources["prices_day"], usable_quotes(sources["prices_minute"]))

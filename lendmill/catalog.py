@@ -4,11 +4,23 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from lendmill.audits import confirmation, deliveries, intervals, pricing, reconciliation, sampling, validation
+from lendmill.audits import confirmation, deliveries, intervals, pricing, published, reconciliation, sampling, validation
 from lendmill.graphs import wallets
 from lendmill.models import anomalies, churn, forecast, liquidation_risk, rate_curves, segments, suggestions
 from lendmill.plans import jobs, labels, ledger, market_stats, parameters, positions, prices
-from lendmill.reports import accounts, audience, holders, lots, markets, quotes, rates, returns, sequences, sketches
+from lendmill.reports import (
+    accounts,
+    audience,
+    holders,
+    lots,
+    markets,
+    quotes,
+    rates,
+    returns,
+    risk,
+    sequences,
+    sketches,
+)
 from lendmill.streaming import jobs as streams
 from lendmill.streaming import sessions
 
@@ -46,10 +58,13 @@ BATCH_JOBS = _by_name(
     pricing.ledger_fanout_audit,
     pricing.unpriced_activity_gaps,
     pricing.minute_price_spikes,
+    pricing.daily_price_divergence,
     intervals.interval_feed_audit,
     reconciliation.supply_transfer_reconciliation,
     reconciliation.overdrawn_balances,
     sampling.ledger_audit_sample,
+    published.published_table_checks,
+    published.market_position_reconciliation,
     markets.ordered_market_report,
     markets.protocol_daily_totals,
     markets.monthly_revenue_statement,
@@ -73,6 +88,8 @@ BATCH_JOBS = _by_name(
     accounts.account_label_breakdown,
     accounts.emode_group_volume,
     accounts.borrower_fee_ranking,
+    risk.accrued_debts,
+    risk.price_shock_exposure,
     sketches.approx_active_addresses,
     sketches.approx_action_size_quantiles,
     sketches.approx_heavy_senders,

@@ -11,6 +11,9 @@ from dataclasses import replace
 from datetime import date, datetime, timezone
 from pathlib import Path
 
+from pyspark.sql import DataFrame
+
+from lendmill.audits.published import table_checks
 from lendmill.catalog import BATCH_JOBS, STREAM_JOBS
 from lendmill.plans.backfill import BACKFILL_CUTOFF, backfill, expire_replaced_days, refresh
 from lendmill.plans.monthly_backfill import backfill_ledger_by_month
@@ -61,6 +64,7 @@ def _parser() -> argparse.ArgumentParser:
     command("refresh", _refresh, rebuild)
     command("backfill-ledger", _backfill_ledger, build)
     command("restore", _restore, warehouse).add_argument("table", choices=TABLES)
+    command("check", _check, warehouse)
     command("expire", _expire, warehouse)
     command("list", _list)
 
@@ -100,6 +104,10 @@ def _accepted(job: Callable, **offered: object) -> dict[str, object]:
     return {name: value for name, value in offered.items() if name in inspect.signature(job).parameters}
 
 
+def _show_all(report: DataFrame) -> None:
+    print(report.toPandas().to_string(index=False))
+
+
 def _backfill(arguments: argparse.Namespace) -> None:
     """Build the published tables, or replace their days from the cutoff on."""
     backfill(*_build_inputs(arguments), arguments.cutoff, arguments.tables, _restore_points(arguments))
@@ -124,10 +132,15 @@ def _restore(arguments: argparse.Namespace) -> None:
     RestorePoints().restore(table, times[-1])
 
 
+def _check(arguments: argparse.Namespace) -> None:
+    """Count the repeated, unvalued and implausible rows of the published tables."""
+    _show_all(table_checks(Warehouse(build_session(), arguments.target).read).orderBy("table_name", "check_name"))
+
+
 def _expire(arguments: argparse.Namespace) -> None:
     """Show the live and the replaced files, and which of the latter are due for removal."""
     report = expire_replaced_days(Warehouse(build_session(), arguments.target), RestorePoints())
-    report.orderBy("table_name", "replaced_at").show(report.count(), truncate=False)
+    _show_all(report.orderBy("table_name", "replaced_at"))
 
 
 def _list(arguments: argparse.Namespace) -> None:

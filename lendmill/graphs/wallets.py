@@ -36,7 +36,7 @@ def clusters(transfers: DataFrame, hub_links: int = HUB_LINKS) -> DataFrame:
     links = materialize(
         transfers.selectExpr("chain as graph", "least(src, dst) as src", "greatest(src, dst) as dst").distinct()
     )
-    wallets = graph.both_ways(links).groupBy(*graph.NODE).agg(F.expr(f"count(*) > {hub_links} as is_hub"))
+    wallets = materialize(graph.both_ways(links).groupBy(*graph.NODE).agg(F.expr(f"count(*) > {hub_links} as is_hub")))
     for end in ("src", "dst"):
         links = links.join(wallets.where("is_hub").withColumnRenamed("node", end), ["graph", end], "left_anti")
     members = wallets.join(graph.connected_components(links), graph.NODE, "left")
@@ -83,7 +83,7 @@ def funding_reach(transfers: DataFrame, origins: DataFrame, task_edges: int = gr
 
     ``direct`` tells whether the wallet ever received straight from an origin.
     """
-    origins = origins.distinct()
+    origins = materialize(origins.distinct())
     steps = materialize(
         transfers.join(origins.selectExpr("chain", "user_address as dst"), ["chain", "dst"], "left_anti")
         .join(origins.selectExpr("chain", "user_address as src", "true as is_origin"), ["chain", "src"], "left")

@@ -3,6 +3,9 @@
 The column ``graph`` tells the graphs apart. Edges join two different, non-null nodes. Every iteration is written to
 the shared working space, so plans stay short and a lost executor costs one iteration at most. None of the searches
 takes an iteration per hop, so long paths are safe.
+
+Figures per node are also written before they are joined to the edges. Spark splits the partition of a hub only if
+both sides of the join come straight from a shuffle, which an aggregate on the join's own key does not.
 """
 
 from __future__ import annotations
@@ -39,7 +42,7 @@ def with_group_summary(members: DataFrame) -> DataFrame:
     """Replace each node's arbitrary ``component`` by the ``smallest`` node and the ``size`` of that component."""
     group = ["graph", "component"]
     members = materialize(members)
-    summaries = members.groupBy(*group).agg(F.expr("min(node) as smallest"), F.expr("count(*) as size"))
+    summaries = materialize(members.groupBy(*group).agg(F.expr("min(node) as smallest"), F.expr("count(*) as size")))
     return members.join(summaries, group).drop("component")
 
 
@@ -53,7 +56,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges, edges_left = materialize(edges), True
     while edges_left:
         lowest = f"min(least({_drawn('node', len(merges))}, {_drawn('neighbour', len(merges))})).node as component"
-        merges.append(both_ways(edges).groupBy(*NODE).agg(F.expr(lowest)))
+        merges.append(materialize(both_ways(edges).groupBy(*NODE).agg(F.expr(lowest))))
         contracted = (
             _at_both_ends(edges, merges[-1], "component")
             .where("at_src != at_dst")
@@ -88,7 +91,8 @@ def strongly_connected_components(edges: DataFrame, task_edges: int = TASK_EDGES
     found = []
     for draw in itertools.count():
         passable = both_ways(edges).groupBy(*NODE).agg(F.expr("min(outgoing) != max(outgoing) as passable"))
-        trimmed = materialize(_at_both_ends(edges, passable.where("passable"), "passable").drop("at_src", "at_dst"))
+        passable = materialize(passable.where("passable"))
+        trimmed = materialize(_at_both_ends(edges, passable, "passable").drop("at_src", "at_dst"))
         sizes = trimmed.groupBy(*part).agg(F.expr(f"count(*) > {task_edges} as is_large"))
         sizes, any_large = materialize_and_test(sizes, F.col("is_large"))
         small = trimmed.join(sizes.where("is_large"), part, "left_anti")
@@ -110,7 +114,7 @@ def _lowest_reachable(edges: DataFrame, draw: int) -> DataFrame:
     """
     search = [*NODE, "outgoing"]
     steps = materialize(both_ways(edges))
-    known = steps.selectExpr(*search, f"{_drawn('node', draw)} as lowest").distinct()
+    known = materialize(steps.selectExpr(*search, f"{_drawn('node', draw)} as lowest").distinct())
     improved = True
     while improved:
         asked = steps.unionByName(known.selectExpr(*search, "lowest.node as neighbour"))
@@ -155,22 +159,25 @@ def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
     """Each node's ``score`` after a fixed number of iterations from equal scores, over edges with a ``weight``.
 
     Whatever does not travel along an edge, the score of nodes without any included, is spread evenly over the graph,
-    so a graph's scores always add up to 1.
+    so a graph's scores always add up to 1. Nodes are numbered first, which makes every iteration's shuffles narrow.
     """
     edges = materialize(edges)
     weights = edges.selectExpr("graph", "stack(2, src, weight, dst, 0 * weight) as (node, weight)")
-    nodes = materialize(weights.groupBy(*NODE).agg(F.expr("sum(weight) as sent")))
+    totals = weights.groupBy(*NODE).agg(F.expr("sum(weight) as sent"))
+    nodes = materialize(totals.withColumn("id", F.monotonically_increasing_id()))
     shares = materialize(
-        edges.withColumnRenamed("src", "node").join(nodes, NODE).selectExpr(*NODE, "dst", "weight / sent as share")
+        _at_both_ends(edges, nodes, "struct(id, sent)").selectExpr(
+            "at_src.id", "at_dst.id as target", f"{damping}D * weight / at_src.sent as share"
+        )
     )
 
     def scores(received: DataFrame) -> DataFrame:
         spread = received.groupBy("graph").agg(F.expr("(1 - sum(received)) / count(*) as spread"))
-        return received.join(spread, "graph").selectExpr(*NODE, "received + spread as score")
+        return received.join(spread, "graph").selectExpr("graph", "id", "received + spread as score")
 
-    nothing = nodes.selectExpr(*NODE, "0D as received")
+    nothing = nodes.selectExpr("graph", "id", "0D as received")
     received = nothing
     for _ in range(iterations):
-        sent = shares.join(scores(received), NODE).selectExpr("graph", "dst as node", f"{damping}D * score * share")
-        received = materialize(nothing.union(sent).groupBy(*NODE).agg(F.expr("sum(received) as received")))
-    return scores(received)
+        sent = shares.join(scores(received), "id").selectExpr("graph", "target", "score * share")
+        received = materialize(nothing.union(sent).groupBy("graph", "id").agg(F.expr("sum(received) as received")))
+    return scores(received).join(nodes, ["graph", "id"]).select(*NODE, "score")

@@ -16,6 +16,9 @@ from pyspark.sql import functions as F
 
 from lendmill.workspace import materialize
 
+# ``monotonically_increasing_id`` numbers the rows of each partition from a multiple of this.
+_PLACES_PER_RANGE = 2**33
+
 
 @dataclass(frozen=True)
 class Running:
@@ -77,10 +80,14 @@ def _last_set(column: Column) -> Column:
 
 @dataclass(frozen=True)
 class OrderedRows:
-    """Rows cut into ranges by ``in_order``. Several passes may be made over the same ranges."""
+    """Rows cut into ranges by ``in_order``. Several passes may be made over the same ranges.
+
+    ``opening_keys`` are the keys with which a range begins. No other key can span ranges.
+    """
 
     ranged: DataFrame
     keys: Sequence[str]
+    opening_keys: DataFrame
 
     @property
     def rows(self) -> DataFrame:
@@ -112,7 +119,11 @@ class OrderedRows:
 
     def _carries(self, columns: dict[str, Running], direction: Callable[[str], Column]) -> DataFrame:
         """For each key that continues in a range, what it brings from the ranges before."""
-        summaries = self.ranged.groupBy(*self.keys, "_range").agg(
+        spanning = self.ranged
+        if self.keys:
+            opens_a_range = " and ".join(f"{key} <=> _opening_{key}" for key in self.keys)
+            spanning = spanning.join(F.broadcast(self.opening_keys), F.expr(opens_a_range), "left_semi")
+        summaries = spanning.groupBy(*self.keys, "_range").agg(
             F.expr("min(_place) as _first"),
             F.expr("max(_place) as _last"),
             *(running.summarize(running.value).alias(name) for name, running in columns.items()),
@@ -133,4 +144,6 @@ def in_order(rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column]
     """
     ranges = rows.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
     numbered = ranges.selectExpr("*", "spark_partition_id() as _range", "monotonically_increasing_id() as _place")
-    return OrderedRows(materialize(numbered), keys)
+    stored = materialize(numbered.withColumn("_opens", F.expr(f"_range > 0 and _place % {_PLACES_PER_RANGE} = 0")))
+    opening_keys = stored.where("_opens").selectExpr(*(f"{key} as _opening_{key}" for key in keys))
+    return OrderedRows(stored.drop("_opens"), keys, opening_keys)

@@ -24,7 +24,7 @@ SCHEMA = columns(
     deliveries=LONG,
 )
 
-_VALUES = "source_table, evt_name, contract_address, evt_block_time, account, amount"
+_VALUES = ["source_table", "evt_name", "contract_address", "evt_block_time", "account", "amount"]
 
 
 def log_table(spark: SparkSession, folder: str) -> KeyedTable:
@@ -41,14 +41,14 @@ def merge_deliveries(table: KeyedTable, batch_id: int, lending_events: DataFrame
         return
     arrived = normalize_actions(lending_events).selectExpr(
         *LENDING_LOG,
-        *_VALUES.split(", "),
+        *_VALUES,
         "ingested_at as first_ingested_at",
         "ingested_at as last_ingested_at",
         "1L as deliveries",
     )
-    known = table.read().join(arrived, LENDING_LOG, "left_semi")
+    known = table.read().join(arrived.select(*LENDING_LOG).distinct(), LENDING_LOG, "left_semi")
     merged = known.unionByName(arrived).groupBy(*LENDING_LOG).agg(
-        F.expr(f"min_by(struct({_VALUES}), struct(-unix_micros(last_ingested_at), source_table)) as latest"),
+        F.min_by(F.struct(*_VALUES), F.expr("struct(-unix_micros(last_ingested_at), source_table)")).alias("latest"),
         F.expr("min(first_ingested_at) as first_ingested_at"),
         F.expr("max(last_ingested_at) as last_ingested_at"),
         F.expr("sum(deliveries) as deliveries"),

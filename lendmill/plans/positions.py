@@ -15,7 +15,7 @@ from lendmill.functions.amounts import round_usd
 from lendmill.operators.relational import broadcast_if_small
 from lendmill.operators.temporal import by_day, cut_into_weeks, date_spine, overlay, validity_intervals
 from lendmill.sinks.day_table import rebalance_days
-from lendmill.sources.logs import LENDING_ACTIONS, normalize_actions
+from lendmill.sources.logs import LENDING_ACTIONS, debt_reports
 from lendmill.sources.tables import read_source
 
 # Flows, debts and fees are looked up without the chain, so one address on two chains shares them.
@@ -78,13 +78,9 @@ def position_flows(ledger: DataFrame) -> DataFrame:
 
 def end_of_day_debt(lending_events: DataFrame) -> DataFrame:
     """The debt that a borrower's last event of each day reports, as intervals. It accrues no interest meanwhile."""
-    reports = (
-        normalize_actions(lending_events)
-        .where("action in ('borrow', 'repay') and account is not null")
-        .withColumnsRenamed({"contract_address": "vtoken_address", "account": "user"})
-    )
+    reports = debt_reports(lending_events).withColumnsRenamed({"contract_address": "vtoken_address", "account": "user"})
     loan = ["chain", "vtoken_address", "user"]
-    last_debt = F.expr("double(max(struct(evt_block_time, evt_index, debt)).debt) as borrow_balance_raw")
+    last_debt = F.expr("double(max(report).accountborrows) as borrow_balance_raw")
     return validity_intervals(reports.groupBy(*loan, "day").agg(last_debt), loan)
 
 

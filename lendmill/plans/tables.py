@@ -111,13 +111,13 @@ class Unpublished:
 
     def __init__(self, spark: SparkSession, source_dir: str, settings: Settings) -> None:
         self.sources = SourceFolder(spark, source_dir)
-        self._build = Build(self.sources, self.computed, settings)
+        self.settings = settings
         self._computed: dict[str, DataFrame] = {}
 
-    def rows(self, name: str) -> DataFrame:
+    def rows(self, name: str, period: Period = ALL_HISTORY) -> DataFrame:
         """A table as a lazy plan, so that Spark computes only the columns that are used."""
         self.sources.check(source for table in with_upstream([name]) for source in TABLES[table].sources)
-        return TABLES[name].rows(self._build)
+        return TABLES[name].rows(Build(self.sources, self.computed, self.settings, period))
 
     def computed(self, name: str) -> DataFrame:
         """A table computed once, for plans that read it several times."""

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lendmill.functions.time import utc_day
+from lendmill.operators.ordered import in_order, running_min
 from lendmill.operators.temporal import by_day, date_spine, validity_intervals
 from lendmill.settings import DEFAULTS, Settings
 from lendmill.sources.logs import account_actions, normalize_actions
@@ -129,28 +130,24 @@ def market_user_overlap(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def supplier_funnel(actions: DataFrame, liquidations: DataFrame) -> DataFrame:
     """Per chain and month of first deposit: the suppliers, those who then borrowed, and how that ended."""
-    account = ["chain", "account"]
+    account = ["account", "chain"]
+    steps = actions.where("action in ('supply', 'borrow') or debt = 0").select(*account, "evt_block_time", "action")
     suppliers = (
-        actions.groupBy(*account)
+        in_order(steps, account, ["evt_block_time", F.expr("action != 'supply'")])
+        .scan(started_at=running_min("if(action = 'supply', evt_block_time, null)"))
+        .rows.where("started_at is not null")
+        .groupBy(*account)
         .agg(
-            F.expr("min(if(action = 'supply', evt_block_time, null)) as started_at"),
-            F.expr("max(if(action = 'repay' and debt = 0, evt_block_time, null)) as last_cleared_at"),
+            F.expr("min(started_at) as started_at"),
+            F.expr("min(if(action = 'borrow', evt_block_time, null)) as first_borrowed_at"),
+            F.expr("max(if(action = 'repay', evt_block_time, null)) as last_cleared_at"),
         )
-        .where("started_at is not null")
-    )
-    first_borrows = (
-        actions.where("action = 'borrow'")
-        .join(suppliers, account)
-        .where("evt_block_time >= started_at")
-        .groupBy(*account)
-        .agg(F.expr("min(evt_block_time) as first_borrowed_at"))
     )
     last_liquidations = liquidations.groupBy("chain", F.col("borrower").alias("account")).agg(
         F.expr("max(evt_block_date) as last_liquidated_on")
     )
     return (
-        suppliers.join(first_borrows, account, "left")
-        .join(last_liquidations, account, "left")
+        suppliers.join(last_liquidations, account, "left")
         .groupBy("chain", F.trunc(utc_day("started_at"), "month").alias("cohort_month"))
         .agg(
             F.expr("count(*) as suppliers"),

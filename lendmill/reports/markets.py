@@ -15,7 +15,7 @@ from lendmill.settings import DEFAULTS, Settings
 REVENUES = ["reserve_revenue", "liquidation_revenue"]
 
 
-def _once_per_day(stats: DataFrame, keys: Sequence[str], figures: Sequence[str]) -> DataFrame:
+def once_per_day(stats: DataFrame, keys: Sequence[str], figures: Sequence[str]) -> DataFrame:
     """Average the rows that repeat a market's day, so that no market counts twice in a total."""
     return stats.groupBy(*keys, "day").agg(*(F.expr(f"avg({figure}) as {figure}") for figure in figures))
 
@@ -45,7 +45,7 @@ def daily_totals(stats: DataFrame) -> DataFrame:
     levels = [["day", "blockchain", "pool"], ["day", "blockchain"], ["day"]]
     grain = "case when grouping(blockchain) = 1 then 'protocol' when grouping(pool) = 1 then 'chain' else 'pool' end"
     return (
-        _once_per_day(stats, [*PUBLISHED_MARKET, "pool"], figures)
+        once_per_day(stats, [*PUBLISHED_MARKET, "pool"], figures)
         .groupingSets(levels, *levels[0])
         .agg(
             F.expr(f"{grain} as grain"),
@@ -65,7 +65,7 @@ def protocol_daily_totals(spark: SparkSession, source_dir: str, settings: Settin
 def revenue_by_month(stats: DataFrame) -> DataFrame:
     """Each market's revenues per month, its share of that month's, and its total in the calendar month before."""
     months = (
-        _once_per_day(stats, PUBLISHED_MARKET, REVENUES)
+        once_per_day(stats, PUBLISHED_MARKET, REVENUES)
         .groupBy(*PUBLISHED_MARKET, F.trunc("day", "month").alias("month_start"))
         .agg(*(F.expr(f"sum({revenue}) as {revenue}") for revenue in REVENUES))
         .withColumn("total_revenue", F.expr("reserve_revenue + liquidation_revenue"))

@@ -42,6 +42,8 @@ def local_session(cores: int, options: Mapping[str, str] | None = None) -> Spark
             "spark.ui.showConsoleProgress": "false",
             # A local disk lists a few thousand day folders faster than a job can be started to do it.
             "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
+            # Parquet checksums its own pages, and a ``.crc`` beside each file doubles the cost of small local writes.
+            "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
             **(options or {}),
         }
     )

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
@@ -38,10 +38,16 @@ class KeyedTable:
         """Whether this batch, or a later one, has been applied."""
         return any(applied >= batch_id for applied in self._complete("changes"))
 
-    def read(self) -> DataFrame:
-        """The current row of every key."""
+    def read(self, lasting_condition: Column | None = None) -> DataFrame:
+        """The current row of every key, or only those that meet a condition.
+
+        The condition goes to the scan, where it can skip old files. It must therefore last: once true for a row, it
+        has to be true for all later rows and deletions of that key.
+        """
         stored = StructType([*self.schema, StructField(DELETED, BooleanType()), StructField("_batch", LongType())])
         versions = self.spark.read.schema(stored).parquet(*(folder.uri for folder in self._live_folders()))
+        if lasting_condition is not None:
+            versions = versions.where(lasting_condition)
         return first_per_key(versions, self.keys, [F.desc("_batch")]).where(f"not {DELETED}").drop(DELETED, "_batch")
 
     def upsert(self, batch_id: int, rows: DataFrame) -> None:

@@ -76,6 +76,12 @@ def account_actions(events: DataFrame) -> DataFrame:
     return events.where("account is not null and amount > 0")
 
 
+def debt_reports(events: DataFrame) -> DataFrame:
+    """The events in which a known borrower reports a debt. Of any number of them, ``max(report)`` is the last."""
+    reports = normalize_actions(events).where("action in ('borrow', 'repay') and borrower is not null")
+    return reports.withColumn("report", F.expr("struct(evt_block_time, evt_index, accountborrows)"))
+
+
 def lending_logs(events: DataFrame) -> DataFrame:
     """Each lending log once, normalized, from the copy that arrived first."""
     return normalize_actions(first_per_key(events, LENDING_LOG, ["ingested_at", "source_table"]))

@@ -30,7 +30,7 @@ class Sources(ABC):
     def check(self, names: Iterable[str]) -> None:
         """Open all the named tables, and report the faults of all of them in one ``SchemaError``."""
         faults = []
-        for opened in side_by_side(self.spark, self.__getitem__, sorted(set(names))).values():
+        for opened in side_by_side(self.spark, self.__getitem__, sorted(set(names) - self._opened.keys())).values():
             try:
                 opened.result()
             except SchemaError as error:

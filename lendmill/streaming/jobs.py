@@ -18,6 +18,7 @@ from lendmill.settings import DEFAULTS, Settings
 from lendmill.sources.logs import (
     HOLDER,
     MARKET,
+    debt_reports,
     exclude_markets,
     in_listed_markets,
     market_tokens,
@@ -61,8 +62,7 @@ def daily_market_flows(lending_events: DataFrame, folder: str) -> StreamJob:
 def latest_debt(lending_events: DataFrame, folder: str) -> StreamJob:
     """Keep every borrower's last reported debt per market. A late event never overwrites a newer one."""
     key = [*MARKET, "borrower"]
-    reports = normalize_actions(lending_events).where("action in ('borrow', 'repay') and borrower is not null")
-    last_reports = reports.groupBy(*key).agg(F.expr("max(struct(evt_block_time, evt_index, accountborrows)) as report"))
+    last_reports = debt_reports(lending_events).groupBy(*key).agg(F.expr("max(report) as report"))
     return upserting(last_reports.select(*key, "report.*"), folder, key)
 
 

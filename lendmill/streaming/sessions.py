@@ -41,7 +41,8 @@ def bursts(actions: DataFrame, gap_seconds: int) -> DataFrame:
 
 def session_changes(stored: DataFrame, actions: DataFrame, gap_seconds: int) -> DataFrame:
     """The sessions that new actions start or change, and a deletion for each stored one that no longer starts one."""
-    affected = stored.join(actions, ACCOUNT, "left_semi").withColumn("stored_start", F.col("started_at"))
+    accounts = actions.select(*ACCOUNT).distinct()
+    affected = stored.join(accounts, ACCOUNT, "left_semi").withColumn("stored_start", F.col("started_at"))
     in_time = Window.partitionBy(*ACCOUNT).orderBy("started_at", "stored_start")
     silence = seconds_between(F.max("ended_at").over(in_time.rowsBetween(Window.unboundedPreceding, -1)), "started_at")
     own_start = F.when(F.col("silence") <= gap_seconds, None).otherwise(F.col("started_at"))
@@ -66,7 +67,9 @@ def session_changes(stored: DataFrame, actions: DataFrame, gap_seconds: int) ->
 
 
 def merge_sessions(table: KeyedTable, gap_seconds: int, batch_id: int, actions: DataFrame) -> None:
-    table.upsert(batch_id, session_changes(table.read(), actions, gap_seconds))
+    """Apply a batch. Sessions that ended well before its oldest action are not read; a session's end only grows."""
+    reach = actions.selectExpr(f"min(evt_block_time) - interval {gap_seconds} seconds").scalar()
+    table.upsert(batch_id, session_changes(table.read(F.col("ended_at") >= reach), actions, gap_seconds))
 
 
 def account_sessions(lending_events: DataFrame, folder: str, gap_seconds: int = SESSION_GAP_SECONDS) -> StreamJob:
