@@ -4,7 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from lendmill.audits import confirmation, deliveries, intervals, pricing, published, reconciliation, sampling, validation
+from lendmill.audits import (
+    confirmation,
+    deliveries,
+    intervals,
+    pricing,
+    published,
+    reconciliation,
+    sampling,
+    validation,
+)
 from lendmill.graphs import wallets
 from lendmill.models import anomalies, churn, forecast, liquidation_risk, rate_curves, segments, suggestions
 from lendmill.plans import jobs, labels, ledger, market_stats, parameters, positions, prices

@@ -79,7 +79,9 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--source", required=True, help="folder that holds the market registry")
     stream.add_argument("--landing", required=True, help="folder in which deliveries land, one subfolder per table")
     stream.add_argument("--target", required=True, help="folder for the job's table and progress")
-    stream.add_argument("--every", help="keep running at this interval, such as '1 minute' (default: catch up and stop)")
+    stream.add_argument(
+        "--every", help="keep running at this interval, such as '1 minute' (default: catch up and stop)"
+    )
     return parser
 
 

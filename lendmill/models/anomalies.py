@@ -43,7 +43,9 @@ def usual_sizes(actions: DataFrame) -> DataFrame:
 
     Sizes are logarithms, so rounding leaves few distinct values for the exact percentile to keep count of.
     """
-    quartiles = actions.groupBy(*MARKET, "action").agg(F.expr("percentile(round(size, 1), array(0.25, 0.5, 0.75)) as q"))
+    quartiles = actions.groupBy(*MARKET, "action").agg(
+        F.expr("percentile(round(size, 1), array(0.25, 0.5, 0.75)) as q")
+    )
     spread = f"sqrt(pow((q[2] - q[0]) / {_NORMAL_QUARTILE_RANGE}, 2) + {_VARIANCE_FLOOR})"
     return quartiles.selectExpr(*MARKET, "action", "q[1] as usual_size", f"{spread} as size_spread")
 
@@ -64,9 +66,8 @@ def account_days(lending_events: DataFrame, transfers: DataFrame, markets: DataF
         }
     )
     shared = [*POSITION, "day", "action", "if(amount > 0, ln(amount), null) as size"]
-    actions = materialize(
-        union_all([lending.selectExpr(*shared), legs.where(is_holder("counterparty")).selectExpr(*shared, "counterparty")])
-    )
+    peer_legs = legs.where(is_holder("counterparty")).selectExpr(*shared, "counterparty")
+    actions = materialize(union_all([lending.selectExpr(*shared), peer_legs]))
     return (
         actions.join(usual_sizes(actions), [*MARKET, "action"], "left")
         .withColumn("relative_size", F.expr("(size - usual_size) / size_spread"))
@@ -111,5 +112,5 @@ def unusual_account_days(spark: SparkSession, source_dir: str, flagged_share: fl
     sources = SourceFolder(spark, source_dir)
     days = materialize(account_days(sources["lending_events"], sources["token_transfers"], sources["markets"]))
     scored = NormalBehaviour.learn(days).score(days)
-    threshold = scored.selectExpr(f"percentile_disc({1 - flagged_share}) within group (order by round(score, 2))").first()[0]
-    return scored.withColumn("flagged", F.round("score", 2) > F.lit(threshold))
+    line = scored.selectExpr(f"percentile_disc({1 - flagged_share}) within group (order by round(score, 2))")
+    return scored.withColumn("flagged", F.round("score", 2) > F.lit(line.first()[0]))

@@ -25,7 +25,7 @@ WITHIN_HORIZON = f"datediff(day, vantage) between 0 and {HORIZON_DAYS - 1}"
 
 
 def last_full_horizon(run_date: date, days: int = HORIZON_DAYS) -> date:
-    """The latest cutoff whose following ``days`` are all known on ``run_date``, so that a model can be judged."""
+    """The latest cutoff whose following ``days`` are all known on ``run_date``, so that a model can be tested."""
     return run_date - timedelta(days=days - 1)
 
 

@@ -46,7 +46,8 @@ def learn_rankings(use: DataFrame, profiles: DataFrame) -> DataFrame:
         .groupBy(*RANKING, *MARKET)
         .agg(F.expr("count(*) as users"))
     )
-    return counts.withColumn("rank", F.row_number().over(Window.partitionBy(*RANKING).orderBy(F.desc("users"), *MARKET)))
+    most_used = Window.partitionBy(*RANKING).orderBy(F.desc("users"), *MARKET)
+    return counts.withColumn("rank", F.row_number().over(most_used))
 
 
 def suggest(rankings: DataFrame, use: DataFrame, profiles: DataFrame, count: int = SUGGESTIONS) -> DataFrame:

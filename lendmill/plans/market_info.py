@@ -98,10 +98,10 @@ def market_info(sources: Sources, settings: Settings) -> DataFrame:
     """The rows of the table, over all history."""
     parameter_events = sources["parameter_events"]
     calendar = price_calendar(sources["markets"], sources["prices_day"], settings)
-    incentives = parameters.scoped_validity_intervals(parameters.daily_liquidation_incentive(parameter_events, settings))
+    incentives = parameters.daily_liquidation_incentive(parameter_events, settings)
     return (
         calendar.transform(asof_market_parameters, sources["rate_calls"], parameter_events)
-        .transform(match_liquidation_incentive, incentives, settings)
+        .transform(match_liquidation_incentive, parameters.scoped_validity_intervals(incentives), settings)
         .withColumns(
             {
                 "exchange_rate": scale_exchange_rate("exchange_rate_raw", "underlying_token_decimals"),

@@ -63,7 +63,13 @@ def ledger_progress(table: DayTable) -> DataFrame:
     """From storage, each ledger day's rows, users and USD volume, and the run that finished its month."""
     runs = [F.lit(value) for entry in finished_months(table).items() for value in entry]
     run_of_month = F.create_map(*runs).cast("map<date, int>")
-    days = table.read().groupBy("evt_block_date").agg(
-        F.expr("count(*) as row_count"), F.expr("count(distinct user) as users"), F.expr("sum(amount_usd) as amount_usd")
+    return (
+        table.read()
+        .groupBy("evt_block_date")
+        .agg(
+            F.expr("count(*) as row_count"),
+            F.expr("count(distinct user) as users"),
+            F.expr("sum(amount_usd) as amount_usd"),
+        )
+        .withColumn("finished_by_run", F.try_element_at(run_of_month, F.trunc("evt_block_date", "month")))
     )
-    return days.withColumn("finished_by_run", F.try_element_at(run_of_month, F.trunc("evt_block_date", "month")))

@@ -125,11 +125,10 @@ def monthly_average_balances(moves: DataFrame, run_date: date) -> DataFrame:
         .rows.where("balance > 0")
     )
     first_month, last_month = (F.trunc(utc_day(moment), "month") for moment in ("since", "until"))
-    month = F.col("month_start")
-    seconds = seconds_between(F.greatest("since", day_start(month)), F.least("until", day_start(F.add_months(month, 1))))
+    opens, closes = (day_start(F.add_months("month_start", months)) for months in (0, 1))
     return (
         holdings.withColumn("month_start", F.explode(F.sequence(first_month, last_month, F.expr("interval 1 month"))))
-        .withColumn("seconds", seconds)
+        .withColumn("seconds", seconds_between(F.greatest("since", opens), F.least("until", closes)))
         .where("seconds > 0")
         .groupBy(*HOLDER, "month_start")
         .agg(

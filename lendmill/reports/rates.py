@@ -64,7 +64,8 @@ def daily_reserves(accruals: DataFrame, parameter_events: DataFrame) -> DataFram
     """Per market and day: raw interest, the protocol's part of it, and the accruals that precede any factor."""
     logs = accrual_logs(accruals).where("interestaccumulated is not null")
     points = logs.selectExpr(*MARKET, "evt_block_time", "unix_micros(evt_block_time) as moment", "interestaccumulated")
-    factored = interval_join(points, reserve_factor_intervals(parameter_events), MARKET, "moment", "set_at", "replaced_at")
+    factors = reserve_factor_intervals(parameter_events)
+    factored = interval_join(points, factors, MARKET, "moment", "set_at", "replaced_at")
     return factored.groupBy(*MARKET, utc_day("evt_block_time").alias("day")).agg(
         exact_sum("interestaccumulated").alias("interest_raw"),
         F.expr("sum(double(interestaccumulated) * factor) as reserves_raw"),

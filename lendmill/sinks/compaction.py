@@ -59,7 +59,9 @@ def _dealt_into_files(rows: DataFrame, day_column: str, sizes: pa.Table, file_by
     spark = rows.sparkSession
     files = sizes["files_needed"].to_numpy()
     tasks = max(spark.sparkContext.defaultParallelism, math.ceil(sizes["bytes"].to_numpy().sum() / file_bytes))
-    numbering = spark.createDataFrame(pa.table({"_day": sizes["day"], "_files": files, "_first": files.cumsum() - files}))
+    numbering = spark.createDataFrame(
+        pa.table({"_day": sizes["day"], "_files": files, "_first": files.cumsum() - files})
+    )
     return (
         rows.withColumn("_ticket", F.xxhash64("_metadata.file_path", "_metadata.row_index"))
         .join(F.broadcast(numbering), F.col(day_column).eqNullSafe(F.col("_day")))

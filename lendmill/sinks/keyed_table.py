@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,9 +20,9 @@ _COMPLETE_MARKER = "_COMPLETE"
 class KeyedTable:
     """A table with one row per key, written in numbered batches.
 
-    Each batch stores only its changed rows, under ``changes/<batch>``, and a reader takes each key's latest row. A
+    Each batch stores only its changed rows, under ``changes``, and a reader takes each key's latest row. A
     batch thus costs what it changes rather than the size of the table, and shows either whole or not at all. Every
-    ``snapshot_every`` batches the table is written out under ``snapshots/<batch>``, which keeps reads short.
+    ``snapshot_every`` batches the table is written out under ``snapshots``, which keeps reads short.
     """
 
     def __init__(
@@ -69,26 +70,24 @@ class KeyedTable:
         previous = max(self._complete("snapshots"), default=-1)
         self._write("snapshots", batch_id, self.read())
         for kind in ("changes", "snapshots"):
-            for batch in self._complete(kind):
+            for batch, folder in self._complete(kind).items():
                 if batch < previous:
-                    self._own_folders.remove(self._folder(kind, batch))
+                    self._own_folders.remove(folder)
 
     def _write(self, kind: str, batch_id: int, rows: DataFrame) -> None:
-        folder = self._folder(kind, batch_id)
+        """Write to a folder of this attempt's own, so that what a failed attempt left behind is simply never read."""
+        folder = self.path / kind / f"{batch_id}.{uuid.uuid4().hex}"
         self._own_folders.make(folder)
         deleted = DELETED if DELETED in rows.columns else f"false as {DELETED}"
-        stored = rows.selectExpr(*self.schema.names, deleted, f"{batch_id}L as _batch")
-        stored.write.mode("overwrite").parquet(folder.uri)
+        rows.selectExpr(*self.schema.names, deleted, f"{batch_id}L as _batch").write.mode("append").parquet(folder.uri)
         (folder / _COMPLETE_MARKER).touch()
 
-    def _folder(self, kind: str, batch_id: int) -> StoragePath:
-        return self.path / kind / str(batch_id)
-
-    def _complete(self, kind: str) -> list[int]:
-        return [int(marker.parent.name) for marker in (self.path / kind).glob(f"*/{_COMPLETE_MARKER}")]
+    def _complete(self, kind: str) -> dict[int, StoragePath]:
+        names = (marker.parent.name for marker in (self.path / kind).glob(f"*/{_COMPLETE_MARKER}"))
+        return {int(name.partition(".")[0]): self.path / kind / name for name in names}
 
     def _live_folders(self) -> list[StoragePath]:
-        snapshot = max(self._complete("snapshots"), default=None)
-        changes = [batch for batch in self._complete("changes") if snapshot is None or batch > snapshot]
-        snapshots = [] if snapshot is None else [self._folder("snapshots", snapshot)]
-        return snapshots + [self._folder("changes", batch) for batch in changes]
+        snapshots = self._complete("snapshots")
+        newest = max(snapshots, default=-1)
+        changes = [folder for batch, folder in self._complete("changes").items() if batch > newest]
+        return [snapshots[newest], *changes] if snapshots else changes

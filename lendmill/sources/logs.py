@@ -123,7 +123,8 @@ def receipt_transfer_logs(transfers: DataFrame, markets: DataFrame) -> DataFrame
     listed = keyed_markets(markets).selectExpr(*MARKET, "true as is_listed").distinct()
     move = "if(is_listed and amount > 0, struct(contract_address, block_time, from_address, to_address, amount), null)"
     copies = transfers.join(listed, MARKET, "left").selectExpr(*TRANSFER_LOG, "ingested_at", f"{move} as move")
-    return first_per_key(copies, TRANSFER_LOG, ["ingested_at"]).where("move is not null").select(*TRANSFER_LOG, "move.*")
+    first_copies = first_per_key(copies, TRANSFER_LOG, ["ingested_at"])
+    return first_copies.where("move is not null").select(*TRANSFER_LOG, "move.*")
 
 
 def is_holder(address: str) -> Column:

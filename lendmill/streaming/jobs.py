@@ -36,7 +36,11 @@ ALERT_OUTFLOW_FACTOR = 2
 
 
 def ledger_actions(
-    lending_events: DataFrame, token_transfers: DataFrame, markets: DataFrame, folder: str, settings: Settings = DEFAULTS
+    lending_events: DataFrame,
+    token_transfers: DataFrame,
+    markets: DataFrame,
+    folder: str,
+    settings: Settings = DEFAULTS,
 ) -> StreamJob:
     """Keep the unpriced ledger current. A late row lands in the partition of its own day."""
     actions = with_block_date(union_ledger(lending_events, token_transfers, markets, settings))

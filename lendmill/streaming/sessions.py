@@ -75,5 +75,6 @@ def merge_sessions(table: KeyedTable, gap_seconds: int, batch_id: int, actions:
 def account_sessions(lending_events: DataFrame, folder: str, gap_seconds: int = SESSION_GAP_SECONDS) -> StreamJob:
     """Group each account's actions on a chain into sessions, split by more than half an hour of silence."""
     table = KeyedTable(lending_events.sparkSession, table_folder(folder), SCHEMA, [*ACCOUNT, "started_at"])
-    actions = normalize_actions(lending_events).where("account is not null").select(*ACCOUNT, "evt_block_time", "action")
-    return merging(actions, folder, table, partial(merge_sessions, table, gap_seconds))
+    actions = normalize_actions(lending_events).where("account is not null")
+    merge = partial(merge_sessions, table, gap_seconds)
+    return merging(actions.select(*ACCOUNT, "evt_block_time", "action"), folder, table, merge)

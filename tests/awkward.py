@@ -145,7 +145,9 @@ class AwkwardTables(random.Random):
     def transfer(self) -> dict:
         log = self.log()
         sender, receiver = (self.choice([*ACCOUNTS, *[log["contract_address"]] * 3]) for _ in range(2))
-        return rows.transfer(sender, receiver, self.moment(), self.one_of(None, 0.0, -1.0, 0.25, 1.0, 7.0, 4096.0), **log)
+        return rows.transfer(
+            sender, receiver, self.moment(), self.one_of(None, 0.0, -1.0, 0.25, 1.0, 7.0, 4096.0), **log
+        )
 
     def liquidation(self) -> dict:
         chain, market = self.choice([*CONTRACTS, ("bnb", None)])
@@ -163,7 +165,9 @@ class AwkwardTables(random.Random):
 
     def account_interval(self) -> dict:
         if self.random() < 0.5:
-            return rows.stake(*self.interval(), self.one_of(None, -1e-13, 1.0, 2.0), chain=self.one_of("bnb", "bnb", None))
+            return rows.stake(
+                *self.interval(), self.one_of(None, -1e-13, 1.0, 2.0), chain=self.one_of("bnb", "bnb", None)
+            )
         blocks = {"block_number": self.one_of(None, 0, 10, 20), "next_update_block": self.one_of(None, 10, 20, 30)}
         return rows.emode(*self.interval(), self.one_of(None, 0, 1, 3), emode_flag=self.one_of(None, 0, 1), **blocks)
 

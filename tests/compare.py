@@ -61,7 +61,9 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
 def _sorted(table: pa.Table) -> pa.Table:
     """Order rows by their exact columns, then by their doubles without the digits that may differ."""
     exact = {field.name: table[field.name] for field in table.schema if not pa.types.is_floating(field.type)}
-    coarse = {name: np.round(np.arcsinh(table[name].to_numpy() * 1e4), 6) for name in table.column_names if name not in exact}
+    coarse = {
+        name: np.round(np.arcsinh(table[name].to_numpy() * 1e4), 6) for name in table.column_names if name not in exact
+    }
     keys = pa.table(exact | coarse)
     return table.take(pc.sort_indices(keys, [(name, "ascending") for name in keys.column_names]))
 

@@ -57,7 +57,13 @@ def market(address: str | None = MARKET, **columns) -> dict:
 
 
 def quote(time: datetime, price: float | None, **columns) -> dict:
-    return {"contract_address": TOKEN, "blockchain": "bnb", "symbol": "TOK", "price_time": time, "price": price} | columns
+    return {
+        "contract_address": TOKEN,
+        "blockchain": "bnb",
+        "symbol": "TOK",
+        "price_time": time,
+        "price": price,
+    } | columns
 
 
 def daily_price(day_number: int, price: float | None, **columns) -> dict:

@@ -42,16 +42,23 @@ def test_confirmation_tells_recovered_rows_from_doubled_ones(spark, source_dir):
     assert values(found, *found.columns) == [("bnb", MARKET, "borrow", 2, 5, 2, 1, day(2), day(5))]
 
 
-def test_spikes_are_judged_across_busy_and_quiet_weeks(spark, source_dir):
+def test_spikes_are_found_across_busy_and_quiet_weeks(spark, source_dir):
     draw, time, series = random.Random(9), 0, []
     for _ in range(600):
         time += 60 * draw.choice([1] * 30 + [5_000, 20_000])
         series.append((at(1, seconds=time), draw.uniform(1, 2) * draw.choice([1] * 12 + [30, 1 / 30])))
-    ignored = [rows.quote(series[20][0], 1e-9), rows.quote(at(1), None), rows.quote(at(1), 0.0), rows.quote(at(1), 9.0, blockchain=None)]
+    ignored = [
+        rows.quote(series[20][0], 1e-9),
+        rows.quote(at(1), None),
+        rows.quote(at(1), 0.0),
+        rows.quote(at(1), 9.0, blockchain=None),
+    ]
     found = pricing.minute_price_spikes(spark, source_dir(prices_minute=[rows.quote(*row) for row in series] + ignored))
 
-    judged = [(*series[n], statistics.median(price for _, price in series[n - 15 : n])) for n in range(15, len(series))]
-    expected = [(time, price, usual) for time, price, usual in judged if not usual / 5 <= price <= 5 * usual]
+    baselines = [
+        (*series[n], statistics.median(price for _, price in series[n - 15 : n])) for n in range(15, len(series))
+    ]
+    expected = [(time, price, usual) for time, price, usual in baselines if not usual / 5 <= price <= 5 * usual]
     assert values(found, "price_time", "price", "baseline") == expected
 
 

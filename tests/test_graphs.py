@@ -93,7 +93,9 @@ def test_funding_follows_only_trails_that_run_forward_in_time(spark, peers, task
     steps += [(*step, at(9)) for step in [("w000", "p0000"), *path("p", 40)]]
     origins = [("bnb", "w000"), ("bnb", "w000"), ("bnb", "w001"), ("base", "w002"), ("bnb", None)]
     found = wallets.funding_reach(
-        peers([transfer(*step) for step in steps]), spark.createDataFrame(origins, ["chain", "user_address"]), task_edges
+        peers([transfer(*step) for step in steps]), spark.createDataFrame(
+            origins, ["chain", "user_address"]
+        ), task_edges
     )
 
     reached = {"w000": at(0), "w001": at(0)}

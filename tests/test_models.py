@@ -39,7 +39,8 @@ def history(history_dir) -> pd.DataFrame:
 
 def area_under_curve(labels: pd.Series, scores: pd.Series) -> float:
     positives = labels.sum()
-    return (scores.rank()[labels == 1].sum() - positives * (positives + 1) / 2) / (positives * (len(labels) - positives))
+    wins = scores.rank()[labels == 1].sum() - positives * (positives + 1) / 2
+    return wins / (positives * (len(labels) - positives))
 
 
 def test_liquidation_risk_beats_counting_past_liquidations(spark, history_dir, tmp_path):
@@ -53,7 +54,8 @@ def test_liquidation_risk_beats_counting_past_liquidations(spark, history_dir, t
 
 def test_churn_is_predicted_at_least_as_well_as_by_idle_days(spark, history_dir):
     scored = churn_model(spark, history_dir).toPandas()
-    assert area_under_curve(scored.churned, scored.churn_probability) >= area_under_curve(scored.churned, scored.idle_days)
+    by_idle_days = area_under_curve(scored.churned, scored.idle_days)
+    assert area_under_curve(scored.churned, scored.churn_probability) >= by_idle_days
 
 
 def test_churn_covers_the_30_days_on_either_side_of_the_cutoff(spark, source_dir):
@@ -69,7 +71,10 @@ def test_the_forecast_beats_repeating_the_last_week(spark, history_dir, history)
     activity = Counter(history.groupby(["chain", "contract_address", "day"]).evt_tx_hash.nunique().to_dict())
     keys = list(zip(found.chain, found.contract_address, found.day))
     assert list(found.actual) == [activity[key] for key in keys]
-    repeated = [activity[chain, market, FORECAST_START + timedelta((day - FORECAST_START).days % 7 - 7)] for chain, market, day in keys]
+    repeated = [
+        activity[chain, market, FORECAST_START + timedelta((day - FORECAST_START).days % 7 - 7)]
+        for chain, market, day in keys
+    ]
     assert ((found.forecast - found.actual) ** 2).mean() < ((repeated - found.actual) ** 2).mean()
 
 
@@ -79,7 +84,9 @@ def test_suggestions_are_new_to_the_account_and_beat_the_most_popular_markets(sp
     known, later = (set(first_days[before].index) for before in (first_days < APRIL, first_days >= APRIL))
     accounts, users = {use[0] for use in known}, Counter(use[1:] for use in known)
     popular = sorted(users, key=lambda market: (-users[market], market))
-    by_popularity = {use for account in accounts for use in [(account, *m) for m in popular if (account, *m) not in known][:3]}
+    by_popularity = {
+        use for account in accounts for use in [(account, *m) for m in popular if (account, *m) not in known][:3]
+    }
 
     suggested = set(zip(found.account, found.chain, found.contract_address))
     assert len(suggested) == len(found) == 3 * len(accounts)
@@ -90,7 +97,8 @@ def test_suggestions_are_new_to_the_account_and_beat_the_most_popular_markets(sp
 def test_suggestions_cross_chains_and_run_out_with_the_markets(spark, source_dir):
     used = {"0xann": [("bnb", "0xa"), ("bnb", "0xb")], "0xbob": [("bnb", "0xb")], "0xcy": [("base", "0xc")]}
     events = [event("mint", account, at(1), chain=c, contract_address=m) for account in used for c, m in used[account]]
-    assert values(next_market_suggestions(spark, source_dir(lending_events=events)), "account", "place", "contract_address") == [
+    suggestions = next_market_suggestions(spark, source_dir(lending_events=events))
+    assert values(suggestions, "account", "place", "contract_address") == [
         ("0xann", 1, "0xc"),
         ("0xbob", 1, "0xa"),
         ("0xbob", 2, "0xc"),
@@ -111,7 +119,9 @@ def test_suggestions_cross_chains_and_run_out_with_the_markets(spark, source_dir
 def test_neither_later_rows_nor_row_order_change_a_prediction(spark, source_dir, job, cutoff, outcome):
     tables = AwkwardTables(3).tables()
     whole = {name: tables[name] for name in ("lending_events", "liquidations")}
-    earlier = {name: [row for row in reversed(table) if row["evt_block_date"] < cutoff] for name, table in whole.items()}
+    earlier = {
+        name: [row for row in reversed(table) if row["evt_block_date"] < cutoff] for name, table in whole.items()
+    }
     first, second = (job(spark, source_dir(**version)).drop(outcome) for version in (whole, earlier))
     assert values(first, *first.columns) == values(second, *second.columns) != []
 
@@ -127,7 +137,9 @@ def test_segments_are_tight_and_every_account_is_nearest_its_own(spark, sample_d
     nearest = ((points.to_numpy()[:, None] - centres) ** 2).sum(axis=2).argmin(axis=1)
     assert sorted(set(found.segment)) == list(range(6))
     assert (nearest == found.segment).mean() >= 0.98
-    by_size = pd.qcut(found[["supplies", "redeems", "borrows", "repays"]].sum(axis=1).rank(method="first"), 6, labels=False)
+    by_size = pd.qcut(
+        found[["supplies", "redeems", "borrows", "repays"]].sum(axis=1).rank(method="first"), 6, labels=False
+    )
     assert spread(found.segment) < spread(by_size)
     saved = pq.read_table(tmp_path / "centres").to_pandas().sort_values("segment")
     assert saved[list(COUNTS)].to_numpy() == pytest.approx(centres, abs=1e-3)
@@ -142,13 +154,18 @@ def test_segments_do_not_depend_on_partitioning(spark, sample_dir, request):
 def test_planted_oddities_get_the_highest_scores(spark, source_dir):
     draw = random.Random(10)
     ordinary = [(f"0x{draw.randrange(150)}", at(draw.randint(1, 30))) for _ in range(900)]
-    events = [event(draw.choice(["mint", "redeem", "borrow", "repay"]), *when, draw.randint(100, 300)) for when in ordinary]
+    events = [
+        event(draw.choice(["mint", "redeem", "borrow", "repay"]), *when, draw.randint(100, 300)) for when in ordinary
+    ]
     transfers = [rows.transfer(account, "0x0", time, draw.uniform(1, 3)) for account, time in ordinary[:30]]
     events += [event("borrow", "0xlooper", at(7), 200) for _ in range(40)] + [event("mint", "0xwhale", at(8), 10**30)]
-    events += [rows.redelivered(events[0], hours) for hours in range(1, 60)] + [event("mint", None, at(1)), event("mint", "0x1", at(1), None)]
+    events += [rows.redelivered(events[0], hours) for hours in range(1, 60)]
+    events += [event("mint", None, at(1)), event("mint", "0x1", at(1), None)]
     transfers += [rows.transfer("0xmailer", f"0x{number}", at(9)) for number in range(100)]
 
-    scored = unusual_account_days(spark, source_dir(markets=[rows.market()], lending_events=events, token_transfers=transfers))
+    scored = unusual_account_days(
+        spark, source_dir(markets=[rows.market()], lending_events=events, token_transfers=transfers)
+    )
     highest = {row.account: row for row in scored.orderBy("score", ascending=False).take(3)}
     assert set(highest) == {"0xlooper", "0xwhale", "0xmailer"}
     assert all(row.flagged for row in highest.values())

@@ -40,7 +40,9 @@ def test_no_table_pairs_all_rows_calls_python_or_funnels_into_one_task(tables, p
 def test_a_refresh_scans_only_its_days_and_columns(tables, plan):
     build = Build(tables.sources, tables.computed, DEFAULTS, Period(since=date(2025, 4, 28)))
     scans = plan(TABLES[LEDGER].rows(build)).splitlines()
-    for source, time in (("lending_events", "evt_block_time"), ("token_transfers", "block_time"), ("prices_minute", "price_time")):
+    for source, time in (
+        ("lending_events", "evt_block_time"), ("token_transfers", "block_time"), ("prices_minute", "price_time")
+    ):
         (scan,) = (line for line in scans if f"{source}.parquet" in line)
         assert f"GreaterThanOrEqual({time}," in scan
         assert "ingested_at" not in scan

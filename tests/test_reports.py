@@ -9,7 +9,7 @@ from fractions import Fraction
 
 import pytest
 
-from lendmill.reports import holders, lots, markets, quotes, returns, sequences, sketches
+from lendmill.reports import holders, lots, markets, quotes, returns, risk, sequences, sketches
 from lendmill.settings import DEFAULTS, ZERO_ADDRESS
 from lendmill.sources.logs import lending_logs
 from lendmill.sources.tables import SourceFolder
@@ -38,7 +38,9 @@ def test_fifo_equals_a_replay_with_a_queue(spark, sample_dir, source_dir, data):
     for log in supply_logs(folder):
         queue, tokens = queues[log["chain"], log["contract_address"], log["account"]], int(log["tokens"])
         if log["action"] == "supply":
-            queue.append({"left": tokens, "unit_cost": Fraction(int(log["amount"]), tokens), "at": log["evt_block_time"]})
+            queue.append(
+                {"left": tokens, "unit_cost": Fraction(int(log["amount"]), tokens), "at": log["evt_block_time"]}
+            )
             continue
         matched = cost = token_days = 0
         while queue and matched < tokens:
@@ -74,13 +76,19 @@ def test_money_weighted_return_equals_bisection(spark, source_dir, flows_per_row
     draw, events, expected = random.Random(5), [], {}
     for number in range(60):
         account, spread = f"0x{number}", draw.choice([1, 3, 30])
-        deposits = [(at(draw.randint(-900, 60)), 10**5 * 10 ** draw.randint(0, spread)) for _ in range(draw.randint(1, 4))]
-        redeems = [(at(draw.randint(61, 120)), 10**5 * 10 ** draw.randint(0, spread)) for _ in deposits if draw.random() < 0.7]
+        deposits = [
+            (at(draw.randint(-900, 60)), 10**5 * 10 ** draw.randint(0, spread)) for _ in range(draw.randint(1, 4))
+        ]
+        redeems = [
+            (at(draw.randint(61, 120)), 10**5 * 10 ** draw.randint(0, spread)) for _ in deposits if draw.random() < 0.7
+        ]
         events += [event("mint", account, *flow, 10**6) for flow in deposits]
         events += [event("redeem", account, *flow, 10**6) for flow in redeems]
         closing = (at(121, 0), (len(deposits) - len(redeems)) * 10**6 * 0.125)
         flows = [(time, -amount) for time, amount in deposits] + redeems + [closing]
-        expected[account] = bisected_rate([(time.timestamp() / YEAR_SECONDS - 55, amount) for time, amount in flows if amount])
+        expected[account] = bisected_rate(
+            [(time.timestamp() / YEAR_SECONDS - 55, amount) for time, amount in flows if amount]
+        )
 
     unrated = [
         event("mint", "0xhasty", at(5)),
@@ -94,7 +102,9 @@ def test_money_weighted_return_equals_bisection(spark, source_dir, flows_per_row
         event("mint", "0x0", at(121, 0)),
         rows.redelivered(events[0]),
     ]
-    calls = [rows.rate_call(number, rate) for number, rate in ((1, 10**18), (119, 125 * 10**15), (120, 0), (121, 10**18))]
+    calls = [
+        rows.rate_call(number, rate) for number, rate in ((1, 10**18), (119, 125 * 10**15), (120, 0), (121, 10**18))
+    ]
     sources = SourceFolder(spark, source_dir(lending_events=events + unrated, rate_calls=calls))
     found = returns.money_weighted_returns(
         lending_logs(sources["lending_events"]), sources["rate_calls"], DEFAULTS.run_date, flows_per_row
@@ -120,7 +130,12 @@ def test_the_report_is_delivered_in_order_with_nulls_last(spark):
 
 def test_concentration_equals_its_definition(spark):
     draw = random.Random(6)
-    groups = {"alone": [3.0], "even": [2.0] * 4, "half": [4.0, 2.0, 2.0], "many": [2.0 ** draw.randint(0, 12) for _ in range(90)]}
+    groups = {
+        "alone": [3.0],
+        "even": [2.0] * 4,
+        "half": [4.0, 2.0, 2.0],
+        "many": [2.0 ** draw.randint(0, 12) for _ in range(90)],
+    }
     balances = [("bnb", name, day(5), balance) for name, group in groups.items() for balance in group]
     found = holders.concentration(spark.createDataFrame(balances, [*holders.SNAPSHOT, "balance"]))
     for name, herfindahl, gini, majority in values(found, "contract_address", "herfindahl", "gini", "majority_holders"):
@@ -184,8 +199,11 @@ def test_quantile_estimates_are_within_half_a_percent_of_rank(spark):
     sizes = {"supply": sorted(draw.lognormvariate(5, 3) for _ in range(30_000)), "repay": [0.0, 0.0, 7.0]}
     ledger = [("bnb", action, day(3), usd) for action, group in sizes.items() for usd in [*group, None]]
     draw.shuffle(ledger)
-    found = sketches.size_quantiles(spark.createDataFrame(ledger, "chain string, action string, evt_block_date date, amount_usd double"))
-    for action, count, largest, *estimates in values(found, "action", "action_count", "max_usd", "p50_usd", "p90_usd", "p99_usd"):
+    found = sketches.size_quantiles(
+        spark.createDataFrame(ledger, "chain string, action string, evt_block_date date, amount_usd double")
+    )
+    figures = ["action_count", "max_usd", "p50_usd", "p90_usd", "p99_usd"]
+    for action, count, largest, *estimates in values(found, "action", *figures):
         ranked = sizes[action]
         assert (count, largest) == (len(ranked), ranked[-1])
         for share, estimate in zip([0.5, 0.9, 0.99], estimates):
@@ -194,8 +212,49 @@ def test_quantile_estimates_are_within_half_a_percent_of_rank(spark):
 
 
 def test_heavy_senders_stand_out_from_more_senders_than_are_tracked(spark):
-    sender = "case when id % 3 = 0 then 'router' when id % 50 = 1 then 'spammer' when id % 150 = 2 then 'busy' when id % 7 > 0 then string(id) end"
+    sender = """
+        case
+            when id % 3 = 0 then 'router'
+            when id % 50 = 1 then 'spammer'
+            when id % 150 = 2 then 'busy'
+            when id % 7 > 0 then string(id)
+        end
+    """
     transfers = spark.range(120_000, numPartitions=3).selectExpr("'bnb' as chain", f"{sender} as from_address")
     sent = Counter(address for (address,) in values(transfers, "from_address") if address)
     found = values(sketches.heavy_senders(transfers), "address", "sent", "chain_transfers")
-    assert found == [(name, pytest.approx(sent[name], abs=0.005 * sent.total()), sent.total()) for name in ("router", "spammer")]
+    assert found == [
+        (name, pytest.approx(sent[name], abs=0.005 * sent.total()), sent.total()) for name in ("router", "spammer")
+    ]
+
+
+def test_a_debt_grows_with_its_market_from_the_day_after_its_report(spark, source_dir):
+    doubling, half_again = rows.accrual(at(3), 200, 100), rows.accrual(at(9), 300, 100)
+    unusable = [rows.accrual(at(9), None, 5), rows.accrual(at(9), 5, 5), rows.accrual(at(121), 200, 100)]
+    reports = [("0xann", 1, 10), ("0xbob", 3, 10), ("0xcy", 50, 10), ("0xdee", 1, 10), ("0xdee", 2, 0)]
+    folder = source_dir(
+        accruals=[doubling, rows.redelivered(doubling), half_again, *unusable],
+        lending_events=[event("repay", name, at(number), debt=debt) for name, number, debt in reports],
+    )
+    found = dict(values(risk.accrued_debts(spark, folder), "borrower", "accrued_debt_raw"))
+    assert found == pytest.approx({"0xann": 30, "0xbob": 15, "0xcy": 10})
+
+
+def test_a_price_shock_hurts_through_falling_supply_or_rising_debt(spark):
+    positions = [
+        ("0xann", "core", "GOLD", 100.0, None),
+        ("0xann", "core", "CASH", None, 90.0),
+        ("0xann", "core", "CASH", None, 90.0),
+        ("0xann", "arcade", "GOLD", 900.0, None),
+        ("0xsaver", "core", "GOLD", 50.0, None),
+    ]
+    stats = spark.createDataFrame(
+        positions, ["user", "pool", "underlying_token", "supply_balance_usd", "borrow_balance_usd"]
+    ).selectExpr("*", "'bnb' as blockchain", "pool || underlying_token as vtoken_address", "date'2025-04-30' as day")
+    found = risk.shock_exposure(stats, [-0.5, 0.5])
+    assert values(found, "underlying_token", "price_change", "borrowers", "newly_short", "shortfall_usd") == [
+        ("CASH", -0.5, 1, 0, 0),
+        ("CASH", 0.5, 1, 1, 35),
+        ("GOLD", -0.5, 1, 1, 40),
+        ("GOLD", 0.5, 1, 0, 0),
+    ]

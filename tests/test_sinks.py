@@ -40,7 +40,9 @@ def test_only_the_days_of_a_batch_are_replaced(table):
 
 def test_a_failed_write_leaves_the_stored_days_as_they_were(spark, table):
     write(table, (day(1), 1))
-    failing = spark.range(4, numPartitions=4).selectExpr("date'2025-01-01' as day", "if(id < 3, id, raise_error('lost')) as value")
+    failing = spark.range(4, numPartitions=4).selectExpr(
+        "date'2025-01-01' as day", "if(id < 3, id, raise_error('lost')) as value"
+    )
     with pytest.raises(Exception, match="lost"):
         table.replace_days(failing)
     assert values(table.at(table.path.uri).read(), "day", "value") == [(day(1), 1)]
@@ -103,14 +105,17 @@ def test_upserts_update_delete_and_ignore_replays(spark, tmp_path):
     table = KeyedTable(spark, tmp_path, KEYS, ["key"])
     assert table.read().isEmpty()
     table.upsert(0, spark.createDataFrame([("a", 1), ("b", 2), (None, 3)], KEYS))
-    table.upsert(1, spark.createDataFrame([("a", None), ("b", 0), (None, 4)], KEYS).withColumn(DELETED, F.expr("key <=> 'b'")))
+    table.upsert(
+        1, spark.createDataFrame([("a", None), ("b", 0), (None, 4)], KEYS).withColumn(DELETED, F.expr("key <=> 'b'"))
+    )
     for replayed in (0, 1):
         table.upsert(replayed, spark.createDataFrame([("a", 99)], KEYS))
     assert values(KeyedTable(spark, tmp_path, KEYS, ["key"]).read(), "key", "value") == [(None, 4), ("a", None)]
 
 
 def test_an_unfinished_batch_is_hidden_and_written_again(spark, tmp_path):
-    spark.sql("select 'a' as key, 1L as value, false as _deleted, 0L as _batch").write.parquet(str(tmp_path / "changes" / "0"))
+    leftover = spark.sql("select 'a' as key, 1L as value, false as _deleted, 0L as _batch")
+    leftover.write.parquet(str(tmp_path / "changes" / "0.unfinished"))
     table = KeyedTable(spark, tmp_path, KEYS, ["key"])
     assert table.read().isEmpty()
     table.upsert(0, spark.createDataFrame([("b", 2)], KEYS))
@@ -123,8 +128,8 @@ def test_snapshots_keep_every_key_and_spare_the_files_of_earlier_runs(spark, tmp
     for batch in range(1, 6):
         table.upsert(batch, spark.createDataFrame([("ab"[batch % 2], batch)], KEYS))
     assert values(table.read(), "key", "value") == [("a", 4), ("b", 5), ("first", 0)]
-    assert sorted(folder.name for folder in (tmp_path / "snapshots").iterdir()) == ["2", "4"]
-    assert sorted(folder.name for folder in (tmp_path / "changes").iterdir()) == ["0", "2", "3", "4", "5"]
+    assert sorted(folder.stem for folder in (tmp_path / "snapshots").iterdir()) == ["2", "4"]
+    assert sorted(folder.stem for folder in (tmp_path / "changes").iterdir()) == ["0", "2", "3", "4", "5"]
 
 
 @pytest.mark.parametrize("batches", [[[0, 1, 2, 3, 4]], [[0, 4], [1, 2], [3]], [[3], [2, 4], [0, 1]]])
@@ -136,7 +141,8 @@ def test_merged_logs_do_not_depend_on_batch_boundaries(spark, source_dir, tmp_pa
     for number, members in [*enumerate(batches), (len(batches) - 1, batches[-1])]:
         folder = source_dir(lending_events=[deliveries[member] for member in members])
         merge_deliveries(table, number, read_source(spark, folder, "lending_events"))
-    assert values(table.read(), "account", "source_table", "amount", "deliveries", "first_ingested_at", "last_ingested_at") == [
+    arrivals = ["deliveries", "first_ingested_at", "last_ingested_at"]
+    assert values(table.read(), "account", "source_table", "amount", *arrivals) == [
         (None, "bnb_native", 0, 1, at(2, seconds=60), at(2, seconds=60)),
         ("0xann", "a", None, 4, at(1, seconds=60), at(1, 14, seconds=60)),
     ]
@@ -156,4 +162,5 @@ def test_a_cluster_must_name_its_shared_folder():
 def test_working_tables_lie_in_the_shared_folder(spark):
     stored = materialize(spark.range(3))
     assert all(Path(shared_folder(spark)).name in file for file in stored.inputFiles())
-    assert [materialize_and_test(rows, F.col("id") > 1)[1] for rows in (stored, stored.limit(0), spark.range(2))] == [True, False, False]
+    for rows, expected in ((stored, True), (stored.limit(0), False), (spark.range(2), False)):
+        assert materialize_and_test(rows, F.col("id") > 1)[1] is expected

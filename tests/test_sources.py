@@ -44,12 +44,19 @@ def test_catalog_tables_are_checked_too(spark, source_dir):
 def export(folder, source: str, kind: str, *lines: dict | str) -> None:
     relation = folder / f"source_table={source}" / f"evt_name={kind}"
     relation.mkdir(parents=True)
-    (relation / "part.json").write_text("\n".join(line if isinstance(line, str) else json.dumps(line) for line in lines))
+    (relation / "part.json").write_text(
+        "\n".join(line if isinstance(line, str) else json.dumps(line) for line in lines)
+    )
 
 
 def test_relations_are_stacked_with_every_digit(spark, tmp_path):
     time = {"evt_block_time": "2025-01-01T12:00:00.000001Z"}
-    export(tmp_path, "bnb_delegate", "mint_behalf", time | {"receiver": "0xann", "payer": "0xbob", "mintamount": WIDEST_RAW})
+    export(
+        tmp_path,
+        "bnb_delegate",
+        "mint_behalf",
+        time | {"receiver": "0xann", "payer": "0xbob", "mintamount": WIDEST_RAW},
+    )
     export(tmp_path, "multichain", "repay", *[time | {"chain": "base", "repayamount": 0, "accountborrows": 7}] * 2)
     stacked = stack_relations(spark, str(tmp_path))
     assert values(stacked, "source_table", "evt_name", "chain", "account", "amount", "accountborrows") == [
@@ -60,7 +67,9 @@ def test_relations_are_stacked_with_every_digit(spark, tmp_path):
 
 
 # These lines are broken on purpose.
-@pytest.mark.parametrize("line", ['{"minter": "0xann", "mintam', '{"mintamount": "plenty"}', f'{{"mintamount": {2**256}}}'])
+@pytest.mark.parametrize(
+    "line", ['{"minter": "0xann", "mintam', '{"mintamount": "plenty"}', f'{{"mintamount": {2**256}}}']
+)
 def test_a_malformed_line_fails_the_read(spark, tmp_path, line):
     export(tmp_path, "bnb_native", "mint", {"minter": "0xann"}, line)
     with pytest.raises(Exception, match="MALFORMED_RECORD|FAILED_READ_FILE"):

@@ -47,14 +47,18 @@ def forget_commit(tmp_path, batch: int) -> None:
 def test_ledger_rows_land_once_in_their_own_day(deliver, tmp_path):
     deliver(jobs.ledger_actions, lending_events=[event("mint", "0xann", at(40))] * 2)
     forget_commit(tmp_path, 0)
-    table = deliver(jobs.ledger_actions, token_transfers=[transfer(MARKET, "0xann", at(2)), transfer("0xann", None, at(2), 0.0)])
+    table = deliver(
+        jobs.ledger_actions, token_transfers=[transfer(MARKET, "0xann", at(2)), transfer("0xann", None, at(2), 0.0)]
+    )
     assert values(table, "evt_block_date", "action") == [(day(2), "transfer in"), *[(day(40), "supply")] * 2]
     assert set(data_files(tmp_path / "job" / "table")) == {"evt_block_date=2025-01-02", "evt_block_date=2025-02-09"}
 
 
 def test_a_transfer_is_stored_once_however_late_its_copy(deliver):
     first, blank = transfer("0xann", "0xbob", at(1), evt_index=1), transfer(None, None, at(1), None, evt_index=2)
-    deliver(jobs.unique_transfers, token_transfers=[first, first, blank, transfer("0xann", "0xbob", at(90), evt_index=3)])
+    deliver(
+        jobs.unique_transfers, token_transfers=[first, first, blank, transfer("0xann", "0xbob", at(90), evt_index=3)]
+    )
     copies = [redelivered(first, 5_000), redelivered(blank, 5_000), first | {"evt_index": 4}]
     assert values(deliver(jobs.unique_transfers, token_transfers=copies), "evt_index") == [(1,), (2,), (3,), (4,)]
 
@@ -70,8 +74,14 @@ def test_daily_flows_take_late_rows_and_pass_38_digits(deliver):
 
 
 def test_a_late_event_never_overwrites_a_newer_debt(deliver):
-    deliver(jobs.latest_debt, lending_events=[event("borrow", name, at(30), debt=WIDEST_RAW) for name in ("0xann", "0xbob")])
-    later = [event("repay", "0xann", at(2), debt=0), event("repay", "0xbob", at(31), debt=None), event("repay", None, at(31))]
+    deliver(
+        jobs.latest_debt, lending_events=[event("borrow", name, at(30), debt=WIDEST_RAW) for name in ("0xann", "0xbob")]
+    )
+    later = [
+        event("repay", "0xann", at(2), debt=0),
+        event("repay", "0xbob", at(31), debt=None),
+        event("repay", None, at(31)),
+    ]
     assert values(deliver(jobs.latest_debt, lending_events=later), "borrower", "evt_block_time", "accountborrows") == [
         ("0xann", at(30), WIDEST_RAW),
         ("0xbob", at(31), None),
@@ -81,7 +91,9 @@ def test_a_late_event_never_overwrites_a_newer_debt(deliver):
 def test_a_replayed_batch_moves_balances_once(deliver, tmp_path):
     deliver(jobs.token_balances, token_transfers=[transfer(MARKET, "0xann", at(50), 8.0)])
     forget_commit(tmp_path, 0)
-    table = deliver(jobs.token_balances, token_transfers=[transfer("0xann", "0xbob", at(3), 9.0), transfer("0xcy", "0xcy", at(3))])
+    table = deliver(
+        jobs.token_balances, token_transfers=[transfer("0xann", "0xbob", at(3), 9.0), transfer("0xcy", "0xcy", at(3))]
+    )
     assert values(table, "holder", "legs", "last_moved_at", "balance") == [
         ("0xann", 2, at(50), -1),
         ("0xbob", 1, at(3), 9),
@@ -89,19 +101,36 @@ def test_a_replayed_batch_moves_balances_once(deliver, tmp_path):
     ]
 
 
+def test_a_table_that_is_ahead_of_its_progress_stops_the_job(deliver, tmp_path):
+    later_batch = tmp_path / "job" / "table" / "changes" / "7.attempt"
+    later_batch.mkdir(parents=True)
+    (later_batch / "_COMPLETE").touch()
+    with pytest.raises(Exception, match="ahead of the saved progress"):
+        deliver(jobs.latest_debt, lending_events=[event("borrow", "0xann", at(1))])
+
+
 def test_events_meet_their_quotes_whichever_comes_first(deliver):
     early, late = event("mint", "0xann", at(1, seconds=59), 10**6), event("mint", "0xann", at(70), 3 * 10**6)
     unusable = [rows.quote(at(1), None), rows.quote(at(1), 2e6, symbol="xOrbBTC"), rows.quote(at(1, seconds=60), 9.0)]
-    assert deliver(jobs.minute_valuation, lending_events=[late], prices_minute=[rows.quote(at(1), 2.0), *unusable]).isEmpty()
+    assert deliver(
+        jobs.minute_valuation, lending_events=[late], prices_minute=[rows.quote(at(1), 2.0), *unusable]
+    ).isEmpty()
     table = deliver(jobs.minute_valuation, lending_events=[early], prices_minute=[rows.quote(at(70), 4.0)] * 2)
     assert values(table, "price", "amount_usd") == [(2, 2), (4, 12), (4, 12)]
 
 
 def test_a_late_event_merges_or_extends_sessions(deliver, tmp_path):
-    first = [event("borrow", name, at(1, hours), None) for name, hours in (("0xann", 1), ("0xann", 2), ("0xann", 9), ("0xbob", 5))]
+    first = [
+        event("borrow", name, at(1, hours), None)
+        for name, hours in (("0xann", 1), ("0xann", 2), ("0xann", 9), ("0xbob", 5))
+    ]
     assert deliver(sessions.account_sessions, lending_events=[*first, event("mint", None, at(1))]).count() == 4
     forget_commit(tmp_path, 0)
-    late = [event("mint", "0xann", at(1, 1.5)), event("mint", "0xann", at(1, 9.5, 1)), *[event("mint", "0xbob", at(1, 4.5))] * 2]
+    late = [
+        event("mint", "0xann", at(1, 1.5)),
+        event("mint", "0xann", at(1, 9.5, 1)),
+        *[event("mint", "0xbob", at(1, 4.5))] * 2,
+    ]
     table = deliver(sessions.account_sessions, lending_events=late)
     assert values(table, "account", "started_at", "ended_at", "event_count", "borrow_count") == [
         ("0xann", at(1, 1), at(1, 2), 3, 2),

@@ -40,7 +40,9 @@ def covering(intervals, key, point) -> list:
 @given(entries=st.dictionaries(st.tuples(KEY, DAY), VALUE, min_size=8))
 def test_asof_join_gives_the_latest_entry_even_if_null(spark, entries):
     points = list(itertools.product(["a", "a", "b", "z", None], [None, *CALENDAR]))
-    history = spark.createDataFrame([(*when, value) for when, value in entries.items()], "key string, day date, value int")
+    history = spark.createDataFrame(
+        [(*when, value) for when, value in entries.items()], "key string, day date, value int"
+    )
     joined = temporal.asof_join(spark.createDataFrame(points, "key string, day date"), ["key"], entry=history)
 
     def in_force(key, today):
