@@ -22,6 +22,7 @@ from lendmill.session import STREAMING_OPTIONS, build_session
 from lendmill.settings import Settings
 from lendmill.sinks.restore_points import RestorePoints, restore_times
 from lendmill.sources.schemas import SOURCE_SCHEMAS
+from lendmill.sources.stacked import StackedSources
 from lendmill.sources.tables import SourceCatalog, SourceFolder, Sources, read_source
 from lendmill.streaming.delivery import read_deliveries
 
@@ -36,7 +37,7 @@ def main(argv: Sequence[str] | None = None) -> None:
 def _parser() -> argparse.ArgumentParser:
     run = argparse.ArgumentParser(add_help=False)
     run.add_argument("--run-date", type=date.fromisoformat, help="last day of all calendars (default: today, UTC)")
-    run.add_argument("--settings", type=Path, help="JSON file that overrides fields of lendmill.settings.Settings")
+    run.add_argument("--settings", type=_json_file, default={}, help="JSON file that overrides fields of Settings")
 
     warehouse = argparse.ArgumentParser(add_help=False)
     warehouse.add_argument("--target", required=True, help="folder of the published tables")
@@ -45,6 +46,7 @@ def _parser() -> argparse.ArgumentParser:
     origin = build.add_mutually_exclusive_group(required=True)
     origin.add_argument("--source", help="folder of the source tables")
     origin.add_argument("--database", help="catalog database of the source tables")
+    origin.add_argument("--parts", type=_json_file, help="JSON file that lists the catalog tables each is stacked from")
 
     rebuild = argparse.ArgumentParser(add_help=False, parents=[build])
     rebuild.add_argument("--tables", nargs="+", choices=TABLES, default=list(TABLES), help="default: all four")
@@ -85,16 +87,23 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _json_file(path: str) -> dict:
+    return json.loads(Path(path).read_text(encoding="utf-8"))
+
+
 def _settings(arguments: argparse.Namespace) -> Settings:
-    settings = Settings(run_date=datetime.now(timezone.utc).date())
-    if arguments.settings:
-        settings = settings.updated(json.loads(arguments.settings.read_text(encoding="utf-8")))
+    settings = Settings(run_date=datetime.now(timezone.utc).date()).updated(arguments.settings)
     return replace(settings, run_date=arguments.run_date or settings.run_date)
 
 
 def _build_inputs(arguments: argparse.Namespace) -> tuple[Sources, Warehouse, Settings]:
     spark = build_session()
-    sources = SourceCatalog(spark, arguments.database) if arguments.database else SourceFolder(spark, arguments.source)
+    if arguments.source:
+        sources = SourceFolder(spark, arguments.source)
+    elif arguments.database:
+        sources = SourceCatalog(spark, arguments.database)
+    else:
+        sources = StackedSources.from_document(spark, arguments.parts)
     return sources, Warehouse(spark, arguments.target), _settings(arguments)
 
 

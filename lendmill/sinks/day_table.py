@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lendmill.files import StoragePath
@@ -53,10 +52,9 @@ class DayTable:
         return self._scan
 
     def files(self) -> DataFrame:
-        """The ``day``, ``path`` and ``bytes`` of each data file, from the listing alone."""
-        listing = self.spark.read.format("binaryFile").option("recursiveFileLookup", True).load(self.path.uri)
-        day = F.regexp_extract("path", f"/{self.day_column}=([^/]+)/[^/]+$", 1).try_cast("date")
-        return listing.select(day.alias("day"), "path", F.col("length").alias("bytes"))
+        """The ``day`` and ``bytes`` of each data file. No column is read for it."""
+        first_rows = self.read().where("_metadata.row_index = 0")
+        return first_rows.selectExpr(f"{self.day_column} as day", "_metadata.file_size as bytes")
 
     def replace_days(self, rows: DataFrame) -> None:
         """Replace each day that ``rows`` has, the null day included, and leave all other days' files alone.

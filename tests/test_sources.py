@@ -9,6 +9,7 @@ import pytest
 
 from lendmill.sources.relations import read_lending_events, stack_relations
 from lendmill.sources.schemas import SOURCE_SCHEMAS, SchemaError
+from lendmill.sources.stacked import Part, StackedSources
 from lendmill.sources.tables import SourceCatalog, read_source
 from tests.compare import values
 from tests.rows import WIDEST_RAW, at, market
@@ -41,6 +42,34 @@ def test_catalog_tables_are_checked_too(spark, source_dir):
         sources.check(["markets", "accruals"])
 
 
+def test_parts_are_stacked_under_the_declared_schema(spark):
+    spark.sql("select X'AB01' as `from`, 7 as Block_Number, 2D as amount").createOrReplaceTempView("one_chain")
+    spark.sql("select 'base' as chain, cast(null as binary) as sender").createOrReplaceTempView("all_chains")
+    one_chain = Part("one_chain", ["block_number", "amount"], {"from_address": "from"}, {"chain": "bnb"})
+    all_chains = Part("all_chains", ["chain"], {"from_address": "sender"})
+    transfers = StackedSources(spark, {"token_transfers": [one_chain, one_chain, all_chains]})["token_transfers"]
+    assert transfers.schema.toNullable() == SOURCE_SCHEMAS["token_transfers"]
+    assert values(transfers, "chain", "from_address", "block_number", "amount") == [
+        ("base", None, None, None),
+        *[("bnb", "0xab01", 7, 2)] * 2,
+    ]
+
+
+@pytest.mark.parametrize(
+    ("parts", "fault"),
+    [
+        ([{"table": "loose", "columns": ["tx_hash"]}], "loose: tx_hash is missing"),
+        ([{"table": "loose", "columns": ["amount"]}], "loose: amount is string, not double"),
+        ([{"table": "loose", "constants": {"network": "bnb"}}], "loose: network is not a declared column"),
+        ([], "token_transfers: no table is listed"),
+    ],
+)
+def test_a_faulty_part_is_named(spark, parts, fault):
+    spark.sql("select '2' as amount").createOrReplaceTempView("loose")
+    with pytest.raises(SchemaError, match=fault):
+        StackedSources.from_document(spark, {"token_transfers": parts}).check(["token_transfers"])
+
+
 def export(folder, source: str, kind: str, *lines: dict | str) -> None:
     relation = folder / f"source_table={source}" / f"evt_name={kind}"
     relation.mkdir(parents=True)
