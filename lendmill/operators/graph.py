@@ -15,7 +15,7 @@ import itertools
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lendmill.operators import graph_kernels
+from lendmill.operators import kernels
 from lendmill.operators.ordered import in_order
 from lendmill.operators.relational import union_all
 from lendmill.workspace import materialize, materialize_and_test
@@ -96,7 +96,7 @@ def strongly_connected_components(edges: DataFrame, task_edges: int = TASK_EDGES
         sizes = trimmed.groupBy(*part).agg(F.expr(f"count(*) > {task_edges} as is_large"))
         sizes, any_large = materialize_and_test(sizes, F.col("is_large"))
         small = trimmed.join(sizes.where("is_large"), part, "left_anti")
-        found.append(small.groupBy(*part).applyInArrow(graph_kernels.label_cycles, schema))
+        found.append(small.groupBy(*part).applyInArrow(kernels.label_cycles, schema))
         if not any_large:
             return union_all(found)
 
@@ -143,7 +143,7 @@ def earliest_arrivals(edges: DataFrame, task_edges: int = TASK_EDGES) -> DataFra
     reached = edges.selectExpr("graph", "dst as node", "time as reached_at").limit(0)
     any_usable = True
     while any_usable:
-        arrivals = edges.groupBy("graph", "block").applyInArrow(graph_kernels.spread_in_time, reached.schema)
+        arrivals = edges.groupBy("graph", "block").applyInArrow(kernels.spread_in_time, reached.schema)
         reached = materialize(reached.unionByName(arrivals).groupBy(*NODE).agg(F.expr("min(reached_at) as reached_at")))
         remaining = (
             edges.join(reached.toDF("graph", "dst", "dst_reached_at"), ["graph", "dst"], "left")

@@ -1,10 +1,11 @@
-"""The steps of the graph operators that run inside a task, on an Arrow table with a bounded number of edges."""
+"""The few steps that run in Python inside a task, each on a bounded number of Arrow rows."""
 
 from __future__ import annotations
 
 import heapq
 import sys
 from collections import defaultdict
+from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -13,6 +14,14 @@ from pyspark import cloudpickle
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
+def count_equal_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each batch's distinct rows, with their number of ``copies`` in it."""
+    for batch in batches:
+        names = batch.schema.names
+        counted = pa.table(batch).group_by(names, use_threads=False).aggregate([([], "count_all")])
+        yield from counted.rename_columns([*names, "copies"]).to_batches()
+
+
 def label_cycles(edges: pa.Table) -> pa.Table:
     """The ``graph``, ``node`` and ``component`` of each node that lies on a cycle (Kosaraju's two searches)."""
     successors, predecessors = defaultdict(list), defaultdict(list)

@@ -7,6 +7,9 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
+
+from lendmill.operators.kernels import count_equal_rows
 
 BROADCAST_ROW_LIMIT = 500_000
 
@@ -32,8 +35,22 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str | Co
     return top_per_key(rows, keys, order, 1, "_place").drop("_place")
 
 
+def fold_copies(rows: DataFrame) -> DataFrame:
+    """Fold equal rows that lie near each other into one, with their number of ``copies``. Nothing is shuffled.
+
+    Unlike aggregates, a stream's deduplication and joins reduce nothing before their shuffle, so a flood of copies
+    would all reach one task.
+    """
+    return rows.mapInArrow(count_equal_rows, StructType([*rows.schema.toNullable(), StructField("copies", LongType())]))
+
+
+def unfold_copies(rows: DataFrame) -> DataFrame:
+    """Undo ``fold_copies``, after spreading the folded rows over all tasks."""
+    return partition_evenly(rows, []).withColumn("copies", F.expr("explode(sequence(1, copies))")).drop("copies")
+
+
 def partition_evenly(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Hash rows into the session's full number of partitions. Spark would merge small ones, even if about to grow."""
+    """Spread rows over the session's full number of partitions. Spark would merge small ones that are yet to grow."""
     return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
 
 

@@ -5,65 +5,64 @@ from __future__ import annotations
 import math
 from datetime import date
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendmill.sinks.day_table import DayTable
 
+# A file is full at either limit. Bytes alone would not do: any number of equal rows compresses to almost nothing,
+# and one task would have to write them all.
 FILE_BYTES = 128 * 2**20
+FILE_ROWS = 1_000_000
 
-# A day is worth rewriting in place when its files average less than this share of the wanted size.
+# A day is worth rewriting in place when its files are on average less full than this.
 SMALL_FILE_SHARE = 1 / 16
 
 
-def day_sizes(table: DayTable, file_bytes: int = FILE_BYTES) -> DataFrame:
-    """Per ``day``: its ``files`` and ``bytes``, and the ``files_needed`` to hold it."""
-    return table.files().groupBy("day").agg(
-        F.expr("count(*) as files"),
-        F.expr("sum(bytes) as bytes"),
-        F.expr(f"ceil(sum(bytes) / {file_bytes}) as files_needed"),
-    )
-
-
-def compact(table: DayTable, since: date | None = None, file_bytes: int = FILE_BYTES) -> list[date | None]:
-    """Rewrite the fragmented days from ``since`` on in place, and return them. Other days are not even read."""
-    sizes = day_sizes(table, file_bytes)
+def compact(table: DayTable, since: date | None = None, file_rows: int = FILE_ROWS) -> list[date | None]:
+    """Rewrite the fragmented days from ``since`` on in place, and return them. Other days' files stay untouched."""
+    loads = _day_loads(table, file_rows)
     if since is not None:
-        sizes = sizes.where(F.col("day") >= since)
-    fragmented = sizes.where(f"files > files_needed and bytes / files < {file_bytes * SMALL_FILE_SHARE}").toArrow()
+        loads = loads.where(F.col("day") >= since)
+    fragmented = loads.where(f"files > ceil(full_files) and full_files / files < {SMALL_FILE_SHARE}").toArrow()
     days = fragmented["day"].to_pylist()
     if days:
         day = F.col(table.day_column)
         chosen = day.isin([value for value in days if value is not None]) | (day.isNull() & F.lit(None in days))
-        table.replace_days(_dealt_into_files(table.read().where(chosen), table.day_column, fragmented, file_bytes))
+        table.replace_days(_dealt_into_files(table.read().where(chosen), table.day_column, fragmented))
     return days
 
 
-def compact_into(table: DayTable, folder: str, file_bytes: int = FILE_BYTES) -> DayTable:
+def compact_into(table: DayTable, folder: str, file_rows: int = FILE_ROWS) -> DayTable:
     """Write a compacted copy of the whole table to ``folder``, leaving the original as it is."""
     copy = table.at(folder)
-    sizes = day_sizes(table, file_bytes).toArrow()
-    copy.replace_days(_dealt_into_files(table.read(), table.day_column, sizes, file_bytes))
+    copy.replace_days(_dealt_into_files(table.read(), table.day_column, _day_loads(table, file_rows).toArrow()))
     copy.mark_built()
     return copy
 
 
-def _dealt_into_files(rows: DataFrame, day_column: str, sizes: pa.Table, file_bytes: int) -> DataFrame:
+def _day_loads(table: DayTable, file_rows: int) -> DataFrame:
+    """Per day: the ``files`` that it has, and the ``full_files`` that its rows would make."""
+    full_files = f"greatest(bytes / {FILE_BYTES}, row_count / {file_rows}) as full_files"
+    return table.day_sizes().selectExpr("day", "files", full_files)
+
+
+def _dealt_into_files(rows: DataFrame, day_column: str, loads: pa.Table) -> DataFrame:
     """Arrange stored rows so that each day is written as exactly the number of files that it needs.
 
     The files to be are numbered through and handed to the tasks in turn. A row picks one of its day's by its place in
     storage: unlike its content that is unique, and unlike a random number it is the same when a task is retried.
-    ``sizes`` has one row per day, which bounds its broadcast.
+    ``loads`` has one row per day, which bounds its broadcast.
     """
     spark = rows.sparkSession
-    files = sizes["files_needed"].to_numpy()
-    tasks = max(spark.sparkContext.defaultParallelism, math.ceil(sizes["bytes"].to_numpy().sum() / file_bytes))
-    numbering = spark.createDataFrame(
-        pa.table({"_day": sizes["day"], "_files": files, "_first": files.cumsum() - files})
-    )
+    full_files = loads["full_files"].to_numpy()
+    files = np.ceil(full_files).astype(np.int64)
+    numbering = pa.table({"_day": loads["day"], "_files": files, "_first": files.cumsum() - files})
+    tasks = max(spark.sparkContext.defaultParallelism, math.ceil(full_files.sum()))
     return (
         rows.withColumn("_ticket", F.xxhash64("_metadata.file_path", "_metadata.row_index"))
-        .join(F.broadcast(numbering), F.col(day_column).eqNullSafe(F.col("_day")))
+        .join(F.broadcast(spark.createDataFrame(numbering)), F.col(day_column).eqNullSafe(F.col("_day")))
         .repartitionById(tasks, F.expr(f"int((_first + pmod(_ticket, _files)) % {tasks})"))
     )

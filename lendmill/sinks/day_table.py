@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lendmill.files import StoragePath
@@ -51,10 +52,17 @@ class DayTable:
             self._scan = self.spark.read.schema(self.schema).parquet(self.path.uri).to(self.schema)
         return self._scan
 
-    def files(self) -> DataFrame:
-        """The ``day`` and ``bytes`` of each data file. No column is read for it."""
-        first_rows = self.read().where("_metadata.row_index = 0")
-        return first_rows.selectExpr(f"{self.day_column} as day", "_metadata.file_size as bytes")
+    def day_sizes(self) -> DataFrame:
+        """The ``row_count``, ``files`` and ``bytes`` of each stored ``day``. No column is read for it."""
+        file_size = "if(_metadata.row_index = 0, _metadata.file_size, null) as file_size"
+        return (
+            self.read()
+            .selectExpr(f"{self.day_column} as day", file_size)
+            .groupBy("day")
+            .agg(
+                F.expr("count(*) as row_count"), F.expr("count(file_size) as files"), F.expr("sum(file_size) as bytes")
+            )
+        )
 
     def replace_days(self, rows: DataFrame) -> None:
         """Replace each day that ``rows`` has, the null day included, and leave all other days' files alone.

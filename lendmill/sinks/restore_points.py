@@ -64,7 +64,7 @@ class RestorePoints:
         report = materialize(
             union_all(listings)
             .groupBy("replaced_at", "status")
-            .agg(F.expr("count(distinct day) as days"), F.expr("count(*) as files"), F.expr("sum(bytes) as bytes"))
+            .agg(F.expr("count(*) as days"), F.expr("sum(files) as files"), F.expr("sum(bytes) as bytes"))
         )
         for taken_at, status in statuses.items():
             if status == "removed":
@@ -87,4 +87,4 @@ def _folder(table: DayTable, taken_at: datetime) -> StoragePath:
 
 
 def _listing(table: DayTable, replaced_at: datetime | None, status: str) -> DataFrame:
-    return table.files().withColumns({"replaced_at": F.lit(replaced_at).cast("timestamp"), "status": F.lit(status)})
+    return table.day_sizes().withColumns({"replaced_at": F.lit(replaced_at).cast("timestamp"), "status": F.lit(status)})

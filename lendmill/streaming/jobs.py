@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from lendmill.functions import wide
 from lendmill.functions.amounts import RAW_PER_VTOKEN, scale_fixed_point
 from lendmill.functions.time import minute_start
+from lendmill.operators.relational import fold_copies, unfold_copies
 from lendmill.plans.ledger import quotes_of_markets, union_ledger, with_block_date
 from lendmill.plans.prices import mask_price_spikes
 from lendmill.settings import DEFAULTS, Settings
@@ -35,6 +36,10 @@ ALERT_MIN_REDEEMS = 3
 ALERT_OUTFLOW_FACTOR = 2
 
 
+def _first_seen(rows: DataFrame) -> DataFrame:
+    return fold_copies(rows).drop("copies").dropDuplicates()
+
+
 def ledger_actions(
     lending_events: DataFrame,
     token_transfers: DataFrame,
@@ -49,7 +54,7 @@ def ledger_actions(
 
 def unique_transfers(token_transfers: DataFrame, folder: str) -> StreamJob:
     """Store each transfer once, however long after the original it is delivered again."""
-    return appending(token_transfers.drop("ingested_at").dropDuplicates(), folder)
+    return appending(_first_seen(token_transfers.drop("ingested_at")), folder)
 
 
 def daily_market_flows(lending_events: DataFrame, folder: str) -> StreamJob:
@@ -102,17 +107,17 @@ def minute_valuation(
         .where("price is not null")
         .selectExpr("blockchain as chain", "contract_address as token", "price_time", "price")
     )
-    matches = actions.join(quotes, ["chain", "token", "price_time"])
-    return appending(matches.selectExpr(*shown, "price", "amount_token * price as amount_usd"), folder)
+    matches = fold_copies(actions).join(quotes, ["chain", "token", "price_time"])
+    valued = matches.selectExpr(*shown, "price", "amount_token * price as amount_usd", "copies")
+    return appending(unfold_copies(valued), folder)
 
 
 def withdrawal_alerts(lending_events: DataFrame, folder: str) -> StreamJob:
     """Watch sliding 24-hour periods for markets whose withdrawals far outrun deposits. Copies of a log count once."""
     logs = lending_events.drop("source_table", "ingested_at")
+    moves = normalize_actions(logs).where("tokens > 0").selectExpr(*logs.columns)
     periods = (
-        normalize_actions(logs)
-        .where("tokens > 0")
-        .dropDuplicates(logs.columns)
+        normalize_actions(_first_seen(moves))
         .groupBy(*MARKET, F.window("evt_block_time", ALERT_PERIOD, ALERT_PERIOD_STEP))
         .agg(
             F.expr("count_if(action = 'redeem') as redeems"),

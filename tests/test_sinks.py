@@ -65,8 +65,7 @@ def test_compaction_rewrites_only_fragmented_days(spark, table):
 def test_a_large_day_of_equal_rows_is_dealt_over_several_files(spark, table, tmp_path):
     table.replace_days(spark.range(4_000, numPartitions=12).selectExpr("date'2025-01-01' as day", "7L as value"))
     before = data_files(table.path.uri)
-    size = sum(file.stat().st_size for file in Path(table.path.uri).rglob("*.parquet"))
-    copy = compact_into(table, tmp_path / "copy", file_bytes=size // 3 + 1)
+    copy = compact_into(table, tmp_path / "copy", file_rows=1_500)
     assert len(data_files(copy.path.uri)["day=2025-01-01"]) == 3
     assert data_files(table.path.uri) == before
     assert_same_rows(copy.read(), table.read())
