@@ -47,7 +47,7 @@ class StoragePath:
 
 
 class OwnFolders:
-    """Folders that this run created. They are the only ones the library ever removes."""
+    """The folders that this run created under a path it was given. It never removes anything else there."""
 
     def __init__(self) -> None:
         self._made: set[StoragePath] = set()

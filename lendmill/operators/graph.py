@@ -1,8 +1,8 @@
 """Graph algorithms over a table of edges from ``src`` to ``dst``, for many separate graphs at once.
 
 The column ``graph`` tells the graphs apart. Edges join two different, non-null nodes. Every iteration is written to
-the shared working space, so plans stay short and a lost executor costs one iteration at most. None of the searches
-takes an iteration per hop, so long paths are safe.
+the shared working space, so plans stay short and a lost executor costs one iteration at most. The searches cover
+many hops in an iteration, so long paths stay affordable.
 
 Figures per node are also written before they are joined to the edges. Spark splits the partition of a hub only if
 both sides of the join come straight from a shuffle, which an aggregate on the join's own key does not.
@@ -62,7 +62,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
             .where("at_src != at_dst")
             .selectExpr("graph", "least(at_src, at_dst) as src", "greatest(at_src, at_dst) as dst")
         )
-        edges, edges_left = materialize_and_test(contracted.distinct(), F.lit(True))
+        edges, edges_left = materialize_and_test(contracted.distinct(), F.lit(True), replaces=edges)
 
     members = merges.pop()
     for merge in reversed(merges):
@@ -124,8 +124,7 @@ def _lowest_reachable(edges: DataFrame, draw: int) -> DataFrame:
             .groupBy(*search)
             .agg(F.expr("min(lowest) as lowest"), F.expr("min(lowest) < min(before) as improved"))
         )
-        merged, improved = materialize_and_test(merged, F.col("improved"))
-        known = merged.drop("improved")
+        known, improved = materialize_and_test(merged, F.col("improved"), replaces=known)
     return known.groupBy(*NODE).agg(
         F.expr("max(if(outgoing, null, lowest.node)) as ancestor"),
         F.expr("max(if(outgoing, lowest.node, null)) as descendant"),
@@ -139,19 +138,20 @@ def earliest_arrivals(edges: DataFrame, task_edges: int = TASK_EDGES) -> DataFra
     graph is cut by time into blocks of at most ``task_edges``, and a pass follows trails to their end within every
     block, so passes are spent only on crossing between blocks. Edges that can no longer improve an arrival drop out.
     """
-    edges = in_order(edges, ["graph"], ["time", "src", "dst"]).in_blocks(task_edges)
+    edges = in_order(edges, ["graph"], ["time"]).in_blocks(task_edges)
     reached = edges.selectExpr("graph", "dst as node", "time as reached_at").limit(0)
     any_usable = True
     while any_usable:
         arrivals = edges.groupBy("graph", "block").applyInArrow(kernels.spread_in_time, reached.schema)
-        reached = materialize(reached.unionByName(arrivals).groupBy(*NODE).agg(F.expr("min(reached_at) as reached_at")))
+        earliest = reached.unionByName(arrivals).groupBy(*NODE).agg(F.expr("min(reached_at) as reached_at"))
+        reached = materialize(earliest, replaces=reached)
         remaining = (
             edges.join(reached.toDF("graph", "dst", "dst_reached_at"), ["graph", "dst"], "left")
             .where("dst_reached_at is null or time < dst_reached_at")
             .join(reached.toDF("graph", "src", "src_reached_at"), ["graph", "src"], "left")
             .selectExpr("graph", "block", "src", "dst", "time", "coalesce(src_reached_at <= time, false) as usable")
         )
-        edges, any_usable = materialize_and_test(remaining, F.col("usable"))
+        edges, any_usable = materialize_and_test(remaining, F.col("usable"), replaces=edges)
     return reached
 
 
@@ -179,5 +179,6 @@ def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
     received = nothing
     for _ in range(iterations):
         sent = shares.join(scores(received), "id").selectExpr("graph", "target", "score * share")
-        received = materialize(nothing.union(sent).groupBy("graph", "id").agg(F.expr("sum(received) as received")))
+        summed = nothing.union(sent).groupBy("graph", "id").agg(F.expr("sum(received) as received"))
+        received = materialize(summed, replaces=received)
     return scores(received).join(nodes, ["graph", "id"]).select(*NODE, "score")

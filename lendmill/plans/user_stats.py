@@ -74,32 +74,34 @@ def open_spells(spells: DataFrame, since: date | None) -> DataFrame:
     return non_empty(spells.withColumns(bounds))
 
 
+def _counted(feed: DataFrame, copies: str) -> DataFrame:
+    """A feed's distinct rows with their number of ``copies``, so that repeats do not multiply from join to join."""
+    return feed.groupBy(*feed.columns).agg(F.expr(f"count(*) as {copies}"))
+
+
 def fees_in_force(spells: DataFrame, fees_paid: DataFrame) -> DataFrame:
     """Cut spells by the fee feed's intervals and attach its figures; ``fee_day`` is when they were paid."""
     feed = fees_paid.withColumnsRenamed({"borrower": "user", "contract_address": "vtoken_address", "block_date": "day"})
-    return overlay(spells, feed.withColumn("fee_day", F.col("day")), HOLDING)
+    return overlay(spells, _counted(feed, "fee_copies").withColumn("fee_day", F.col("day")), HOLDING)
 
 
 def account_labels(
     spells: DataFrame, account_events: DataFrame, account_intervals: DataFrame, home_chain: str
 ) -> DataFrame:
-    """Cut spells wherever the user's labels change, and attach them.
-
-    The feeds are trusted as they are: overlapping intervals and repeated registry rows each give a row.
-    """
+    """Cut spells wherever the user's labels change, and attach them."""
     interval = [*labels.ACCOUNT, "day", "next_update_day"]
     members = validity_intervals(labels.end_of_day_membership(account_events), labels.ACCOUNT)
-    stakers = labels.vault_intervals(account_intervals).where("staked_amount > 0")
+    stakes = labels.vault_intervals(account_intervals).where("staked_amount > 0")
+    stakers = stakes.selectExpr(*interval, "1 as vault_staker")
     emode = labels.emode_intervals(account_intervals, home_chain)
-    multisigs = labels.multisig_wallets(account_events).withColumn("safe_multisig", F.lit(1))
+    groups = emode.selectExpr(*interval, "emode_flag as emode_user", "pool_id as emode_group")
+    multisigs = labels.multisig_wallets(account_events).selectExpr("*", "1 as safe_multisig")
     return (
         spells.withColumnsRenamed({"blockchain": "chain", "user": "user_address"})
         .transform(overlay, members, labels.ACCOUNT)
-        .transform(overlay, stakers.selectExpr(*interval, "1 as vault_staker"), labels.ACCOUNT)
-        .transform(
-            overlay, emode.selectExpr(*interval, "emode_flag as emode_user", "pool_id as emode_group"), labels.ACCOUNT
-        )
-        .join(multisigs, labels.ACCOUNT, "left")
+        .transform(overlay, _counted(stakers, "vault_copies"), labels.ACCOUNT)
+        .transform(overlay, _counted(groups, "emode_copies"), labels.ACCOUNT)
+        .join(_counted(multisigs, "multisig_copies"), labels.ACCOUNT, "left")
         .fillna(0, LABELS)
         .withColumnsRenamed({"chain": "blockchain", "user_address": "user"})
     )
@@ -124,11 +126,16 @@ def live_positions(position_days: DataFrame) -> DataFrame:
 
 
 def labelled_spells(spells: DataFrame, sources: Sources, settings: Settings, since: date | None = None) -> DataFrame:
-    """The table in its sparse form: the spells from ``since`` on, with their fees and labels."""
+    """The table in its sparse form: the spells from ``since`` on, with their fees and labels.
+
+    The feeds are trusted as they are: overlapping intervals and repeated rows each give a row of the table.
+    """
+    repeats = " * ".join(f"coalesce({feed}_copies, 1)" for feed in ("fee", "vault", "emode", "multisig"))
     return (
         open_spells(spells, since)
         .transform(fees_in_force, sources["fees_paid"])
         .transform(account_labels, sources["account_events"], sources["account_intervals"], settings.home_chain)
+        .withColumn("repeat", F.expr(f"explode(sequence(1, {repeats}))"))
     )
 
 

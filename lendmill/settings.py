@@ -43,6 +43,8 @@ PRICE_PROXIES = {
 class Settings:
     """The parameters of a run. No job reads the clock, so equal settings and input give equal tables.
 
+    The default dates are those of the sample tables. The command line takes today as the run date.
+
     Attributes:
         run_date: The last day of every calendar.
         history_start: The first day on which holder snapshots are taken.

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +13,9 @@ from lendmill.files import StoragePath
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# The paths of the working tables that this process wrote, by the scan that was handed out for each.
+_working_tables: WeakKeyDictionary = WeakKeyDictionary()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """Return the session's checkpoint folder. Only a local session may fall back on a temporary one."""
@@ -30,22 +34,28 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, replaces: DataFrame | None = None) -> DataFrame:
     """Compute ``rows`` once into a working table and return a scan of it.
 
     This cuts the lineage in a way that survives the loss of executors, and gives the planner the true size of the
-    rows. The table is removed when the application ends.
+    rows. The table is removed when the application ends, or as soon as a later one ``replaces`` it, as in a loop.
     """
     spark = rows.sparkSession
-    folder = new_folder(spark, "work")
-    rows.write.mode("errorifexists").parquet(folder)
-    file_system, path = StoragePath(spark, folder).hadoop()
+    folder = StoragePath(spark, new_folder(spark, "work"))
+    rows.write.mode("errorifexists").parquet(folder.uri)
+    file_system, path = folder.hadoop()
     file_system.deleteOnExit(path)
-    return spark.read.schema(rows.schema).parquet(folder)
+    if replaces in _working_tables:
+        file_system.delete(_working_tables.pop(replaces), True)
+    scan = spark.read.schema(rows.schema).parquet(folder.uri)
+    _working_tables[scan] = path
+    return scan
 
 
-def materialize_and_test(rows: DataFrame, condition: Column) -> tuple[DataFrame, bool]:
+def materialize_and_test(
+    rows: DataFrame, condition: Column, replaces: DataFrame | None = None
+) -> tuple[DataFrame, bool]:
     """Materialize ``rows`` and tell, from the same pass, whether any of them meets ``condition``."""
     observation = Observation()
-    stored = materialize(rows.observe(observation, F.count_if(condition).alias("matches")))
+    stored = materialize(rows.observe(observation, F.count_if(condition).alias("matches")), replaces)
     return stored, bool(observation.get.get("matches"))

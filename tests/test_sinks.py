@@ -7,6 +7,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from lendmill.files import StoragePath
 from lendmill.plans.log_store import log_table, merge_deliveries
 from lendmill.sinks.compaction import compact, compact_into
 from lendmill.sinks.day_table import DayTable, rebalance_days
@@ -163,3 +164,11 @@ def test_working_tables_lie_in_the_shared_folder(spark):
     assert all(Path(shared_folder(spark)).name in file for file in stored.inputFiles())
     for rows, expected in ((stored, True), (stored.limit(0), False), (spark.range(2), False)):
         assert materialize_and_test(rows, F.col("id") > 1)[1] is expected
+
+
+def test_only_working_tables_are_removed_when_replaced(spark, table):
+    write(table, (day(1), 1))
+    first = materialize(table.read(), replaces=table.read())
+    (first_file,) = first.inputFiles()
+    assert_same_rows(materialize(first, replaces=first), table.read())
+    assert not StoragePath(spark, first_file).exists()
