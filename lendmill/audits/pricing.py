@@ -22,8 +22,6 @@ BASELINE_QUOTES = 15
 SPIKE_FACTOR = 5
 DIVERGENCE_FACTOR = 2
 
-_STRETCH_SECONDS = 7 * SECONDS_PER_DAY
-
 
 def repeated_market_days(info: DataFrame, actions: DataFrame) -> DataFrame:
     """The addresses and days with several market rows, and the ``surplus_rows`` that these add to the ledger."""
@@ -107,12 +105,14 @@ def price_spikes(quotes: DataFrame, baseline_quotes: int = BASELINE_QUOTES, fact
 
     direction = f"case when price > {factor} * baseline then 'up' when price < baseline / {factor} then 'down' end"
     in_week = Window.partitionBy(*TOKEN, "week").orderBy("price_time")
-    first_pass = quotes.withColumn("week", time_slot("price_time", _STRETCH_SECONDS)).withColumns(
-        {"baseline": baseline(in_week), "ends_week": F.lead("price", baseline_quotes).over(in_week).isNull()}
+    first_pass = quotes.withColumn("week", time_slot("price_time", 7 * SECONDS_PER_DAY)).withColumns(
+        {"baseline": baseline(in_week), "far_ahead": F.lead("price", baseline_quotes).over(in_week)}
     )
+    at_an_end = "baseline is null or far_ahead is null"
+    across_weeks = Window.partitionBy(*TOKEN, F.expr(f"if({at_an_end}, null, week)")).orderBy("price_time")
     return (
-        first_pass.where(f"baseline is null or ends_week or {direction} is not null")
-        .withColumn("baseline", F.coalesce("baseline", baseline(Window.partitionBy(*TOKEN).orderBy("price_time"))))
+        first_pass.where(f"{at_an_end} or {direction} is not null")
+        .withColumn("baseline", F.coalesce("baseline", baseline(across_weeks)))
         .selectExpr(*TOKEN, "price_time", "price", "baseline", f"{direction} as direction")
         .where("direction is not null")
     )

@@ -85,10 +85,11 @@ def funding_reach(transfers: DataFrame, origins: DataFrame, task_edges: int = gr
     """
     origins = materialize(origins.distinct())
     steps = materialize(
-        transfers.join(origins.selectExpr("chain", "user_address as dst"), ["chain", "dst"], "left_anti")
+        transfers.drop("tx_hash")
+        .distinct()
+        .join(origins.selectExpr("chain", "user_address as dst"), ["chain", "dst"], "left_anti")
         .join(origins.selectExpr("chain", "user_address as src", "true as is_origin"), ["chain", "src"], "left")
         .selectExpr("market as graph", "src", "dst", "unix_micros(block_time) as time", "is_origin is true as usable")
-        .distinct()
     )
     funded = steps.where("usable").selectExpr("graph", "dst as node", "usable").distinct()
     return (

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendmill.functions.time import utc_day
-from lendmill.operators.relational import union_all
+from lendmill.operators.relational import broadcast_if_small, union_all
 from lendmill.sources.logs import MARKET, POSITION, is_holder, lending_logs, receipt_transfer_logs, transfer_legs
 from lendmill.sources.tables import SourceFolder
 from lendmill.workspace import materialize
@@ -69,7 +69,7 @@ def account_days(lending_events: DataFrame, transfers: DataFrame, markets: DataF
     peer_legs = legs.where(is_holder("counterparty")).selectExpr(*shared, "counterparty")
     actions = materialize(union_all([lending.selectExpr(*shared), peer_legs]))
     return (
-        actions.join(usual_sizes(actions), [*MARKET, "action"], "left")
+        actions.join(broadcast_if_small(materialize(usual_sizes(actions))), [*MARKET, "action"], "left")
         .withColumn("relative_size", F.expr("(size - usual_size) / size_spread"))
         .groupBy("account", "day")
         .agg(*(F.expr(f"{aggregate} as {name}") for name, aggregate in MEASURES.items()))

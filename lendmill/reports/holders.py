@@ -20,6 +20,9 @@ from lendmill.sources.tables import SourceFolder
 # Anything smaller is what floating-point sums leave of an emptied balance.
 MIN_BALANCE = 1e-6
 
+# A hair over a half, so that floating-point error never makes a majority of half of a set of equal holders.
+_HALF = 0.5 + 1e-13
+
 SNAPSHOT = [*MARKET, "snapshot_day"]
 
 
@@ -89,15 +92,15 @@ def concentration(balances: DataFrame) -> DataFrame:
         larger=running_sum("ties", include_current=False),
         held_by_larger=running_sum("ties * balance", include_current=False),
     ).rows
-    still_needed = "floor(least((total_balance / 2 - held_by_larger) / balance + 1, ties))"
+    still_needed = "floor(least((half - held_by_larger) / balance + 1, ties))"
     return (
         ranked.join(totals, SNAPSHOT)
-        .withColumn("share", F.expr("balance / total_balance"))
+        .selectExpr("*", "balance / total_balance as share", f"total_balance * {_HALF}D as half")
         .groupBy(*SNAPSHOT, "holders", "total_balance")
         .agg(
             F.expr("sum(ties * share * share) as herfindahl"),
             F.expr("sum(ties * share * (holders - ties - 2 * larger)) / holders as gini"),
-            F.expr(f"sum(if(held_by_larger <= total_balance / 2, {still_needed}, 0)) as majority_holders"),
+            F.expr(f"sum(if(held_by_larger <= half, {still_needed}, 0)) as majority_holders"),
         )
     )
 

@@ -133,6 +133,7 @@ def test_concentration_equals_its_definition(spark):
     groups = {
         "alone": [3.0],
         "even": [2.0] * 4,
+        "even and inexact": [1.157920892373162e59] * 14,
         "half": [4.0, 2.0, 2.0],
         "many": [2.0 ** draw.randint(0, 12) for _ in range(90)],
     }
@@ -142,7 +143,8 @@ def test_concentration_equals_its_definition(spark):
         group, total = sorted(groups[name], reverse=True), sum(groups[name])
         assert herfindahl == pytest.approx(sum((balance / total) ** 2 for balance in group))
         assert gini == pytest.approx(sum(abs(a - b) for a in group for b in group) / (2 * len(group) * total), abs=0)
-        assert majority == next(count for count in range(1, 99) if sum(group[:count]) > total / 2)
+        exact = [Fraction(balance) for balance in group]
+        assert majority == next(count for count in range(1, 99) if sum(exact[:count]) > sum(exact) / 2)
 
 
 def test_an_overdraft_counts_as_zero_but_must_be_made_up(spark, source_dir):
