@@ -16,11 +16,14 @@ from pyspark.sql import DataFrame
 from lendmill.audits.published import table_checks
 from lendmill.catalog import BATCH_JOBS, STREAM_JOBS
 from lendmill.plans.backfill import BACKFILL_CUTOFF, backfill, expire_replaced_days, refresh
-from lendmill.plans.monthly_backfill import backfill_ledger_by_month
-from lendmill.plans.tables import TABLES, Warehouse
+from lendmill.plans.log_store import log_table, merge_deliveries
+from lendmill.plans.monthly_backfill import backfill_ledger_by_month, ledger_progress
+from lendmill.plans.tables import LEDGER, TABLES, Warehouse
 from lendmill.session import STREAMING_OPTIONS, build_session
 from lendmill.settings import Settings
+from lendmill.sinks.compaction import compact, compact_into
 from lendmill.sinks.restore_points import RestorePoints, restore_times
+from lendmill.sources.relations import read_lending_events
 from lendmill.sources.schemas import SOURCE_SCHEMAS
 from lendmill.sources.stacked import StackedSources
 from lendmill.sources.tables import SourceCatalog, SourceFolder, Sources, read_source
@@ -70,6 +73,21 @@ def _parser() -> argparse.ArgumentParser:
     command("expire", _expire, warehouse)
     command("list", _list)
 
+    compaction = command("compact", _compact, warehouse)
+    compaction.add_argument("table", choices=TABLES)
+    compaction.add_argument("--into", help="folder for a compacted copy (default: rewrite fragmented days in place)")
+
+    decoded = command("import-events", _import_events)
+    decoded.add_argument("--exports", required=True, help="folder of source_table=*/evt_name=* folders of JSON lines")
+    decoded.add_argument("--output", required=True, help="new Parquet folder for the lending_events table")
+
+    merge = command("merge-logs", _merge_logs)
+    merge.add_argument("--source", required=True, help="folder whose lending_events are the delivery")
+    merge.add_argument(
+        "--batch", required=True, type=int, help="number of the delivery; must rise from one to the next"
+    )
+    merge.add_argument("--target", required=True, help="folder of the table that holds each log once")
+
     job = command("run", _run, run)
     job.add_argument("job", choices=BATCH_JOBS, metavar="JOB", help="a batch job from 'list'")
     job.add_argument("--source", required=True, help="folder of the source tables")
@@ -131,7 +149,30 @@ def _refresh(arguments: argparse.Namespace) -> None:
 
 def _backfill_ledger(arguments: argparse.Namespace) -> None:
     """Build the ledger a month at a time, going on where an earlier attempt stopped."""
-    backfill_ledger_by_month(*_build_inputs(arguments))
+    sources, warehouse, settings = _build_inputs(arguments)
+    backfill_ledger_by_month(sources, warehouse, settings)
+    _show_all(ledger_progress(warehouse.tables[LEDGER]).orderBy("evt_block_date"))
+
+
+def _compact(arguments: argparse.Namespace) -> None:
+    """Merge the small files of a published table."""
+    table = Warehouse(build_session(), arguments.target).tables[arguments.table]
+    if arguments.into:
+        compact_into(table, arguments.into)
+    else:
+        print(f"Rewrote {len(compact(table))} days")
+
+
+def _import_events(arguments: argparse.Namespace) -> None:
+    """Stack a decoder's JSON exports into the lending_events table."""
+    read_lending_events(build_session(), arguments.exports).write.parquet(arguments.output)
+
+
+def _merge_logs(arguments: argparse.Namespace) -> None:
+    """Upsert a delivery of lending events. Repeating a batch changes nothing."""
+    spark = build_session()
+    delivery = read_source(spark, arguments.source, "lending_events")
+    merge_deliveries(log_table(spark, arguments.target), arguments.batch, delivery)
 
 
 def _restore(arguments: argparse.Namespace) -> None:

@@ -19,6 +19,8 @@ from lendmill.workspace import materialize
 # ``monotonically_increasing_id`` numbers the rows of each partition from a multiple of this.
 _PLACES_PER_RANGE = 2**33
 
+_ONLY_KEY = "_only_key"
+
 
 @dataclass(frozen=True)
 class Running:
@@ -91,7 +93,7 @@ class OrderedRows:
 
     @property
     def rows(self) -> DataFrame:
-        return self.ranged.drop("_range", "_place")
+        return self.ranged.drop("_range", "_place", _ONLY_KEY)
 
     def in_blocks(self, block_rows: int) -> DataFrame:
         """The rows, with a ``block`` number that at most ``block_rows`` consecutive ones share."""
@@ -119,10 +121,8 @@ class OrderedRows:
 
     def _carries(self, columns: dict[str, Running], direction: Callable[[str], Column]) -> DataFrame:
         """For each key that continues in a range, what it brings from the ranges before."""
-        spanning = self.ranged
-        if self.keys:
-            opens_a_range = " and ".join(f"{key} <=> _opening_{key}" for key in self.keys)
-            spanning = spanning.join(F.broadcast(self.opening_keys), F.expr(opens_a_range), "left_semi")
+        opens_a_range = " and ".join(f"{key} <=> _opening_{key}" for key in self.keys)
+        spanning = self.ranged.join(F.broadcast(self.opening_keys), F.expr(opens_a_range), "left_semi")
         summaries = spanning.groupBy(*self.keys, "_range").agg(
             F.expr("min(_place) as _first"),
             F.expr("max(_place) as _last"),
@@ -138,10 +138,12 @@ class OrderedRows:
 
 
 def in_order(rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column]) -> OrderedRows:
-    """Sort ``rows`` by key and order into ranges, and store them.
+    """Sort ``rows`` by key and order into ranges, and store them. Without keys, all rows form one sequence.
 
     Range boundaries come from a sample, so they are fixed by writing them down before anything depends on them.
     """
+    if not keys:
+        rows, keys = rows.withColumn(_ONLY_KEY, F.lit(0)), [_ONLY_KEY]
     ranges = rows.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
     numbered = ranges.selectExpr("*", "spark_partition_id() as _range", "monotonically_increasing_id() as _place")
     stored = materialize(numbered.withColumn("_opens", F.expr(f"_range > 0 and _place % {_PLACES_PER_RANGE} = 0")))
