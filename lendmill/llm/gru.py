@@ -7,17 +7,20 @@ candidate state, and a 2 is the two directions.
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 
+from lendmill.llm.adam import Adam
+
 # The byte that fills up a window. UTF-8 never uses it, and it keeps the update gate shut.
 PADDING = 0xFF
 SHUT = -100
 
-# Adam's decay rates for the mean and the square of the gradient, and the norm at which a gradient is clipped.
-MOMENTUM, SCALE_MOMENTUM, GRADIENT_LIMIT = 0.9, 0.99, 1.0
+# The norm at which a gradient is clipped.
+GRADIENT_LIMIT = 1.0
 
 
 class Network(NamedTuple):
@@ -91,16 +94,12 @@ def gradient(network: Network, windows: np.ndarray, labels: np.ndarray, weights:
 
 
 def train(network: Network, batches: Iterator[tuple[np.ndarray, ...]], steps: int, rate: float = 0.03) -> None:
-    """Improve the weights in place by Adam, on arguments of ``gradient``, at a rate that falls evenly to zero."""
-    means, squares = ([np.zeros_like(part) for part in network] for _ in range(2))
-    for done, batch in zip(range(1, steps + 1), batches):
+    """Improve the weights in place, on batches of arguments for ``gradient``."""
+    adam = Adam(network, steps, rate)
+    for batch in itertools.islice(batches, steps):
         slopes = gradient(network, *batch)
-        shrink = max(1, sum(np.square(slope).sum() for slope in slopes) ** 0.5 / GRADIENT_LIMIT)
-        stride = rate * (1 - (done - 1) / steps) * (1 - SCALE_MOMENTUM**done) ** 0.5 / (1 - MOMENTUM**done)
-        for part, slope, mean, square in zip(network, slopes, means, squares):
-            mean += (1 - MOMENTUM) * (slope / shrink - mean)
-            square += (1 - SCALE_MOMENTUM) * (np.square(slope / shrink) - square)
-            part -= stride * mean / (np.sqrt(square) + 1e-8)
+        excess = max(1, sum(np.square(slope).sum() for slope in slopes) ** 0.5 / GRADIENT_LIMIT)
+        adam.step(slope / excess for slope in slopes)
 
 
 def _input_rows(windows: np.ndarray) -> np.ndarray:

@@ -6,13 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendmill.llm.corpus import is_held_out, read_table, whole_text
+from lendmill.llm.decontamination import flag_contaminated, split_off_answers
 from lendmill.llm.exact_dedup import DigestIndex
 from lendmill.llm.language import fit_language_model
 from lendmill.llm.line_dedup import drop_repeated_lines
 from lendmill.llm.mixing import Curriculum, plan_mix, training_order
 from lendmill.llm.near_dedup import ChosenPath, near_duplicate_groups
+from lendmill.llm.pii import find_personal_data
+from lendmill.llm.pii_rules import CERTAIN_KINDS
 from lendmill.llm.token_counts import characters_within, token_count, with_prefix_counts
 from lendmill.llm.token_files import TokenFiles
+from lendmill.llm.toxicity import THRESHOLD, fit_toxicity_model
 from lendmill.workspace import materialize, new_folder
 
 END_OF_DOCUMENT = 2
@@ -27,6 +31,12 @@ def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
     return near_duplicate_groups(read_table(spark, sf_dir, "documents"), ChosenPath(threshold=0.85))
 
 
+def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Whether each document holds items of the ``benchmark`` table, and which."""
+    items = split_off_answers(read_table(spark, sf_dir, "benchmark"))
+    return flag_contaminated(read_table(spark, sf_dir, "documents"), items)
+
+
 def token_file_contents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write the corpus as token files in id order, and list what reading them back finds."""
     files = TokenFiles(spark, new_folder(spark, "tokens"))
@@ -34,6 +44,14 @@ def token_file_contents(spark: SparkSession, sf_dir: str) -> DataFrame:
     return files.documents(with_ids=False)
 
 
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's toxicity, by a model that has not seen the ``labels`` of the held-out third."""
+    docs = read_table(spark, sf_dir, "documents")
+    model = fit_toxicity_model(docs, read_table(spark, sf_dir, "labels").where(~is_held_out()))
+    predicted = (F.col("score") >= THRESHOLD).cast("int")
+    return model.score(docs).select("doc_id", is_held_out().alias("held_out"), "score", predicted.alias("predicted"))
+
+
 def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's language, by a model that has not seen the held-out third."""
     docs = read_table(spark, sf_dir, "documents")
@@ -78,3 +96,18 @@ def exact_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Load the corpus into a new digest index, and tell for each document which of its equals stays."""
     answers = DigestIndex(spark, new_folder(spark, "digests")).add(read_table(spark, sf_dir, "documents"), appends=2)
     return answers.selectExpr("doc_id", "keep_id", "group_size", "kept", "lower(hex(digest)) as text_sha256")
+
+
+def personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's certain spans of personal data, counted by kind and digested, and a list of all its spans."""
+
+    def listed(spans: str) -> str:
+        return f"array_join(transform({spans}, span -> concat_ws(':', span.kind, span.start, span.end)), ',')"
+
+    found = find_personal_data(read_table(spark, sf_dir, "documents"))
+    return found.withColumn("base", F.expr("filter(spans, span -> span.certain)")).selectExpr(
+        "doc_id",
+        *(f"bigint(size(filter(base, span -> span.kind = '{kind}'))) as n_{kind}" for kind in CERTAIN_KINDS),
+        f"sha2({listed('base')}, 256) as base_sha256",
+        f"{listed('spans')} as spans",
+    )
