@@ -1,6 +1,7 @@
 """What the operators assume about a table of documents: an integer ``doc_id`` and a string ``text``.
 
-Either may be null and neither need be unique. Other columns are ignored or passed on, whatever their names.
+Either may be null and neither need be unique. Other columns are ignored or passed on, whatever their names. Every
+operator reads texts of any length whole, and gives an empty table an empty result with the usual columns.
 """
 
 from __future__ import annotations
@@ -43,3 +44,11 @@ def once_each(keyed: DataFrame) -> DataFrame:
 def is_held_out() -> Column:
     """Whether a document is in the third that models never learn labels from. One without an id is not."""
     return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3).eqNullSafe(1)
+
+
+def lottery_ticket(column: str, seed: int = 0) -> Column:
+    """A ``ticket`` from 0 up to 1 that depends on the column's value alone, so that a retried task draws the same.
+
+    Keeping the tickets below ``wanted / count`` thins rows to about ``wanted`` in the scan, without sorting them.
+    """
+    return (F.shiftrightunsigned(F.xxhash64(F.lit(seed), column), 11) / 2**53).alias("ticket")

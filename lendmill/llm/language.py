@@ -18,9 +18,10 @@ from pyspark.sql import functions as F
 
 from lendmill.llm import gru
 from lendmill.llm.arrays import begins_run, flat_bytes, lists, spans, structs
-from lendmill.llm.corpus import whole_text
+from lendmill.llm.corpus import lottery_ticket, whole_text
 from lendmill.llm.tasks import over_text
-from lendmill.operators.relational import top_per_key
+from lendmill.operators.relational import broadcast_if_small
+from lendmill.workspace import materialize
 
 UNDETERMINED = "und"
 LETTER = r"\p{L}"
@@ -93,16 +94,7 @@ def fit_language_model(
     Rows without a language or a letter are passed over. If none is left, the model calls every text ``und``. The time
     to read a byte grows about in proportion to the ``hidden`` units; many languages need more of them, and more steps.
     """
-    excerpts = (
-        docs.select(F.col("lang").cast("string"), whole_text().alias("text"))
-        .where(F.col("lang").isNotNull() & F.col("text").rlike(LETTER))
-        .withColumn("ticket", F.xxhash64(F.lit(seed), "text"))
-        .withColumn("start", F.expr(f"1 + pmod(ticket, greatest(length(text) - {EXCERPT_CHARACTERS} + 1, 1))"))
-        .selectExpr("lang", "ticket", f"substr(text, int(start), {EXCERPT_CHARACTERS}) as text")
-    )
-    drawn = top_per_key(excerpts, ["lang"], ["ticket"], sample_documents)
-    sample = drawn.orderBy("place", "lang").limit(sample_documents).toArrow()
-
+    sample = _sample_excerpts(docs, sample_documents, seed)
     languages = sorted(sample["lang"].unique().to_pylist()) or [UNDETERMINED]
     random = np.random.default_rng(seed)
     network = gru.untrained(len(languages), hidden, random)
@@ -112,6 +104,21 @@ def fit_language_model(
     return LanguageModel(languages, network)
 
 
+def _sample_excerpts(docs: DataFrame, size: int, seed: int) -> pa.Table:
+    """The ``lang`` and an excerpt, ``text``, of at most ``size`` distinct documents. No language is ever gathered."""
+    labelled = docs.where(F.col("lang").isNotNull()).select(F.col("lang").cast("string"), "text")
+    counts = materialize(labelled.groupBy("lang").count())
+    quota = size / max(counts.count(), 1)
+    start = f"1 + int(pmod(xxhash64(ticket), greatest(length(text) - {EXCERPT_CHARACTERS} + 1, 1)))"
+    excerpts = (
+        labelled.join(broadcast_if_small(counts), "lang")
+        .select("lang", "count", lottery_ticket("text", seed), whole_text().alias("text"))
+        .where((F.col("ticket") * F.col("count") < quota) & F.col("text").rlike(LETTER))
+        .selectExpr("lang", "ticket", f"substr(text, {start}, {EXCERPT_CHARACTERS}) as text")
+    )
+    return excerpts.distinct().orderBy(F.xxhash64("ticket"), "lang").limit(size).toArrow()
+
+
 def _training_batches(
     texts: pa.Array, labels: np.ndarray, random: np.random.Generator
 ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
