@@ -56,34 +56,37 @@ class DigestIndex:
         return self.spark.table(self.table)
 
     def unseen(self, digests: DataFrame) -> DataFrame:
-        """The rows whose ``digest`` is not in the index."""
-        return digests.repartition(self.buckets, "digest").join(self.entries().hint("merge"), "digest", "left_anti")
+        """The rows whose ``digest`` is not in the index. No digest should be in many of them."""
+        return self._merged_with(digests, "left_anti")
 
     def add(self, docs: DataFrame, appends: int = 1) -> DataFrame:
         """Index a delivery, and return ``doc_id``, ``keep_id``, ``group_size``, ``kept`` and ``digest`` for each row.
 
         A text that is already indexed keeps its earlier document. Of new equal texts the largest id stays, and a null
         id only if there is no other. ``group_size`` counts the delivery's rows with that text. Repeated rows all
-        count, and all get the same answer. Adding a delivery again changes nothing and gives the same answers.
+        count, and all get the same answer. Adding a delivery again, or an empty one, leaves the index as it is.
 
-        A large delivery can be committed in several ``appends``, largest ids first. If it is stopped, a second
-        attempt writes only what is missing.
+        A large delivery can be committed in several ``appends``, largest ids first, each deduplicated against those
+        before it. The answers are the same, and after a stop a second attempt writes only what is missing.
         """
         rows = materialize(docs.select(F.col("doc_id").cast("long"), text_digest().alias("digest")))
-        groups = materialize(rows.groupBy("digest").agg(F.expr("max(doc_id) keep_id"), F.expr("count(*) group_size")))
-        for part in _descending_parts(groups, appends):
-            self.unseen(part.select("digest", "keep_id")).write.insertInto(self.table)
+        for part in _descending_parts(rows, appends):
+            self.unseen(part.groupBy("digest").agg(F.max("doc_id").alias("keep_id"))).write.insertInto(self.table)
 
         # Written down first: the answers then outlast later appends, and Spark can split the join of a hot digest.
-        answers = materialize(groups.drop("keep_id").join(self.entries().hint("merge"), "digest"))
+        answers = materialize(self._merged_with(rows.groupBy("digest").agg(F.expr("count(*) as group_size")), "inner"))
         return rows.join(answers, "digest").selectExpr(
             "doc_id", "keep_id", "group_size", "doc_id <=> keep_id as kept", "digest"
         )
 
+    def _merged_with(self, digests: DataFrame, how: str) -> DataFrame:
+        """Deal rows into the index's buckets and merge them with it there."""
+        return digests.repartition(self.buckets, "digest").join(self.entries().hint("merge"), "digest", how)
 
-def _descending_parts(groups: DataFrame, count: int) -> list[DataFrame]:
-    """Cut the groups into at most ``count`` ranges of ``keep_id`` of similar size. Together they hold every group."""
+
+def _descending_parts(rows: DataFrame, count: int) -> list[DataFrame]:
+    """Cut the rows into at most ``count`` ranges of ``doc_id`` of similar size. Null ids are in the last."""
     shares = [part / count for part in range(count - 1, 0, -1)]
-    bounds = groups.approxQuantile("keep_id", shares, 0.01) if shares else []
-    above = [F.lit(False), *((F.col("keep_id") > bound).eqNullSafe(True) for bound in bounds), F.lit(True)]
-    return [groups.where(so_far & ~earlier) for earlier, so_far in itertools.pairwise(above)]
+    bounds = rows.approxQuantile("doc_id", shares, 0.01) if shares else []
+    above = [F.lit(False), *((F.col("doc_id") > bound).eqNullSafe(True) for bound in bounds), F.lit(True)]
+    return [rows.where(so_far & ~earlier) for earlier, so_far in itertools.pairwise(above)]

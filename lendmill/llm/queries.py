@@ -41,7 +41,7 @@ def token_file_contents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write the corpus as token files in id order, and list what reading them back finds."""
     files = TokenFiles(spark, new_folder(spark, "tokens"))
     files.write(read_table(spark, sf_dir, "documents"), END_OF_DOCUMENT)
-    return files.documents(with_ids=False)
+    return files.documents()
 
 
 def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:

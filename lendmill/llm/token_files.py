@@ -30,7 +30,7 @@ from lendmill.operators.ordered import in_order, running_sum
 
 SEGMENTS = "doc_ids array<long>, lengths array<long>, block_starts array<long>, blocks binary"
 INDEX = "segment long, n_tokens long, start long"
-DOCUMENTS = "doc_id long, start long, n_tokens long, ids_crc32 long"
+LISTING = "segment long, doc_id long, offset long, length long, ids_crc32 long"
 
 # Segments are large rows that are compressed already. Small row groups bound what a reader holds at once.
 SEGMENT_OPTIONS = {
@@ -59,7 +59,7 @@ class TokenFiles:
         """Encode every row, follow it with ``end_id``, and store the ids in ascending ``order`` of the rows.
 
         A null or empty text is its end id alone, and a repeated row is stored each time. Nulls sort first, and ties
-        by a hash of id and text. The folder must not hold token files yet.
+        by a hash of id and text. An empty table gives files without a token. The folder must not hold any yet.
         """
         encoder = per_worker(self.spark, Encoder, read_tokenizer(tokenizer_path))
 
@@ -82,26 +82,36 @@ class TokenFiles:
         index = in_order(sizes, [], ["segment"]).scan(start=running_sum("n_tokens", include_current=False)).rows
         index.write.parquet(f"{self.folder}/index")
 
-    def documents(self, with_ids: bool = True) -> DataFrame:
-        """Decode the files: each document's ``doc_id``, ``start``, ``n_tokens``, ``ids_crc32`` and, if asked, ``ids``.
+    def documents(self) -> DataFrame:
+        """Decode the files, and list each document's ``doc_id``, ``start``, ``n_tokens`` and ``ids_crc32``.
 
-        The checksum is that of the ids, the end id included, as little-endian unsigned 32-bit integers.
+        The checksum is that of the ids, the end id included, as little-endian unsigned 32-bit integers. Segments are
+        decoded where they are read, and only this listing meets the index.
         """
 
-        def decode_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for segment in _each_row(batches):
-                offsets = offsets_of(segment["lengths"].values.to_numpy())
-                ids = _decode(segment, 0, offsets[-1])
-                columns = {
-                    "doc_id": segment["doc_ids"].values,
-                    "start": segment["start"].as_py() + offsets[:-1],
-                    "n_tokens": np.diff(offsets),
-                    "ids_crc32": [zlib.crc32(ids[start:end]) for start, end in itertools.pairwise(offsets)],
-                }
-                yield pa.record_batch(columns | ({"ids": lists(ids.astype(np.int64), offsets)} if with_ids else {}))
-
-        segments = self._segments().join(self._index(), "segment")
-        return segments.mapInArrow(decode_segments, f"{DOCUMENTS}, ids array<long>" if with_ids else DOCUMENTS)
+        def list_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for segment, ids, offsets in _decoded_segments(batches):
+                yield pa.record_batch(
+                    {
+                        "segment": pa.repeat(segment["segment"], len(offsets) - 1),
+                        "doc_id": segment["doc_ids"].values,
+                        "offset": offsets[:-1],
+                        "length": np.diff(offsets),
+                        "ids_crc32": [zlib.crc32(ids[start:end]) for start, end in itertools.pairwise(offsets)],
+                    }
+                )
+
+        listed = self._segments().mapInArrow(list_documents, LISTING).join(self._index(), "segment")
+        return listed.selectExpr("doc_id", "start + offset as start", "length as n_tokens", "ids_crc32")
+
+    def sequences(self) -> DataFrame:
+        """Each document's ``doc_id`` and ``ids``, the end id included. Nothing is shuffled."""
+
+        def split_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for segment, ids, offsets in _decoded_segments(batches):
+                yield pa.record_batch({"doc_id": segment["doc_ids"].values, "ids": lists(np.int64(ids), offsets)})
+
+        return self._segments().mapInArrow(split_segments, "doc_id long, ids array<long>")
 
     def tokens(self, start: int, end: int) -> DataFrame:
         """The stream from ``start`` up to ``end``, as runs of ``ids`` with their ``start``. Other blocks stay coded."""
@@ -141,6 +151,13 @@ def _each_row(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.StructScalar]:
     return itertools.chain.from_iterable(batch.to_struct_array() for batch in batches)
 
 
+def _decoded_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.StructScalar, np.ndarray, np.ndarray]]:
+    """Each segment with the ids of its documents, flat."""
+    for segment in _each_row(batches):
+        offsets = offsets_of(segment["lengths"].values.to_numpy())
+        yield segment, _decode(segment, 0, offsets[-1]), offsets
+
+
 def _decode(segment: pa.StructScalar, start: int, end: int) -> np.ndarray:
     """The ids from ``start`` up to ``end`` within a segment, from the blocks that hold them."""
     first_block, skipped = divmod(start, pfor.BLOCK_VALUES)

@@ -49,7 +49,8 @@ def fit_classifier(features: np.ndarray, targets: np.ndarray, counts: np.ndarray
 
     def loss(weights: np.ndarray) -> float:
         margins = features @ weights
-        return counts @ (np.logaddexp(0, margins) - targets * margins) + stiffness * np.square(weights - prior).sum() / 2
+        misfit = counts @ (np.logaddexp(0, margins) - targets * margins)
+        return misfit + stiffness * np.square(weights - prior).sum() / 2
 
     weights = prior
     while True:
