@@ -1,7 +1,11 @@
 """From raw documents to token files that are ready to train on.
 
 Each stage takes the session, the documents that the stage before it kept, and the folder with the ``labels`` and
-``benchmark`` tables. All but the last return the columns that they were given.
+``benchmark`` tables. All but the last return the columns that they were given, whatever their names.
+
+Texts of any length are read whole. A null or empty one passes the three filters, and the mix then leaves it out since
+it has no words. A repeated row is a copy like any other, and goes with the near duplicates. Documents without an id
+or a source are kept like the rest. An empty table stays empty through all stages.
 """
 
 from __future__ import annotations
@@ -46,7 +50,7 @@ def write_token_files(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     as_stored = [F.length(file), file, F.input_file_block_start(), F.monotonically_increasing_id()]
     files = TokenFiles(spark, new_folder(spark, "tokens"))
     files.write(docs, END_OF_DOCUMENT, as_stored)
-    return files.documents(with_ids=False).withColumn("folder", F.lit(files.folder))
+    return files.documents().withColumn("folder", F.lit(files.folder))
 
 
 STAGES = [
