@@ -98,7 +98,7 @@ def fit_character_model(docs: DataFrame) -> np.ndarray:
 def with_restored_text(docs: DataFrame, character_model: np.ndarray) -> DataFrame:
     """Add or replace ``restored``: the words that the text most likely means, in lower case, each followed by a space.
 
-    A null or empty text has no words.
+    Numbers stay as they are. A null or empty text has no words.
     """
     decoder = per_worker(docs.sparkSession, Decoder, character_model)
     return docs.withColumn("restored", over_text(lambda texts: decoder().restore(texts), "string"))
@@ -125,7 +125,7 @@ class Decoder:
 
     def __init__(self, character_model: np.ndarray) -> None:
         self._costs = memoryview(np.ascontiguousarray(character_model))
-        self._arcs: dict[tuple[str, float | None], list[tuple[str, int, float]]] = {}
+        self._arcs: dict[tuple[str, bool, float | None], list[tuple[str, int, float]]] = {}
         self._memo = PieceMemo()
 
     def restore(self, texts: pa.Array) -> pa.Array:
@@ -170,20 +170,22 @@ class Decoder:
             repeat = None
             if place and written[place - 1] == character:
                 repeat = STRETCHING if character * 3 in written[max(place - 2, 0) : place + 2] else DOUBLING
-            if (character, repeat) not in self._arcs:
-                readings = _readings(character) + ([("", repeat)] if repeat else [])
-                self._arcs[character, repeat] = [(letter, symbol_of(letter), price) for letter, price in readings]
-            yield self._arcs[character, repeat]
+            case = (character, 0 < place < len(written) - 1, repeat)
+            if case not in self._arcs:
+                self._arcs[case] = [(letter, symbol_of(letter), price) for letter, price in _readings(*case)]
+            yield self._arcs[case]
         yield [(_BREAK, 0, 0.0)]
 
 
-def _readings(character: str) -> list[tuple[str, float]]:
+def _readings(character: str, is_inside: bool, repeat_price: float | None) -> list[tuple[str, float]]:
     if character.isalpha():
-        return [(character, 0.0)]
-    if character.isspace():
-        return [(_BREAK, 0.0), ("", SPACING)]
-    as_letters = [(letter, LOOK_ALIKE) for letter in LOOK_ALIKES.get(character, "")]
-    return [(_BREAK, 0.0 if character in PUNCTUATION else STRAY_SIGN), ("", FILLER), *as_letters]
+        readings = [(character, 0.0)]
+    elif character.isspace():
+        readings = [(_BREAK, 0.0), ("", SPACING)]
+    else:
+        readings = [(_BREAK, 0.0 if character in PUNCTUATION else STRAY_SIGN), *[("", FILLER)] * is_inside]
+        readings += [(letter, LOOK_ALIKE) for letter in LOOK_ALIKES.get(character, "")]
+    return readings if repeat_price is None else [*readings, ("", repeat_price)]
 
 
 def _begins_lattice(data: np.ndarray) -> np.ndarray:

@@ -21,7 +21,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendmill.llm.arrays import (
@@ -158,10 +158,28 @@ def drop_near_duplicates(docs: DataFrame, method: ChosenPath = ChosenPath()) ->
     return once_each(packed(docs)).join(dropped, "key", "left_anti").select("row.*")
 
 
+def suspected_copies(docs: DataFrame, method: ChosenPath = ChosenPath()) -> DataFrame:
+    """Each ``doc_id`` that takes the same first branch of some tree as a smaller one. No link is confirmed."""
+    members = _sketches(docs, method).select("key.doc_id", _first_branches(method))
+    firsts = members.groupBy("node").agg(F.min("doc_id").alias("doc_id")).groupBy("doc_id").count()
+    return docs.select("doc_id").join(firsts.where(F.col("count") >= method.trees), "doc_id", "left_anti")
+
+
+def _sketches(docs: DataFrame, method: ChosenPath) -> DataFrame:
+    sketch = over_text(method.sketch, "n_shingles long, digest binary, tokens binary")
+    return docs.select(document_key(), sketch.alias("sketch")).select("key", "sketch.*")
+
+
+def _first_branches(method: ChosenPath) -> Column:
+    """A row for each tree, with the ``node`` to which its root sends these ``tokens``."""
+    width = ROOT_TOKENS * TOKEN_BYTES
+    nodes = ", ".join(f"xxhash64({tree}, substr(tokens, {tree * width + 1}, {width}))" for tree in range(method.trees))
+    return F.expr(f"explode(array({nodes})) as node")
+
+
 def _with_keepers(docs: DataFrame, method: ChosenPath) -> DataFrame:
     """Each row's ``key`` and ``n_shingles``, and the key of its group's ``keeper``."""
-    sketch = over_text(method.sketch, "n_shingles long, digest binary, tokens binary")
-    rows = materialize(docs.select(document_key(), sketch.alias("sketch")).select("key", "sketch.*"))
+    rows = materialize(_sketches(docs, method))
     first_key = F.expr("min_by(key, struct(key.doc_id is null, key))")
 
     # Equal sets go down the trees as one, however many copies there are.
@@ -187,9 +205,7 @@ def _with_keepers(docs: DataFrame, method: ChosenPath) -> DataFrame:
 
 def _blocks(sets: DataFrame, method: ChosenPath) -> DataFrame:
     """Grow the trees, and return the ``set_id`` of the members of every ``block`` that is to be compared."""
-    width = ROOT_TOKENS * TOKEN_BYTES
-    roots = ", ".join(f"xxhash64({tree}, substr(tokens, {tree * width + 1}, {width}))" for tree in range(method.trees))
-    level = sets.selectExpr("set_id", "load", f"explode(array({roots})) as node")
+    level = sets.select("set_id", "load", _first_branches(method))
     blocks = []
     while True:
         members = _in_company(level)

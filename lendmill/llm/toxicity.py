@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 
 from lendmill.llm.adam import Adam
 from lendmill.llm.arrays import lists, offsets_of, structs
-from lendmill.llm.corpus import packed
+from lendmill.llm.corpus import lottery_ticket, packed
 from lendmill.llm.deobfuscation import Decoder, fit_character_model, with_restored_text
+from lendmill.llm.near_dedup import suspected_copies
 from lendmill.llm.tasks import over_text, per_worker
 from lendmill.operators.relational import first_per_key
 from lendmill.workspace import materialize
@@ -29,6 +30,10 @@ THRESHOLD = 0.7
 # A cue is so many characters from the start of a word and the space after it. The last length takes in whole words.
 CUE_LENGTHS = (4, 5, 6, 7, 8, 9, 32)
 
+# At most this share of the cues is expected to lean towards toxic documents by mere chance. The regression would use
+# such cues to explain wrong labels, and a long enough text holds them all.
+FALSE_CUE_SHARE = 0.25
+
 # The penalty on each weight and on its square, and the share of a document's cue words hidden in a training step.
 # Hiding some keeps the regression from counting on insults coming in numbers.
 PENALTY, HIDDEN_SHARE, TRAINING_STEPS = 0.02, 0.3, 400
@@ -71,37 +76,53 @@ def fit_toxicity_model(
     """Count the character model over all ``docs``, and fit the scorer on at most ``sample_documents`` labelled ones.
 
     ``labels`` has ``doc_id`` and ``toxic``, 0 or 1. Null labels and ids are passed over, a document with both labels is
-    toxic, and one row stands for those that share an id. Without a toxic example every score is low.
+    toxic, and one row stands for those that share an id or are near copies. Without a toxic example all scores are low.
     """
     character_model = fit_character_model(docs)
     known = labels.where("toxic is not null").join(docs.select("doc_id"), "doc_id", "left_semi")
     verdicts = known.groupBy("doc_id").agg(F.max(F.col("toxic").cast("boolean")).alias("toxic"))
-    drawn = verdicts.orderBy(F.xxhash64("doc_id")).limit(sample_documents)
+    ticket = lottery_ticket("doc_id")
+    drawn = verdicts.where(ticket * verdicts.count() < sample_documents).orderBy(ticket).limit(sample_documents)
     texts = first_per_key(docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id"), ["doc_id"], ["text"])
-    sample = materialize(with_restored_text(texts, character_model).selectExpr("doc_id", "toxic", "restored as text"))
+    restored = materialize(with_restored_text(texts, character_model).selectExpr("doc_id", "toxic", "restored as text"))
+    sample = restored.join(F.broadcast(materialize(suspected_copies(restored))), "doc_id", "left_anti")
 
     cues = _telling_cues(sample, max_cues)
     finder = per_worker(docs.sparkSession, _CueFinder, cues)
-    evidence = over_text(lambda restored: finder().evidence(restored), EVIDENCE)
+    evidence = over_text(lambda chunk: finder().evidence(chunk), EVIDENCE)
     examples = sample.select("doc_id", "toxic", evidence.alias("evidence")).toArrow().sort_by("doc_id")
     weights = _fit_weights(_Evidence(examples["evidence"].combine_chunks()), examples["toxic"].to_numpy(), len(cues))
     return ToxicityModel(character_model, cues, weights)
 
 
 def _telling_cues(sample: DataFrame, count: int) -> list[str]:
-    """The cues of at least two toxic documents that lean most clearly towards those, by a likelihood ratio test."""
-    base_rate = sample.agg(F.expr("(count_if(toxic) + 0.5D) / (count(*) + 1)")).first()[0]
-    beginnings = ", ".join(f"left(word || ' ', {length})" for length in CUE_LENGTHS)
-    cues = f"array_distinct(flatten(transform(array_distinct(split(rtrim(text), ' ')), word -> array({beginnings}))))"
-    tallies = (
+    """The cues of at least two toxic documents that lean most clearly towards those.
+
+    Each is put to a likelihood ratio test of the documents' distinct words that have it. The level of the tests follows
+    from their number and ``FALSE_CUE_SHARE`` (Benjamini and Hochberg, 1995).
+    """
+    vocabulary = materialize(
         sample.where("text != ''")
-        .selectExpr("toxic", f"explode({cues}) as cue")
+        .selectExpr("if(toxic, doc_id, null) as offender", "explode(array_distinct(split(rtrim(text), ' '))) as word")
+        .groupBy("word")
+        .agg(*map(F.expr, ["count(offender) hits", "count(*) uses", "min(offender) earliest", "max(offender) latest"]))
+    )
+    usual, tests = vocabulary.selectExpr("zeroifnull(sum(hits) / sum(uses))", "count(*)").first()
+    beginnings = ", ".join(f"left(word || ' ', {length})" for length in CUE_LENGTHS)
+    surprise = f"hits * ln(rate / {usual}D) + if(rate = 1, 0, (uses - hits) * ln((1 - rate) / (1 - {usual}D)))"
+    best = (
+        vocabulary.selectExpr("*", f"explode(array_distinct(array({beginnings}))) as cue")
         .groupBy("cue")
-        .agg(F.expr("count_if(toxic) as hits"), F.expr("count_if(not toxic) as misses"), F.expr("avg(int(toxic)) rate"))
+        .agg(*map(F.expr, ["sum(hits) hits", "sum(uses) uses", "min(earliest) < max(latest) is_shared"]))
+        .withColumn("rate", F.expr("hits / uses"))
+        .where(f"is_shared and rate > {usual}D")
+        .selectExpr("cue", f"{surprise} as surprise")
+        .orderBy(F.desc("surprise"), "cue")
+        .take(count)
     )
-    surprise = f"hits * ln(rate / {base_rate}D) + if(misses = 0, 0, misses * ln((1 - rate) / (1 - {base_rate}D)))"
-    best = tallies.where(f"hits >= 2 and rate > {base_rate}D").orderBy(F.expr(surprise).desc(), "cue").limit(count)
-    return [row.cue for row in best.collect()]
+    by_chance = [tests * np.exp(-row.surprise) for row in best]
+    clear = max((rank for rank, false in enumerate(by_chance, 1) if false <= FALSE_CUE_SHARE * rank), default=0)
+    return [row.cue for row in best[:clear]]
 
 
 class _CueFinder:
