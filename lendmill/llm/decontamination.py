@@ -118,8 +118,9 @@ def _numbered(items: DataFrame, rules: LeakRules) -> DataFrame:
     """Each usable ``item`` by number, with the hashed words of both parts, its ``terms`` and its ``shard``."""
     analyzed = items.select("item_id", "question", "answer").distinct()
     for part in ("question", "answer"):
+        # One part at a time: each further Python step in a task starts a worker, which then stays with the executor.
         hashed = over_text(_analyze, "words array<long>, terms array<long>")
-        analyzed = analyzed.withColumn("text", F.col(part).cast("string")).withColumn(part, hashed)
+        analyzed = materialize(analyzed.withColumn("text", F.col(part).cast("string")).withColumn(part, hashed))
     usable = analyzed.selectExpr(
         "item_id",
         "question.words as question",
