@@ -1,16 +1,16 @@
 """The exact token count of every prefix of a text, by dynamic programming.
 
 Cutting a text changes how its end is encoded, so a prefix's count cannot be read off the tokens of the whole. But in
-byte-pair encoding a sequence of tokens is the encoding of its text exactly if every two neighbours are the encoding of
-theirs (Berglund and van der Merwe, 2023). Of the tokens that end a prefix, just one can therefore follow the last token
-of the shorter prefix before it, and the count is that prefix's plus one.
+byte-pair encoding, the text before any token is merged just as it would be alone. A prefix's last token therefore
+follows from those of shorter prefixes: it begins as the last byte, and grows as long as a merge takes something from
+the end of the prefix before it. The count is then that prefix's plus one.
 
 With the counts stored, any budget is a matter of array look-ups, and no tokenizer is needed again.
 """
 
 from __future__ import annotations
 
-import itertools
+import json
 import operator
 import re
 from array import array
@@ -30,6 +30,9 @@ REMEMBERED_PAIRS = 300_000
 # The split pattern keeps these together, but cuts them after the apostrophe while their last letter is missing.
 LONG_CONTRACTIONS = ("'re", "'ve", "'ll")
 
+# The split pattern never cuts one of these, so it need not be asked.
+LATIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ÿ]+")
+
 # The split pattern gives a run's last space to the next word, but keeps the run whole at the end of a text.
 SPACE_RUN = re.compile(f"[\\t-\\r {WIDE_SPACES}]{{2,}}")
 
@@ -67,18 +70,49 @@ def truncate(counted: DataFrame, budget: int | Column) -> DataFrame:
     return shortened.withColumn("text", F.left(whole_text(), F.size("prefix_tokens") - 1))
 
 
+class _Merges(dict):
+    """Given the last token of a prefix and a token after it: what the latter grows into, or 0 if it stays.
+
+    Tokens are numbered in the order in which they come about: first the bytes, then one for each merge.
+    """
+
+    def __init__(self, definition: str) -> None:
+        super().__init__()
+        # A byte-level vocabulary spells these bytes as themselves, and the others as the characters from 256 on.
+        visible = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+        others = (byte for byte in range(256) if byte not in visible)
+        numbers = {chr(byte): byte for byte in visible} | {chr(code): byte for code, byte in enumerate(others, 256)}
+        self.lengths, self._right_halves, self._merged = [1] * 256, [None] * 256, {}
+        for merge in json.loads(definition)["model"]["merges"]:
+            left, right = merge.split(" ") if isinstance(merge, str) else merge
+            if left + right in numbers or left not in numbers or right not in numbers:
+                raise ValueError("Prefix counts need every token to come from one merge of two earlier ones")
+            numbers[left + right] = self._merged[numbers[left], numbers[right]] = len(self.lengths)
+            self.lengths.append(len(left + right))
+            self._right_halves.append(numbers[right])
+
+    def __missing__(self, pair: tuple[int, int]) -> int:
+        """Before the left token came about, its right half ended the prefix, and so on. The earliest merge wins."""
+        (left, right), until, grown = pair, len(self.lengths), 0
+        while left is not None:
+            merged = self._merged.get((left, right), until)
+            grown = merged if merged < until else grown
+            left, until = self._right_halves[left], left
+        if len(self) > REMEMBERED_PAIRS:
+            self.clear()
+        self[pair] = grown
+        return grown
+
+
 class PrefixCounter:
     """Counts the tokens of all prefixes. Within it, a list of counts has one for each byte that a prefix ends with."""
 
     def __init__(self, definition: str) -> None:
         self._encoder = Encoder(definition)
         self._split = self._encoder.tokenizer.pre_tokenizer.pre_tokenize_str
-        self._merge = self._encoder.tokenizer.model.tokenize
-        tokens = self._encoder.tokenizer.get_vocab(with_added_tokens=False)
-        self._is_token = {token[start:]: token[start:] in tokens for token in tokens for start in range(len(token))}
+        self._merges = _Merges(definition)
         added = sorted(self._encoder.added_tokens, key=len, reverse=True)
         self._added_token = re.compile("|".join(map(re.escape, added)) or "(?!)")
-        self._may_follow: dict[str, bool] = {}
         self._memo = PieceMemo()
 
     def count(self, texts: pa.Array) -> pa.ListArray:
@@ -96,13 +130,13 @@ class PrefixCounter:
 
     def _steps(self, pieces: list[str]) -> list[bytes]:
         """What each byte of each piece adds to the count, as a signed byte."""
-        if len(self._may_follow) > REMEMBERED_PAIRS:
-            self._may_follow.clear()
         counted = map(self._count_piece, pieces)
         return [array("b", map(operator.sub, counts, [0, *counts])).tobytes() for counts in counted]
 
     def _count_piece(self, piece: str) -> list[int]:
         """An added token is ordinary text until its last character, and then ends the text before it."""
+        if LATIN_WORD.fullmatch(piece) and not self._added_token.search(piece):
+            return self._count_part(piece.encode(), 0)
         counts, start, total = [], 0, 0
         for match in self._added_token.finditer(piece):
             ordinary = [0, *self._count_ordinary(piece[start : match.end()])]
@@ -112,37 +146,26 @@ class PrefixCounter:
         return counts + self._count_ordinary(piece[start:], total)
 
     def _count_ordinary(self, text: str, before: int = 0) -> list[int]:
-        counts = [before]
+        counts, data = [before], text.encode()
         for part, _ in self._split(text):
-            counts += self._count_part(part, counts[-1])
+            done = len(counts) - 1
+            counts += self._count_part(data[done : done + len(part)], counts[-1])
             if part in LONG_CONTRACTIONS:
                 counts[-2] = counts[-3] + 1
         start = byte = 0
         for run in SPACE_RUN.finditer(text):
-            start, byte = run.start(), byte + len(text[start : run.start()].encode())
-            [(part, _)] = self._split(run[0])
-            counts[byte + 1 : byte + 1 + len(part)] = self._count_part(part, counts[byte])
+            start, byte, spaces = run.start(), byte + len(text[start : run.start()].encode()), run[0].encode()
+            counts[byte + 1 : byte + 1 + len(spaces)] = self._count_part(spaces, counts[byte])
         return counts[1:]
 
-    def _count_part(self, part: str, before: int) -> list[int]:
-        """The recurrence itself, over one part of the split pattern, which has a character for each byte."""
-        last_tokens, counts = [""], [before]
-        for end in range(1, len(part) + 1):
-            longest = end - 1
-            while longest and part[longest - 1 : end] in self._is_token:
-                longest -= 1
-            for start in itertools.count(longest):
-                token = part[start:end]
-                if self._is_token[token] and self._follows(last_tokens[start], token):
-                    break
+    def _count_part(self, part: bytes, before: int) -> list[int]:
+        """The recurrence itself, over one part of the split pattern."""
+        merges, lengths = self._merges, self._merges.lengths
+        last_tokens, counts = [None], [before]
+        for end, token in enumerate(part, 1):
+            start = end - 1
+            while start and (grown := merges[last_tokens[start], token]):
+                token, start = grown, end - lengths[grown]
             last_tokens.append(token)
             counts.append(counts[start] + 1)
         return counts[1:]
-
-    def _follows(self, left: str, right: str) -> bool:
-        """Whether two tokens are the encoding of their joined bytes. ``left`` is empty at the start of a part."""
-        pair = f"{left} {right}"
-        follows = self._may_follow.get(pair)
-        if follows is None:
-            follows = self._may_follow[pair] = [token.value for token in self._merge(left + right)] == pair.split()
-        return follows
