@@ -50,9 +50,9 @@ def wallet_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
     return clusters(peer_transfers(SourceFolder(spark, source_dir)))
 
 
-def rings(transfers: DataFrame, task_edges: int = graph.TASK_EDGES) -> DataFrame:
+def rings(transfers: DataFrame) -> DataFrame:
     """Each market's wallets by ring: two or more among which its token has gone from each to every other."""
-    members = graph.strongly_connected_components(transfers.withColumnRenamed("market", "graph"), task_edges)
+    members = graph.strongly_connected_components(transfers.withColumnRenamed("market", "graph"))
     return (
         graph.with_group_summary(members)
         .where("size > 1")
@@ -78,7 +78,7 @@ def wallet_flow_rank(spark: SparkSession, source_dir: str) -> DataFrame:
     return flow_ranks(peer_transfers(SourceFolder(spark, source_dir)))
 
 
-def funding_reach(transfers: DataFrame, origins: DataFrame, task_edges: int = graph.TASK_EDGES) -> DataFrame:
+def funding_reach(transfers: DataFrame, origins: DataFrame) -> DataFrame:
     """Per market, the other wallets that tokens from the ``origins`` could have reached, and how early.
 
     ``direct`` tells whether the wallet ever received straight from an origin.
@@ -93,7 +93,7 @@ def funding_reach(transfers: DataFrame, origins: DataFrame, task_edges: int = gr
     )
     funded = steps.where("usable").selectExpr("graph", "dst as node", "usable").distinct()
     return (
-        graph.earliest_arrivals(steps, task_edges)
+        graph.earliest_arrivals(steps)
         .join(funded, graph.NODE, "left")
         .withColumn("first_reached_at", F.timestamp_micros("reached_at"))
         .selectExpr("graph.*", "node as address", "first_reached_at", "usable is true as direct")

@@ -15,14 +15,9 @@ import itertools
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lendmill.operators import kernels
-from lendmill.operators.ordered import in_order
 from lendmill.operators.relational import union_all
 from lendmill.workspace import materialize, materialize_and_test
 
-# The most edges that one task is given to search in memory.
-TASK_EDGES = 250_000
-
 NODE = ["graph", "node"]
 
 
@@ -78,42 +73,33 @@ def _drawn(node: str, draw: int) -> str:
     return f"struct(xxhash64({draw}, {node}) as ticket, {node} as node)"
 
 
-def strongly_connected_components(edges: DataFrame, task_edges: int = TASK_EDGES) -> DataFrame:
-    """The ``component`` of every ``node`` that lies on a cycle; two nodes share one if each reaches the other.
+def strongly_connected_components(edges: DataFrame) -> DataFrame:
+    """The ``component`` of every ``node`` on a cycle, and of some others; two share one if each reaches the other.
 
-    By divide and conquer. Edges that cannot be on a cycle are trimmed, and a part with at most ``task_edges`` left is
-    searched within a task. In a larger part each node learns its lowest ancestor and descendant. Where these are the
-    same node, that names its component; and as no cycle mixes different pairs, the pairs divide the rest into parts.
+    By divide and conquer. Edges that cannot be on a cycle are trimmed, and each node learns its lowest ancestor and
+    descendant. Where these are the same node, that names its component; and as no cycle mixes different pairs, only
+    the edges within a pair are left for the next draw.
     """
-    part = ["graph", "part"]
-    schema = edges.selectExpr("graph", "src as node", "src as component").schema.toNullable()
-    edges = materialize(edges.selectExpr("graph", "src", "dst", "0L as part").distinct())
+    edges = materialize(edges.select("graph", "src", "dst").distinct())
     found = []
     for draw in itertools.count():
         passable = both_ways(edges).groupBy(*NODE).agg(F.expr("min(outgoing) != max(outgoing) as passable"))
-        passable = materialize(passable.where("passable"))
-        trimmed = materialize(_at_both_ends(edges, passable, "passable").drop("at_src", "at_dst"))
-        sizes = trimmed.groupBy(*part).agg(F.expr(f"count(*) > {task_edges} as is_large"))
-        sizes, any_large = materialize_and_test(sizes, F.col("is_large"))
-        small = trimmed.join(sizes.where("is_large"), part, "left_anti")
-        found.append(small.groupBy(*part).applyInArrow(kernels.label_cycles, schema))
-        if not any_large:
-            return union_all(found)
-
-        large = trimmed.join(sizes.where("is_large"), part, "left_semi")
-        lowest = _lowest_reachable(large, draw)
+        steps = materialize(both_ways(_at_both_ends(edges, materialize(passable.where("passable")), "passable")))
+        lowest = materialize(_lowest_reachable(steps, draw), replaces=steps)
         found.append(lowest.where("ancestor = descendant").selectExpr(*NODE, "ancestor as component"))
-        rest = _at_both_ends(large, lowest.where("ancestor != descendant"), "struct(ancestor, descendant)")
-        edges = materialize(rest.where("at_src = at_dst").selectExpr("graph", "src", "dst", "xxhash64(at_src) as part"))
+        rest = _at_both_ends(edges, lowest.where("ancestor != descendant"), "struct(ancestor, descendant)")
+        undecided = rest.where("at_src = at_dst").select("graph", "src", "dst")
+        edges, edges_left = materialize_and_test(undecided, F.lit(True), replaces=edges)
+        if not edges_left:
+            return union_all(found)
 
 
-def _lowest_reachable(edges: DataFrame, draw: int) -> DataFrame:
-    """Each node's lowest-drawn ``ancestor`` and ``descendant``, itself included.
+def _lowest_reachable(steps: DataFrame, draw: int) -> DataFrame:
+    """Each node's lowest-drawn ``ancestor`` and ``descendant``, itself included, from the edges seen ``both_ways``.
 
     A node asks not only its neighbours but also the lowest node that it knows so far, which skips along long paths.
     """
     search = [*NODE, "outgoing"]
-    steps = materialize(both_ways(edges))
     known = materialize(steps.selectExpr(*search, f"{_drawn('node', draw)} as lowest").distinct())
     improved = True
     while improved:
@@ -131,28 +117,33 @@ def _lowest_reachable(edges: DataFrame, draw: int) -> DataFrame:
     )
 
 
-def earliest_arrivals(edges: DataFrame, task_edges: int = TASK_EDGES) -> DataFrame:
+def earliest_arrivals(edges: DataFrame) -> DataFrame:
     """The earliest time, ``reached_at``, at which a trail ends at each ``node``.
 
-    A trail starts with an edge marked ``usable`` and goes on along edges whose numeric ``time`` never falls. Each
-    graph is cut by time into blocks of at most ``task_edges``, and a pass follows trails to their end within every
-    block, so passes are spent only on crossing between blocks. Edges that can no longer improve an arrival drop out.
+    A trail starts with an edge marked ``usable`` and goes on along edges whose numeric ``time`` never falls. A *way*
+    to a node can be taken if its ``src`` is reached by the time it ``leaves``. Besides its edges each node has one
+    ``shortcut``, which takes in that of its source in every iteration and so doubles in length along a chain.
     """
-    edges = in_order(edges, ["graph"], ["time"]).in_blocks(task_edges)
-    reached = edges.selectExpr("graph", "dst as node", "time as reached_at").limit(0)
-    any_usable = True
-    while any_usable:
-        arrivals = edges.groupBy("graph", "block").applyInArrow(kernels.spread_in_time, reached.schema)
-        earliest = reached.unionByName(arrivals).groupBy(*NODE).agg(F.expr("min(reached_at) as reached_at"))
-        reached = materialize(earliest, replaces=reached)
-        remaining = (
-            edges.join(reached.toDF("graph", "dst", "dst_reached_at"), ["graph", "dst"], "left")
-            .where("dst_reached_at is null or time < dst_reached_at")
-            .join(reached.toDF("graph", "src", "src_reached_at"), ["graph", "src"], "left")
-            .selectExpr("graph", "block", "src", "dst", "time", "coalesce(src_reached_at <= time, false) as usable")
+    ways = edges.selectExpr("graph", "dst as node", "struct(time as arrives, time as leaves, src) as way", "usable")
+    at_first = F.expr("min(if(usable, way.arrives, null)) as reached_at"), F.expr("min(way) as shortcut")
+    known, improved = materialize(ways.groupBy(*NODE).agg(*at_first)), True
+    longer = "if(earlier.arrives <= way.leaves, struct(way.arrives, earlier.leaves, earlier.src), way)"
+    while improved:
+        shortcuts = known.selectExpr(*NODE, "shortcut as way", "reached_at as before", "true as is_shortcut")
+        sources = known.selectExpr("graph", "node as src", "reached_at as src_reached_at", "shortcut as earlier")
+        merged = (
+            union_all([ways.where("not usable"), shortcuts])
+            .withColumn("src", F.col("way.src"))
+            .join(sources, ["graph", "src"], "left")
+            .groupBy(*NODE)
+            .agg(
+                F.expr("min(least(before, if(src_reached_at <= way.leaves, way.arrives, null))) as reached_at"),
+                F.expr(f"min(if(is_shortcut, {longer}, null)) as shortcut"),
+                F.expr("min(before) as before"),
+            )
         )
-        edges, any_usable = materialize_and_test(remaining, F.col("usable"), replaces=edges)
-    return reached
+        known, improved = materialize_and_test(merged, F.expr("reached_at is distinct from before"), replaces=known)
+    return known.where("reached_at is not null").select(*NODE, "reached_at")
 
 
 def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:

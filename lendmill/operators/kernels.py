@@ -1,16 +1,14 @@
-"""The few steps that run in Python inside a task, each on a bounded number of Arrow rows."""
+"""The step that runs in Python inside a task, on a bounded number of Arrow rows."""
 
 from __future__ import annotations
 
-import heapq
 import sys
-from collections import defaultdict
 from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark import cloudpickle
 
-# These functions travel with the task, so executors need not have the package installed.
+# The function travels with the task, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
@@ -20,52 +18,3 @@ def count_equal_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         names = batch.schema.names
         counted = pa.table(batch).group_by(names, use_threads=False).aggregate([([], "count_all")])
         yield from counted.rename_columns([*names, "copies"]).to_batches()
-
-
-def label_cycles(edges: pa.Table) -> pa.Table:
-    """The ``graph``, ``node`` and ``component`` of each node that lies on a cycle (Kosaraju's two searches)."""
-    successors, predecessors = defaultdict(list), defaultdict(list)
-    for src, dst in zip(edges["src"].to_pylist(), edges["dst"].to_pylist()):
-        successors[src].append(dst)
-        predecessors[dst].append(src)
-
-    seen: set = set()
-    by_finish = [node for start in list(successors) for node in _depth_first(start, successors, seen)]
-    seen.clear()
-    components = [_depth_first(start, predecessors, seen) for start in reversed(by_finish)]
-    cycles = [members for members in components if len(members) > 1]
-    nodes = pa.array([node for members in cycles for node in members], edges["src"].type)
-    labels = pa.array([members[0] for members in cycles for _ in members], edges["src"].type)
-    return pa.table({"graph": pa.repeat(edges["graph"][0], len(nodes)), "node": nodes, "component": labels})
-
-
-def _depth_first(start, neighbours: dict, seen: set) -> list:
-    """The unseen nodes that ``start`` leads to, in the order in which the search is done with them."""
-    finished, path = [], [(None, iter([start]))]
-    while path:
-        unseen = next((node for node in path[-1][1] if node not in seen), None)
-        if unseen is None:
-            finished.append(path.pop()[0])
-        else:
-            seen.add(unseen)
-            path.append((unseen, iter(neighbours[unseen])))
-    return finished[:-1]
-
-
-def spread_in_time(edges: pa.Table) -> pa.Table:
-    """The ``graph``, ``node`` and earliest ``reached_at`` of each node that the ``usable`` edges lead to in time."""
-    times, targets = edges["time"].to_pylist(), edges["dst"].to_pylist()
-    leaving, frontier = defaultdict(list), []
-    for edge, (src, usable) in enumerate(zip(edges["src"].to_pylist(), edges["usable"].to_pylist())):
-        (frontier if usable else leaving[src]).append((times[edge], edge))
-    heapq.heapify(frontier)
-
-    arrivals = {}
-    while frontier:
-        time, edge = heapq.heappop(frontier)
-        if arrivals.setdefault(targets[edge], edge) == edge:
-            for onward in leaving[targets[edge]]:
-                if onward[0] >= time:
-                    heapq.heappush(frontier, onward)
-    first_edges = edges.take(pa.array(arrivals.values(), pa.int64()))
-    return first_edges.select(["graph", "dst", "time"]).rename_columns(["graph", "node", "reached_at"])

@@ -95,10 +95,6 @@ class OrderedRows:
     def rows(self) -> DataFrame:
         return self.ranged.drop("_range", "_place", _ONLY_KEY)
 
-    def in_blocks(self, block_rows: int) -> DataFrame:
-        """The rows, with a ``block`` number that at most ``block_rows`` consecutive ones share."""
-        return self.ranged.withColumn("block", F.expr(f"_place div {block_rows}")).drop("_range", "_place")
-
     def with_columns(self, **columns: Column) -> OrderedRows:
         """Add plain columns, for a later pass to accumulate."""
         return replace(self, ranged=self.ranged.withColumns(columns))

@@ -1,10 +1,11 @@
-"""The graph analyses against brute force. Tiny task limits force the paths that large graphs take."""
+"""The graph analyses against brute force."""
 
 from __future__ import annotations
 
 import itertools
 import random
 from collections import Counter, defaultdict
+from unittest.mock import Mock
 
 import pytest
 
@@ -68,12 +69,11 @@ def test_clusters_follow_long_paths_but_not_hubs(peers):
     assert values(found, "address", "is_hub", "cluster_id", "cluster_size") == expected
 
 
-@pytest.mark.parametrize("task_edges", [graph.TASK_EDGES, 12])
-def test_rings_are_the_sets_that_reach_each_other(peers, task_edges):
+def test_rings_are_the_sets_that_reach_each_other(peers):
     long_ring = [*path("r", 60), ("r0059", "r0000")]
     linked_pairs = [*path("q", 8), *((f"q{n + 1:04}", f"q{n:04}") for n in (0, 2, 6)), ("r0003", "q0000")]
     steps = random_steps(2, 30, 42) + long_ring + linked_pairs
-    found = wallets.rings(peers([transfer(*step, at(1)) for step in steps]), task_edges)
+    found = wallets.rings(peers([transfer(*step, at(1)) for step in steps]))
 
     onward = reachable(steps)
     mutual = {wallet: {other for other in others if wallet in onward[other]} for wallet, others in onward.items()}
@@ -86,16 +86,21 @@ def test_a_ring_may_be_longer_than_the_call_stack(peers):
     assert set(values(found, "ring_id", "ring_size")) == {("r0000", 3_000)}
 
 
-@pytest.mark.parametrize("task_edges", [graph.TASK_EDGES, 25])
-def test_funding_follows_only_trails_that_run_forward_in_time(spark, peers, task_edges):
+def test_a_long_trail_takes_few_iterations(spark, monkeypatch):
+    iterations = Mock(wraps=graph.materialize_and_test)
+    monkeypatch.setattr(graph, "materialize_and_test", iterations)
+    trail = spark.range(500).selectExpr("0 graph", "id src", "id + 1 dst", "id div 2 as time", "id = 0 as usable")
+    assert values(graph.earliest_arrivals(trail), "node", "reached_at") == [(hop + 1, hop // 2) for hop in range(500)]
+    assert iterations.call_count <= 11
+
+
+def test_funding_follows_only_trails_that_run_forward_in_time(spark, peers):
     draw = random.Random(3)
     steps = [(*step, at(draw.randint(1, 8))) for step in random_steps(3, 40, 110)]
     steps += [(*step, at(9)) for step in [("w000", "p0000"), *path("p", 40)]]
     origins = [("bnb", "w000"), ("bnb", "w000"), ("bnb", "w001"), ("base", "w002"), ("bnb", None)]
     found = wallets.funding_reach(
-        peers([transfer(*step) for step in steps]), spark.createDataFrame(
-            origins, ["chain", "user_address"]
-        ), task_edges
+        peers([transfer(*step) for step in steps]), spark.createDataFrame(origins, ["chain", "user_address"])
     )
 
     reached = {"w000": at(0), "w001": at(0)}
