@@ -7,7 +7,13 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendmill.models.classifier import WITHIN_HORIZON, from_each_vantage, last_full_horizon, train_and_score
+from lendmill.models.classifier import (
+    WITHIN_HORIZON,
+    from_each_vantage,
+    last_full_horizon,
+    train_and_score,
+    vantage_days,
+)
 from lendmill.settings import DEFAULTS, Settings
 from lendmill.sources.logs import normalize_actions
 from lendmill.sources.tables import read_source
@@ -35,7 +41,7 @@ def describe_accounts(lending_events: DataFrame, cutoff: date) -> DataFrame:
         .agg(F.expr("count(*) as events"))
     )
     return (
-        from_each_vantage(daily, cutoff)
+        from_each_vantage(daily, vantage_days(lending_events, cutoff))
         .groupBy("account", "vantage")
         .agg(
             *(F.expr(f"{aggregate} as {name}") for name, aggregate in FEATURES.items()),

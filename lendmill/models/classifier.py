@@ -1,7 +1,7 @@
 """Learning what happens to an account in the 30 days after a cutoff, from the history before the cutoff alone.
 
-Accounts are described as they stood at the cutoff and at a few earlier *vantage days*. What followed those earlier
-days is already known at the cutoff, and makes the training labels.
+Accounts are described as they stood at the cutoff and at earlier *vantage days* throughout the history. What
+followed those earlier days is already known at the cutoff, and makes the training labels.
 """
 
 from __future__ import annotations
@@ -14,13 +14,11 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lendmill.functions.time import utc_day
 from lendmill.workspace import materialize
 
 HORIZON_DAYS = 30
 
-# How far before the cutoff the training vantage days lie. None is nearer than the horizon.
-TRAINING_OFFSETS = (30, 45, 60)
-
 WITHIN_HORIZON = f"datediff(day, vantage) between 0 and {HORIZON_DAYS - 1}"
 
 
@@ -29,9 +27,22 @@ def last_full_horizon(run_date: date, days: int = HORIZON_DAYS) -> date:
     return run_date - timedelta(days=days - 1)
 
 
-def from_each_vantage(daily: DataFrame, cutoff: date) -> DataFrame:
+def vantage_days(lending_events: DataFrame, cutoff: date) -> list[date]:
+    """The cutoff, and the days 30, 45, 60, 90, 120, 180 and so on before it, back to the first event.
+
+    Widening gaps let recent behaviour count most, and keep the work in step with a history of any length.
+    """
+    first_day = lending_events.agg(F.min(utc_day("evt_block_time"))).first()[0] or cutoff
+    days, offset, next_offset = [cutoff], HORIZON_DAYS, HORIZON_DAYS * 3 // 2
+    while offset < (cutoff - first_day).days:
+        days.append(cutoff - timedelta(days=offset))
+        offset, next_offset = next_offset, 2 * offset
+    return days
+
+
+def from_each_vantage(daily: DataFrame, vantages: Sequence[date]) -> DataFrame:
     """Repeat daily summaries for each ``vantage`` day, with their ``age`` then. Only an age from 1 up is known."""
-    days = F.array(*(F.lit(cutoff - timedelta(days=offset)) for offset in (0, *TRAINING_OFFSETS)))
+    days = F.array(*map(F.lit, vantages))
     return daily.withColumn("vantage", F.explode(days)).withColumn("age", F.expr("datediff(vantage, day)"))
 
 

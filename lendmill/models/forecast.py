@@ -2,7 +2,7 @@
 
 The starting point is a market's weekly level, spread over the week as the whole protocol's activity is. That level is
 the mean of the market's own last week and of its four-week share in the protocol's last week, which is steadier for
-small markets. A regression then learns a correction from how such forecasts fared in the weeks before the cutoff.
+small markets. A regression then learns a correction from how such forecasts fared in all weeks before the cutoff.
 """
 
 from __future__ import annotations
@@ -23,7 +23,6 @@ from lendmill.workspace import materialize
 
 FORECAST_DAYS = 14
 LOOKBACK_DAYS = 28
-TRAINING_WEEKS = 8
 
 
 def daily_activity(lending_events: DataFrame) -> DataFrame:
@@ -34,8 +33,14 @@ def daily_activity(lending_events: DataFrame) -> DataFrame:
 
 
 def starting_points(activity: DataFrame, cutoff: date) -> DataFrame:
-    """For the cutoff and weekly ``vantage`` days before it: each known market's ``baseline`` for the days ahead."""
-    vantages = F.sequence(F.lit(cutoff - timedelta(weeks=TRAINING_WEEKS)), F.lit(cutoff), F.expr("interval 7 days"))
+    """Each market's ``baseline`` for the days ahead of the cutoff, and of every weekly ``vantage`` day before it.
+
+    These go back to the end of the history's first week. A day's activity goes only to those that look back on it.
+    """
+    first_day = activity.agg(F.min("day")).first()[0] or cutoff
+    next_vantage = f"date_add(day, pmod(datediff(date'{cutoff}', day) - 1, 7) + 1)"
+    looking_back = ", ".join(f"date_add({next_vantage}, {days})" for days in range(0, LOOKBACK_DAYS, 7))
+    vantages = F.expr(f"array_distinct(array({looking_back}, date'{cutoff}'))")
 
     def by_weekday(days_back: int) -> str:
         sums = (f"sum(if(age <= {days_back} and pmod(-age, 7) = {weekday}, actual, 0))" for weekday in range(7))
@@ -44,7 +49,7 @@ def starting_points(activity: DataFrame, cutoff: date) -> DataFrame:
     market_weekdays = (
         activity.withColumn("vantage", F.explode(vantages))
         .withColumn("age", F.expr("datediff(vantage, day)"))
-        .where("age > 0")
+        .where(F.expr("age > 0") & F.col("vantage").between(min(first_day + timedelta(weeks=1), cutoff), cutoff))
         .groupBy(*MARKET, "vantage")
         .agg(F.expr(f"{by_weekday(7)} as week"), F.expr(f"{by_weekday(LOOKBACK_DAYS)} as lookback"))
         .selectExpr("*", "explode(sequence(0, 6)) as weekday")

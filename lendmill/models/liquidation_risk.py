@@ -7,7 +7,13 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendmill.models.classifier import WITHIN_HORIZON, from_each_vantage, last_full_horizon, train_and_score
+from lendmill.models.classifier import (
+    WITHIN_HORIZON,
+    from_each_vantage,
+    last_full_horizon,
+    train_and_score,
+    vantage_days,
+)
 from lendmill.settings import DEFAULTS, Settings
 from lendmill.sources.logs import POSITION, normalize_actions
 from lendmill.sources.tables import SourceFolder
@@ -27,7 +33,7 @@ FEATURES = [
 
 def describe_borrowers(lending_events: DataFrame, liquidations: DataFrame, cutoff: date) -> DataFrame:
     """The features of everyone who had borrowed by each vantage day, and the ``label`` of being liquidated next."""
-    borrower = ["chain", "account", "vantage"]
+    borrower, vantages = ["chain", "account", "vantage"], vantage_days(lending_events, cutoff)
     daily = (
         normalize_actions(lending_events)
         .where("account is not null")
@@ -41,7 +47,7 @@ def describe_borrowers(lending_events: DataFrame, liquidations: DataFrame, cutof
         )
     )
     by_market = (
-        from_each_vantage(daily, cutoff)
+        from_each_vantage(daily, vantages)
         .where("age > 0")
         .groupBy(*POSITION, "vantage")
         .agg(
@@ -58,7 +64,7 @@ def describe_borrowers(lending_events: DataFrame, liquidations: DataFrame, cutof
         *(F.expr(f"sum({name}) as {name}") for name in summed), F.expr("min(idle_days) as idle_days")
     )
     liquidated = (
-        from_each_vantage(liquidations.selectExpr("chain", "borrower as account", "evt_block_date as day"), cutoff)
+        from_each_vantage(liquidations.selectExpr("chain", "borrower as account", "evt_block_date as day"), vantages)
         .groupBy(*borrower)
         .agg(
             F.expr("count_if(age > 0) as past_liquidations"),

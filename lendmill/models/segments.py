@@ -37,7 +37,7 @@ def learn_centres(accounts: DataFrame, segments: int = SEGMENTS) -> list[list[fl
 
     Most accounts share their counts with many others, so each distinct point is clustered once, with a weight. The
     points are laid out by value, which makes the seeded start independent of how the input was partitioned. A start
-    that ends with an empty segment is tried again.
+    that ends with an empty segment is tried again, and ``ArithmeticError`` is raised if all do.
     """
     points = materialize(accounts.groupBy(*COUNTS).agg(F.expr("double(count(*)) as weight")))
     point_count = points.count()
@@ -52,6 +52,8 @@ def learn_centres(accounts: DataFrame, segments: int = SEGMENTS) -> list[list[fl
         model = KMeans(k=segments, weightCol="weight", maxIter=100, seed=seed).fit(laid_out)
         if sum(size > 0 for size in model.summary.clusterSizes) == min(segments, point_count):
             break
+    else:
+        raise ArithmeticError(f"Each of {len(_SEEDS)} starts left one of the {segments} segments empty")
     return sorted(([round(float(value), 9) for value in centre] for centre in model.clusterCenters()), key=sum)
 
 

@@ -13,7 +13,8 @@ import pytest
 
 from lendmill.models.anomalies import unusual_account_days
 from lendmill.models.churn import churn_model
-from lendmill.models.forecast import market_activity_forecast
+from lendmill.models.classifier import vantage_days
+from lendmill.models.forecast import market_activity_forecast, starting_points
 from lendmill.models.liquidation_risk import liquidation_risk_model
 from lendmill.models.segments import COUNTS, account_segments
 from lendmill.models.suggestions import next_market_suggestions
@@ -66,6 +67,17 @@ def test_churn_covers_the_30_days_on_either_side_of_the_cutoff(spark, source_dir
     assert all(0 <= probability <= 1 for (probability,) in values(scored, "churn_probability"))
 
 
+def test_training_days_reach_back_through_a_long_history(spark):
+    first_event = spark.createDataFrame([(at(-700),)], "evt_block_time timestamp")
+    offsets = [(APRIL - vantage).days for vantage in vantage_days(first_event, APRIL)]
+    assert offsets == [0, 30, 45, 60, 90, 120, 180, 240, 360, 480, 720]
+
+    days = [("bnb", "0xa", APRIL - timedelta(days=age), 1) for age in range(1, 701)]
+    activity = spark.createDataFrame(days, "chain string, contract_address string, day date, actual long")
+    vantages = values(starting_points(activity, APRIL).select("vantage").distinct(), "vantage")
+    assert vantages == [(APRIL - timedelta(weeks=weeks),) for weeks in reversed(range(100))]
+
+
 def test_the_forecast_beats_repeating_the_last_week(spark, history_dir, history):
     found = market_activity_forecast(spark, history_dir).toPandas()
     activity = Counter(history.groupby(["chain", "contract_address", "day"]).evt_tx_hash.nunique().to_dict())
