@@ -13,6 +13,9 @@ from lendmill.operators.kernels import count_equal_rows
 
 BROADCAST_ROW_LIMIT = 500_000
 
+# The 64-bit words of a Bloom filter, which bound its broadcast. With 50 million keys it lets a tenth of the rest pass.
+FILTER_WORDS = 2**22
+
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """Stack tables by column name, keeping repeats. A column that a part lacks is null in its rows."""
@@ -35,6 +38,15 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str | Co
     return top_per_key(rows, keys, order, 1, "_place").drop("_place")
 
 
+def possibly_among(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """All rows whose key is in ``wanted``, and a few others. A Bloom filter picks them without shuffling ``rows``."""
+    ticket = f"xxhash64({', '.join(keys)})"
+    word = f"({ticket} & {FILTER_WORDS - 1})"
+    bits = " | ".join(f"shiftleft(1L, int(shiftright({ticket}, {shift}) & 63))" for shift in (32, 40, 48))
+    words = wanted.groupBy(F.expr(f"{word} as _word")).agg(F.expr(f"bit_or({bits}) as _bits"))
+    return rows.join(F.broadcast(words), F.expr(f"{word} = _word and (({bits}) & ~_bits) = 0"), "left_semi")
+
+
 def fold_copies(rows: DataFrame) -> DataFrame:
     """Fold equal rows that lie near each other into one, with their number of ``copies``. Nothing is shuffled.
 

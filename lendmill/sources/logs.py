@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendmill.functions.time import utc_day
-from lendmill.operators.relational import first_per_key
+from lendmill.operators.relational import first_per_key, possibly_among
 from lendmill.settings import ZERO_ADDRESS
 
 MARKET = ["chain", "contract_address"]
@@ -117,12 +117,13 @@ def in_listed_markets(logs: DataFrame, markets: DataFrame) -> DataFrame:
 def receipt_transfer_logs(transfers: DataFrame, markets: DataFrame) -> DataFrame:
     """Each transfer log once, if its first copy moves a positive amount of a market's receipt token.
 
-    Copies may disagree, so every row has a say in which is the first. Those of no further interest, which are most
-    of the table, take only their identity through the shuffle.
+    Copies may disagree, so every copy of such a log has a say in which is the first. The logs of other tokens, which
+    are most of the table, are left behind in the scan.
     """
     listed = keyed_markets(markets).selectExpr(*MARKET, "true as is_listed").distinct()
     move = "if(is_listed and amount > 0, struct(contract_address, block_time, from_address, to_address, amount), null)"
-    copies = transfers.join(listed, MARKET, "left").selectExpr(*TRANSFER_LOG, "ingested_at", f"{move} as move")
+    relevant = possibly_among(transfers, in_listed_markets(transfers, markets), TRANSFER_LOG)
+    copies = relevant.join(listed, MARKET, "left").selectExpr(*TRANSFER_LOG, "ingested_at", f"{move} as move")
     first_copies = first_per_key(copies, TRANSFER_LOG, ["ingested_at"])
     return first_copies.where("move is not null").select(*TRANSFER_LOG, "move.*")
 
