@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lendmill.functions.time import next_month
+from lendmill.functions.time import ONE_DAY, next_month
 from lendmill.plans.backfill import backfill
 from lendmill.plans.ledger import union_ledger, with_block_date
 from lendmill.plans.period import Period
@@ -31,11 +31,14 @@ def finished_months(table: DayTable) -> dict[date, int]:
     return {date.fromisoformat(month): int(run) for month, _, run in markers}
 
 
-def backfill_ledger_by_month(sources: Sources, warehouse: Warehouse, settings: Settings) -> list[date]:
+def backfill_ledger_by_month(
+    sources: Sources, warehouse: Warehouse, settings: Settings, complete_through: date | None = None
+) -> list[date]:
     """Write the ledger's unfinished months, oldest first, and return them.
 
     Finished months are neither computed nor touched. A month is recorded only after all its days are stored, so what
-    a stopped run left of one is replaced when it is written again.
+    a stopped run left of one is replaced when it is written again. A month that ends after ``complete_through``, by
+    default the run date, is still open: it is written but not recorded, so the next run writes it again.
     """
     sources.check(TABLES[LEDGER].sources)
     if not warehouse.tables[MARKET_INFO].is_built():
@@ -48,7 +51,8 @@ def backfill_ledger_by_month(sources: Sources, warehouse: Warehouse, settings: S
     for month in unfinished:
         log.info("Run %d writes the ledger of %s", run, f"{month:%Y-%m}")
         TABLES[LEDGER].write(Build(sources, warehouse.read, settings, Period(month, next_month(month))), table)
-        (table.path / _PROGRESS_FOLDER / f"{month}.{run}").touch()
+        if next_month(month) - ONE_DAY <= (complete_through or settings.run_date):
+            (table.path / _PROGRESS_FOLDER / f"{month}.{run}").touch()
     table.mark_built()
     return unfinished
 

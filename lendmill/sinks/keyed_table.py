@@ -16,6 +16,9 @@ DELETED = "_deleted"
 
 _COMPLETE_MARKER = "_COMPLETE"
 
+# Holds an empty file for each batch whose own files gave way to a snapshot.
+_FOLDED = "folded"
+
 
 class KeyedTable:
     """A table with one row per key, written in numbered batches.
@@ -36,8 +39,12 @@ class KeyedTable:
         self._own_folders = OwnFolders()
 
     def has_batch(self, batch_id: int) -> bool:
-        """Whether this batch, or a later one, has been applied."""
-        return any(applied >= batch_id for applied in self._complete("changes"))
+        """Whether this very batch has been applied."""
+        return batch_id in self._complete("changes") or (self.path / _FOLDED / str(batch_id)).exists()
+
+    def last_batch(self) -> int:
+        """The highest number applied, or -1."""
+        return max(self._complete("changes"), default=-1)
 
     def read(self, lasting_condition: Column | None = None) -> DataFrame:
         """The current row of every key, or only those that meet a condition.
@@ -52,12 +59,15 @@ class KeyedTable:
         return first_per_key(versions, self.keys, [F.desc("_batch")]).where(f"not {DELETED}").drop(DELETED, "_batch")
 
     def upsert(self, batch_id: int, rows: DataFrame) -> None:
-        """Apply a batch with at most one row per key. Batch numbers must rise; a replayed batch is ignored.
+        """Apply a batch with at most one row per key. A replayed batch is ignored.
 
+        Numbers must rise: a new batch below the last one would be hidden by those after it, and raises ``ValueError``.
         If the rows have a ``DELETED`` column, those in which it is true remove their key.
         """
         if self.has_batch(batch_id):
             return
+        if batch_id <= self.last_batch():
+            raise ValueError(f"Batch {batch_id} was never applied; deliver it under a number above {self.last_batch()}")
         self._write("changes", batch_id, rows)
         if len(self._live_folders()) > self.snapshot_every:
             self._snapshot(batch_id)
@@ -71,7 +81,8 @@ class KeyedTable:
         self._write("snapshots", batch_id, self.read())
         for kind in ("changes", "snapshots"):
             for batch, folder in self._complete(kind).items():
-                if batch < previous:
+                if batch < previous and folder in self._own_folders:
+                    (self.path / _FOLDED / str(batch)).touch()
                     self._own_folders.remove(folder)
 
     def _write(self, kind: str, batch_id: int, rows: DataFrame) -> None:

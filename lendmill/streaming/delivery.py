@@ -53,10 +53,10 @@ def merging(rows: DataFrame, folder: str, table: KeyedTable, merge: Callable[[in
     """Hand the new or changed rows of each batch to ``merge``, unless ``table`` has the batch already."""
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
+        if table.last_batch() > batch_id:
+            raise RuntimeError(f"The table in {folder} is ahead of the saved progress; start over in a new folder")
         if not table.has_batch(batch_id):
             merge(batch_id, batch)
-        elif table.has_batch(batch_id + 1):
-            raise RuntimeError(f"The table in {folder} is ahead of the saved progress; start over in a new folder")
         else:
             # The query stopped between storing this batch and noting so. Its state moves on only if the batch runs.
             batch.write.format("noop").mode("append").save()

@@ -68,8 +68,12 @@ def session_changes(stored: DataFrame, actions: DataFrame, gap_seconds: int) ->
 
 def merge_sessions(table: KeyedTable, gap_seconds: int, batch_id: int, actions: DataFrame) -> None:
     """Apply a batch. Sessions that ended well before its oldest action are not read; a session's end only grows."""
-    reach = actions.selectExpr(f"min(evt_block_time) - interval {gap_seconds} seconds").scalar()
-    table.upsert(batch_id, session_changes(table.read(F.col("ended_at") >= reach), actions, gap_seconds))
+    actions.persist()
+    try:
+        reach = actions.selectExpr(f"min(evt_block_time) - interval {gap_seconds} seconds").scalar()
+        table.upsert(batch_id, session_changes(table.read(F.col("ended_at") >= reach), actions, gap_seconds))
+    finally:
+        actions.unpersist()
 
 
 def account_sessions(lending_events: DataFrame, folder: str, gap_seconds: int = SESSION_GAP_SECONDS) -> StreamJob:
