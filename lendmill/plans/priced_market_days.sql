@@ -5,15 +5,14 @@ WITH primary_feed AS (
     WHERE feed = 'primary'
 ),
 quotes AS (
-    SELECT blockchain, contract_address, symbol, price_time::DATE AS day, price FROM primary_feed WHERE NOT spikes
-    UNION ALL
-    SELECT bad.blockchain, bad.contract_address, bad.symbol, bad.price_time::DATE, good.price
-    FROM primary_feed bad
-    LEFT JOIN primary_feed good
-        ON good.price_time = bad.price_time
-        AND good.blockchain = 'bitcoin'
-        AND good.contract_address = '0x0000000000000000000000000000000000000000'
-    WHERE bad.spikes
+    SELECT
+        own.blockchain, own.contract_address, own.symbol, own.price_time::DATE AS day,
+        if(own.spikes, stand_in.price, own.price) AS price
+    FROM primary_feed own
+    LEFT JOIN primary_feed stand_in
+        ON stand_in.price_time = own.price_time
+        AND stand_in.blockchain = 'bitcoin'
+        AND stand_in.contract_address = '0x0000000000000000000000000000000000000000'
 ),
 proxies(symbol, proxy_chain, proxy_token) AS (
     VALUES

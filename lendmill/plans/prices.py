@@ -17,14 +17,16 @@ def is_spike(rule: SpikeRule) -> Column:
 
 
 def repair_price_spikes(quotes: DataFrame, rule: SpikeRule) -> DataFrame:
-    """Replace a spiking daily quote by each stand-in quote of the same time, or by null if there is none."""
+    """Replace a spiking daily quote by the stand-in quote of the same time, or by null if there is none.
+
+    Where a time has several stand-in quotes, all its quotes come once for each, whether they spike or not.
+    """
     stand_ins = quotes.where(
         (F.col("blockchain") == rule.stand_in_chain) & (F.col("contract_address") == rule.stand_in_address)
     ).selectExpr("price_time as stand_in_time", "price as stand_in_price")
-    spike = is_spike(rule)
     return (
-        quotes.join(stand_ins, spike & F.expr("price_time = stand_in_time"), "left")
-        .withColumn("price", F.when(spike, F.col("stand_in_price")).otherwise(F.col("price")))
+        quotes.join(stand_ins, F.expr("price_time = stand_in_time"), "left")
+        .withColumn("price", F.when(is_spike(rule), F.col("stand_in_price")).otherwise(F.col("price")))
         .drop("stand_in_time", "stand_in_price")
     )
 
