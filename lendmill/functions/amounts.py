@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+RAW_DIGITS = 38
 MANTISSA_DECIMALS = 18
 VTOKEN_DECIMALS = 8
 
@@ -29,3 +30,16 @@ def round_usd(value: str) -> Column:
     ``rint`` is one instruction, but takes halves to the even neighbour; the last digit of the factor tips them over.
     """
     return F.expr(f"rint(({value}) * 1000.0000000000005D) / 1000 + 0D")
+
+
+def is_wide(text: Column) -> Column:
+    """Whether an integer written as text has more digits than a raw amount can hold exactly."""
+    return F.length(F.ltrim(text, F.lit("-0"))) > RAW_DIGITS
+
+
+def parse_raw(text: Column, allow_wide: bool = False) -> Column:
+    """An integer written as text, as a double. Other text fails the job, as do wide values unless allowed."""
+    refuse = F.when(~text.rlike(r"^-?[0-9]+\z"), F.raise_error(F.concat(F.lit("Not an integer: "), text)))
+    if not allow_wide:
+        refuse = refuse.when(is_wide(text), F.raise_error(F.concat(F.lit(f"Wider than {RAW_DIGITS} digits: "), text)))
+    return refuse.otherwise(text.cast("double"))

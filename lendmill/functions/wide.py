@@ -27,7 +27,7 @@ def _split(raw: str) -> tuple[str, str]:
     It is found by multiplying, since dividing long decimals is over ten times slower.
     """
     is_large = f"({raw}) >= {_BASE} or ({raw}) <= -{_BASE}"
-    high = f"cast(greatest(least(bigint(({raw}) * {_PER_BASE}), {_MAX_HIGH}), -{_MAX_HIGH}) as decimal(28, 0))"
+    high = f"cast(bigint(greatest(least(({raw}) * {_PER_BASE}, {_MAX_HIGH}), -{_MAX_HIGH})) as decimal(28, 0))"
     return f"if({is_large}, {high}, null)", f"if({is_large}, ({raw}) - {high} * {_BASE}, {raw})"
 
 

@@ -6,13 +6,18 @@ from decimal import Decimal
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
+from lendmill.plans.backfill import backfill
+from lendmill.plans.tables import LEDGER, MARKET_STATS, USER_STATS, Warehouse
+from lendmill.settings import DEFAULTS
 from lendmill.sources.relations import read_lending_events, stack_relations
 from lendmill.sources.schemas import SOURCE_SCHEMAS, SchemaError
 from lendmill.sources.stacked import Part, StackedSources
 from lendmill.sources.tables import SourceCatalog, read_source
+from lendmill.sources.wide_export import read_wide_export
 from tests.compare import values
-from tests.rows import WIDEST_RAW, at, market
+from tests.rows import MARKET, WIDEST_RAW, at, market, three_day_story
 
 
 def test_a_missing_or_mistyped_column_is_named(spark, source_dir):
@@ -109,3 +114,37 @@ def test_an_export_without_relations_is_an_empty_table(spark, tmp_path):
     events = read_lending_events(spark, str(tmp_path))
     assert events.schema == SOURCE_SCHEMAS["lending_events"]
     assert events.isEmpty()
+
+
+def test_wide_integers_are_scaled_only_where_the_caller_allows_it(spark, source_dir, tmp_path):
+    markets = read_source(spark, source_dir(markets=[market()]), "markets")
+
+    def read(*amounts, **options) -> list[tuple]:
+        lines = (json.dumps({"chain": "bnb", "contract_address": MARKET, "amount": amount}) for amount in amounts)
+        (tmp_path / "export.json").write_text("\n".join(lines))
+        return values(read_wide_export(spark, f"{tmp_path}/export.json", markets, **options), "is_wide", "amount_token")
+
+    assert read(None, f"-00{WIDEST_RAW}") == [(False, None), (False, pytest.approx(-1e32))]
+    assert read(2**256, allow_wide=True) == [(True, pytest.approx(2**256 / 1e6))]
+    with pytest.raises(Exception, match="Wider than 38 digits"):
+        read(WIDEST_RAW + 1)
+    with pytest.raises(Exception, match="Not an integer: 1e5"):
+        read("1e5", allow_wide=True)
+
+
+def test_the_published_tables_can_be_built_from_parts_with_wide_amounts(spark, source_dir, tmp_path):
+    folder, parts = source_dir(**three_day_story()), {}
+    widened = {"lending_events": ["borrowamount", "accountborrows"], "accruals": ["totalborrows"]}
+    for name, schema in SOURCE_SCHEMAS.items():
+        as_digits = {column: F.expr(f"string({column}) || repeat('0', 40)") for column in widened.get(name, [])}
+        read_source(spark, folder, name).withColumns(as_digits).createOrReplaceTempView(f"wide_{name}")
+        parts[name] = [Part(f"wide_{name}", schema.names, wide=list(as_digits))]
+    with pytest.raises(SchemaError, match="totalborrows is string"):
+        Part("wide_accruals", ["totalborrows"]).read(spark, SOURCE_SCHEMAS["accruals"])
+
+    warehouse = Warehouse(spark, tmp_path / "warehouse")
+    backfill(StackedSources(spark, parts), warehouse, DEFAULTS)
+
+    largest = [(LEDGER, "amount_token"), (MARKET_STATS, "token_borrows"), (USER_STATS, "borrow_balance")]
+    found = [warehouse.read(name).agg(F.max(column)).first()[0] for name, column in largest]
+    assert found == pytest.approx([40e40, 30e40, 40e40])
