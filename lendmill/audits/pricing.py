@@ -13,7 +13,7 @@ from lendmill.plans.ledger import union_ledger
 from lendmill.plans.market_info import PUBLISHED_MARKET, with_published_keys
 from lendmill.plans.market_stats import daily_interest
 from lendmill.plans.prices import lending_markets, price_calendar
-from lendmill.plans.tables import MARKET_INFO, Unpublished
+from lendmill.plans.tables import MARKET_INFO, ReportInputs, Warehouse
 from lendmill.settings import DEFAULTS, Settings
 from lendmill.sources.logs import MARKET, TOKEN, usable_quotes
 from lendmill.sources.tables import SourceFolder, read_source
@@ -44,9 +44,11 @@ def repeated_market_days(info: DataFrame, actions: DataFrame) -> DataFrame:
     )
 
 
-def ledger_fanout_audit(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def ledger_fanout_audit(
+    spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Find the market-days that the market table holds more than once, and the ledger rows that they multiply."""
-    tables = Unpublished(spark, source_dir, settings)
+    tables = ReportInputs(spark, source_dir, settings, warehouse)
     sources = tables.sources
     actions = union_ledger(sources["lending_events"], sources["token_transfers"], sources["markets"], settings)
     return repeated_market_days(tables.rows(MARKET_INFO), actions)

@@ -21,6 +21,7 @@ from lendmill.reports import (
     accounts,
     audience,
     holders,
+    liquidations,
     lots,
     markets,
     quotes,
@@ -29,6 +30,7 @@ from lendmill.reports import (
     risk,
     sequences,
     sketches,
+    statements,
 )
 from lendmill.streaming import jobs as streams
 from lendmill.streaming import sessions
@@ -45,6 +47,7 @@ BATCH_JOBS = _by_name(
     jobs.all_user_transactions,
     jobs.daily_user_stats,
     jobs.backfill_all_tables,
+    jobs.publish_named_tables,
     prices.market_price_calendar,
     parameters.exchange_rate_history,
     parameters.reserve_factor_history,
@@ -97,6 +100,8 @@ BATCH_JOBS = _by_name(
     accounts.account_label_breakdown,
     accounts.emode_group_volume,
     accounts.borrower_fee_ranking,
+    statements.supplier_interest_statement,
+    liquidations.liquidations_from_logs,
     risk.accrued_debts,
     risk.price_shock_exposure,
     sketches.approx_active_addresses,

@@ -15,14 +15,16 @@ from pyspark.sql import DataFrame
 
 from lendmill.audits.published import table_checks
 from lendmill.catalog import BATCH_JOBS, STREAM_JOBS
-from lendmill.plans.backfill import BACKFILL_CUTOFF, backfill, expire_replaced_days, refresh
+from lendmill.operators.relational import union_all
+from lendmill.plans.backfill import BACKFILL_CUTOFF, backfill, refresh
 from lendmill.plans.log_store import log_table, merge_deliveries
 from lendmill.plans.monthly_backfill import backfill_ledger_by_month, ledger_progress
-from lendmill.plans.tables import LEDGER, TABLES, Warehouse
+from lendmill.plans.repair import repair
+from lendmill.plans.tables import LEDGER, TABLES, NamedWarehouse, Warehouse
 from lendmill.session import STREAMING_OPTIONS, build_session
 from lendmill.settings import Settings
 from lendmill.sinks.compaction import compact, compact_into
-from lendmill.sinks.restore_points import RestorePoints, restore_times
+from lendmill.sinks.restore_points import restore, restore_times, stored_files
 from lendmill.sources.relations import read_lending_events
 from lendmill.sources.schemas import SOURCE_SCHEMAS
 from lendmill.sources.stacked import StackedSources
@@ -43,7 +45,9 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--settings", type=_json_file, default={}, help="JSON file that overrides fields of Settings")
 
     warehouse = argparse.ArgumentParser(add_help=False)
-    warehouse.add_argument("--target", required=True, help="folder of the published tables")
+    place = warehouse.add_mutually_exclusive_group(required=True)
+    place.add_argument("--target", dest="published", help="folder of the published tables")
+    place.add_argument("--namespace", help="catalog namespace in which they are published by name")
 
     build = argparse.ArgumentParser(add_help=False, parents=[run, warehouse])
     origin = build.add_mutually_exclusive_group(required=True)
@@ -54,6 +58,9 @@ def _parser() -> argparse.ArgumentParser:
     rebuild = argparse.ArgumentParser(add_help=False, parents=[build])
     rebuild.add_argument("--tables", nargs="+", choices=TABLES, default=list(TABLES), help="default: all four")
     rebuild.add_argument("--keep-replaced", action="store_true", help="copy replaced days aside, for 'restore'")
+    rebuild.add_argument(
+        "--keep-older-positions", action="store_true", help="do not rebuild the position table before the cutoff"
+    )
 
     parser = argparse.ArgumentParser(prog="lendmill", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
@@ -67,10 +74,11 @@ def _parser() -> argparse.ArgumentParser:
         "--cutoff", type=date.fromisoformat, default=BACKFILL_CUTOFF, help="first day to replace (default: %(default)s)"
     )
     command("refresh", _refresh, rebuild)
+    command("repair", _repair, build)
     command("backfill-ledger", _backfill_ledger, build)
     command("restore", _restore, warehouse).add_argument("table", choices=TABLES)
     command("check", _check, warehouse)
-    command("expire", _expire, warehouse)
+    command("files", _files, warehouse)
     command("list", _list)
 
     compaction = command("compact", _compact, warehouse)
@@ -92,6 +100,9 @@ def _parser() -> argparse.ArgumentParser:
     job.add_argument("job", choices=BATCH_JOBS, metavar="JOB", help="a batch job from 'list'")
     job.add_argument("--source", required=True, help="folder of the source tables")
     job.add_argument("--target", help="folder for the tables or the model that the job stores, if any")
+    stored = job.add_mutually_exclusive_group()
+    stored.add_argument("--published", help="folder of published tables to read (default: derive them from the source)")
+    stored.add_argument("--namespace", help="catalog namespace of the published tables")
     job.add_argument("--output", help="new Parquet folder for the result (default: show the first rows)")
 
     stream = command("stream", _stream, run)
@@ -122,11 +133,17 @@ def _build_inputs(arguments: argparse.Namespace) -> tuple[Sources, Warehouse, Se
         sources = SourceCatalog(spark, arguments.database)
     else:
         sources = StackedSources.from_document(spark, arguments.parts)
-    return sources, Warehouse(spark, arguments.target), _settings(arguments)
+    return sources, _warehouse(arguments), _settings(arguments)
+
+
+def _warehouse(arguments: argparse.Namespace) -> Warehouse | None:
+    if arguments.namespace:
+        return NamedWarehouse(build_session(), arguments.namespace)
+    return Warehouse(build_session(), arguments.published) if arguments.published else None
 
 
-def _restore_points(arguments: argparse.Namespace) -> RestorePoints | None:
-    return RestorePoints() if arguments.keep_replaced else None
+def _rebuild_options(arguments: argparse.Namespace) -> dict[str, object]:
+    return {name: getattr(arguments, name) for name in ("tables", "keep_replaced", "keep_older_positions")}
 
 
 def _accepted(job: Callable, **offered: object) -> dict[str, object]:
@@ -139,12 +156,17 @@ def _show_all(report: DataFrame) -> None:
 
 def _backfill(arguments: argparse.Namespace) -> None:
     """Build the published tables, or replace their days from the cutoff on."""
-    backfill(*_build_inputs(arguments), arguments.cutoff, arguments.tables, _restore_points(arguments))
+    backfill(*_build_inputs(arguments), arguments.cutoff, **_rebuild_options(arguments))
 
 
 def _refresh(arguments: argparse.Namespace) -> None:
     """Replace the run date and the two days before it."""
-    refresh(*_build_inputs(arguments), arguments.tables, _restore_points(arguments))
+    refresh(*_build_inputs(arguments), **_rebuild_options(arguments))
+
+
+def _repair(arguments: argparse.Namespace) -> None:
+    """Find the days that late rows left stale, rewrite only those, and show what was restated."""
+    _show_all(repair(*_build_inputs(arguments)).where("rewritten").orderBy("table_name", "day"))
 
 
 def _backfill_ledger(arguments: argparse.Namespace) -> None:
@@ -156,7 +178,7 @@ def _backfill_ledger(arguments: argparse.Namespace) -> None:
 
 def _compact(arguments: argparse.Namespace) -> None:
     """Merge the small files of a published table."""
-    table = Warehouse(build_session(), arguments.target).tables[arguments.table]
+    table = _warehouse(arguments).tables[arguments.table]
     if arguments.into:
         compact_into(table, arguments.into)
     else:
@@ -177,21 +199,21 @@ def _merge_logs(arguments: argparse.Namespace) -> None:
 
 def _restore(arguments: argparse.Namespace) -> None:
     """Put back the days that the last run with --keep-replaced replaced."""
-    table = Warehouse(build_session(), arguments.target).tables[arguments.table]
+    table = _warehouse(arguments).tables[arguments.table]
     times = restore_times(table)
     if not times:
         raise SystemExit(f"{arguments.table} has no restore point")
-    RestorePoints().restore(table, times[-1])
+    restore(table, times[-1])
 
 
 def _check(arguments: argparse.Namespace) -> None:
     """Count the repeated, unvalued and implausible rows of the published tables."""
-    _show_all(table_checks(Warehouse(build_session(), arguments.target).read).orderBy("table_name", "check_name"))
+    _show_all(table_checks(_warehouse(arguments).read).orderBy("table_name", "check_name"))
 
 
-def _expire(arguments: argparse.Namespace) -> None:
+def _files(arguments: argparse.Namespace) -> None:
     """Show the live and the replaced files, and which of the latter are due for removal."""
-    report = expire_replaced_days(Warehouse(build_session(), arguments.target), RestorePoints())
+    report = union_all(stored_files(table) for table in _warehouse(arguments).tables.values() if table.is_built())
     _show_all(report.orderBy("table_name", "replaced_at"))
 
 
@@ -206,7 +228,9 @@ def _list(arguments: argparse.Namespace) -> None:
 def _run(arguments: argparse.Namespace) -> None:
     """Run one batch job."""
     job = BATCH_JOBS[arguments.job]
-    options = _accepted(job, settings=_settings(arguments), target_dir=arguments.target)
+    options = _accepted(job, settings=_settings(arguments), target_dir=arguments.target, namespace=arguments.namespace)
+    if "warehouse" in inspect.signature(job).parameters:
+        options["warehouse"] = _warehouse(arguments)
     result = job(build_session(), arguments.source, **options)
     if arguments.output:
         result.write.parquet(arguments.output)

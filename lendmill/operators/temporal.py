@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from lendmill.functions.time import days_through
-from lendmill.operators.relational import broadcast_if_small, union_all
+from lendmill.operators.relational import union_all
+from lendmill.workspace import materialize
 
 # In an interval join, keys with more intervals than this get a grid. At most MAX_GRIDS grids are broadcast; any
 # further keys are joined just as exactly, only without the shortcut.
@@ -50,9 +51,14 @@ def date_spine(intervals: DataFrame, horizon: date) -> DataFrame:
     return intervals.withColumn("day", F.explode(days)).drop("next_update_day")
 
 
+def week_number(day: Column) -> Column:
+    """The number of a date's seven days, counted from the epoch."""
+    return F.floor(F.unix_date(day) / 7).cast("int")
+
+
 def cut_into_weeks(intervals: DataFrame, horizon: date) -> DataFrame:
     """Cut intervals into a piece for each numbered ``week`` that they touch through ``horizon``."""
-    first, last = (F.floor(F.unix_date(day) / 7).cast("int") for day in (F.col("day"), last_day_covered(horizon)))
+    first, last = week_number(F.col("day")), week_number(last_day_covered(horizon))
     piece = {
         "day": F.expr("greatest(day, date_from_unix_date(7 * week))"),
         "next_update_day": F.expr("least(next_update_day, date_from_unix_date(7 * week + 7))"),
@@ -109,7 +115,7 @@ def interval_join(
     points = points.join(grids, keys, "left").withColumn("_cell", F.expr(cell(at))).drop("_grid")
     intervals = intervals.join(grids, keys, "left").withColumn("_cell", F.expr(f"explode({cells})")).drop("_grid")
     covers = f"{start} <= {at} and ({end} is null or {at} < {end})"
-    return _left_join(points, broadcast_if_small(intervals), [*keys, "_cell"], covers).drop("_cell", start, end)
+    return _left_join(points, materialize(intervals), [*keys, "_cell"], covers).drop("_cell", start, end)
 
 
 def overlay(intervals: DataFrame, feed: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -3,19 +3,20 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from datetime import date, timedelta
+from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendmill.operators.relational import union_all
 from lendmill.plans.period import ALL_HISTORY, Period
-from lendmill.plans.tables import TABLES, Build, Warehouse, with_upstream
+from lendmill.plans.tables import TABLES, USER_STATS, Build, Warehouse, with_upstream
 from lendmill.session import side_by_side
 from lendmill.settings import Settings
 from lendmill.sinks.compaction import compact
-from lendmill.sinks.restore_points import RestorePoints
+from lendmill.sinks.restore_points import save_restore_point
 from lendmill.sources.tables import Sources
 
 log = logging.getLogger(__name__)
@@ -39,26 +40,44 @@ def backfill(
     settings: Settings,
     cutoff: date = BACKFILL_CUTOFF,
     tables: Iterable[str] = tuple(TABLES),
-    restore_points: RestorePoints | None = None,
+    keep_replaced: bool = False,
+    keep_older_positions: bool = False,
 ) -> None:
-    """Bring ``tables``, and the tables they read, up to the run date.
+    """Bring ``tables``, and the tables they read, up to the run date; see ``publish_periods``.
 
-    A table that was never built is built in full. In any other, each day from ``cutoff`` on that the new rows have
-    is replaced whole, so running again doubles nothing. All sources are checked before anything is written. If a
-    table fails, those that read it are skipped, the rest are still built, and ``BackfillError`` is raised.
+    A table that was never built is built in full, and any other from ``cutoff`` on. The position table is rebuilt in
+    full every time, so that a late debt report corrects its earlier days too. ``keep_older_positions`` holds it to the
+    cutoff as well, which is far cheaper on a long history.
+    """
+    rebuilt = set() if keep_older_positions else {USER_STATS}
+    periods = {
+        name: Period(since=cutoff) if name not in rebuilt and warehouse.tables[name].is_built() else ALL_HISTORY
+        for name in with_upstream(tables)
+    }
+    publish_periods(sources, warehouse, settings, periods, keep_replaced)
+
+
+def publish_periods(
+    sources: Sources,
+    warehouse: Warehouse,
+    settings: Settings,
+    periods: Mapping[str, Period],
+    keep_replaced: bool = False,
+) -> None:
+    """Build a period of each named table, in dependency order.
 
-    With ``restore_points``, the days about to be replaced are copied aside first.
+    Each day that the new rows have is replaced whole, so running again doubles nothing. All sources are checked before
+    anything is written. If a table fails, those that read it are skipped, the rest are still built, and
+    ``BackfillError`` is raised. With ``keep_replaced``, the days about to be replaced are copied aside first.
     """
-    waiting = with_upstream(tables)
+    waiting = list(periods)
     sources.check(source for name in waiting for source in TABLES[name].sources)
 
     def publish(name: str) -> None:
-        table = warehouse.tables[name]
-        exists = table.is_built()
-        period = Period(since=cutoff) if exists else ALL_HISTORY
+        table, period = warehouse.tables[name], periods[name]
         log.info("Building %s from %s", name, period.since or "the beginning")
-        if exists and restore_points is not None:
-            restore_points.save(table, cutoff)
+        if keep_replaced and table.is_built():
+            save_restore_point(table, period.since)
         TABLES[name].write(Build(sources, warehouse.read, settings, period), table)
         table.mark_built()
         compact(table, period.since)
@@ -77,15 +96,14 @@ def backfill(
         raise BackfillError(failed, skipped=waiting) from next(iter(failed.values()))
 
 
-def refresh(
-    sources: Sources,
-    warehouse: Warehouse,
-    settings: Settings,
-    tables: Iterable[str] = tuple(TABLES),
-    restore_points: RestorePoints | None = None,
-) -> None:
-    """The routine run: replace the run date and the two days before. Rows later than that need a ``backfill``."""
-    backfill(sources, warehouse, settings, settings.run_date - timedelta(days=REFRESH_DAYS), tables, restore_points)
+def refresh_cutoff(settings: Settings) -> date:
+    """The first day that a routine run replaces."""
+    return settings.run_date - timedelta(days=REFRESH_DAYS)
+
+
+def refresh(sources: Sources, warehouse: Warehouse, settings: Settings, **options: Any) -> None:
+    """The routine run: a ``backfill`` of the run date and the two days before. Later rows than that need a repair."""
+    backfill(sources, warehouse, settings, refresh_cutoff(settings), **options)
 
 
 def day_counts(warehouse: Warehouse) -> DataFrame:
@@ -97,8 +115,3 @@ def day_counts(warehouse: Warehouse) -> DataFrame:
     return stacked.groupBy("table_name", "day").agg(
         F.expr("count(*) as row_count"), F.expr("count(distinct vtoken_address) as market_count")
     )
-
-
-def expire_replaced_days(warehouse: Warehouse, restore_points: RestorePoints) -> DataFrame:
-    """Expire the week-old restore points of every published table, and account for all the tables' files."""
-    return union_all(restore_points.expire(table) for table in warehouse.tables.values() if table.is_built())

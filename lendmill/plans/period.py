@@ -19,7 +19,7 @@ class Period:
     until: date | None = None
 
     def days_of(self, rows: DataFrame, column: str) -> DataFrame:
-        """The rows whose date lies in the period. Only a period open on both sides holds the null day."""
+        """The rows whose date lies in the period. The null day counts as earlier than any other."""
         return self._within(rows, column, F.lit)
 
     def moments_of(self, rows: DataFrame, column: str) -> DataFrame:
@@ -30,7 +30,7 @@ class Period:
         if self.since is not None:
             rows = rows.where(F.col(column) >= bound(self.since))
         if self.until is not None:
-            rows = rows.where(F.col(column) < bound(self.until))
+            rows = rows.where((F.col(column) < bound(self.until)) | (F.isnull(column) & F.lit(self.since is None)))
         return rows
 
 

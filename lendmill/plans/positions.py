@@ -12,8 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendmill.functions.amounts import round_usd
-from lendmill.operators.relational import broadcast_if_small
-from lendmill.operators.temporal import by_day, cut_into_weeks, date_spine, overlay, validity_intervals
+from lendmill.operators.temporal import by_day, cut_into_weeks, overlay, validity_intervals, week_number
 from lendmill.sinks.day_table import rebalance_days
 from lendmill.sources.logs import LENDING_ACTIONS, debt_reports
 from lendmill.sources.tables import read_source
@@ -38,6 +37,13 @@ BALANCE_COLUMNS = [
     "borrow_balance_usd",
 ]
 
+# Before the last shuffle, the repeats of a spell are dealt into shares of so many, and the shares into lanes that go to
+# different partitions. A task thus grows by a fixed factor at most, and a day with few repeats stays in one file.
+REPEATS_PER_SHARE, SHARES_PER_LANE = 8, 512
+
+_UNPRICED_DAY = "double(null) as exchange_rate, double(null) as price, double(null) as raw_per_token, 1L as market_rows"
+_UNPRICED_WEEK = f"array({', '.join(f'struct({weekday} as weekday, {_UNPRICED_DAY})' for weekday in range(7))})"
+
 
 def daily_action_pivot(ledger: DataFrame) -> DataFrame:
     """Per user, market and active day: distinct lending transactions, a sum for each action, and their nets."""
@@ -101,21 +107,55 @@ def position_spells(ledger: DataFrame, lending_events: DataFrame) -> DataFrame:
     return overlay(spells, end_of_day_debt(lending_events).drop("chain"), HOLDING)
 
 
-def arrange_by_week(spells: DataFrame, run_date: date) -> DataFrame:
-    """Cut spells into weeks and spread these evenly over tasks, ready to be expanded.
+def market_weeks(info: DataFrame) -> DataFrame:
+    """The market table packed by address and ``week``: ``market_days`` has each day's distinct rows, or a blank one."""
+    figures = ["exchange_rate", "price", F.expr("power(10, underlying_token_decimals) as raw_per_token")]
+    week, weekday = week_number(F.col("day")).alias("week"), F.expr("pmod(unix_date(day), 7) as weekday")
+    unpriced = f"filter({_UNPRICED_WEEK}, blank -> not array_contains(priced.weekday, blank.weekday))"
+    return (
+        info.select("vtoken_address", week, weekday, *figures)
+        .repartition("vtoken_address", "week")
+        .groupBy("vtoken_address", "week", "weekday", "exchange_rate", "price", "raw_per_token")
+        .agg(F.expr("count(*) as market_rows"))
+        .groupBy("vtoken_address", "week")
+        .agg(F.expr("collect_list(struct(weekday, exchange_rate, price, raw_per_token, market_rows)) as priced"))
+        .selectExpr("vtoken_address", "week", f"concat(priced, {unpriced}) as market_days")
+    )
+
+
+def priced_weeks(spells: DataFrame, info: DataFrame, run_date: date) -> DataFrame:
+    """Cut spells into weeks that carry their ``market_days``, so that the daily rows need no join at any size."""
+    return cut_into_weeks(spells, run_date).join(market_weeks(info), ["vtoken_address", "week"], "left")
 
-    A task then grows at most sevenfold and holds whole days, so the daily rows are written without being shuffled.
+
+def arrange_by_week(weeks: DataFrame) -> DataFrame:
+    """Spread priced weeks evenly over tasks, each as ``share`` of so many ``shares`` of its repeats.
+
+    A task then holds whole days unless they are large, so the daily rows are written without being shuffled.
     """
-    return rebalance_days(cut_into_weeks(spells, run_date), "week")
+    most_copies = "repeats * coalesce(array_max(market_days.market_rows), 1)"
+    dealt = weeks.selectExpr("*", f"({most_copies} - 1) div {REPEATS_PER_SHARE} + 1 as shares")
+    shares = dealt.selectExpr("*", "explode(sequence(0L, shares - 1)) as share")
+    return rebalance_days(shares.selectExpr("*", f"share div {SHARES_PER_LANE} as lane"), "week", "lane")
+
 
+def write_out_copies(position_days: DataFrame) -> DataFrame:
+    """Turn the days of arranged weeks into as many rows as their share of the ``copies``."""
+    own = position_days.where("share < copies")
+    return own.selectExpr("*", "explode(sequence(share, copies - 1, shares)) as copy_number")
 
-def value_positions(spells: DataFrame, info: DataFrame, run_date: date) -> DataFrame:
-    """Expand spells into days through ``run_date``, and value each at that day's exchange rate and price.
 
-    Flows show on their own day and are null on idle days. On an unpriced day the balances are null.
+def value_positions(weeks: DataFrame, run_date: date) -> DataFrame:
+    """Expand priced weeks into days through ``run_date``, and value each at that day's exchange rate and price.
+
+    Flows show on their own day and are null on idle days. On an unpriced day the balances are null. A row stands for
+    so many ``copies``: its spell's ``repeats`` times the equal rows of the market table.
     """
-    market_days = broadcast_if_small(info).selectExpr(
-        "day", "vtoken_address", "exchange_rate", "price", "power(10, underlying_token_decimals) as raw_per_token"
+    days = (
+        weeks.withColumnRenamed("day", "first_day")
+        .selectExpr("*", f"inline(coalesce(market_days, {_UNPRICED_WEEK}))")
+        .selectExpr("*", "date_from_unix_date(7 * week + weekday) as day", "repeats * market_rows as copies")
+        .where(F.expr("first_day <= day and day < next_update_day") & (F.col("day") <= run_date))
     )
     own_day = {name: F.expr(f"if(day = flow_day, {name}, null)") for name in DAILY_FLOWS}
     in_tokens = {
@@ -124,18 +164,13 @@ def value_positions(spells: DataFrame, info: DataFrame, run_date: date) -> DataF
         "borrow_balance": F.expr("borrow_balance_raw / raw_per_token"),
     }
     in_usd = {f"{balance}_usd": round_usd(f"{balance} * price") for balance in ("supply_balance", "borrow_balance")}
-    return (
-        date_spine(spells, run_date)
-        .join(market_days, ["day", "vtoken_address"], "left")
-        .withColumns(own_day | in_tokens)
-        .withColumns(in_usd)
-    )
+    return days.withColumns(own_day | in_tokens).withColumns(in_usd)
 
 
 def position_balances(ledger: DataFrame, info: DataFrame, lending_events: DataFrame, run_date: date) -> DataFrame:
     """Every position on every day from its first action through ``run_date``, idle and emptied ones included."""
-    spells = arrange_by_week(position_spells(ledger, lending_events), run_date)
-    return value_positions(spells, info, run_date).selectExpr(*BALANCE_COLUMNS)
+    weeks = priced_weeks(position_spells(ledger, lending_events).selectExpr("*", "1L as repeats"), info, run_date)
+    return write_out_copies(value_positions(arrange_by_week(weeks), run_date)).selectExpr(*BALANCE_COLUMNS)
 
 
 def position_debt_history(spark: SparkSession, source_dir: str) -> DataFrame:

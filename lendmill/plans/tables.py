@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Collection, Iterable
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lendmill.plans import ledger, market_info, market_stats, user_stats
 from lendmill.plans.period import ALL_HISTORY, Period
 from lendmill.settings import Settings
-from lendmill.sinks.day_table import DayTable, rebalance_days, spread_days
+from lendmill.sinks.day_table import DayTable, is_among, rebalance_days, spread_days
+from lendmill.sinks.named_table import NamedDayTable
 from lendmill.sources.tables import SourceFolder, Sources
 from lendmill.workspace import materialize
 
@@ -20,6 +23,9 @@ MARKET_STATS = "daily_market_stats"
 LEDGER = "all_user_transactions"
 USER_STATS = "daily_user_stats"
 
+# In a catalog, the tables carry the version of their definitions.
+NAME_SUFFIX = "_v2"
+
 
 @dataclass(frozen=True)
 class Build:
@@ -46,9 +52,9 @@ class PublishedTable:
         """The rows of the build's period. The period is applied last, so it never restarts a running total."""
         return build.period.days_of(self.make_rows(build), self.day_column)
 
-    def write(self, build: Build, table: DayTable) -> None:
-        """Replace the stored days that the build has rows for."""
-        rows = self.rows(build)
+    def write(self, build: Build, table: DayTable, days: Collection[date | None] | None = None) -> None:
+        """Replace the stored days that the build has rows for, or only the given ``days`` among them."""
+        rows = self.rows(build) if days is None else self.rows(build).where(is_among(self.day_column, days))
         table.replace_days(self.arrange(rows, self.day_column) if self.arrange else rows)
 
 
@@ -106,21 +112,43 @@ class Warehouse:
         return self.tables[name].read()
 
 
-class Unpublished:
-    """The rows that the published tables would hold, derived from the sources without a warehouse."""
+class NamedWarehouse(Warehouse):
+    """The published tables in an existing catalog namespace, stored at its location and read by name."""
+
+    def __init__(self, spark: SparkSession, namespace: str) -> None:
+        super().__init__(spark, spark.catalog.getDatabase(namespace).locationUri)
+        self.tables = {
+            name: NamedDayTable(f"{namespace}.{name}{NAME_SUFFIX}", files) for name, files in self.tables.items()
+        }
 
-    def __init__(self, spark: SparkSession, source_dir: str, settings: Settings) -> None:
+
+class ReportInputs:
+    """The sources, and the published tables: as a ``warehouse`` stores them, or without one derived on the spot."""
+
+    def __init__(
+        self, spark: SparkSession, source_dir: str, settings: Settings, warehouse: Warehouse | None = None
+    ) -> None:
         self.sources = SourceFolder(spark, source_dir)
         self.settings = settings
+        self.warehouse = warehouse
         self._computed: dict[str, DataFrame] = {}
 
-    def rows(self, name: str, period: Period = ALL_HISTORY) -> DataFrame:
+    def rows(self, name: str) -> DataFrame:
         """A table as a lazy plan, so that Spark computes only the columns that are used."""
+        if self.warehouse:
+            return self.warehouse.read(name)
         self.sources.check(source for table in with_upstream([name]) for source in TABLES[table].sources)
-        return TABLES[name].rows(Build(self.sources, self.computed, self.settings, period))
+        return TABLES[name].rows(Build(self.sources, self.computed, self.settings))
 
     def computed(self, name: str) -> DataFrame:
-        """A table computed once, for plans that read it several times."""
+        """A table computed once at most, for plans that read it several times."""
         if name not in self._computed:
-            self._computed[name] = materialize(self.rows(name))
+            self._computed[name] = self.rows(name) if self.warehouse else materialize(self.rows(name))
         return self._computed[name]
+
+    def counted(self, name: str) -> DataFrame:
+        """A table whose rows each stand for so many ``copies``. Derived positions are never written out."""
+        if self.warehouse or name != USER_STATS:
+            return self.computed(name).withColumn("copies", F.lit(1))
+        upstream = self.computed(LEDGER), self.computed(MARKET_INFO)
+        return user_stats.counted_user_stats(self.sources, *upstream, self.settings)

@@ -7,9 +7,18 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lendmill.operators.relational import partition_evenly
 from lendmill.operators.temporal import non_empty, overlay, validity_intervals
 from lendmill.plans import labels
-from lendmill.plans.positions import HOLDING, arrange_by_week, position_spells, value_positions
+from lendmill.plans.period import Period
+from lendmill.plans.positions import (
+    HOLDING,
+    arrange_by_week,
+    position_spells,
+    priced_weeks,
+    value_positions,
+    write_out_copies,
+)
 from lendmill.settings import Settings
 from lendmill.sources.logs import LENDING_ACTIONS
 from lendmill.sources.schemas import DATE, DOUBLE, INT, LONG, TEXT, columns
@@ -128,31 +137,39 @@ def live_positions(position_days: DataFrame) -> DataFrame:
 def labelled_spells(spells: DataFrame, sources: Sources, settings: Settings, since: date | None = None) -> DataFrame:
     """The table in its sparse form: the spells from ``since`` on, with their fees and labels.
 
-    The feeds are trusted as they are: overlapping intervals and repeated rows each give a row of the table.
+    Feeds are trusted as they are: overlapping intervals each give a spell, and equal rows count as its ``repeats``.
     """
     repeats = " * ".join(f"coalesce({feed}_copies, 1)" for feed in ("fee", "vault", "emode", "multisig"))
     return (
         open_spells(spells, since)
         .transform(fees_in_force, sources["fees_paid"])
         .transform(account_labels, sources["account_events"], sources["account_intervals"], settings.home_chain)
-        .withColumn("repeat", F.expr(f"explode(sequence(1, {repeats}))"))
+        .withColumn("repeats", F.expr(repeats))
     )
 
 
-def published_days(spells: DataFrame, info: DataFrame, run_date: date) -> DataFrame:
-    """Expand labelled spells into the table's daily rows."""
-    return (
-        value_positions(spells, info, run_date)
-        .transform(fee_columns)
-        .transform(activity_flags)
-        .transform(live_positions)
-        .selectExpr(*SCHEMA.names)
-    )
+def published_days(weeks: DataFrame, run_date: date) -> DataFrame:
+    """Expand labelled and priced weeks into the table's daily rows, each with its number of ``copies``."""
+    return value_positions(weeks, run_date).transform(fee_columns).transform(activity_flags).transform(live_positions)
+
+
+def _weeks(sources: Sources, ledger: DataFrame, info: DataFrame, settings: Settings, since: date | None) -> DataFrame:
+    spells = labelled_spells(position_spells(ledger, sources["lending_events"]), sources, settings, since)
+    return priced_weeks(spells, Period(since).days_of(info, "day"), settings.run_date)
 
 
 def user_stats(
     sources: Sources, ledger: DataFrame, info: DataFrame, settings: Settings, since: date | None = None
 ) -> DataFrame:
     """The rows of the table from ``since`` on, arranged by day. Totals and debts draw on the whole history."""
-    spells = labelled_spells(position_spells(ledger, sources["lending_events"]), sources, settings, since)
-    return published_days(arrange_by_week(spells, settings.run_date), info, settings.run_date)
+    weeks = arrange_by_week(_weeks(sources, ledger, info, settings, since))
+    return write_out_copies(published_days(weeks, settings.run_date)).selectExpr(*SCHEMA.names)
+
+
+def counted_user_stats(sources: Sources, ledger: DataFrame, info: DataFrame, settings: Settings) -> DataFrame:
+    """The rows of the table for reports: repeats are not written out, but counted as ``copies``.
+
+    They are partitioned by user before they are expanded into days, so grouping by user shuffles no daily row.
+    """
+    weeks = partition_evenly(_weeks(sources, ledger, info, settings, since=None), ["user"])
+    return published_days(weeks, settings.run_date).selectExpr(*SCHEMA.names, "copies")

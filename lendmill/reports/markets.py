@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from lendmill.operators.ordered import in_order, running_sum
 from lendmill.plans.market_info import PUBLISHED_MARKET
-from lendmill.plans.tables import MARKET_STATS, Unpublished
+from lendmill.plans.tables import MARKET_STATS, ReportInputs, Warehouse
 from lendmill.settings import DEFAULTS, Settings
 
 REVENUES = ["reserve_revenue", "liquidation_revenue"]
@@ -34,9 +34,11 @@ def order_market_report(stats: DataFrame) -> DataFrame:
     return numbered.select("report_row", *shown).orderBy("report_row")
 
 
-def ordered_market_report(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def ordered_market_report(
+    spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS, warehouse: Warehouse | None = None
+) -> DataFrame:
     """List the market statistics in report order: by chain, newest day, then largest supply."""
-    return order_market_report(Unpublished(spark, source_dir, settings).rows(MARKET_STATS))
+    return order_market_report(ReportInputs(spark, source_dir, settings, warehouse).rows(MARKET_STATS))
 
 
 def daily_totals(stats: DataFrame) -> DataFrame:
@@ -57,9 +59,11 @@ def daily_totals(stats: DataFrame) -> DataFrame:
     )
 
 
-def protocol_daily_totals(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def protocol_daily_totals(
+    spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Total the value supplied, borrowed and earned per day: by pool, by chain and for the whole protocol."""
-    return daily_totals(Unpublished(spark, source_dir, settings).rows(MARKET_STATS))
+    return daily_totals(ReportInputs(spark, source_dir, settings, warehouse).rows(MARKET_STATS))
 
 
 def revenue_by_month(stats: DataFrame) -> DataFrame:
@@ -81,6 +85,8 @@ def revenue_by_month(stats: DataFrame) -> DataFrame:
     )
 
 
-def monthly_revenue_statement(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def monthly_revenue_statement(
+    spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS, warehouse: Warehouse | None = None
+) -> DataFrame:
     """State each market's monthly revenue beside its share of the protocol's and the month before."""
-    return revenue_by_month(Unpublished(spark, source_dir, settings).rows(MARKET_STATS))
+    return revenue_by_month(ReportInputs(spark, source_dir, settings, warehouse).rows(MARKET_STATS))

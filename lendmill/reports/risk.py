@@ -3,20 +3,20 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lendmill.functions.time import utc_day
-from lendmill.operators.relational import broadcast_if_small
-from lendmill.operators.temporal import by_day, date_spine, validity_intervals
-from lendmill.plans.period import Period
-from lendmill.plans.tables import USER_STATS, Unpublished
-from lendmill.reports.accounts import distinct_positions
+from lendmill.functions.time import ONE_DAY, midnight
+from lendmill.operators.ordered import in_order, running_sum
+from lendmill.operators.relational import union_all
+from lendmill.plans.tables import MARKET_INFO, ReportInputs, Warehouse
+from lendmill.reports.holders import MIN_BALANCE
 from lendmill.settings import DEFAULTS, Settings
-from lendmill.sources.logs import MARKET, accrual_logs, debt_reports
-from lendmill.sources.tables import SourceFolder
+from lendmill.sources.logs import MARKET, POSITION, accrual_logs, debt_reports, holder_moves
+from lendmill.sources.tables import SourceFolder, Sources
 from lendmill.workspace import materialize
 
 PRICE_CHANGES = (-0.5, -0.25, -0.1, 0.25)
@@ -25,38 +25,40 @@ PRICE_CHANGES = (-0.5, -0.25, -0.1, 0.25)
 _NEGLIGIBLE_USD = 1e-5
 
 
-def borrow_index(accruals: DataFrame, run_date: date) -> DataFrame:
-    """Per market and day through ``run_date``: the logarithm of the factor by which any debt has grown so far.
+def open_debts(lending_events: DataFrame, run_date: date) -> DataFrame:
+    """Each position's last reported ``debt_raw`` through ``run_date``, if it is positive, and when it was reported."""
+    return (
+        debt_reports(lending_events)
+        .where(F.col("day") <= run_date)
+        .groupBy(*POSITION)
+        .agg(F.expr("max(day) as day"), F.expr("max(report) as report"))
+        .where("report.accountborrows > 0")
+        .selectExpr(*POSITION, "day", "report.*", "double(report.accountborrows) as debt_raw")
+        .drop("accountborrows")
+    )
+
+
+def debts_with_interest(lending_events: DataFrame, accruals: DataFrame, run_date: date) -> DataFrame:
+    """Each open debt as last reported, and grown by every later accrual of its market, in raw amounts.
 
     An accrual adds its interest to the market's debt, and every borrower's share of that debt grows in proportion.
+    Within a block, the log index tells whether it came after the report.
     """
-    growth = "-log1p(-double(interestaccumulated) / double(totalborrows))"
-    daily = (
+    order = ["evt_block_time", "evt_index"]
+    growths = (
         accrual_logs(accruals)
         .where("interestaccumulated > 0 and interestaccumulated < totalborrows")
-        .groupBy(*MARKET, utc_day("evt_block_time").alias("day"))
-        .agg(F.expr(f"sum({growth}) as growth"))
+        .where(F.col("evt_block_time") < midnight(run_date + ONE_DAY))
+        .selectExpr(*MARKET, *order, "-log1p(-double(interestaccumulated) / double(totalborrows)) as growth")
     )
-    to_date = daily.select(*MARKET, "day", F.sum("growth").over(by_day(MARKET)).alias("log_index"))
-    return date_spine(validity_intervals(to_date, MARKET), run_date)
-
-
-def debts_with_interest(lending_events: DataFrame, accruals: DataFrame, run_date: date) -> DataFrame:
-    """Each open debt as last reported, and grown by its market's interest of the days since, in raw amounts."""
-    reported = (
-        debt_reports(lending_events)
-        .where(F.col("day") <= run_date)
-        .groupBy(*MARKET, "borrower")
-        .agg(F.expr("max(day) as day"), F.expr("double(max(report).accountborrows) as reported_debt_raw"))
-        .where("reported_debt_raw > 0")
-    )
-    index = broadcast_if_small(materialize(borrow_index(accruals, run_date)))
-    closing = index.where(F.col("day") == run_date).selectExpr(*MARKET, "log_index as closing_log_index")
-    accrued = "reported_debt_raw * exp(zeroifnull(closing_log_index) - zeroifnull(log_index)) as accrued_debt_raw"
-    return (
-        reported.join(index, [*MARKET, "day"], "left")
-        .join(closing, MARKET, "left")
-        .selectExpr(*MARKET, "borrower", "day as reported_on", "reported_debt_raw", accrued)
+    timeline = in_order(union_all([growths, open_debts(lending_events, run_date)]), MARKET, [*order, "account"])
+    debts = timeline.scan(later_growth=replace(running_sum("growth"), backwards=True)).rows.where("account is not null")
+    return debts.selectExpr(
+        *MARKET,
+        "account as borrower",
+        "day as reported_on",
+        "debt_raw as reported_debt_raw",
+        "debt_raw * exp(later_growth) as accrued_debt_raw",
     )
 
 
@@ -66,34 +68,76 @@ def accrued_debts(spark: SparkSession, source_dir: str, settings: Settings = DEF
     return debts_with_interest(sources["lending_events"], sources["accruals"], settings.run_date)
 
 
-def shock_exposure(stats: DataFrame, price_changes: Sequence[float] = PRICE_CHANGES) -> DataFrame:
-    """Per day, pool, token and ``price_change`` of that token alone: the borrowers who would owe more than they hold.
+def latest_market_values(info: DataFrame, run_date: date) -> DataFrame:
+    """Each market with its last known ``price`` and ``exchange_rate`` through ``run_date``; the highest of that day."""
+    return (
+        info.where(F.isnull("day") | (F.col("day") <= run_date))
+        .groupBy(F.col("blockchain").alias("chain"), F.col("vtoken_address").alias("contract_address"))
+        .agg(
+            *(F.max(name).alias(name) for name in ("pool", "underlying_token", "underlying_token_decimals")),
+            *(
+                F.expr(f"max(if({name} is null, null, struct(day, {name}))).{name} as {name}")
+                for name in ("price", "exchange_rate")
+            ),
+        )
+    )
+
+
+def open_positions(sources: Sources, info: DataFrame, run_date: date) -> DataFrame:
+    """What each account holds less what it owes in each market, as ``net_usd``; null if that cannot be valued.
+
+    Balances come from each log once, so neither copies nor repeated market rows inflate them.
+    """
+    supplies = (
+        holder_moves(sources["token_transfers"], sources["markets"])
+        .where(F.col("day") <= run_date)
+        .groupBy(*MARKET, F.col("holder").alias("account"))
+        .agg(F.expr("sum(delta) as vtokens"))
+        .where(F.col("vtokens") >= MIN_BALANCE)
+    )
+    held = "if(vtokens is null, 0, vtokens * exchange_rate)"
+    owed = "if(debt_raw is null, 0, debt_raw / power(10, underlying_token_decimals))"
+    return (
+        supplies.join(open_debts(sources["lending_events"], run_date), POSITION, "full")
+        .join(materialize(latest_market_values(info, run_date)), MARKET)
+        .selectExpr(*POSITION, "pool", "underlying_token", "debt_raw", f"({held} - {owed}) * price as net_usd")
+    )
+
+
+def shock_exposure(positions: DataFrame, price_changes: Sequence[float] = PRICE_CHANGES) -> DataFrame:
+    """Per pool, token and ``price_change`` of that token alone: the borrowers who would owe more than they hold.
 
     Supply backs debt only within its pool. It counts at full value, so the shortfall is bad debt, which liquidation
-    could no longer recover. ``newly_short`` leaves out the borrowers who are short already.
+    could no longer recover. ``newly_short`` leaves out the borrowers who are short already. Those with a position in
+    the pool that cannot be valued are not judged, but counted as ``unvalued_borrowers``.
     """
-    pool = ["day", "blockchain", "pool"]
-    account = Window.partitionBy("user", *pool)
+    account = Window.partitionBy("account", "chain", "pool")
+    equity = F.when(F.sum("unvalued").over(account) == 0, F.sum("exposure").over(account))
     exposures = (
-        distinct_positions(stats, ["pool", "underlying_token"])
-        .groupBy("user", *pool, "underlying_token")
-        .agg(F.expr("sum(supply_usd) - sum(borrow_usd) as exposure"), F.expr("max(borrow_usd) > 0 as owes"))
-        .withColumns({"equity": F.sum("exposure").over(account), "is_borrower": F.max("owes").over(account)})
+        positions.groupBy("account", "chain", "pool", "underlying_token")
+        .agg(*map(F.expr, ["sum(net_usd) exposure", "count_if(net_usd is null) unvalued", "count(debt_raw) debts"]))
+        .withColumns({"equity": equity, "is_borrower": F.sum("debts").over(account) > 0})
     )
     return (
         exposures.where("is_borrower")
         .withColumn("price_change", F.explode(F.lit([float(change) for change in price_changes])))
         .withColumn("shortfall", F.expr("greatest(-equity - price_change * exposure, 0)"))
-        .groupBy(*pool, "underlying_token", "price_change")
+        .groupBy(F.col("chain").alias("blockchain"), "pool", "underlying_token", "price_change")
         .agg(
             F.expr("count(*) as borrowers"),
             F.expr(f"count_if(shortfall > {_NEGLIGIBLE_USD}) as short"),
             F.expr(f"count_if(shortfall > {_NEGLIGIBLE_USD} and -equity <= {_NEGLIGIBLE_USD}) as newly_short"),
             F.expr("sum(shortfall) as shortfall_usd"),
+            F.expr("count_if(equity is null) as unvalued_borrowers"),
+            F.expr("sum(unvalued) as unvalued_positions"),
         )
     )
 
 
-def price_shock_exposure(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def price_shock_exposure(
+    spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Show the bad debt that a sudden move in each token's price would leave, from the positions of the run date."""
-    return shock_exposure(Unpublished(spark, source_dir, settings).rows(USER_STATS, Period(since=settings.run_date)))
+    inputs = ReportInputs(spark, source_dir, settings, warehouse)
+    positions = open_positions(inputs.sources, inputs.rows(MARKET_INFO), settings.run_date)
+    return shock_exposure(positions).select(F.lit(settings.run_date).alias("day"), "*")

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lendmill.sinks.day_table import DayTable
+from lendmill.sinks.day_table import DayTable, is_among
 
 # A file is full at either limit. Bytes alone would not do: any number of equal rows compresses to almost nothing,
 # and one task would have to write them all.
@@ -29,9 +29,8 @@ def compact(table: DayTable, since: date | None = None, file_rows: int = FILE_RO
     fragmented = loads.where(f"files > ceil(full_files) and full_files / files < {SMALL_FILE_SHARE}").toArrow()
     days = fragmented["day"].to_pylist()
     if days:
-        day = F.col(table.day_column)
-        chosen = day.isin([value for value in days if value is not None]) | (day.isNull() & F.lit(None in days))
-        table.replace_days(_dealt_into_files(table.read().where(chosen), table.day_column, fragmented))
+        rows = table.read().where(is_among(table.day_column, days))
+        table.replace_days(_dealt_into_files(rows, table.day_column, fragmented))
     return days
 
 

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Collection
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lendmill.files import StoragePath
 
 _BUILT_MARKER = "_BUILT"
+_NULL_DAY = "__HIVE_DEFAULT_PARTITION__"
 
 # Enough shuffle partitions for days to rarely share one. Spark then merges small days into tasks and splits only the
 # large ones; splitting a partition of several days would cut each of them into small files.
@@ -20,9 +24,16 @@ def spread_days(rows: DataFrame, day_column: str) -> DataFrame:
     return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, day_column)
 
 
-def rebalance_days(rows: DataFrame, day_column: str) -> DataFrame:
+def rebalance_days(rows: DataFrame, day_column: str, *further_keys: str) -> DataFrame:
     """Arrange rows so that each day is written by as many tasks, and as many files, as its size calls for."""
-    return rows.hint("rebalance", _DAY_PARTITIONS, day_column)
+    return rows.hint("rebalance", _DAY_PARTITIONS, day_column, *further_keys)
+
+
+def is_among(day_column: str, days: Collection[date | None]) -> Column:
+    """Whether a row belongs to one of ``days``, which may include the null day."""
+    day = F.col(day_column)
+    listed = day.isNotNull() & day.isin([one for one in days if one is not None])
+    return listed | day.isNull() if None in days else listed
 
 
 class DayTable:
@@ -74,3 +85,9 @@ class DayTable:
         writer = rows.selectExpr(*self.schema.names).to(self.schema).write.partitionBy(self.day_column)
         writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path.uri)
         self._scan = None
+
+    def empty_day(self, day: date | None) -> None:
+        """Replace a day by no rows, which ``replace_days`` cannot express."""
+        no_rows = self.spark.createDataFrame([], self.schema).drop(self.day_column).limit(0)
+        no_rows.write.mode("overwrite").parquet((self.path / f"{self.day_column}={day or _NULL_DAY}").uri)
+        self._scan = None

@@ -1,75 +1,54 @@
-"""Keeping the days that a run replaces for a week, so that a bad run can be undone."""
+"""Keeping the days that a run replaces, so that a bad run can be undone."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from datetime import date, datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lendmill.files import OwnFolders, StoragePath
+from lendmill.files import StoragePath
 from lendmill.operators.relational import union_all
 from lendmill.sinks.day_table import DayTable
-from lendmill.workspace import materialize
 
 RETENTION = timedelta(days=7)
 
 _STAMP = "%Y%m%dT%H%M%S%fZ"
 
 
-def _utc_now() -> datetime:
-    return datetime.now(timezone.utc)
-
-
-class RestorePoints:
-    """Copies of replaced days, kept in ``<table>.replaced/<time>``, beside the live files and never among them."""
-
-    def __init__(self, clock: Callable[[], datetime] = _utc_now) -> None:
-        self._clock = clock
-        self._own_folders = OwnFolders()
-
-    def save(self, table: DayTable, since: date) -> datetime:
-        """Copy the table's days from ``since`` on, and return the time that names the copy."""
-        taken_at = self._clock()
-        folder = _folder(table, taken_at)
-        self._own_folders.make(folder)
-        copy = table.at(folder.uri)
-        copy.replace_days(table.read().where(F.col(table.day_column) >= since))
-        copy.mark_built()
-        return taken_at
-
-    def restore(self, table: DayTable, taken_at: datetime) -> None:
-        """Put the days of a copy back into the table. Days that were added since then stay."""
-        copy = table.at(_folder(table, taken_at).uri)
-        if not copy.is_built():
-            raise ValueError(f"{table.path.name} has no complete restore point of {taken_at}")
-        table.replace_days(copy.read())
-
-    def expire(self, table: DayTable, retention: timedelta = RETENTION) -> DataFrame:
-        """Remove the copies older than ``retention`` that were made here, and account for all the table's files.
-
-        Returns the ``days``, ``files`` and ``bytes`` by ``replaced_at`` and ``status``: ``live``, ``kept``,
-        ``removed``, or ``due`` for an old copy that another run made. Those are left to the storage's own lifecycle
-        rules, because a job never deletes what it did not create.
-        """
-        oldest_kept = self._clock() - retention
-        statuses = {}
-        for taken_at in restore_times(table):
-            own = _folder(table, taken_at) in self._own_folders
-            statuses[taken_at] = "kept" if taken_at > oldest_kept else "removed" if own else "due"
-
-        listings = [_listing(table, None, "live")]
-        listings += [_listing(table.at(_folder(table, time).uri), time, status) for time, status in statuses.items()]
-        report = materialize(
-            union_all(listings)
-            .groupBy("replaced_at", "status")
-            .agg(F.expr("count(*) as days"), F.expr("sum(files) as files"), F.expr("sum(bytes) as bytes"))
-        )
-        for taken_at, status in statuses.items():
-            if status == "removed":
-                self._own_folders.remove(_folder(table, taken_at))
-        return report.select(F.lit(table.path.name).alias("table_name"), "*")
+def save_restore_point(table: DayTable, since: date | None) -> datetime:
+    """Copy the table's days from ``since`` on, or all, to ``<table>.replaced/<time>``, and return that time."""
+    taken_at = datetime.now(timezone.utc)
+    copy = table.at(_folder(table, taken_at).uri)
+    copy.replace_days(table.read() if since is None else table.read().where(F.col(table.day_column) >= since))
+    copy.mark_built()
+    return taken_at
+
+
+def restore(table: DayTable, taken_at: datetime) -> None:
+    """Put the days of a copy back into the table. Days that were added since then stay."""
+    copy = table.at(_folder(table, taken_at).uri)
+    if not copy.is_built():
+        raise ValueError(f"{table.path.name} has no complete restore point of {taken_at}")
+    table.replace_days(copy.read())
+
+
+def stored_files(table: DayTable, retention: timedelta = RETENTION) -> DataFrame:
+    """The table's ``days``, ``files`` and ``bytes`` by ``replaced_at`` and ``status``.
+
+    That is ``live``, ``kept``, or ``due`` for a copy older than ``retention``. Removing those is left to the storage's
+    own lifecycle rules, because a job never deletes what an earlier run created.
+    """
+    oldest_kept = datetime.now(timezone.utc) - retention
+    copies = [
+        _listing(table.at(_folder(table, time).uri), time, "kept" if time > oldest_kept else "due")
+        for time in restore_times(table)
+    ]
+    return (
+        union_all([_listing(table, None, "live"), *copies])
+        .groupBy(F.lit(table.path.name).alias("table_name"), "replaced_at", "status")
+        .agg(F.expr("count(*) as days"), F.expr("sum(files) as files"), F.expr("sum(bytes) as bytes"))
+    )
 
 
 def restore_times(table: DayTable) -> list[datetime]:

@@ -21,6 +21,8 @@ TERMS_OF_DIFFERENCE = {
     "net_daily_supply": ["daily_supply", "daily_redeem"],
     "net_daily_borrow": ["daily_borrow", "daily_repay"],
     "net_usd": ["supply_usd", "borrow_usd"],
+    "closing_value": ["opening_value", "received", "sent", "closing_value"],
+    "interest_earned": ["opening_value", "received", "sent", "closing_value"],
 }
 
 

@@ -1,13 +1,28 @@
 from __future__ import annotations
 
+import inspect
 from dataclasses import replace
+from unittest.mock import Mock
 
 import pyarrow.parquet as pq
 import pytest
 
+from lendmill.catalog import BATCH_JOBS
+from lendmill.plans import user_stats
 from lendmill.plans.backfill import BackfillError, backfill, refresh
+from lendmill.plans.jobs import publish_named_tables
 from lendmill.plans.monthly_backfill import backfill_ledger_by_month, finished_months, ledger_progress
-from lendmill.plans.tables import LEDGER, MARKET_INFO, MARKET_STATS, TABLES, USER_STATS, Warehouse
+from lendmill.plans.repair import repair
+from lendmill.plans.tables import (
+    LEDGER,
+    MARKET_INFO,
+    MARKET_STATS,
+    TABLES,
+    USER_STATS,
+    NamedWarehouse,
+    PublishedTable,
+    Warehouse,
+)
 from lendmill.settings import DEFAULTS
 from lendmill.sources.schemas import SchemaError
 from lendmill.sources.tables import SourceFolder
@@ -27,7 +42,8 @@ def test_refresh_replaces_only_the_last_days_and_restarts_no_total(spark, source
 
     story["prices_day"] += [rows.daily_price(4, 4.0), rows.daily_price(5, 1.0)]
     story["lending_events"] += [rows.event("mint", "0xlate", at(number), 10**6, 5 * 10**9) for number in (2, 3)]
-    refresh(SourceFolder(spark, source_dir(**story)), warehouse, replace(SETTINGS, run_date=day(5)))
+    later = replace(SETTINGS, run_date=day(5))
+    refresh(SourceFolder(spark, source_dir(**story)), warehouse, later, keep_older_positions=True)
 
     for name in TABLES:
         after = data_files(tmp_path / "warehouse" / name)
@@ -45,6 +61,61 @@ def test_refresh_replaces_only_the_last_days_and_restarts_no_total(spark, source
         ("0xbob", 0, 20, None),
     ]
 
+    story["lending_events"].append(rows.event("repay", "0xann", at(2, 20), debt=10**7))
+    refresh(SourceFolder(spark, source_dir(**story)), warehouse, later)
+    before_the_cutoff = warehouse.read(USER_STATS).where("day = '2025-01-02'")
+    assert values(before_the_cutoff, "user", "daily_repay", "borrow_balance") == [("0xann", 0, 10)]
+
+
+def test_a_repair_rewrites_exactly_the_stale_days(spark, source_dir, tmp_path):
+    story = rows.three_day_story()
+    withdrawn = {"markets": [*story["markets"], rows.market("0xunpriced", underlying_token_address="0xunknown")]}
+    warehouse = Warehouse(spark, tmp_path / "warehouse")
+    backfill(SourceFolder(spark, source_dir(**story | withdrawn)), warehouse, SETTINGS)
+    first_day = data_files(tmp_path / "warehouse" / USER_STATS)["day=2025-01-01"]
+
+    story["token_transfers"].append(rows.transfer("0xann", "0xlate", at(2), 500.0))
+    story["liquidations"] = [rows.liquidation("0xann", 2, 1e-6)]
+    sources = SourceFolder(spark, source_dir(**story))
+    report = repair(sources, warehouse, SETTINGS)
+
+    assert values(report.where("rewritten"), "table_name", "day", "rows_before", "rows_after", "usd_after") == [
+        (LEDGER, day(2), 1, 3, 100),
+        (MARKET_INFO, None, 1, 0, 0),
+        (MARKET_STATS, day(2), 1, 1, 200),
+        (MARKET_STATS, day(3), 1, 1, 400),
+        (USER_STATS, day(2), 1, 2, 200),
+        (USER_STATS, day(3), 2, 3, 400),
+    ]
+    assert data_files(tmp_path / "warehouse" / USER_STATS)["day=2025-01-01"] == first_day
+    assert repair(sources, warehouse, SETTINGS).where("rewritten").isEmpty()
+
+
+def test_named_tables_are_public_and_reports_read_them_without_rebuilding(spark, source_dir, tmp_path, monkeypatch):
+    story = rows.three_day_story()
+    story["markets"].append(rows.market("0xunpriced", underlying_token_address="0xunknown"))
+    folder, settings = source_dir(**story), replace(SETTINGS, run_date=day(5))
+    described = publish_named_tables(spark, folder, str(tmp_path / "named"), settings, namespace="lending")
+
+    day_columns = described.where("is_partition")
+    assert values(day_columns, "table_name", "data_type", "is_public", "row_count", "null_count") == [
+        ("all_user_transactions_v2", "date", True, 5, 0),
+        ("daily_market_info_v2", "date", True, 4, 1),
+        ("daily_market_stats_v2", "date", True, 3, 0),
+        ("daily_user_stats_v2", "date", True, 4, 0),
+    ]
+    assert spark.sql("SELECT sum(supply_balance_usd) FROM lending.daily_user_stats_v2").first()[0] == 800
+
+    monkeypatch.setattr(PublishedTable, "rows", Mock(side_effect=AssertionError("rebuilt")))
+    monkeypatch.setattr(user_stats, "counted_user_stats", PublishedTable.rows)
+    reports = {
+        name: job(spark, folder, settings, warehouse=NamedWarehouse(spark, "lending"))
+        for name, job in BATCH_JOBS.items()
+        if "warehouse" in inspect.signature(job).parameters
+    }
+    assert len(reports) == 14
+    assert values(reports["account_daily_portfolio"].where("user = '0xbob'"), "day", "supply_usd") == [(day(3), 80)]
+
 
 def test_nothing_is_written_unless_all_sources_are_sound(spark, source_dir, tmp_path):
     folder = source_dir(**rows.three_day_story())
@@ -88,13 +159,13 @@ def test_a_stopped_monthly_backfill_resumes_without_losing_or_doubling(spark, so
 
     monkeypatch.setattr(table, "replace_days", stop_in_second_month)
     with pytest.raises(InterruptedError):
-        backfill_ledger_by_month(sources, doomed, SETTINGS)
+        backfill_ledger_by_month(sources, doomed, DEFAULTS)
     assert not table.is_built()
     january = data_files(table.path.uri)["evt_block_date=2025-01-31"]
 
     restarted = Warehouse(spark, tmp_path / "warehouse")
-    assert backfill_ledger_by_month(sources, restarted, SETTINGS) == [day(32), day(91)]
-    assert backfill_ledger_by_month(sources, restarted, SETTINGS) == []
+    assert backfill_ledger_by_month(sources, restarted, DEFAULTS) == [day(32), day(91)]
+    assert backfill_ledger_by_month(sources, restarted, DEFAULTS) == []
     assert data_files(table.path.uri)["evt_block_date=2025-01-31"] == january
     assert values(ledger_progress(restarted.tables[LEDGER]), "evt_block_date", "row_count", "finished_by_run") == [
         (day(31), 2, 1),
@@ -102,3 +173,12 @@ def test_a_stopped_monthly_backfill_resumes_without_losing_or_doubling(spark, so
         (day(59), 2, 2),
         (day(91), 2, 2),
     ]
+
+
+def test_the_open_month_is_written_again_by_the_next_run(spark, source_dir, tmp_path):
+    warehouse, events = Warehouse(spark, tmp_path / "warehouse"), []
+    for today in (30, 31):
+        events.append(rows.event("mint", "0xann", at(today)))
+        sources = SourceFolder(spark, source_dir(lending_events=events))
+        assert backfill_ledger_by_month(sources, warehouse, replace(DEFAULTS, run_date=day(today))) == [day(1)]
+    assert (finished_months(warehouse.tables[LEDGER]), warehouse.read(LEDGER).count()) == ({day(1): 1}, 2)

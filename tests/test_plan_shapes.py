@@ -6,19 +6,22 @@ import re
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
-from lendmill.operators.relational import broadcast_if_small
+from lendmill.operators.relational import broadcast_if_small, possibly_among, union_all
 from lendmill.plans.period import Period
-from lendmill.plans.tables import LEDGER, TABLES, USER_STATS, Build, Unpublished
+from lendmill.plans.tables import LEDGER, MARKET_INFO, TABLES, USER_STATS, Build, ReportInputs, Warehouse
 from lendmill.settings import DEFAULTS
-from lendmill.sources.logs import lending_logs
+from lendmill.sources.logs import lending_logs, receipt_transfer_logs
+from tests.compare import data_files, values
+from tests.rows import account_event, at, emode, stake, three_day_story
 
 pytestmark = pytest.mark.usefixtures("as_on_a_cluster")
 
 
 @pytest.fixture(scope="module")
-def tables(spark, data_root) -> Unpublished:
-    return Unpublished(spark, str(data_root / "sf0.001"), DEFAULTS)
+def tables(spark, data_root) -> ReportInputs:
+    return ReportInputs(spark, str(data_root / "sf0.001"), DEFAULTS)
 
 
 @pytest.fixture
@@ -48,10 +51,40 @@ def test_a_refresh_scans_only_its_days_and_columns(tables, plan):
         assert "ingested_at" not in scan
 
 
-def test_daily_position_rows_are_never_shuffled(tables, plan):
-    above_the_expansion = plan(tables.rows(USER_STATS)).partition("Generate explode")[0]
-    assert "BroadcastHashJoin" in above_the_expansion
-    assert "Exchange" not in above_the_expansion
+def test_daily_position_rows_are_never_shuffled_however_large_the_market_table(spark, tables, plan, tmp_path):
+    info = tables.computed(MARKET_INFO)
+    market_days = ["string(id div 500) as vtoken_address", "date'2025-04-30' - int(id % 500) as day"]
+    idle_markets = spark.range(600_000).selectExpr(*market_days)
+    upstream = {MARKET_INFO: union_all([info, idle_markets]), LEDGER: tables.computed(LEDGER)}
+    build = Build(tables.sources, upstream.get, DEFAULTS)
+
+    above_the_expansion, expansion, _ = plan(TABLES[USER_STATS].rows(build)).partition("Generate inline")
+    assert expansion and not re.findall("Exchange|Join", above_the_expansion)
+    TABLES[USER_STATS].write(build, Warehouse(spark, tmp_path).tables[USER_STATS])
+    assert {len(files) for files in data_files(tmp_path / USER_STATS).values()} == {1}
+
+
+def test_a_flood_of_repeats_is_spread_before_it_is_written_out(spark, source_dir):
+    feeds = {
+        "account_events": [account_event("multisig", "0xann", at(1))] * 41,
+        "account_intervals": [stake("0xann", 1, None), emode("0xann", 1, None)] * 41,
+    }
+    stats = ReportInputs(spark, source_dir(**three_day_story(), **feeds), DEFAULTS).rows(USER_STATS)
+    by_task = [count for (count,) in values(stats.groupBy(F.spark_partition_id()).count(), "count")]
+    assert sum(by_task) == 3 * 41**3 + 1
+    assert max(by_task) < sum(by_task) / 3
+
+
+def test_transfers_of_other_tokens_are_left_behind_before_the_shuffle(tables, plan):
+    logs = receipt_transfer_logs(tables.sources["token_transfers"], tables.sources["markets"])
+    scanning_stage = plan(logs).partition("FileScan")[0].rpartition("Exchange")[2]
+    assert re.search("BroadcastHashJoin .*LeftSemi", scanning_stage)
+
+
+def test_a_bloom_filter_keeps_all_wanted_keys_and_few_others(spark):
+    kept = possibly_among(spark.range(100_000), spark.range(0, 100_000, 10), ["id"])
+    assert kept.where("id % 10 = 0").count() == 10_000
+    assert kept.count() < 10_100
 
 
 def test_copies_of_a_log_are_dropped_before_the_shuffle(tables, plan):

@@ -230,33 +230,61 @@ def test_heavy_senders_stand_out_from_more_senders_than_are_tracked(spark):
     ]
 
 
-def test_a_debt_grows_with_its_market_from_the_day_after_its_report(spark, source_dir):
-    doubling, half_again = rows.accrual(at(3), 200, 100), rows.accrual(at(9), 300, 100)
-    unusable = [rows.accrual(at(9), None, 5), rows.accrual(at(9), 5, 5), rows.accrual(at(121), 200, 100)]
-    reports = [("0xann", 1, 10), ("0xbob", 3, 10), ("0xcy", 50, 10), ("0xdee", 1, 10), ("0xdee", 2, 0)]
-    folder = source_dir(
-        accruals=[doubling, rows.redelivered(doubling), half_again, *unusable],
-        lending_events=[event("repay", name, at(number), debt=debt) for name, number, debt in reports],
-    )
+def test_a_debt_grows_with_every_accrual_after_its_report(spark, source_dir):
+    doubling, half_again = rows.accrual(at(3), 200, 100, evt_index=5), rows.accrual(at(9), 300, 100)
+    unusable = [rows.accrual(at(9), None, 5), rows.accrual(at(9), 5, 5), rows.accrual(at(121, 0), 200, 100)]
+    reports = {
+        "days before": (at(1), 9),
+        "hours before": (at(3, 1), 9),
+        "earlier in the block": (at(3), 4),
+        "later in the block": (at(3), 6),
+        "hours after": (at(3, 20), 1),
+        "after all": (at(50), 1),
+    }
+    events = [event("repay", name, time, debt=10, evt_index=index) for name, (time, index) in reports.items()]
+    events += [event("repay", "cleared", at(number), debt=debt) for number, debt in [(1, 10), (2, 0)]]
+    folder = source_dir(accruals=[doubling, rows.redelivered(doubling), half_again, *unusable], lending_events=events)
     found = dict(values(risk.accrued_debts(spark, folder), "borrower", "accrued_debt_raw"))
-    assert found == pytest.approx({"0xann": 30, "0xbob": 15, "0xcy": 10})
+    assert found == pytest.approx(dict(zip(reports, [30, 30, 30, 15, 15, 10])))
 
 
-def test_a_price_shock_hurts_through_falling_supply_or_rising_debt(spark):
-    positions = [
-        ("0xann", "core", "GOLD", 100.0, None),
-        ("0xann", "core", "CASH", None, 90.0),
-        ("0xann", "core", "CASH", None, 90.0),
-        ("0xann", "arcade", "GOLD", 900.0, None),
-        ("0xsaver", "core", "GOLD", 50.0, None),
-    ]
-    stats = spark.createDataFrame(
-        positions, ["user", "pool", "underlying_token", "supply_balance_usd", "borrow_balance_usd"]
-    ).selectExpr("*", "'bnb' as blockchain", "pool || underlying_token as vtoken_address", "date'2025-04-30' as day")
-    found = risk.shock_exposure(stats, [-0.5, 0.5])
-    assert values(found, "underlying_token", "price_change", "borrowers", "newly_short", "shortfall_usd") == [
-        ("CASH", -0.5, 1, 0, 0),
-        ("CASH", 0.5, 1, 1, 35),
-        ("GOLD", -0.5, 1, 1, 40),
-        ("GOLD", 0.5, 1, 0, 0),
+def test_a_price_shock_values_collateral_at_its_latest_price_and_counts_what_has_none(spark, source_dir):
+    def market(name: str, pool: str = "Core") -> dict:
+        return rows.market(f"0x{pool}{name}", symbol=name, underlying_token_address=name, pool=pool, decimals=0)
+
+    listed = [market("CASH"), market("GOLD"), market("RARE"), market("GOLD", "Arcade")]
+    supplies = [("safe", "CoreGOLD", 1e3), ("thin", "CoreGOLD", 110.0), ("thin", "ArcadeGOLD", 900.0)]
+    supplies += [("unknown", "CoreRARE", 1.0), ("saver", "CoreGOLD", 50.0)]
+    folder = source_dir(
+        markets=listed,
+        prices_day=[
+            *[rows.daily_price(120, 1.0, contract_address="CASH")] * 2,
+            *(rows.secondary_price(number, price, contract_address="GOLD") for number, price in [(9, 7.0), (119, 1.0)]),
+        ],
+        rate_calls=[rows.rate_call(1, 10**10, contract_address=one["vtoken_contract_address"]) for one in listed],
+        token_transfers=[
+            rows.transfer(None, user, at(1), amount, contract_address=f"0x{name}") for user, name, amount in supplies
+        ],
+        lending_events=[
+            event("borrow", user, at(2), debt=100, contract_address="0xCoreCASH")
+            for user in ("safe", "thin", "unknown")
+        ],
+    )
+    found = risk.price_shock_exposure(spark, folder).where("price_change in (-0.5, 0.25)")
+    counts = ["borrowers", "short", "newly_short", "shortfall_usd", "unvalued_borrowers", "unvalued_positions"]
+    assert values(found, "underlying_token", "price_change", *counts) == [
+        ("CASH", -0.5, 3, 0, 0, 0, 1, 0),
+        ("CASH", 0.25, 3, 1, 1, 15, 1, 0),
+        ("GOLD", -0.5, 2, 1, 1, 45, 0, 0),
+        ("GOLD", 0.25, 2, 0, 0, 0, 0, 0),
+        ("RARE", -0.5, 1, 0, 0, 0, 1, 1),
+        ("RARE", 0.25, 1, 0, 0, 0, 1, 1),
     ]
+
+
+def test_a_return_that_does_not_settle_fails_the_job(spark, source_dir, monkeypatch):
+    monkeypatch.setattr(returns, "_MAX_STEPS", 1)
+    deposits = [event("mint", "0xann", at(number), 100, 100) for number in (1, 60)]
+    folder = source_dir(lending_events=deposits, rate_calls=[rows.rate_call(1, 2 * 10**18)])
+    with pytest.raises(Exception, match="did not settle for bnb 0xmarket 0xann"):
+        returns.position_money_weighted_return(spark, folder).collect()

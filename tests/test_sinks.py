@@ -12,7 +12,7 @@ from lendmill.plans.log_store import log_table, merge_deliveries
 from lendmill.sinks.compaction import compact, compact_into
 from lendmill.sinks.day_table import DayTable, rebalance_days
 from lendmill.sinks.keyed_table import DELETED, KeyedTable
-from lendmill.sinks.restore_points import RestorePoints, restore_times
+from lendmill.sinks.restore_points import restore, restore_times, save_restore_point, stored_files
 from lendmill.sources.schemas import DATE, LONG, TEXT, columns
 from lendmill.sources.tables import read_source
 from lendmill.workspace import materialize, materialize_and_test, shared_folder
@@ -74,31 +74,21 @@ def test_a_large_day_of_equal_rows_is_dealt_over_several_files(spark, table, tmp
 
 def test_a_restore_point_undoes_a_run(table):
     write(table, (day(1), 1), (day(2), 2))
-    taken_at = RestorePoints().save(table, since=day(2))
+    taken_at = save_restore_point(table, since=day(2))
     write(table, (day(2), -2))
-    RestorePoints().restore(table, taken_at)
+    restore(table, taken_at)
     assert values(table.read(), "day", "value") == [(day(1), 1), (day(2), 2)]
     with pytest.raises(ValueError, match="no complete restore point"):
-        RestorePoints().restore(table, at(1))
+        restore(table, at(1))
 
 
-def test_expiry_removes_only_old_copies_that_this_run_made(table):
-    write(table, (day(1), 1), (day(2), 2))
-    live = data_files(table.path.uri)
-    RestorePoints(clock=lambda: at(1)).save(table, since=day(1))
-    times = iter([at(2), at(3), at(2) + timedelta(days=7)])
-    points = RestorePoints(clock=lambda: next(times))
-    points.save(table, since=day(2))
-    points.save(table, since=day(2))
-
-    assert values(points.expire(table), "replaced_at", "status", "days") == [
-        (None, "live", 2),
-        (at(1), "due", 2),
-        (at(2), "removed", 1),
-        (at(3), "kept", 1),
-    ]
-    assert restore_times(table) == [at(1), at(3)]
-    assert data_files(table.path.uri) == live
+def test_old_copies_are_listed_as_due_and_left_in_place(table):
+    write(table, (None, 0), (day(1), 1), (day(2), 2))
+    times = [save_restore_point(table, since) for since in (None, day(2))]
+    for retention, status in ((timedelta(days=7), "kept"), (timedelta(0), "due")):
+        listed = values(stored_files(table, retention), "replaced_at", "status", "days")
+        assert listed == [(None, "live", 3), (times[0], status, 3), (times[1], status, 1)]
+    assert restore_times(table) == times
 
 
 def test_upserts_update_delete_and_ignore_replays(spark, tmp_path):
@@ -113,6 +103,13 @@ def test_upserts_update_delete_and_ignore_replays(spark, tmp_path):
     assert values(KeyedTable(spark, tmp_path, KEYS, ["key"]).read(), "key", "value") == [(None, 4), ("a", None)]
 
 
+def test_a_new_batch_below_the_last_is_refused_rather_than_lost(spark, tmp_path):
+    table = KeyedTable(spark, tmp_path, KEYS, ["key"])
+    table.upsert(7, spark.createDataFrame([("a", 1)], KEYS))
+    with pytest.raises(ValueError, match="Batch 5 was never applied"):
+        table.upsert(5, spark.createDataFrame([("b", 2)], KEYS))
+
+
 def test_an_unfinished_batch_is_hidden_and_written_again(spark, tmp_path):
     leftover = spark.sql("select 'a' as key, 1L as value, false as _deleted, 0L as _batch")
     leftover.write.parquet(str(tmp_path / "changes" / "0.unfinished"))
@@ -130,6 +127,7 @@ def test_snapshots_keep_every_key_and_spare_the_files_of_earlier_runs(spark, tmp
     assert values(table.read(), "key", "value") == [("a", 4), ("b", 5), ("first", 0)]
     assert sorted(folder.stem for folder in (tmp_path / "snapshots").iterdir()) == ["2", "4"]
     assert sorted(folder.stem for folder in (tmp_path / "changes").iterdir()) == ["0", "2", "3", "4", "5"]
+    assert [batch for batch in range(8) if table.has_batch(batch)] == list(range(6))
 
 
 @pytest.mark.parametrize("batches", [[[0, 1, 2, 3, 4]], [[0, 4], [1, 2], [3]], [[3], [2, 4], [0, 1]]])
