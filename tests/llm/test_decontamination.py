@@ -36,7 +36,8 @@ def test_block_max_wand_finds_what_scoring_every_entry_finds(threshold):
 
 @pytest.mark.parametrize("shard_words", [LeakRules.shard_words, 300])
 def test_leaks_are_found_wherever_they_lie_and_clean_documents_are_left_alone(spark, shard_words):
-    items = [(1, QUESTION, ANSWER)] * 2 + [(2, ESSAY, None), (None, prose(504, 12), ""), (4, None, None), (5, "one", "")]
+    items = [(1, QUESTION, ANSWER), (1, QUESTION, ANSWER), (2, ESSAY, None), (None, prose(504, 12), "")]
+    items += [(4, None, None), (5, "one", "")]
     item = f"{QUESTION}? {ANSWER}."
     reworded = " ".join("other" if place % 9 == 8 else word for place, word in enumerate(item.split()))
     leaking = {
