@@ -71,7 +71,9 @@ class DigestIndex:
         """
         rows = materialize(docs.select(F.col("doc_id").cast("long"), text_digest().alias("digest")))
         for part in _descending_parts(rows, appends):
-            self.unseen(part.groupBy("digest").agg(F.max("doc_id").alias("keep_id"))).write.insertInto(self.table)
+            # Written down first, or Spark would join a small index to all copies before it reduces them.
+            distinct = materialize(part.groupBy("digest").agg(F.max("doc_id").alias("keep_id")))
+            self.unseen(distinct).write.insertInto(self.table)
 
         # Written down first: the answers then outlast later appends, and Spark can split the join of a hot digest.
         answers = materialize(self._merged_with(rows.groupBy("digest").agg(F.expr("count(*) as group_size")), "inner"))
