@@ -38,7 +38,7 @@ from lendmill.llm.arrays import (
 from lendmill.llm.corpus import document_key, once_each, packed, whole_text
 from lendmill.llm.tasks import chunks, over_text
 from lendmill.operators.graph import connected_components
-from lendmill.operators.relational import union_all
+from lendmill.operators.relational import broadcast_if_small, union_all
 from lendmill.workspace import materialize, materialize_and_test
 
 # The minwise tokens on which a tree's root branches. Four keep apart most texts that only share boilerplate.
@@ -154,8 +154,13 @@ def near_duplicate_groups(docs: DataFrame, method: ChosenPath = ChosenPath()) ->
 
 def drop_near_duplicates(docs: DataFrame, method: ChosenPath = ChosenPath()) -> DataFrame:
     """One row for each group of ``near_duplicate_groups``, with all its columns, even if the row kept is repeated."""
-    dropped = _with_keepers(docs, method).where("key != keeper").select("key").distinct()
-    return once_each(packed(docs)).join(dropped, "key", "left_anti").select("row.*")
+    verdicts = _with_keepers(docs, method).groupBy("key", F.expr("key = keeper as stays")).count()
+    exceptions, any_repeated = materialize_and_test(verdicts.where("not stays or count > 1"), F.col("stays"))
+    kept = packed(docs).join(broadcast_if_small(exceptions), "key", "left_anti")
+    if any_repeated:
+        repeated = packed(docs).join(broadcast_if_small(exceptions.where("stays")), "key", "left_semi")
+        kept = kept.union(once_each(repeated))
+    return kept.select("row.*")
 
 
 def suspected_copies(docs: DataFrame, method: ChosenPath = ChosenPath()) -> DataFrame:
