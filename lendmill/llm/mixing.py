@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from lendmill.llm.corpus import document_key, once_each, packed
 from lendmill.operators.ordered import in_order, running_sum
 from lendmill.operators.relational import broadcast_if_small
-from lendmill.workspace import materialize
+from lendmill.workspace import materialize, materialize_and_test
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -73,10 +73,11 @@ def plan_mix(docs: DataFrame, curriculum: Curriculum) -> DataFrame:
 
     There is a position for each time that the document is taken. Documents are taken whole, so a source misses its
     target by half a document at most. One with a null text or without words has size 0 and is never taken. A null
-    source is a source like any other. Rows that agree in id, source and text are one document.
+    source is a source like any other. Rows that agree in id, source and text are one document, of ``n_rows``.
     """
     words = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
-    sizes = materialize(docs.select(_mixing_key(), words.alias("size")).distinct().selectExpr("*", "key.source"))
+    distinct = docs.groupBy(_mixing_key(), words.alias("size")).agg(F.count("*").alias("n_rows"))
+    sizes = materialize(distinct.selectExpr("*", "key.source"))
     targets = _targets(sizes.groupBy("source").agg(F.sum("size").alias("source_size")), curriculum)
 
     queues = in_order(sizes, ["source"], [F.xxhash64(F.lit(curriculum.seed), "key"), "key"])
@@ -86,7 +87,7 @@ def plan_mix(docs: DataFrame, curriculum: Curriculum) -> DataFrame:
         middle -> middle < target))""")
     positions = F.transform(middles, lambda middle: _time_of_demand(F.col("schedule"), middle / F.col("target")))
     return queued.join(broadcast_if_small(targets), F.expr("source <=> target_source")).select(
-        "key", "key.doc_id", "source", "size", "source_size", "target", positions.alias("positions")
+        "key", "key.doc_id", "source", "size", "source_size", "target", positions.alias("positions"), "n_rows"
     )
 
 
@@ -98,8 +99,10 @@ def training_order(plan: DataFrame) -> DataFrame:
 
 def mix(docs: DataFrame, curriculum: Curriculum) -> DataFrame:
     """The rows that ``plan_mix`` takes, as often as it takes them, range-sorted by position and then by id."""
-    copies = materialize(plan_mix(docs, curriculum).selectExpr("key", "explode(positions) as position"))
-    return once_each(packed(docs, _mixing_key())).join(copies, "key").orderBy("position", "key").select("row.*")
+    copies = plan_mix(docs, curriculum).selectExpr("key", "n_rows", "explode(positions) as position")
+    copies, any_repeated = materialize_and_test(copies, F.col("n_rows") > 1)
+    rows = packed(docs, _mixing_key())
+    return (once_each(rows) if any_repeated else rows).join(copies, "key").orderBy("position", "key").select("row.*")
 
 
 def _mixing_key() -> Column:
