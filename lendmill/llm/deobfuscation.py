@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from lendmill.llm.arrays import binaries, is_space, map_characters
 from lendmill.llm.corpus import whole_text
-from lendmill.llm.tasks import PieceMemo, chunks, over_text, per_worker
+from lendmill.llm.tasks import PieceMemo, chunks, map_batches, over_text, per_worker
 
 # The language model sees 4 symbols at a time, of 32: the end of a word, a to z, and five classes of other letters.
 ORDER, SYMBOLS = 4, 32
@@ -82,7 +82,7 @@ def fit_character_model(docs: DataFrame) -> np.ndarray:
     Tasks add up their counts first, and there are ``SYMBOLS ** ORDER`` of them at most. Without any text, all symbols
     cost the same.
     """
-    partial = docs.select(whole_text().alias("text")).mapInArrow(_count_sequences, "sequence long, count long")
+    partial = map_batches(docs.select(whole_text().alias("text")), _count_sequences, "sequence long, count long")
     seen = partial.groupBy("sequence").agg(F.sum("count").alias("count")).toArrow()
     counts = np.zeros(SYMBOLS**ORDER)
     counts[seen["sequence"].to_numpy()] = seen["count"].to_numpy()

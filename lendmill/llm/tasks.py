@@ -8,7 +8,7 @@ from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendmill.llm.arrays import binaries, flat_bytes
@@ -18,6 +18,7 @@ Built = TypeVar("Built")
 
 # The amount of text that is worked on at once. Working arrays are some tens of times larger.
 CHUNK_BYTES = 1 << 20
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 # What a worker remembers of the pieces that it has converted.
 REMEMBERED_PIECES = 600_000
@@ -31,6 +32,24 @@ def chunks(texts: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[slice]:
     return itertools.starmap(slice, itertools.pairwise([*starts.tolist(), len(texts)]))
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Have the session send Python one chunk at a time, unless it has a limit of its own.
+
+    An executor builds each batch outside its heap and tends to keep that memory afterwards. Spark reads the setting
+    only when a plan runs, so it stays on the session.
+    """
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, CHUNK_BYTES)
+
+
+def map_batches(
+    rows: DataFrame, convert: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str
+) -> DataFrame:
+    """The rows that ``convert`` makes of each partition of large ``rows``, given in batches of about a chunk."""
+    limit_batches(rows.sparkSession)
+    return rows.mapInArrow(convert, schema)
+
+
 def over_text(compute: Callable[[pa.Array], pa.Array], result_type: str) -> Column:
     """The column that ``compute`` makes of every whole text, given a chunk at a time and null as empty."""
 
@@ -39,6 +58,7 @@ def over_text(compute: Callable[[pa.Array], pa.Array], result_type: str) -> Colu
             for chunk in chunks(texts):
                 yield compute(texts[chunk])
 
+    limit_batches(SparkSession.active())
     # The mark keeps the optimizer from evaluating the function a second time below a filter on its result.
     return F.arrow_udf(compute_chunks, result_type).asNondeterministic()(whole_text())
 

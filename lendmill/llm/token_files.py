@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from lendmill.llm import pfor
 from lendmill.llm.arrays import lists, offsets_of
 from lendmill.llm.corpus import whole_text
-from lendmill.llm.tasks import chunks, per_worker
+from lendmill.llm.tasks import chunks, map_batches, per_worker
 from lendmill.llm.tokenizer import Encoder, read_tokenizer
 from lendmill.operators.ordered import in_order, running_sum
 
@@ -74,7 +74,7 @@ class TokenFiles:
         rows = docs.select(place.alias("place"), F.col("doc_id").cast("long"), whole_text().alias("text"))
         # The last key only spreads the repeats of one row over several ranges.
         ranges = rows.withColumn("repeat", F.monotonically_increasing_id()).repartitionByRange("place", "repeat")
-        segments = ranges.sortWithinPartitions("place").select("doc_id", "text").mapInArrow(encode_segments, SEGMENTS)
+        segments = map_batches(ranges.sortWithinPartitions("place").select("doc_id", "text"), encode_segments, SEGMENTS)
         numbered = segments.withColumn("segment", F.monotonically_increasing_id())
         numbered.write.options(**SEGMENT_OPTIONS).parquet(f"{self.folder}/segments")
 
@@ -101,7 +101,7 @@ class TokenFiles:
                     }
                 )
 
-        listed = self._segments().mapInArrow(list_documents, LISTING).join(self._index(), "segment")
+        listed = map_batches(self._segments(), list_documents, LISTING).join(self._index(), "segment")
         return listed.selectExpr("doc_id", "start + offset as start", "length as n_tokens", "ids_crc32")
 
     def sequences(self) -> DataFrame:
@@ -111,7 +111,7 @@ class TokenFiles:
             for segment, ids, offsets in _decoded_segments(batches):
                 yield pa.record_batch({"doc_id": segment["doc_ids"].values, "ids": lists(np.int64(ids), offsets)})
 
-        return self._segments().mapInArrow(split_segments, "doc_id long, ids array<long>")
+        return map_batches(self._segments(), split_segments, "doc_id long, ids array<long>")
 
     def tokens(self, start: int, end: int) -> DataFrame:
         """The stream from ``start`` up to ``end``, as runs of ``ids`` with their ``start``. Other blocks stay coded."""
@@ -123,7 +123,7 @@ class TokenFiles:
                 yield pa.record_batch({"start": [max(start, origin)], "ids": _one_list(ids.astype(np.int64))})
 
         wanted = self._index().where(f"greatest(start, {start}) < least(start + n_tokens, {end})")
-        return self._segments().join(wanted, "segment").mapInArrow(decode_runs, "start long, ids array<long>")
+        return map_batches(self._segments().join(wanted, "segment"), decode_runs, "start long, ids array<long>")
 
     def _segments(self) -> DataFrame:
         return self.spark.read.schema(f"{SEGMENTS}, segment long").parquet(f"{self.folder}/segments")
