@@ -12,7 +12,7 @@ from lendmill.operators.temporal import by_day
 from lendmill.plans.ledger import union_ledger
 from lendmill.plans.market_info import PUBLISHED_MARKET, with_published_keys
 from lendmill.plans.market_stats import daily_interest
-from lendmill.plans.prices import lending_markets, price_calendar
+from lendmill.plans.prices import lending_markets, priced_days
 from lendmill.plans.tables import MARKET_INFO, ReportInputs, Warehouse
 from lendmill.settings import DEFAULTS, Settings
 from lendmill.sources.logs import MARKET, TOKEN, usable_quotes
@@ -54,15 +54,15 @@ def ledger_fanout_audit(
     return repeated_market_days(tables.rows(MARKET_INFO), actions)
 
 
-def unpriced_days(markets: DataFrame, calendar: DataFrame, run_date: date) -> DataFrame:
-    """The days from each market's deployment through ``run_date`` on which the calendar has no price for it."""
+def unpriced_days(markets: DataFrame, priced: DataFrame, run_date: date) -> DataFrame:
+    """The days from each market's deployment through ``run_date`` that are not among its ``priced`` ones."""
     lifetimes = (
         markets.dropna(subset=PUBLISHED_MARKET)
         .groupBy(*PUBLISHED_MARKET)
         .agg(days_through(F.min("deployment_date"), F.lit(run_date)).alias("days"))
     )
     market_days = lifetimes.selectExpr(*PUBLISHED_MARKET, "explode(days) as day")
-    return market_days.join(calendar.where("price is not null"), [*PUBLISHED_MARKET, "day"], "left_anti")
+    return market_days.join(priced, [*PUBLISHED_MARKET, "day"], "left_anti")
 
 
 def activity_in_gaps(days: DataFrame, lending_events: DataFrame, accruals: DataFrame) -> DataFrame:
@@ -88,8 +88,8 @@ def activity_in_gaps(days: DataFrame, lending_events: DataFrame, accruals: DataF
 def unpriced_activity_gaps(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """List each market's runs of unpriced days, with the actions and interest that go unvalued there."""
     sources = SourceFolder(spark, source_dir)
-    calendar = price_calendar(sources["markets"], sources["prices_day"], settings)
-    days = unpriced_days(lending_markets(sources["markets"], settings), calendar, settings.run_date)
+    priced = priced_days(sources["markets"], sources["prices_day"], settings)
+    days = unpriced_days(lending_markets(sources["markets"], settings), priced, settings.run_date)
     return activity_in_gaps(days, sources["lending_events"], sources["accruals"])
 
 

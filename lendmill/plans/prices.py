@@ -10,6 +10,9 @@ from lendmill.settings import DEFAULTS, Settings, SpikeRule
 from lendmill.sources.logs import exclude_markets
 from lendmill.sources.tables import SourceFolder
 
+_IN_PRIMARY = "asset = primary_asset and primary_day >= deployment_date"
+_IN_SECONDARY = "underlying_token_address = secondary_token and secondary_day >= deployment_date"
+
 
 def is_spike(rule: SpikeRule) -> Column:
     """Whether a daily or minute quote is the known spike."""
@@ -85,6 +88,42 @@ def price_calendar(markets: DataFrame, prices_day: DataFrame, settings: Settings
     day, and one in both feeds has a row for each pair of quotes. A market that is never priced has one row with a
     null day. ``ledger_fanout_audit`` shows where this multiplies the published tables.
     """
+    markets, primary, secondary = _markets_and_feeds(markets, prices_day, settings)
+    return (
+        markets.join(primary, F.expr(_IN_PRIMARY), "left")
+        .join(secondary, F.expr(_IN_SECONDARY), "left")
+        .selectExpr(
+            *markets.columns,
+            "coalesce(primary_day, secondary_day) as day",
+            "coalesce(primary_price, secondary_price) as price",
+        )
+        .drop("asset")
+    )
+
+
+def priced_days(markets: DataFrame, prices_day: DataFrame, settings: Settings) -> DataFrame:
+    """Each ``day`` on which ``price_calendar`` has a price for a market, once or more, without pairing the two feeds.
+
+    A market with primary quotes has their days, and any secondary price since its deployment fills their blanks. Only
+    a market without any has the days of the secondary feed.
+    """
+    markets, primary, secondary = _markets_and_feeds(markets, prices_day, settings)
+    secondary = secondary.where("secondary_price is not null")
+    last_secondary = secondary.groupBy("secondary_token").agg(F.expr("max(secondary_day) as secondary_day"))
+    by_primary = (
+        markets.join(last_secondary, F.expr(_IN_SECONDARY), "left")
+        .join(primary, F.expr(_IN_PRIMARY))
+        .where("primary_price is not null or secondary_day is not null")
+        .selectExpr("blockchain", "vtoken_address", "primary_day as day")
+    )
+    by_secondary = markets.join(primary, F.expr(_IN_PRIMARY), "left_anti").join(secondary, F.expr(_IN_SECONDARY))
+    return by_primary.unionByName(by_secondary.selectExpr("blockchain", "vtoken_address", "secondary_day as day"))
+
+
+def _markets_and_feeds(
+    markets: DataFrame, prices_day: DataFrame, settings: Settings
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The lending markets with their ``asset``, the primary quotes by asset, and the secondary quotes by token."""
     markets = lending_markets(markets, settings).withColumn(
         "asset", F.expr("struct(blockchain, underlying_token_address, underlying_token)")
     )
@@ -99,18 +138,7 @@ def price_calendar(markets: DataFrame, prices_day: DataFrame, settings: Settings
     secondary = secondary_prices(quotes, settings).selectExpr(
         "contract_address as secondary_token", "day as secondary_day", "price as secondary_price"
     )
-    return (
-        markets.join(primary, F.expr("asset = primary_asset and primary_day >= deployment_date"), "left")
-        .join(
-            secondary, F.expr("underlying_token_address = secondary_token and secondary_day >= deployment_date"), "left"
-        )
-        .selectExpr(
-            *markets.columns,
-            "coalesce(primary_day, secondary_day) as day",
-            "coalesce(primary_price, secondary_price) as price",
-        )
-        .drop("asset")
-    )
+    return markets, primary, secondary
 
 
 def secondary_prices(prices_day: DataFrame, settings: Settings) -> DataFrame:
