@@ -42,12 +42,26 @@ def limit_batches(spark: SparkSession) -> None:
         spark.conf.set(BATCH_SETTING, CHUNK_BYTES)
 
 
+def release_memory() -> None:
+    """Hand the pages that this worker has freed back to the system.
+
+    A worker outlives its tasks, and both Arrow's allocator and the C library's would keep what the hungriest one took.
+    """
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def map_batches(
     rows: DataFrame, convert: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str
 ) -> DataFrame:
     """The rows that ``convert`` makes of each partition of large ``rows``, given in batches of about a chunk."""
+
+    def convert_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from convert(batches)
+        release_memory()
+
     limit_batches(rows.sparkSession)
-    return rows.mapInArrow(convert, schema)
+    return rows.mapInArrow(convert_partition, schema)
 
 
 def over_text(compute: Callable[[pa.Array], pa.Array], result_type: str) -> Column:
@@ -57,6 +71,7 @@ def over_text(compute: Callable[[pa.Array], pa.Array], result_type: str) -> Colu
         for texts in batches:
             for chunk in chunks(texts):
                 yield compute(texts[chunk])
+        release_memory()
 
     limit_batches(SparkSession.active())
     # The mark keeps the optimizer from evaluating the function a second time below a filter on its result.
