@@ -1,13 +1,13 @@
 """Near-duplicate detection by a chosen-path set similarity join (Christiani, Pagh and Sivertsen, 2018).
 
-A document is the set of its word shingles. Each of several independent trees branches the sets by a few of their
-minwise tokens, again and again, until a node is small enough to compare exhaustively. Only ids and tokens go down the
-trees; text is fetched for the sets that end up with company, and every link is confirmed on the full sets.
-
-A large family of near copies would stay in one node for hundreds of levels. So each node has an *anchor*, its most
-central member. In a large node all members are compared with the anchor, and then branch on a token in which they
-differ from it. Two linked sets that are not both linked to the anchor must share many such differences, so the links
-that still matter go on down the tree while the family falls apart at once.
+A document is the set of its word shingles. Each of several independent trees sends the sets to nodes by a few of their
+minwise tokens. Only ids and tokens go down the trees; text is fetched for the sets that end up with company, and every
+link is confirmed on the full sets. Two linked sets that share a node of any tree always end up in one group.
+
+A small node is compared exhaustively. The large nodes with one *anchor*, their most central member, form a *family*,
+whose members are measured against that anchor. This joins most near copies at once. Each member left outside the
+anchor's group is then compared, in bounded blocks, with all those that exact bounds on their similarity cannot rule
+out. Where the bounds rule out little, that work grows with the number of outsiders times the size of the family.
 """
 
 from __future__ import annotations
@@ -31,6 +31,7 @@ from lendmill.llm.arrays import (
     hash_ngrams,
     hash_words,
     is_space,
+    lists,
     odd_multipliers,
     offsets_of,
     structs,
@@ -38,7 +39,8 @@ from lendmill.llm.arrays import (
 from lendmill.llm.corpus import document_key, once_each, packed, whole_text
 from lendmill.llm.tasks import chunks, over_text
 from lendmill.operators.graph import connected_components
-from lendmill.operators.relational import broadcast_if_small, union_all
+from lendmill.operators.ordered import in_order, running_sum
+from lendmill.operators.relational import broadcast_if_small
 from lendmill.workspace import materialize, materialize_and_test
 
 # The minwise tokens on which a tree's root branches. Four keep apart most texts that only share boilerplate.
@@ -51,6 +53,11 @@ SHINGLES_PER_LOAD = 2048
 # The shared shingles that are held as a dense matrix at a time while a block is compared.
 COMPARED_COLUMNS = 4096
 
+# Bounds are taken for a threshold that is lower by so much, so that rounding cannot rule out a link.
+BOUND_MARGIN = 1e-5
+
+MEASURES = "anchor long, set_id long, linked boolean, distance double, added array<long>"
+
 
 @dataclass(frozen=True)
 class ChosenPath:
@@ -59,8 +66,8 @@ class ChosenPath:
     Attributes:
         threshold: The Jaccard similarity from which two documents are linked.
         shingle_words: The words in a shingle. Words end at ASCII white space, and A to Z are lower-cased.
-        recall: The least chance of finding a link at the threshold whose ends lie in a large node, both beyond its
-            anchor's reach. It sets the number of trees. Outside large nodes the default misses under one in 10**9.
+        recall: A floor for the chance that the ends of a link at the threshold share a node. It sets the number of
+            trees with a wide margin: the defaults miss under one such link in 10**9, in nodes of any size.
         node_limit: The load up to which a node is compared exhaustively, in sets of ordinary size.
     """
 
@@ -102,14 +109,38 @@ class ChosenPath:
 
     def compare(self, block: pa.Table) -> pa.Table:
         """Compare a bounded block exhaustively. Each linked ``src`` gets one ``dst``, the first set that it reaches."""
+        ids, sets = self._members(block)
+        sizes = np.array([len(members) for members in sets])
+        shared = _intersection_sizes(sets)
+        first = _first_reachable(self._is_link(shared, sizes[:, None] + sizes - shared))
+        linked = ids != ids[first]
+        return pa.table({"src": ids[linked], "dst": ids[first][linked]})
+
+    def measure(self, block: pa.Table) -> pa.Table:
+        """Whether each set is ``linked`` to the ``anchor``, its Jaccard ``distance``, and the shingles ``added``."""
+        ids, sets = self._members(block)
+        anchor = sets[np.searchsorted(ids, block["anchor"][0].as_py())]
+        added = [members[anchor.take(np.searchsorted(anchor, members), mode="clip") != members] for members in sets]
+        n_added = np.array([len(members) for members in added])
+        shared, united = np.array([len(members) for members in sets]) - n_added, len(anchor) + n_added
+        return pa.table(
+            {
+                "anchor": block["anchor"],
+                "set_id": ids,
+                "linked": self._is_link(shared, united),
+                "distance": 1 - shared / united,
+                "added": lists(np.concatenate(added).view(np.int64), offsets_of(n_added)),
+            }
+        )
+
+    def _members(self, block: pa.Table) -> tuple[np.ndarray, list[np.ndarray]]:
         block = block.sort_by("set_id")
         texts, ids = block["text"].combine_chunks(), block["set_id"].to_numpy()
-        sets = [members for chunk in chunks(texts) for members in self.shingle_sets(texts[chunk])]
-        sizes, shared = np.array([len(members) for members in sets]), _intersection_sizes(sets)
+        return ids, [members for chunk in chunks(texts) for members in self.shingle_sets(texts[chunk])]
+
+    def _is_link(self, shared: np.ndarray, united: np.ndarray) -> np.ndarray:
         least = Fraction(self.threshold).limit_denominator(10**6)
-        first = _first_reachable(shared * least.denominator >= (sizes[:, None] + sizes - shared) * least.numerator)
-        linked = ids != ids[first]
-        return pa.table({"src": ids[linked], "dst": ids[first][linked]})
+        return shared * least.denominator >= united * least.numerator
 
 
 def _intersection_sizes(sets: list[np.ndarray]) -> np.ndarray:
@@ -195,8 +226,7 @@ def _with_keepers(docs: DataFrame, method: ChosenPath) -> DataFrame:
         .withColumn("set_id", F.monotonically_increasing_id())
         .withColumn("load", F.expr(f"least(1 + n_shingles div {SHINGLES_PER_LOAD}, {method.node_limit // 4})"))
     )
-    links = _confirmed_links(docs, sets, _blocks(sets, method), method)
-    components = connected_components(links.withColumn("graph", F.lit(0))).selectExpr("node as set_id", "component")
+    components = _components(docs, sets, method)
     linked = materialize(
         sets.join(components, "set_id", "left")
         .where("copies > 1 or component is not null")
@@ -208,17 +238,24 @@ def _with_keepers(docs: DataFrame, method: ChosenPath) -> DataFrame:
     )
 
 
-def _blocks(sets: DataFrame, method: ChosenPath) -> DataFrame:
-    """Grow the trees, and return the ``set_id`` of the members of every ``block`` that is to be compared."""
-    level = sets.select("set_id", "load", _first_branches(method))
-    blocks = []
-    while True:
-        members = _in_company(level)
-        nodes, any_large = materialize_and_test(_anchored(members, method.node_limit), F.col("is_large"))
-        blocks.append(_deal_into_blocks(members, nodes))
-        if not any_large:
-            return materialize(union_all(blocks).distinct())
-        level = materialize(_branch(members, nodes.where("is_large"), sets))
+def _components(docs: DataFrame, sets: DataFrame, method: ChosenPath) -> DataFrame:
+    """The ``component`` of each ``set_id`` that has a link, named after one of its sets."""
+    members = _in_company(sets.select("set_id", "load", _first_branches(method)))
+    nodes, any_large = materialize_and_test(_anchored(members, method.node_limit), F.col("is_large"))
+    placed, texts = members.join(nodes, "node"), _texts(docs, sets.join(members, "set_id", "left_semi"))
+    bins = placed.where("not is_large").selectExpr("xxhash64(anchor, bin) as block", "set_id").distinct()
+    if not any_large:
+        return _connected(_confirmed_links(bins, texts, method))
+
+    # Near copies compress so well that the planner would take their stored texts for small enough to broadcast.
+    texts = materialize(texts).hint("merge")
+    families = materialize(_measured(placed.where("is_large"), texts, method))
+    to_anchors = families.where("linked and set_id != anchor").selectExpr("set_id as src", "anchor as dst")
+    components = materialize(_connected(_confirmed_links(bins, texts, method).union(to_anchors)))
+    unsettled, any_outside = materialize_and_test(_unsettled(families, components, sets, method), F.col("outside"))
+    if not any_outside:
+        return components
+    return _merged(components, _confirmed_links(_outsider_blocks(unsettled, method), texts, method))
 
 
 def _in_company(level: DataFrame) -> DataFrame:
@@ -249,36 +286,107 @@ def _anchored(members: DataFrame, limit: int) -> DataFrame:
     )
 
 
-def _deal_into_blocks(members: DataFrame, nodes: DataFrame) -> DataFrame:
-    """A small node lies whole in its bin. A large one is spread over slices, each of which also gets the anchor."""
-    return members.join(nodes, "node").selectExpr(
-        "xxhash64(anchor, is_large, slices, if(is_large, pmod(xxhash64(set_id), slices), bin)) as block",
-        "explode(if(is_large, array(set_id, anchor), array(set_id))) as set_id",
+def _measured(members: DataFrame, texts: DataFrame, method: ChosenPath) -> DataFrame:
+    """Measure each member of a family once. The family is spread over slices, each of which also gets the anchor."""
+    slices = members.selectExpr(
+        "anchor", "pmod(xxhash64(set_id), slices) as slice", "explode(array(set_id, anchor)) as set_id"
+    )
+    blocks = slices.distinct().join(texts, "set_id").groupBy("anchor", "slice")
+    return blocks.applyInArrow(lambda block: method.measure(block), MEASURES)
+
+
+def _unsettled(families: DataFrame, components: DataFrame, sets: DataFrame, method: ChosenPath) -> DataFrame:
+    """The members that may still have a link of consequence, and whether each is ``outside`` its anchor's component.
+
+    A set cannot share the shingles that it alone has in the family, which limits the size of its ``largest_partner``.
+    That rules out texts that only share boilerplate, and copies that stray too far by edits of their own.
+    """
+    least = method.threshold - BOUND_MARGIN
+    members = _with_components(families, components, "set_id", "anchor").withColumn(
+        "outside", F.expr("set_id_component != anchor_component")
+    )
+    split = materialize(members.where("outside").select("anchor").distinct())
+    own = (
+        families.join(split, "anchor", "left_semi")
+        .selectExpr("anchor", "set_id", "explode(added) as shingle")
+        .groupBy("anchor", "shingle")
+        .agg(F.min("set_id").alias("set_id"), F.expr("count(*) as holders"))
+        .where("holders = 1")
+        .groupBy("anchor", "set_id")
+        .agg(F.expr("count(*) as n_own"))
     )
+    sharable = F.expr("n_shingles - coalesce(n_own, 0)")
+    able = materialize(
+        members.select("anchor", "set_id", "outside", "distance")
+        .join(split, "anchor", "left_semi")
+        .join(sets.select("set_id", "n_shingles", "load"), "set_id")
+        .join(own, ["anchor", "set_id"], "left")
+        .where(sharable >= least * F.col("n_shingles"))
+        .withColumn("largest_partner", sharable + sharable / least - F.col("n_shingles"))
+    )
+    smallest = able.groupBy("anchor").agg(F.min("n_shingles").alias("smallest"))
+    return able.join(smallest, "anchor").where("largest_partner >= smallest").drop("n_own", "smallest")
 
 
-def _branch(members: DataFrame, nodes: DataFrame, sets: DataFrame) -> DataFrame:
-    """Send each member to the child of its first token, in the node's own random order, that the anchor lacks.
+def _outsider_blocks(members: DataFrame, method: ChosenPath) -> DataFrame:
+    """Blocks in which each outsider meets every member of its family that it could be linked with.
 
-    A member with all the anchor's tokens has met it in a slice, and ends here.
+    Outsiders and insiders are each cut into tiles by their distance to the anchor, and a block is a pair of tiles. By
+    the triangle inequality, the distances of two linked sets differ by ``1 - threshold`` at most.
     """
-    anchors = nodes.join(sets.selectExpr("set_id as anchor", "tokens as anchor_tokens"), "anchor")
-    differences = (
-        f"filter(sequence(1, length(tokens), {TOKEN_BYTES}),"
-        f" place -> substr(tokens, place, {TOKEN_BYTES}) != substr(anchor_tokens, place, {TOKEN_BYTES}))"
+    ordered = in_order(members, ["anchor", "outside"], ["distance", "set_id"])
+    counted = ordered.scan(load_before=running_sum("load", include_current=False)).rows
+    tile = F.expr(f"struct(outside, load_before div {method.node_limit} as number)")
+    tiled = materialize(counted.withColumn("tile", tile))
+    tiles = tiled.groupBy("anchor", "tile").agg(
+        F.min("distance").alias("nearest"),
+        F.max("distance").alias("farthest"),
+        F.min("n_shingles").alias("smallest"),
+        F.max("largest_partner").alias("largest_partner"),
     )
-    drawn = f"transform({differences}, place -> struct(xxhash64(node, place), substr(tokens, place, {TOKEN_BYTES})))"
-    return (
-        members.join(sets.select("set_id", "tokens"), "set_id")
-        .join(anchors, "node")
-        .selectExpr("set_id", "load", f"explode(array_compact(array(array_min({drawn})))) as step")
-        .selectExpr("set_id", "load", "xxhash64(step) as node")
+    one, other = (tiles.select("anchor", F.struct("*").alias(side)) for side in ("one", "other"))
+    pairs = (
+        one.join(other, "anchor")
+        .where("one.tile.outside and other.tile <= one.tile")
+        .where("one.smallest <= other.largest_partner and other.smallest <= one.largest_partner")
+        .withColumn("gap", F.expr("greatest(one.nearest - other.farthest, other.nearest - one.farthest)"))
+        .where(F.col("gap") <= 1 - method.threshold + BOUND_MARGIN)
+        .selectExpr(
+            "anchor", "xxhash64(anchor, one.tile, other.tile) as block", "explode(array(one.tile, other.tile)) as tile"
+        )
     )
+    return tiled.join(pairs.distinct(), ["anchor", "tile"]).select("block", "set_id")
+
 
+def _texts(docs: DataFrame, sets: DataFrame) -> DataFrame:
+    """One ``text`` for each ``set_id``."""
+    found = docs.select(document_key(), "text").join(sets.select("key", "set_id"), "key")
+    return found.select("set_id", whole_text().alias("text")).dropDuplicates(["set_id"])
 
-def _confirmed_links(docs: DataFrame, sets: DataFrame, blocks: DataFrame, method: ChosenPath) -> DataFrame:
+
+def _confirmed_links(blocks: DataFrame, texts: DataFrame, method: ChosenPath) -> DataFrame:
     """A spanning forest of the links within each block."""
-    wanted = sets.join(blocks, "set_id", "left_semi").select("key", "set_id")
-    texts = docs.select(document_key(), "text").join(wanted, "key").select("set_id", whole_text().alias("text"))
-    members = blocks.join(texts.dropDuplicates(["set_id"]), "set_id")
+    members = blocks.join(texts, "set_id")
     return members.groupBy("block").applyInArrow(lambda block: method.compare(block), "src long, dst long")
+
+
+def _connected(links: DataFrame) -> DataFrame:
+    return connected_components(links.withColumn("graph", F.lit(0))).selectExpr("node as set_id", "component")
+
+
+def _with_components(rows: DataFrame, components: DataFrame, *columns: str) -> DataFrame:
+    """Add ``<column>_component`` for each column of set ids. A set without links is its own component."""
+    for column in columns:
+        name = f"{column}_component"
+        named = components.selectExpr(f"set_id as {column}", f"component as {name}")
+        rows = rows.join(named, column, "left").withColumn(name, F.coalesce(name, column))
+    return rows
+
+
+def _merged(components: DataFrame, links: DataFrame) -> DataFrame:
+    """The components once these further links are added."""
+    ends = _with_components(links, components, "src", "dst").selectExpr("src_component as src", "dst_component as dst")
+    bridges, any_bridge = materialize_and_test(ends.where("src != dst").distinct(), F.lit(True))
+    if not any_bridge:
+        return components
+    return _connected(bridges.union(components.select("set_id", "component")))

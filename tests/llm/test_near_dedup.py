@@ -59,6 +59,35 @@ def test_a_family_too_large_for_one_node_loses_no_link(spark, as_on_a_cluster):
     assert len({component for _, _, component, _ in found}) > 5
 
 
+def test_an_outsider_joins_a_large_family_through_a_close_copy_of_its_centre(spark, as_on_a_cluster):
+    def changed(text: list[str], places: range, mark: str) -> list[str]:
+        return [f"{mark}{place}" if place in places else word for place, word in enumerate(text)]
+
+    centre = words(7, 1004)
+    close = [changed(centre, range(10 + 6 * n, 11 + 6 * n), "close") for n in range(40)]
+    outsiders = [changed(text, range(300 + n, 940 + n, 40), f"far{n}x") for n, text in enumerate(close)]
+    docs = numbered(" ".join(text) for text in [centre, *close, *outsiders])
+
+    found = bag(near_duplicate_groups(corpus(spark, docs), ChosenPath(threshold=0.85, node_limit=12)))
+
+    assert all(kept for *_, kept in groups_by_brute_force([docs[0], *docs[41:]], 85))
+    assert sum(kept for *_, kept in found) == 1
+    assert found == groups_by_brute_force(docs, 85)
+
+
+def test_large_families_of_cut_padded_and_edited_copies_equal_brute_force(spark, as_on_a_cluster):
+    draw, texts = random.Random(8), [words(8, 200)]
+    for seed in range(1000, 1150):
+        text, count = draw.choice(texts), draw.randint(1, 35)
+        variants = [text[count:], text[:-count], text + words(seed, count), edited(text, seed, 1 + count // 9)]
+        texts.append(draw.choice(variants))
+    docs = numbered(" ".join(text) for text in texts)
+
+    found = bag(near_duplicate_groups(corpus(spark, docs), ChosenPath(threshold=0.85, node_limit=4)))
+
+    assert found == groups_by_brute_force(docs, 85)
+
+
 def test_one_row_of_each_group_stays_with_its_own_columns(spark):
     docs = corpus(spark, [*ODD_DOCS, *numbered([prose(6, 99), prose(6, 100)])])
     kept = drop_near_duplicates(docs)
