@@ -1,9 +1,11 @@
 """Finding benchmark items in training documents, by BM25 retrieval and then a check of the actual overlap.
 
-The items are indexed, and every passage of every document is a query. Terms are pairs of adjacent words, which keeps
-postings short where single words would be in every item. An item is indexed in *pieces* of half a passage at most,
-and passages overlap by half, so a copied piece always lies whole in some passage. A score is BM25 as a share of what
-the piece's own text would get, so that one threshold suits items of every length.
+The items are indexed, and the documents' passages are the queries. Terms are the runs of words by which overlap is
+counted. Question and answer are indexed apart, in *pieces* of half a passage at most, and passages overlap by half, so
+a copied piece always lies whole in some passage. A score is BM25 as a share of what the piece's own text would get.
+
+Retrieval follows from the rules for a leak. A document is passed over for an item only if all the runs that they share
+cover too few words for any rule. Otherwise every passage with one of these runs is checked, the best-scoring first.
 
 The index goes to the documents, which are never shuffled to be searched. A benchmark too large for one broadcast is
 cut into shards that share their statistics, and the corpus is read once for each.
@@ -26,8 +28,6 @@ from lendmill.operators.ordered import in_order, running_sum
 from lendmill.operators.relational import broadcast_if_small, union_all
 from lendmill.workspace import materialize
 
-TERM_WORDS = 2
-
 # BM25's usual saturation of repeated terms and allowance for length.
 K1, B = 1.2, 0.75
 
@@ -41,19 +41,25 @@ class LeakRules:
 
     Attributes:
         passage_words: The length of a passage.
-        min_score: The share of a piece's BM25 score from which it is retrieved.
         run_words: A word of an item overlaps if it is in a run of so many that the document has near the passage.
         min_overlap: The share of its words from which the question, or the answer, counts as found.
         telling_words: An item has leaked if both parts are found, or one part with so many words overlapping.
         shard_words: The most words of items that are broadcast at a time, give or take one item.
+        verbatim_words: An item has also leaked if a document has so many of its words in a row, however long it is.
     """
 
     passage_words: int = 128
-    min_score: float = 0.25
     run_words: int = 4
     min_overlap: float = 0.5
     telling_words: int = 10
     shard_words: int = 1_000_000
+    verbatim_words: int = 13
+
+    def __post_init__(self) -> None:
+        # A verbatim stretch that leads from the question into the answer must hold a whole run of one of them.
+        holds_run = self.verbatim_words >= 2 * self.run_words - 1 >= 1
+        if not (holds_run and self.min_overlap > 0 and self.telling_words >= 1):
+            raise ValueError(f"A setting is out of range: {self}")
 
 
 def split_off_answers(benchmark: DataFrame) -> DataFrame:
@@ -75,7 +81,7 @@ def find_leaks(docs: DataFrame, items: DataFrame, rules: LeakRules = LeakRules()
     empty texts hold nothing. Repeated rows, of either table, are reported once.
     """
     numbered = _numbered(items, rules)
-    postings = materialize(_postings(numbered, rules.passage_words // 2))
+    postings = materialize(_postings(numbered, rules))
     last_shard = numbered.agg(F.max("shard")).first()[0] or 0
     found = union_all(
         _search(docs, numbered.where(f"shard = {shard}"), postings.where(f"shard = {shard}"), rules)
@@ -108,39 +114,60 @@ def _words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return hash_words(symbols, symbols != 0, offsets)
 
 
-def _analyze(texts: pa.Array) -> pa.StructArray:
+def _analyze(texts: pa.Array, run_words: int) -> pa.StructArray:
     words, word_offsets = _words(texts)
-    terms, term_offsets = hash_ngrams(words, word_offsets, TERM_WORDS)
+    terms, term_offsets = hash_ngrams(words, word_offsets, run_words)
     return structs(words=lists(words.view(np.int64), word_offsets), terms=lists(terms.view(np.int64), term_offsets))
 
 
 def _numbered(items: DataFrame, rules: LeakRules) -> DataFrame:
-    """Each usable ``item`` by number, with the hashed words of both parts, its ``terms`` and its ``shard``."""
+    """Each usable ``item`` by number, with the hashed ``words`` and ``terms`` of both parts, and its ``shard``."""
     analyzed = items.select("item_id", "question", "answer").distinct()
     for part in ("question", "answer"):
         # One part at a time: each further Python step in a task starts a worker, which then stays with the executor.
-        hashed = over_text(_analyze, "words array<long>, terms array<long>")
+        hashed = over_text(lambda texts: _analyze(texts, rules.run_words), "words array<long>, terms array<long>")
         analyzed = materialize(analyzed.withColumn("text", F.col(part).cast("string")).withColumn(part, hashed))
     usable = analyzed.selectExpr(
-        "item_id",
-        "question.words as question",
-        "answer.words as answer",
-        "concat(question.terms, if(size(answer.words) > 1, answer.terms, array())) as terms",
-        "size(question.words) + size(answer.words) as n_words",
-    ).where(f"n_words >= {max(rules.run_words, TERM_WORDS)}")
+        "item_id", "question", "answer", "size(question.words) + size(answer.words) as n_words"
+    ).where(f"n_words >= {rules.run_words}")
     stored = materialize(usable.withColumn("item", F.monotonically_increasing_id()))
     counted = in_order(stored, [], ["item"]).scan(words_before=running_sum("n_words", include_current=False)).rows
     return materialize(counted.withColumn("shard", F.expr(f"words_before div {rules.shard_words}")))
 
 
-def _postings(items: DataFrame, piece_terms: int) -> DataFrame:
-    """Each ``term`` of each ``piece`` of each ``item``, with its share of the piece's BM25 score as ``weight``."""
-    cut = items.withColumn("pieces", F.ceil(F.size("terms") / piece_terms))
+def _parts(items: DataFrame, rules: LeakRules) -> DataFrame:
+    """Each ``part`` to index, with its ``terms`` of ``term_words`` each. These cover ``least_words`` in any leak.
+
+    A part shorter than a run is left out if it only counts together with the longer one.
+    """
+    longest = "greatest(size(question.words), size(answer.words))"
+    enough_alone = min(rules.telling_words, rules.verbatim_words - rules.run_words + 1)
+    return (
+        items.selectExpr("*", "posexplode(array(question, answer)) as (part, hashed)")
+        .where(f"size(hashed.words) >= least({rules.run_words}, {rules.telling_words}, {longest})")
+        .selectExpr(
+            "shard",
+            "item",
+            "part",
+            "hashed.terms",
+            f"least(size(hashed.words), {rules.run_words}) as term_words",
+            f"least({enough_alone}, ceil({rules.min_overlap}D * {longest})) as least_words",
+        )
+    )
+
+
+def _postings(items: DataFrame, rules: LeakRules) -> DataFrame:
+    """Each ``term`` of each ``piece`` of each ``item``, with its share of the piece's BM25 score as ``weight``.
+
+    Its ``evidence`` is the most words that it can cover, as a share of the fewest that make a leak.
+    """
+    cut = _parts(items, rules).withColumn("pieces", F.ceil(F.size("terms") / (rules.passage_words // 2)))
     pieces, terms = (total or 1 for total in cut.agg(F.sum("pieces"), F.sum(F.size("terms"))).first())
     counts = materialize(
-        cut.selectExpr("shard", "item", "pieces", "size(terms) as length", "posexplode(terms) as (place, term)")
-        .groupBy("shard", "item", F.expr("place * pieces div length as piece"), "term")
-        .agg(F.count("*").alias("frequency"))
+        cut.withColumn("length", F.size("terms"))
+        .selectExpr("*", "posexplode(terms) as (place, term)")
+        .groupBy("shard", "item", F.expr("2 * (place * pieces div length) + part as piece"), "term", "term_words")
+        .agg(F.count("*").alias("frequency"), F.expr("sum(term_words / least_words) as evidence"))
     )
     rarities = counts.groupBy("term").agg(F.expr(f"ln(1 + ({pieces} - count(*) + 0.5D) / (count(*) + 0.5D)) as idf"))
     piece = Window.partitionBy("item", "piece")
@@ -148,12 +175,13 @@ def _postings(items: DataFrame, piece_terms: int) -> DataFrame:
     scored = counts.join(rarities, "term").withColumn(
         "bm25", F.col("idf") * F.col("frequency") * (K1 + 1) / (F.col("frequency") + damping)
     )
-    return scored.select("shard", "item", "piece", "term", (F.col("bm25") / F.sum("bm25").over(piece)).alias("weight"))
+    weight = (F.col("bm25") / F.sum("bm25").over(piece)).alias("weight")
+    return scored.select("shard", "item", "piece", "term", "term_words", "evidence", weight)
 
 
 def _search(docs: DataFrame, items: DataFrame, postings: DataFrame, rules: LeakRules) -> DataFrame:
     """Broadcast one shard, and write down the leaks that it finds in the documents."""
-    words = items.select("item", "question", "answer")
+    words = items.selectExpr("item", "question.words as question", "answer.words as answer")
     shard = per_worker(docs.sparkSession, _Shard, words.toArrow(), postings.toArrow())
     leaks = over_text(lambda texts: shard().leaks(texts, rules), LEAKS)
     return materialize(docs.select(document_key(), leaks.alias("leaks")).select("key", F.inline("leaks")))
@@ -165,8 +193,15 @@ class _Shard:
     def __init__(self, items: pa.Table, postings: pa.Table) -> None:
         self._items = items.sort_by("item").combine_chunks()
         pieces, entries = np.unique(np.c_[postings["item"], postings["piece"]], axis=0, return_inverse=True)
-        self._row_of_entry = np.searchsorted(self._items["item"].to_numpy(), pieces[:, 0]).tolist()
-        self._index = BlockMaxIndex(postings["term"].to_numpy().view(np.uint64), entries, postings["weight"].to_numpy())
+        rows = np.searchsorted(self._items["item"].to_numpy(), pieces[:, 0])
+        terms, weights = postings["term"].to_numpy(), postings["weight"].to_numpy()
+        self._row_of_entry = rows.tolist()
+        self._term_sizes = np.unique(postings["term_words"]).tolist()
+        self._index = BlockMaxIndex(terms.view(np.uint64), entries, weights)
+        self._least_score = weights.min(initial=1)
+        held, numbers = np.unique(np.c_[terms, rows[entries]], axis=0, return_inverse=True)
+        evidence = np.bincount(numbers, postings["evidence"].to_numpy())
+        self._evidence = BlockMaxIndex(held[:, 0].view(np.uint64), held[:, 1], evidence)
 
     def leaks(self, texts: pa.Array, rules: LeakRules) -> pa.ListArray:
         """The items in each text, each as its best-scoring passage that passes the check shows it."""
@@ -183,32 +218,52 @@ class _Shard:
         return pa.array([list(leaks.values()) for leaks in found], pa.list_(LEAK))
 
     def _retrieve(self, words: np.ndarray, offsets: np.ndarray, rules: LeakRules) -> list[tuple[int, int, int, float]]:
-        """Query all passages. Each hit is a text, the passage's first word, an entry and a score; the best first."""
+        """The passages worth checking, each as a text, its first word, an entry and a score; the best first."""
+        if not self._term_sizes:
+            return []
+        texts, places, terms = self._known_terms(words, offsets)
+        suspects = {(text, row) for text, row, _ in self._evidence.search(texts, self._evidence.look_up(terms)[1], 1)}
+        suspected = np.isin(texts, [text for text, _ in suspects])
+        texts, places, numbers = texts[suspected], places[suspected], self._index.look_up(terms[suspected])[1]
+
         stride = rules.passage_words // 2
-        terms, offsets = hash_ngrams(words, offsets, TERM_WORDS)
         passage_offsets = offsets_of(np.maximum((np.diff(offsets) - 1) // stride, 1))
-        places, numbers = self._index.look_up(terms)
-        texts = np.searchsorted(offsets, places, "right") - 1
         first, last = passage_offsets[texts], passage_offsets[texts + 1] - 1
-        beginning_here = first + (places - offsets[texts]) // stride
+        beginning_here = first + places // stride
         passages = np.append(np.maximum(beginning_here - 1, first), np.minimum(beginning_here, last))
 
         hits = []
-        for passage, entry, score in self._index.search(passages, np.tile(numbers, 2), rules.min_score):
+        for passage, entry, score in self._index.search(passages, np.tile(numbers, 2), self._least_score):
             text = np.searchsorted(passage_offsets, passage, "right") - 1
-            hits.append((text, (passage - passage_offsets[text]) * stride, entry, score))
+            if (text, self._row_of_entry[entry]) in suspects:
+                hits.append((text, (passage - passage_offsets[text]) * stride, entry, score))
         return sorted(hits, key=lambda hit: (-hit[3], hit[1]))
 
+    def _known_terms(self, words: np.ndarray, offsets: np.ndarray) -> list[np.ndarray]:
+        """The text, the place in it and the hash of every run of words that is in the index."""
+        found = []
+        for size in self._term_sizes:
+            terms, term_offsets = hash_ngrams(words, offsets, size)
+            places, _ = self._index.look_up(terms)
+            texts = np.searchsorted(term_offsets, places, "right") - 1
+            found.append((texts, places - term_offsets[texts], terms[places]))
+        return [np.concatenate(column) for column in zip(*found)]
+
 
 def _verified_overlaps(parts: list[np.ndarray], nearby: np.ndarray, rules: LeakRules) -> list[float | None]:
     """The share of each part that overlaps the nearby words, if that amounts to a leak; otherwise nothing."""
     counts = [_overlapping_words(part, nearby, rules.run_words) if len(part) else 0 for part in parts]
     found = [count >= rules.min_overlap * len(part) for part, count in zip(parts, counts)]
-    if all(found) or any(is_found and count >= rules.telling_words for is_found, count in zip(found, counts)):
+    telling = any(is_found and count >= rules.telling_words for is_found, count in zip(found, counts))
+    if all(found) or telling or _shares_run(np.concatenate(parts), nearby, rules.verbatim_words):
         return [count / len(part) if len(part) else None for part, count in zip(parts, counts)]
     return []
 
 
+def _shares_run(item: np.ndarray, nearby: np.ndarray, size: int) -> bool:
+    return len(item) >= size and _overlapping_words(item, nearby, size) > 0
+
+
 def _overlapping_words(part: np.ndarray, nearby: np.ndarray, run_words: int) -> int:
     """How many words of ``part`` are in a run that is also ``nearby``. A shorter part is one run."""
     size = min(run_words, len(part))

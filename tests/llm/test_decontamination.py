@@ -61,6 +61,37 @@ def test_leaks_are_found_wherever_they_lie_and_clean_documents_are_left_alone(sp
     assert (question_alone.question_overlap, question_alone.answer_overlap) == (1, 0)
 
 
+def flagged_excerpts(spark, items: list[tuple], excerpts: list[str]) -> list[bool]:
+    """Whether each excerpt is found, at a varying place in other prose."""
+    docs = numbered(f"{prose(7, 11 * n % 150)} {excerpt} {prose(8, 200)}" for n, excerpt in enumerate(excerpts))
+    flagged = flag_contaminated(corpus(spark, docs), spark.createDataFrame(items, ITEMS))
+    return [row.contaminated for row in flagged.orderBy("doc_id").collect()]
+
+
+def test_any_thirteen_words_in_a_row_of_a_long_item_are_a_leak_and_twelve_are_not(spark):
+    item = words(503, 500) + words(505, 40)
+    leaking = [prose(503, 249), *(" ".join(item[start : start + 13]) for start in range(len(item) - 12))]
+    clean = [" ".join(item[start : start + 12]) for start in range(len(item) - 11)]
+
+    flags = flagged_excerpts(spark, [(1, ESSAY, prose(505, 40))], leaking + clean)
+
+    assert (sum(flags[: len(leaking)]), sum(flags[len(leaking) :])) == (len(leaking), 0)
+
+
+def test_a_lone_answer_of_ten_words_is_a_leak_however_long_its_question(spark):
+    items = [(size, prose(600 + size, size), prose(1600 + size, 10)) for size in (5, 50, 54, 118, 500)]
+    assert flagged_excerpts(spark, items, [answer for _, _, answer in items]) == [True] * len(items)
+
+
+def test_the_slightest_overlaps_that_count_are_retrieved(spark):
+    items = [(1, prose(506, 56), prose(507, 5)), (2, prose(508, 3), prose(509, 1)), (3, prose(510, 2), prose(511, 2))]
+    runs = [" ".join(words(506, 56)[start : start + 4]) for start in range(0, 56, 8)]
+    gap = f" {prose(9, 20)} "
+    leaking = [gap.join(runs), *(gap.join([answer, question]) for _, question, answer in items[1:])]
+    clean = [gap.join(runs[1:]), prose(508, 3), prose(511, 2)]
+    assert flagged_excerpts(spark, items, leaking + clean) == [True] * 3 + [False] * 3
+
+
 def test_the_last_sentence_of_an_item_is_its_answer(spark):
     texts = [(1, "First. Which is it? The second.\n"), (2, "Only 3.5 sentences."), (3, None)]
     items = split_off_answers(spark.createDataFrame(texts, "item_id long, text string"))
