@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from lendmill.sources.schemas import SOURCE_SCHEMAS
 
@@ -76,6 +77,11 @@ def values(rows: DataFrame, *names: str) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in table.columns)))
 
 
+def rows_by_task(rows: DataFrame) -> list[int]:
+    """How many rows each task of the last stage gives."""
+    return [count for (count,) in values(rows.groupBy(F.spark_partition_id()).count(), "count")]
+
+
 def data_files(folder: Path) -> dict[str, set[str]]:
     """The names of a table's Parquet files, by the folder of their day."""
     return {day.name: {file.name for file in day.glob("*.parquet")} for day in Path(folder).glob("*=*")}
