@@ -1,4 +1,4 @@
-"""Each operator with its production settings, as a report on the ``documents`` table of a folder."""
+"""Each operator with its production settings, as a report on the ``documents`` or ``embeddings`` of a folder."""
 
 from __future__ import annotations
 
@@ -14,13 +14,16 @@ from lendmill.llm.mixing import Curriculum, plan_mix, training_order
 from lendmill.llm.near_dedup import ChosenPath, near_duplicate_groups
 from lendmill.llm.pii import find_personal_data
 from lendmill.llm.pii_rules import CERTAIN_KINDS
+from lendmill.llm.pivot_search import build_pivot_index
 from lendmill.llm.token_counts import characters_within, token_count, with_prefix_counts
 from lendmill.llm.token_files import TokenFiles
 from lendmill.llm.toxicity import THRESHOLD, fit_toxicity_model
+from lendmill.llm.vectors import quantized
 from lendmill.workspace import materialize, new_folder
 
 END_OF_DOCUMENT = 2
 CONTEXT_TOKENS = 512
+IS_QUERY = "vec_id % 50 = 0"
 
 # Sources weigh 3, 1 and 2 in turn over the whole run. The heavy ones lead at first and the others catch up.
 CURRICULUM = Curriculum(rotation=[(4, 3, 2), (0.5, 1, 1.5), (1.5, 2, 2.5)], volume=1.5, max_epochs=2)
@@ -111,3 +114,9 @@ def personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
         f"sha2({listed('base')}, 256) as base_sha256",
         f"{listed('spans')} as spans",
     )
+
+
+def nearest_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """For every fiftieth embedding, the five others with which it has the highest inner products."""
+    vectors = quantized(read_table(spark, sf_dir, "embeddings"))
+    return build_pivot_index(vectors).top_k(vectors.where(IS_QUERY), k=5)

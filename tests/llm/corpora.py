@@ -81,8 +81,8 @@ def sample_column(folder: str, table: str, column: str) -> dict:
     return dict(zip(stored["doc_id"].to_pylist(), stored[column].to_pylist()))
 
 
-def twin_rows(name: str, folder: str) -> pa.Table:
-    """What DuckDB makes of an SQL twin over the ``documents`` of a folder."""
+def twin_rows(name: str, folder: str, table: str = "documents") -> pa.Table:
+    """What DuckDB makes of an SQL twin over one table of a folder."""
     with duckdb.connect() as connection:
-        connection.read_parquet(f"{folder}/documents.parquet").create_view("documents")
+        connection.read_parquet(f"{folder}/{table}.parquet").create_view(table)
         return connection.sql(twin_sql(name)).to_arrow_table()
