@@ -152,9 +152,9 @@ def value_transactions(actions: DataFrame) -> DataFrame:
 def ledger(sources: Sources, info: DataFrame, settings: Settings, period: Period = ALL_HISTORY) -> DataFrame:
     """The rows of the table in ``period``. They depend on no earlier rows, so only that period is scanned."""
     markets = sources["markets"]
-    events = period.moments_of(sources["lending_events"], "evt_block_time")
-    transfers = period.moments_of(sources["token_transfers"], "block_time")
-    quotes = quotes_of_markets(period.moments_of(sources["prices_minute"], "price_time"), markets)
+    events = period.moments_of(sources.dated("lending_events"), "evt_block_time")
+    transfers = period.moments_of(sources.dated("token_transfers"), "block_time")
+    quotes = quotes_of_markets(period.moments_of(sources.dated("prices_minute"), "price_time"), markets)
     return (
         with_block_date(union_ledger(events, transfers, markets, settings))
         .transform(emode_at_block, emode_intervals(sources["account_intervals"], settings.home_chain))

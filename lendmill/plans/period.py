@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendmill.functions.time import midnight
+from lendmill.sources.tables import PARTITION_DAY
 
 
 @dataclass(frozen=True)
@@ -23,8 +24,17 @@ class Period:
         return self._within(rows, column, F.lit)
 
     def moments_of(self, rows: DataFrame, column: str) -> DataFrame:
-        """The rows whose timestamp lies in the period."""
-        return self._within(rows, column, midnight)
+        """The rows whose timestamp lies in the period. Of a ``dated`` source, no other day's partition is opened.
+
+        Spark cannot know that a partition's date is that of the timestamp, so the bounds are stated for both.
+        """
+        if PARTITION_DAY in rows.columns:
+            day = F.col(PARTITION_DAY)
+            if self.since is not None:
+                rows = rows.where(day.isNull() | (day >= self.since))
+            if self.until is not None:
+                rows = rows.where(day.isNull() | (day < self.until))
+        return self._within(rows.drop(PARTITION_DAY), column, midnight)
 
     def _within(self, rows: DataFrame, column: str, bound) -> DataFrame:
         if self.since is not None:

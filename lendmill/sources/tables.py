@@ -3,12 +3,26 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
+from lendmill.files import StoragePath
 from lendmill.session import side_by_side
-from lendmill.sources.schemas import SOURCE_SCHEMAS, SchemaError, check_schema
+from lendmill.sources.schemas import DATE, SOURCE_SCHEMAS, TEXT, SchemaError, check_schema
+
+# The UTC date of a row's event or price time as its partition states it; null for a row that is in no such partition.
+PARTITION_DAY = "partition_day"
+
+
+def partition_day(name: str, table: DataFrame, column: str) -> Column:
+    """A table's partition column, of dates or of ISO text, as ``PARTITION_DAY``."""
+    found = {field.name.lower(): field.dataType for field in table.schema}.get(column.lower())
+    if found not in (DATE, TEXT):
+        problem = "is missing" if found is None else f"is {found.simpleString()}, not date"
+        raise SchemaError(f"{name}: the partition column {column} {problem}")
+    return table[column].cast(DATE).alias(PARTITION_DAY)
 
 
 class Sources(ABC):
@@ -19,18 +33,22 @@ class Sources(ABC):
         self._opened: dict[str, DataFrame] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
+        return self.dated(name).drop(PARTITION_DAY)
+
+    def dated(self, name: str) -> DataFrame:
+        """A table together with its ``PARTITION_DAY``, if it has one, by which a ``Period`` skips whole partitions."""
         if name not in self._opened:
             self._opened[name] = self.open(name)
         return self._opened[name]
 
     @abstractmethod
     def open(self, name: str) -> DataFrame:
-        """Return the declared columns of a table, or raise ``SchemaError``."""
+        """Return the declared columns of a table and its ``PARTITION_DAY`` if any, or raise ``SchemaError``."""
 
     def check(self, names: Iterable[str]) -> None:
         """Open all the named tables, and report the faults of all of them in one ``SchemaError``."""
         faults = []
-        for opened in side_by_side(self.spark, self.__getitem__, sorted(set(names) - self._opened.keys())).values():
+        for opened in side_by_side(self.spark, self.dated, sorted(set(names) - self._opened.keys())).values():
             try:
                 opened.result()
             except SchemaError as error:
@@ -40,28 +58,43 @@ class Sources(ABC):
 
 
 class SourceFolder(Sources):
-    """Tables stored as ``<folder>/<name>.parquet``, each a file or a folder of files."""
+    """Tables stored as ``<folder>/<name>.parquet``, each a file or a folder of files.
+
+    ``partition_columns`` names, by table, a column that partitions it by the UTC date of its event or price time.
+    """
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    def __init__(self, spark: SparkSession, folder: str, partition_columns: Mapping[str, str] | None = None) -> None:
         super().__init__(spark)
         self.folder = str(folder).rstrip("/")
+        self.partition_columns = partition_columns or {}
 
     def open(self, name: str) -> DataFrame:
         path, declared = f"{self.folder}/{name}.parquet", SOURCE_SCHEMAS[name]
-        check_schema(name, self.spark.read.parquet(path).schema, declared)
-        return self.spark.read.schema(declared).parquet(path)
+        column = self.partition_columns.get(name)
+        # Spark learns a schema from one file. It should be of the newest day, which every run reads anyway.
+        days = StoragePath(self.spark, path).glob(f"{column}=[0-9]*") if column else []
+        found = self.spark.read.load(days[-1].uri, "parquet", basePath=path) if days else self.spark.read.parquet(path)
+        check_schema(name, found.schema, declared)
+        if column is None:
+            return self.spark.read.schema(declared).parquet(path)
+        further = [field for field in found.schema if field.name.lower() not in declared.names]
+        table = self.spark.read.schema(StructType([*declared, *further])).parquet(path)
+        return table.select(*declared.names, partition_day(name, table, column))
 
 
 class SourceCatalog(Sources):
-    """Tables or views registered in the session's catalog as ``<database>.<name>``."""
+    """Tables or views registered as ``<database>.<name>``, with ``partition_columns`` as for a ``SourceFolder``."""
 
-    def __init__(self, spark: SparkSession, database: str) -> None:
+    def __init__(self, spark: SparkSession, database: str, partition_columns: Mapping[str, str] | None = None) -> None:
         super().__init__(spark)
         self.database = database
+        self.partition_columns = partition_columns or {}
 
     def open(self, name: str) -> DataFrame:
         table, declared = self.spark.table(f"{self.database}.{name}"), SOURCE_SCHEMAS[name]
         check_schema(name, table.schema, declared)
+        if column := self.partition_columns.get(name):
+            return table.select(*declared.names, partition_day(name, table, column))
         return table.select(*declared.names)
 
 

@@ -60,6 +60,18 @@ def as_on_a_cluster(spark_options):
     spark_options(CLUSTER_LIKE_OPTIONS)
 
 
+@pytest.fixture
+def plan(capsys, spark_options):
+    """The physical plan of some rows, as text."""
+    spark_options({"spark.sql.maxMetadataStringLength": "5000"})
+
+    def explained(rows) -> str:
+        rows.explain()
+        return capsys.readouterr().out
+
+    return explained
+
+
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import itertools
+import re
 from datetime import date, datetime, timedelta, timezone
 from pathlib import Path
 
@@ -168,6 +169,16 @@ def redelivered(row: dict, hours_later: float = 1, **columns) -> dict:
     return row | {"ingested_at": row["ingested_at"] + timedelta(hours=hours_later)} | columns
 
 
+def hex_address(value):
+    """A readable address or hash of these tests as true hex digits. Any other value stays as it is."""
+    is_readable = isinstance(value, str) and value.startswith("0x") and not re.fullmatch("0x([0-9a-f]{2})*", value)
+    return f"0x00{value[2:].encode().hex()}" if is_readable else value
+
+
+def with_hex_addresses(tables: dict[str, list[dict]]) -> dict[str, list[dict]]:
+    return {name: [dict(zip(row, map(hex_address, row.values()))) for row in rows] for name, rows in tables.items()}
+
+
 def three_day_story() -> dict[str, list[dict]]:
     """One market of a token with 6 decimals, priced at 2, 2 and 4 dollars, whose receipt token is worth 0.02 of it.
 
