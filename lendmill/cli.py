@@ -16,8 +16,9 @@ from pyspark.sql import DataFrame
 from lendmill.audits.published import table_checks
 from lendmill.catalog import BATCH_JOBS, STREAM_JOBS
 from lendmill.operators.relational import union_all
-from lendmill.plans.backfill import BACKFILL_CUTOFF, backfill, refresh
+from lendmill.plans.backfill import BACKFILL_CUTOFF, backfill, publish_deliveries, refresh
 from lendmill.plans.log_store import log_table, merge_deliveries
+from lendmill.plans.market_totals import MarketTotals
 from lendmill.plans.monthly_backfill import backfill_ledger_by_month, ledger_progress
 from lendmill.plans.repair import repair
 from lendmill.plans.tables import LEDGER, TABLES, NamedWarehouse, Warehouse
@@ -50,10 +51,18 @@ def _parser() -> argparse.ArgumentParser:
     place.add_argument("--namespace", help="catalog namespace in which they are published by name")
 
     build = argparse.ArgumentParser(add_help=False, parents=[run, warehouse])
-    origin = build.add_mutually_exclusive_group(required=True)
+    origin = build.add_mutually_exclusive_group()
     origin.add_argument("--source", help="folder of the source tables")
     origin.add_argument("--database", help="catalog database of the source tables")
-    origin.add_argument("--parts", type=_json_file, help="JSON file that lists the catalog tables each is stacked from")
+    build.add_argument("--parts", type=_json_file, help="JSON file of the catalog tables that sources are stacked from")
+    build.add_argument(
+        "--partitioned",
+        nargs=2,
+        action="append",
+        default=[],
+        metavar=("TABLE", "COLUMN"),
+        help="a source table and the column that partitions it by the date of its events; may be repeated",
+    )
 
     rebuild = argparse.ArgumentParser(add_help=False, parents=[build])
     rebuild.add_argument("--tables", nargs="+", choices=TABLES, default=list(TABLES), help="default: all four")
@@ -81,6 +90,12 @@ def _parser() -> argparse.ArgumentParser:
     command("files", _files, warehouse)
     command("list", _list)
 
+    update = command("update-markets", _update_markets, build)
+    update.add_argument("--totals", required=True, help="folder of the stored totals per market and day")
+    update.add_argument(
+        "--until", required=True, type=_moment, help="time before which all deliveries have landed (default zone: UTC)"
+    )
+
     compaction = command("compact", _compact, warehouse)
     compaction.add_argument("table", choices=TABLES)
     compaction.add_argument("--into", help="folder for a compacted copy (default: rewrite fragmented days in place)")
@@ -120,19 +135,26 @@ def _json_file(path: str) -> dict:
     return json.loads(Path(path).read_text(encoding="utf-8"))
 
 
+def _moment(text: str) -> datetime:
+    moment = datetime.fromisoformat(text)
+    return moment if moment.tzinfo else moment.replace(tzinfo=timezone.utc)
+
+
 def _settings(arguments: argparse.Namespace) -> Settings:
     settings = Settings(run_date=datetime.now(timezone.utc).date()).updated(arguments.settings)
     return replace(settings, run_date=arguments.run_date or settings.run_date)
 
 
 def _build_inputs(arguments: argparse.Namespace) -> tuple[Sources, Warehouse, Settings]:
-    spark = build_session()
+    if not (arguments.source or arguments.database or arguments.parts):
+        raise SystemExit("Name the sources with --source, --database or --parts")
+    spark, sources = build_session(), None
     if arguments.source:
-        sources = SourceFolder(spark, arguments.source)
+        sources = SourceFolder(spark, arguments.source, dict(arguments.partitioned))
     elif arguments.database:
-        sources = SourceCatalog(spark, arguments.database)
-    else:
-        sources = StackedSources.from_document(spark, arguments.parts)
+        sources = SourceCatalog(spark, arguments.database, dict(arguments.partitioned))
+    if arguments.parts:
+        sources = StackedSources.from_document(spark, arguments.parts, rest=sources)
     return sources, _warehouse(arguments), _settings(arguments)
 
 
@@ -164,6 +186,12 @@ def _refresh(arguments: argparse.Namespace) -> None:
     refresh(*_build_inputs(arguments), **_rebuild_options(arguments))
 
 
+def _update_markets(arguments: argparse.Namespace) -> None:
+    """Make both market tables equal to a full build, reading only the logs and calls delivered since the last time."""
+    sources, warehouse, settings = _build_inputs(arguments)
+    publish_deliveries(sources, warehouse, settings, MarketTotals(sources.spark, arguments.totals), arguments.until)
+
+
 def _repair(arguments: argparse.Namespace) -> None:
     """Find the days that late rows left stale, rewrite only those, and show what was restated."""
     _show_all(repair(*_build_inputs(arguments)).where("rewritten").orderBy("table_name", "day"))

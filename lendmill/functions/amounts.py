@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -12,6 +14,9 @@ VTOKEN_DECIMALS = 8
 MANTISSA = 10.0**MANTISSA_DECIMALS
 RAW_PER_VTOKEN = 10.0**VTOKEN_DECIMALS
 
+# The binary places at which a steady sum cuts its terms. Slices of 26 bits leave a double room for 2^27 of them.
+_SLICE_UNITS = (2.0**52, 2.0**26, 1.0, 2.0**-26)
+
 
 def scale_fixed_point(raw: str, decimals: str | int) -> Column:
     """``raw / 10^decimals`` as a double. Dividing two decimals instead would keep only six places."""
@@ -32,6 +37,16 @@ def round_usd(value: str) -> Column:
     return F.expr(f"rint(({value}) * 1000.0000000000005D) / 1000 + 0D")
 
 
+def steady_sum(value: str) -> Column:
+    """Aggregate: a sum of doubles that comes out the same in any order of the rows, even where large terms cancel.
+
+    Each term is cut at fixed binary places, and the slices of one place add up without any rounding (Demmel and
+    Nguyen, 2013). Only digits below about 1e-20, and totals beyond 1e31, are left to chance.
+    """
+    rounded = ["0D", *(f"rint(({value}) / {unit}D) * {unit}D" for unit in _SLICE_UNITS), f"({value})"]
+    return F.expr(" + ".join(f"sum({finer} - {coarser})" for coarser, finer in itertools.pairwise(rounded)))
+
+
 def is_wide(text: Column) -> Column:
     """Whether an integer written as text has more digits than a raw amount can hold exactly."""
     return F.length(F.ltrim(text, F.lit("-0"))) > RAW_DIGITS

@@ -59,7 +59,13 @@ def exact_mean(raw: str) -> Column:
 
 def total(raw: str) -> Column:
     """Aggregate: the sum of raw amounts as a wide number, for adding up further."""
-    return _pair(*_summed_parts(raw))
+    high, low = _summed_parts(raw)
+    return F.expr(f"named_struct('high', {high}, 'low', {low})")
+
+
+def merged_total(wide: str) -> Column:
+    """Aggregate: the sum of wide numbers."""
+    return _pair(f"sum(({wide}).high)", f"sum(({wide}).low)")
 
 
 def running_total(wide: str, window: WindowSpec) -> Column:

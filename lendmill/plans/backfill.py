@@ -4,15 +4,16 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Iterable, Mapping
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendmill.operators.relational import union_all
+from lendmill.plans.market_totals import MarketTotals
 from lendmill.plans.period import ALL_HISTORY, Period
-from lendmill.plans.tables import TABLES, USER_STATS, Build, Warehouse, with_upstream
+from lendmill.plans.tables import MARKET_STATS, TABLES, USER_STATS, Build, Warehouse, with_upstream
 from lendmill.session import side_by_side
 from lendmill.settings import Settings
 from lendmill.sinks.compaction import compact
@@ -63,12 +64,14 @@ def publish_periods(
     settings: Settings,
     periods: Mapping[str, Period],
     keep_replaced: bool = False,
+    totals: MarketTotals | None = None,
 ) -> None:
     """Build a period of each named table, in dependency order.
 
     Each day that the new rows have is replaced whole, so running again doubles nothing. All sources are checked before
     anything is written. If a table fails, those that read it are skipped, the rest are still built, and
-    ``BackfillError`` is raised. With ``keep_replaced``, the days about to be replaced are copied aside first.
+    ``BackfillError`` is raised. With ``keep_replaced``, the days about to be replaced are copied aside first. With
+    stored ``totals``, the market tables are built from those instead of the logs behind them.
     """
     waiting = list(periods)
     sources.check(source for name in waiting for source in TABLES[name].sources)
@@ -78,7 +81,7 @@ def publish_periods(
         log.info("Building %s from %s", name, period.since or "the beginning")
         if keep_replaced and table.is_built():
             save_restore_point(table, period.since)
-        TABLES[name].write(Build(sources, warehouse.read, settings, period), table)
+        TABLES[name].write(Build(sources, warehouse.read, settings, period, totals), table)
         table.mark_built()
         compact(table, period.since)
 
@@ -106,6 +109,19 @@ def refresh(sources: Sources, warehouse: Warehouse, settings: Settings, **option
     backfill(sources, warehouse, settings, refresh_cutoff(settings), **options)
 
 
+def publish_deliveries(
+    sources: Sources, warehouse: Warehouse, settings: Settings, totals: MarketTotals, until: datetime
+) -> None:
+    """Make both market tables equal to a full build from the logs and calls delivered before ``until``.
+
+    Only the deliveries that ``totals`` lacks are read. The tables are small and are written whole, which restates
+    every later balance and running total that a late row changes.
+    """
+    totals.add_deliveries(sources, until)
+    periods = dict.fromkeys(with_upstream([MARKET_STATS]), ALL_HISTORY)
+    publish_periods(sources, warehouse, settings, periods, totals=totals)
+
+
 def day_counts(warehouse: Warehouse) -> DataFrame:
     """From storage, the rows and distinct markets of every published table and day."""
     stacked = union_all(

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendmill.functions.amounts import scale_exchange_rate
-from lendmill.operators.temporal import asof_join
+from lendmill.operators.temporal import asof_join, non_empty, week_number
 from lendmill.plans import parameters
-from lendmill.plans.prices import price_calendar
+from lendmill.plans.prices import pair_with_secondary_quotes, quoted_days
 from lendmill.settings import Settings
+from lendmill.sinks.day_table import spread_copies
 from lendmill.sources.schemas import DATE, DOUBLE, INT, TEXT, columns
 from lendmill.sources.tables import Sources
 
@@ -40,12 +43,12 @@ def with_published_keys(rows: DataFrame) -> DataFrame:
     return rows.withColumnsRenamed({"chain": "blockchain", "contract_address": "vtoken_address"})
 
 
-def asof_market_parameters(calendar: DataFrame, rate_calls: DataFrame, parameter_events: DataFrame) -> DataFrame:
+def asof_market_parameters(calendar: DataFrame, rate_totals: DataFrame, parameter_events: DataFrame) -> DataFrame:
     """Carry each market's exchange rate, reserve factor, seize share and comptroller onto its calendar."""
     in_force = asof_join(
         calendar,
         PUBLISHED_MARKET,
-        rate=with_published_keys(parameters.daily_exchange_rate(rate_calls)),
+        rate=with_published_keys(parameters.mean_exchange_rate(rate_totals)),
         reserves=with_published_keys(parameters.daily_reserve_factor(parameter_events)),
         seizure=with_published_keys(parameters.daily_seize_share(parameter_events)),
         governor=with_published_keys(parameters.latest_comptroller(parameter_events)),
@@ -59,33 +62,43 @@ def asof_market_parameters(calendar: DataFrame, rate_calls: DataFrame, parameter
     )
 
 
+def _index_week(day: Column, run_date: date) -> Column:
+    """The week under which a day is indexed. The run date's takes in all later days, so open intervals have an end."""
+    return week_number(F.least(day, F.lit(run_date)))
+
+
+def incentives_by_week(incentives: DataFrame, run_date: date) -> tuple[DataFrame, DataFrame]:
+    """Lists of the incentives that hold at some time in a ``week``: by comptroller, and by market."""
+    first, last = (_index_week(F.expr(day), run_date) for day in ("day", "date_sub(next_update_day, 1)"))
+    weekly = non_empty(incentives).withColumn("week", F.explode(F.sequence(first, last)))
+    entries = "collect_list(struct(day, next_update_day, liquidation_mantissa))"
+    by_comptroller = weekly.groupBy("comptroller", "week").agg(
+        F.expr(f"{entries} filter (where vtoken_address is null) as pool_level"),
+        F.expr(f"{entries} filter (where vtoken_address is not null) as of_any_market"),
+    )
+    market_level = weekly.where("vtoken_address is not null")
+    return by_comptroller, market_level.groupBy("vtoken_address", "week").agg(F.expr(f"{entries} as of_this_market"))
+
+
 def match_liquidation_incentive(calendar: DataFrame, incentives: DataFrame, settings: Settings) -> DataFrame:
     """Give each market-day a row for every ``liquidation_mantissa`` that applies to it, or one with null.
 
     A comptroller's pool-level incentives apply to all its markets. Market-level ones apply by address in the pool
     that sets them market by market, and by comptroller in any pool known to be another. Each way of matching is an
-    equality lookup of a list, which holds at most one entry per source, market and day.
+    equality lookup of one week's list, whose length does not grow with the history.
     """
-    entries = "collect_list(struct(day, next_update_day, liquidation_mantissa))"
-    by_comptroller = incentives.groupBy("comptroller").agg(
-        F.expr(f"{entries} filter (where vtoken_address is null) as pool_level"),
-        F.expr(f"{entries} filter (where vtoken_address is not null) as of_any_market"),
-    )
-    by_market = (
-        incentives.where("vtoken_address is not null")
-        .groupBy("vtoken_address")
-        .agg(F.expr(f"{entries} as of_this_market"))
-    )
+    by_comptroller, by_market = incentives_by_week(incentives, settings.run_date)
     by_address = (F.col("blockchain") == settings.home_chain) & (F.col("listed_pool") == settings.market_incentive_pool)
     market_level = F.when(by_address, F.col("of_this_market")).when(~by_address, F.col("of_any_market"))
     candidates = F.flatten(F.array_compact(F.array("pool_level", market_level)))
     day = F.col("day")
     in_force = F.filter(candidates, lambda entry: (entry.day <= day) & F.nvl(day < entry.next_update_day, F.lit(True)))
     return (
-        calendar.join(by_comptroller, "comptroller", "left")
-        .join(by_market, "vtoken_address", "left")
+        calendar.withColumn("week", _index_week(day, settings.run_date))
+        .join(by_comptroller, ["comptroller", "week"], "left")
+        .join(by_market, ["vtoken_address", "week"], "left")
         .withColumn("liquidation_mantissa", F.explode_outer(in_force.liquidation_mantissa))
-        .drop("pool_level", "of_any_market", "of_this_market")
+        .drop("week", "pool_level", "of_any_market", "of_this_market")
     )
 
 
@@ -94,13 +107,16 @@ def seize_share_fallback() -> Column:
     return F.expr("coalesce(seize_share, round((liquidation_mantissa - 1) / 2, 6), 0D)")
 
 
-def market_info(sources: Sources, settings: Settings) -> DataFrame:
-    """The rows of the table, over all history."""
-    parameter_events = sources["parameter_events"]
-    calendar = price_calendar(sources["markets"], sources["prices_day"], settings)
+def market_info(sources: Sources, rate_totals: DataFrame, settings: Settings) -> DataFrame:
+    """The rows of the table over all history, arranged by day.
+
+    Parameters are attached before the two price feeds are paired, so no window ever sorts their product.
+    """
+    parameter_events, feeds = sources["parameter_events"], (sources["markets"], sources["prices_day"], settings)
     incentives = parameters.daily_liquidation_incentive(parameter_events, settings)
     return (
-        calendar.transform(asof_market_parameters, sources["rate_calls"], parameter_events)
+        quoted_days(*feeds)
+        .transform(asof_market_parameters, rate_totals, parameter_events)
         .transform(match_liquidation_incentive, parameters.scoped_validity_intervals(incentives), settings)
         .withColumns(
             {
@@ -108,5 +124,7 @@ def market_info(sources: Sources, settings: Settings) -> DataFrame:
                 "liquidation_seize_share": seize_share_fallback(),
             }
         )
-        .selectExpr(*SCHEMA.names)
+        .transform(pair_with_secondary_quotes, *feeds)
+        .selectExpr(*SCHEMA.names, "copies")
+        .transform(spread_copies, "day")
     )

@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendmill.functions import wide
-from lendmill.functions.amounts import RAW_PER_VTOKEN, scale_fixed_point
+from lendmill.functions.amounts import MANTISSA, MANTISSA_DECIMALS, RAW_PER_VTOKEN, scale_fixed_point, steady_sum
 from lendmill.functions.time import utc_day
 from lendmill.operators.temporal import asof_join, by_day, validity_intervals
 from lendmill.plans.market_info import PUBLISHED_MARKET, with_published_keys
@@ -44,15 +42,15 @@ def signed_supply_deltas(lending_events: DataFrame) -> DataFrame:
     return moves.withColumn("delta", F.expr("tokens * if(action = 'supply', 1BD, -1BD)"))
 
 
-def daily_net_supply(deltas: DataFrame) -> DataFrame:
-    """The exact ``net`` of raw receipt tokens per market and day, as a wide number."""
-    return deltas.groupBy(*MARKET, "day").agg(wide.total("delta").alias("net"))
+def daily_net_supply(lending_events: DataFrame) -> DataFrame:
+    """Per market and day: the deposits and withdrawals, as ``moves``, and their exact ``net`` of raw receipt tokens."""
+    deltas = signed_supply_deltas(lending_events)
+    return deltas.groupBy(*MARKET, "day").agg(F.expr("count(*) as moves"), wide.total("delta").alias("net"))
 
 
-def running_supply(lending_events: DataFrame) -> DataFrame:
-    """Per market and day of change, its ``net_vtokens`` and the ``vtoken_supply`` outstanding afterwards."""
-    daily = daily_net_supply(signed_supply_deltas(lending_events))
-    return daily.withColumn("outstanding", wide.running_total("net", by_day(MARKET))).select(
+def supply_to_date(net_supply: DataFrame) -> DataFrame:
+    """From ``daily_net_supply``, each day's ``net_vtokens`` and the ``vtoken_supply`` outstanding afterwards."""
+    return net_supply.withColumn("outstanding", wide.running_total("net", by_day(MARKET))).select(
         *MARKET,
         "day",
         (wide.to_double("net") / RAW_PER_VTOKEN).alias("net_vtokens"),
@@ -60,41 +58,72 @@ def running_supply(lending_events: DataFrame) -> DataFrame:
     )
 
 
-def daily_interest(accruals: DataFrame) -> DataFrame:
-    """Per market and day with accruals: their count, the mean debt, the interest, and the interest to date."""
-    daily = accruals.groupBy(*MARKET, utc_day("evt_block_time").alias("day")).agg(
+def running_supply(lending_events: DataFrame) -> DataFrame:
+    """Per market and day of change, its ``net_vtokens`` and the ``vtoken_supply`` outstanding afterwards."""
+    return supply_to_date(daily_net_supply(lending_events))
+
+
+def daily_accrual_totals(accruals: DataFrame) -> DataFrame:
+    """Per market and day: the accruals, the ``debts`` that they report, and the exact sums of debts and interest."""
+    return accruals.groupBy(*MARKET, utc_day("evt_block_time").alias("day")).agg(
         F.expr("count(*) as accrual_count"),
-        wide.exact_mean("totalborrows").alias("mean_borrows_raw"),
+        F.expr("count(totalborrows) as debts"),
+        wide.total("totalborrows").alias("debt_sum"),
         wide.total("interestaccumulated").alias("interest"),
     )
-    return (
-        daily.withColumn("to_date", wide.running_total("interest", by_day(MARKET)))
-        .withColumns({"interest_raw": wide.to_double("interest"), "interest_raw_acum": wide.to_double("to_date")})
-        .drop("interest", "to_date")
+
+
+def interest_to_date(accrual_totals: DataFrame) -> DataFrame:
+    """From ``daily_accrual_totals``, each day's count, mean debt, interest, and interest to date."""
+    return accrual_totals.withColumn("to_date", wide.running_total("interest", by_day(MARKET))).select(
+        *MARKET,
+        "day",
+        "accrual_count",
+        F.try_divide(wide.to_double("debt_sum"), "debts").alias("mean_borrows_raw"),
+        wide.to_double("interest").alias("interest_raw"),
+        wide.to_double("to_date").alias("interest_raw_acum"),
     )
 
 
+def daily_interest(accruals: DataFrame) -> DataFrame:
+    """Per market and day with accruals: their count, the mean debt, the interest, and the interest to date."""
+    return interest_to_date(daily_accrual_totals(accruals))
+
+
 def daily_liquidations(liquidations: DataFrame) -> DataFrame:
     """Per market and day: liquidations, borrowers hit, debt repaid and the protocol's fee."""
     return liquidations.groupBy("chain", "vtoken_address", F.col("evt_block_date").alias("day")).agg(
         F.expr("count(*) as liquidation_count"),
         F.expr("count(distinct borrower) as borrowers"),
         F.expr("sum(repay_amount_usd) as repay_amount_usd"),
-        F.expr("sum(liquidation_protocol_fee_usd) as liquidation_protocol_fee"),
+        steady_sum("liquidation_protocol_fee_usd").alias("liquidation_protocol_fee"),
+    )
+
+
+def distinct_market_days(info: DataFrame) -> DataFrame:
+    """Each market and day of the market table once, with its ``market_rows`` and what they earn of the interest.
+
+    ``revenue_rate`` is their reserve revenue, all rows together, for each 10^18 raw units of interest.
+    """
+    rate = f"if(earns, price * reserve_factor * power(10, {MANTISSA_DECIMALS} - underlying_token_decimals), null)"
+    return (
+        info.withColumn("revenue_rate", F.expr(rate))
+        .groupBy(*PUBLISHED_MARKET, "day")
+        .agg(F.expr("count(*) as market_rows"), steady_sum("revenue_rate").alias("revenue_rate"))
     )
 
 
-def asof_market_balances(info: DataFrame, supply: DataFrame, interest: DataFrame, liquidated: DataFrame) -> DataFrame:
+def asof_market_balances(days: DataFrame, supply: DataFrame, interest: DataFrame, liquidated: DataFrame) -> DataFrame:
     """Attach supply and debt, which carry over quiet days, and interest and fees, which count on their own day."""
     in_force = asof_join(
-        info,
+        days,
         PUBLISHED_MARKET,
         supply=with_published_keys(supply.drop("net_vtokens")),
         accrued=with_published_keys(interest.drop("accrual_count", "interest_raw_acum")),
         seized=with_published_keys(liquidated.drop("liquidation_count", "borrowers", "repay_amount_usd")),
     )
     return in_force.selectExpr(
-        *info.columns,
+        *days.columns,
         "supply.vtoken_supply",
         "accrued.mean_borrows_raw",
         "if(accrued.day = day, accrued.interest_raw, null) as interest_raw",
@@ -125,37 +154,45 @@ def market_liquidity(market_days: DataFrame) -> DataFrame:
     )
 
 
-def protocol_revenue(market_days: DataFrame, no_revenue_markets: Sequence[str]) -> DataFrame:
+def protocol_revenue(market_days: DataFrame) -> DataFrame:
     """Add the protocol's share of the day's interest and liquidations in USD; 0 where it cannot be valued."""
-    earns = ~F.col("vtoken_address").isin(*no_revenue_markets)
     interest_usd = scale_fixed_point("interest_raw", "underlying_token_decimals") * F.col("price")
     return market_days.withColumns(
         {
-            "reserve_revenue": F.zeroifnull(F.when(earns, interest_usd * F.col("reserve_factor"))),
+            "reserve_revenue": F.zeroifnull(F.when(F.col("earns"), interest_usd * F.col("reserve_factor"))),
             "liquidation_revenue": F.zeroifnull("liquidation_protocol_fee"),
         }
     )
 
 
-def running_revenue(market_days: DataFrame) -> DataFrame:
-    """Add each market's revenues to date. Rows that repeat a day share one total."""
+def running_revenue(days: DataFrame) -> DataFrame:
+    """Add to distinct market-days the revenues to date of all the rows that they stand for."""
+    daily = {
+        "reserve_revenue_acum": f"interest_raw * revenue_rate / {MANTISSA}D",
+        "liquidation_revenue_acum": "liquidation_protocol_fee * market_rows",
+    }
     window = by_day(PUBLISHED_MARKET)
-    return market_days.withColumns(
-        {f"{revenue}_acum": F.sum(revenue).over(window) for revenue in ("reserve_revenue", "liquidation_revenue")}
-    )
-
-
-def market_stats(sources: Sources, info: DataFrame, settings: Settings) -> DataFrame:
-    """The rows of the table, over all history. Events are reduced to market-days before anything is joined."""
-    supply = running_supply(sources["lending_events"])
-    interest = daily_interest(sources["accruals"])
+    return days.withColumns({name: F.sum(F.zeroifnull(F.expr(one))).over(window) for name, one in daily.items()})
+
+
+def market_stats(
+    sources: Sources, info: DataFrame, net_supply: DataFrame, accrual_totals: DataFrame, settings: Settings
+) -> DataFrame:
+    """The rows of the table, over all history.
+
+    Balances and running totals are worked out once for each market and day, and then joined to the market table by
+    day. However many rows that has for a market, no window sorts them.
+    """
+    info = info.withColumn("earns", ~F.col("vtoken_address").isin(*settings.no_revenue_markets))
+    liquidated = daily_liquidations(sources["liquidations"])
+    histories = supply_to_date(net_supply), interest_to_date(accrual_totals), liquidated
+    days = running_revenue(supplied_markets_only(asof_market_balances(distinct_market_days(info), *histories)))
+    # Repeats compress so well that the planner would take any number of them for small enough to broadcast.
     return (
-        asof_market_balances(info, supply, interest, daily_liquidations(sources["liquidations"]))
-        .transform(supplied_markets_only)
+        info.join(days.hint("shuffle_hash"), [*PUBLISHED_MARKET, "day"])
         .transform(value_markets)
         .transform(market_liquidity)
-        .transform(protocol_revenue, settings.no_revenue_markets)
-        .transform(running_revenue)
+        .transform(protocol_revenue)
         .selectExpr(*SCHEMA.names)
     )
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lendmill.functions.amounts import MANTISSA
-from lendmill.functions.wide import exact_mean
+from lendmill.functions.wide import exact_mean, to_double, total
 from lendmill.operators.relational import first_per_key
 from lendmill.operators.temporal import validity_intervals
 from lendmill.settings import DEFAULTS, Settings
@@ -24,15 +24,26 @@ def successful_calls(rate_calls: DataFrame) -> DataFrame:
     return rate_calls.where("call_success").withColumnRenamed("call_block_date", "day")
 
 
-def daily_exchange_rate(rate_calls: DataFrame) -> DataFrame:
-    """The number of successful ``calls`` and their mean ``exchange_rate_raw``, per market and day."""
+def daily_rate_totals(rate_calls: DataFrame) -> DataFrame:
+    """Per market and day: the successful ``calls``, the ``rates`` that they returned, and their exact ``rate_sum``."""
     return (
         successful_calls(rate_calls)
         .groupBy(*MARKET, "day")
-        .agg(F.expr("count(*) as calls"), exact_mean("output_0").alias("exchange_rate_raw"))
+        .agg(F.expr("count(*) as calls"), F.expr("count(output_0) as rates"), total("output_0").alias("rate_sum"))
     )
 
 
+def mean_exchange_rate(rate_totals: DataFrame) -> DataFrame:
+    """From ``daily_rate_totals``, the ``calls`` and their mean ``exchange_rate_raw``."""
+    mean = F.try_divide(to_double("rate_sum"), "rates")
+    return rate_totals.select(*MARKET, "day", "calls", mean.alias("exchange_rate_raw"))
+
+
+def daily_exchange_rate(rate_calls: DataFrame) -> DataFrame:
+    """The number of successful ``calls`` and their mean ``exchange_rate_raw``, per market and day."""
+    return mean_exchange_rate(daily_rate_totals(rate_calls))
+
+
 def daily_reserve_factor(parameter_events: DataFrame) -> DataFrame:
     """The mean ``reserve_factor`` set on each day of change: the protocol's share of interest."""
     return (

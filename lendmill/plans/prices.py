@@ -6,12 +6,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendmill.functions.time import midnight, utc_day
+from lendmill.operators.relational import partition_evenly
 from lendmill.settings import DEFAULTS, Settings, SpikeRule
+from lendmill.sinks.day_table import spread_copies
 from lendmill.sources.logs import exclude_markets
 from lendmill.sources.tables import SourceFolder
 
 _IN_PRIMARY = "asset = primary_asset and primary_day >= deployment_date"
 _IN_SECONDARY = "underlying_token_address = secondary_token and secondary_day >= deployment_date"
+_ONLY_IN_SECONDARY = f"if(primary_day is null, underlying_token_address, null) = secondary_token and {_IN_SECONDARY}"
+
+# A market's days are dealt into so many lanes before they meet its secondary quotes.
+PAIRING_LANES = 64
 
 
 def is_spike(rule: SpikeRule) -> Column:
@@ -88,19 +94,57 @@ def price_calendar(markets: DataFrame, prices_day: DataFrame, settings: Settings
     day, and one in both feeds has a row for each pair of quotes. A market that is never priced has one row with a
     null day. ``ledger_fanout_audit`` shows where this multiplies the published tables.
     """
+    paired = pair_with_secondary_quotes(quoted_days(markets, prices_day, settings), markets, prices_day, settings)
+    return spread_copies(paired, "day")
+
+
+def quoted_days(markets: DataFrame, prices_day: DataFrame, settings: Settings) -> DataFrame:
+    """The first factor of ``price_calendar``: each market's distinct quotes of one feed, with their ``copies``.
+
+    These rows have all the calendar's days, so whatever depends on the market and day alone is attached to them. Those
+    ``in_primary`` have yet to be paired with the secondary quotes.
+    """
     markets, primary, secondary = _markets_and_feeds(markets, prices_day, settings)
     return (
         markets.join(primary, F.expr(_IN_PRIMARY), "left")
-        .join(secondary, F.expr(_IN_SECONDARY), "left")
-        .selectExpr(
-            *markets.columns,
-            "coalesce(primary_day, secondary_day) as day",
-            "coalesce(primary_price, secondary_price) as price",
+        .join(secondary, F.expr(_ONLY_IN_SECONDARY), "left")
+        .groupBy(
+            *markets.drop("asset").columns,
+            F.expr("coalesce(primary_day, secondary_day) as day"),
+            F.expr("coalesce(primary_price, secondary_price) as price"),
+            F.expr("primary_day is not null as in_primary"),
         )
-        .drop("asset")
+        .agg(F.expr("count(*) as copies"))
     )
 
 
+def pair_with_secondary_quotes(
+    days: DataFrame, markets: DataFrame, prices_day: DataFrame, settings: Settings
+) -> DataFrame:
+    """Multiply ``quoted_days`` by the second factor, with as few rows as can stand for the product.
+
+    A primary quote that has a price hides those of its partners, so they only multiply its ``copies``. One that is
+    blank gets a row for each distinct secondary price.
+    """
+    listing = ["underlying_token_address", "deployment_date"]
+    partners = (
+        markets.select(*listing)
+        .distinct()
+        .join(_secondary_quotes(prices_day, settings), F.expr(_IN_SECONDARY))
+        .selectExpr(*listing, "stack(2, false, null, true, secondary_price) as (is_blank, secondary_price)")
+        .groupBy(*listing, "is_blank", "secondary_price")
+        .agg(F.expr("count(*) as partners"))
+        .selectExpr("*", f"explode(sequence(0, {PAIRING_LANES - 1})) as lane")
+    )
+    key = [*listing, "is_blank", "lane"]
+    keyed = days.selectExpr(
+        "*", "if(in_primary, price is null, null) as is_blank", f"pmod(unix_date(day), {PAIRING_LANES}) as lane"
+    )
+    paired = {"price": F.expr("coalesce(price, secondary_price)"), "copies": F.expr("copies * coalesce(partners, 1)")}
+    joined = partition_evenly(keyed, key).join(partners, key, "left")
+    return joined.withColumns(paired).select(*days.drop("in_primary").columns)
+
+
 def priced_days(markets: DataFrame, prices_day: DataFrame, settings: Settings) -> DataFrame:
     """Each ``day`` on which ``price_calendar`` has a price for a market, once or more, without pairing the two feeds.
 
@@ -135,10 +179,13 @@ def _markets_and_feeds(
         .join(price_routes(markets, settings), "series")
         .selectExpr("asset as primary_asset", "day as primary_day", "price as primary_price")
     )
-    secondary = secondary_prices(quotes, settings).selectExpr(
+    return markets, primary, _secondary_quotes(prices_day, settings)
+
+
+def _secondary_quotes(prices_day: DataFrame, settings: Settings) -> DataFrame:
+    return secondary_prices(prices_day.withColumn("day", utc_day("price_time")), settings).selectExpr(
         "contract_address as secondary_token", "day as secondary_day", "price as secondary_price"
     )
-    return markets, primary, secondary
 
 
 def secondary_prices(prices_day: DataFrame, settings: Settings) -> DataFrame:

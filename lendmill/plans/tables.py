@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lendmill.plans import ledger, market_info, market_stats, user_stats
+from lendmill.plans.market_totals import DAILY_TOTALS, MarketTotals
 from lendmill.plans.period import ALL_HISTORY, Period
 from lendmill.settings import Settings
 from lendmill.sinks.day_table import DayTable, is_among, rebalance_days, spread_days
@@ -35,6 +36,13 @@ class Build:
     upstream: Callable[[str], DataFrame]
     settings: Settings
     period: Period = ALL_HISTORY
+    stored_totals: MarketTotals | None = None
+
+    def totals(self, source: str) -> DataFrame:
+        """A source's totals per market and day: the stored ones if the build has any, or else from all its rows."""
+        if self.stored_totals:
+            return self.stored_totals.of(source)
+        return DAILY_TOTALS[source].reduce(self.sources[source])
 
 
 @dataclass(frozen=True)
@@ -64,14 +72,19 @@ TABLES = {
         market_info.SCHEMA,
         sources=("markets", "prices_day", "rate_calls", "parameter_events"),
         depends_on=(),
-        make_rows=lambda build: market_info.market_info(build.sources, build.settings),
-        arrange=spread_days,
+        make_rows=lambda build: market_info.market_info(build.sources, build.totals("rate_calls"), build.settings),
     ),
     MARKET_STATS: PublishedTable(
         market_stats.SCHEMA,
         sources=("lending_events", "accruals", "liquidations"),
         depends_on=(MARKET_INFO,),
-        make_rows=lambda build: market_stats.market_stats(build.sources, build.upstream(MARKET_INFO), build.settings),
+        make_rows=lambda build: market_stats.market_stats(
+            build.sources,
+            build.upstream(MARKET_INFO),
+            build.totals("lending_events"),
+            build.totals("accruals"),
+            build.settings,
+        ),
         arrange=spread_days,
     ),
     LEDGER: PublishedTable(

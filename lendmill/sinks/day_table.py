@@ -18,10 +18,19 @@ _NULL_DAY = "__HIVE_DEFAULT_PARTITION__"
 # large ones; splitting a partition of several days would cut each of them into small files.
 _DAY_PARTITIONS = 1_024
 
+_COPIES_PER_SHARE = 2**16
 
-def spread_days(rows: DataFrame, day_column: str) -> DataFrame:
+
+def spread_days(rows: DataFrame, day_column: str, *further_keys: str) -> DataFrame:
     """Arrange rows so that all cores write, and each day becomes one file. For tables whose days are small."""
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, day_column)
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, day_column, *further_keys)
+
+
+def spread_copies(rows: DataFrame, day_column: str) -> DataFrame:
+    """Arrange rows by day, and only then turn each into so many ``copies``. Very many are shared among tasks."""
+    shares = rows.selectExpr("*", f"explode(sequence(0L, copies - 1, {_COPIES_PER_SHARE})) as _first")
+    own_copies = F.expr(f"explode(sequence(1L, least(copies - _first, {_COPIES_PER_SHARE})))")
+    return spread_days(shares, day_column, "_first").withColumn("copies", own_copies).drop("copies", "_first")
 
 
 def rebalance_days(rows: DataFrame, day_column: str, *further_keys: str) -> DataFrame:

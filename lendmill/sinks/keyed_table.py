@@ -42,6 +42,11 @@ class KeyedTable:
         """Whether this very batch has been applied."""
         return batch_id in self._complete("changes") or (self.path / _FOLDED / str(batch_id)).exists()
 
+    def batch_count(self) -> int:
+        """How many batches have been applied."""
+        folded = {int(marker.name) for marker in (self.path / _FOLDED).glob("[0-9]*")}
+        return len(folded | self._complete("changes").keys())
+
     def last_batch(self) -> int:
         """The highest number applied, or -1."""
         return max(self._complete("changes"), default=-1)

@@ -1,6 +1,8 @@
 from __future__ import annotations
 
 import itertools
+import math
+import random
 from datetime import date, datetime, timezone
 from decimal import Decimal
 
@@ -98,3 +100,13 @@ def test_days_through_never_counts_backwards(spark):
 def test_next_month():
     assert time.next_month(date(2024, 12, 31)) == date(2025, 1, 1)
     assert time.next_month(date(2025, 1, 31)) == date(2025, 2, 1)
+
+
+def test_a_steady_sum_is_the_same_in_any_order_and_keeps_what_large_terms_would_swallow(spark):
+    draw = random.Random(1)
+    large = [draw.uniform(1, 10) * 10 ** draw.randint(0, 24) for _ in range(1_000)]
+    terms = [*large, *(-term for term in large), 0.1, 1e-9]
+    orders = [(order, term) for order in range(5) for term in [*draw.sample(terms, len(terms)), None]]
+    rows = spark.createDataFrame([*orders, (5, None)], "order int, term double")
+    sums = values(rows.groupBy("order").agg(amounts.steady_sum("term").alias("sum")), "sum")
+    assert sums == [(None,), *[(math.fsum(terms),)] * 5]
