@@ -17,25 +17,31 @@ LANES_PER_PARTITION = 4
 LEAST_LANE_ROWS = 64
 
 
-def into_lanes(many: DataFrame, few: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """Give both sides a ``_lane`` to join on along with the keys. ``few`` also tells whether its key ``_is_hot``.
+class Lanes:
+    """The lanes of the keys that are hot in ``rows``. Those are read twice for it, so they should be stored.
 
-    ``many`` is read three times, so it should be stored. Its rows are dealt by their content, which a retried task
-    finds the same; equal rows therefore share a lane, and are best counted first.
+    Join on ``_lane`` along with the keys, after one side has been dealt and the other repeated.
     """
-    keys = list(keys)
-    lanes = LANES_PER_PARTITION * int(many.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    lane_rows = max(many.count() // lanes, LEAST_LANE_ROWS)
-    hot = F.broadcast(many.groupBy(*keys).agg(F.expr(f"ceil(count(*) / {lane_rows}) as _lanes")).where("_lanes > 1"))
-    own_lane = F.pmod(F.xxhash64(*many.columns), F.expr("coalesce(_lanes, 1)"))
-    every_lane = "explode(sequence(0L, coalesce(_lanes, 1) - 1)) as _lane"
-    return (
-        many.join(hot, keys, "left").select(*many.columns, own_lane.alias("_lane")),
-        few.join(hot, keys, "left").selectExpr(*few.columns, "_lanes is not null as _is_hot", every_lane),
-    )
+
+    def __init__(self, rows: DataFrame, keys: Sequence[str]) -> None:
+        self.keys = list(keys)
+        lanes = LANES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        lane_rows = max(rows.count() // lanes, LEAST_LANE_ROWS)
+        counted = rows.groupBy(*keys).agg(F.expr(f"ceil(count(*) / {lane_rows}) as _lanes"))
+        self._hot = F.broadcast(counted.where("_lanes > 1"))
+
+    def deal(self, rows: DataFrame) -> DataFrame:
+        """Give each row one ``_lane`` by its content, which a retried task finds the same. Count equal rows first."""
+        lane = F.pmod(F.xxhash64(*rows.columns), F.expr("coalesce(_lanes, 1)"))
+        return rows.join(self._hot, self.keys, "left").select(*rows.columns, lane.alias("_lane"))
+
+    def repeat(self, rows: DataFrame) -> DataFrame:
+        """Repeat each row for every ``_lane`` of its key, and tell whether the key ``_is_hot``."""
+        lanes = "_lanes is not null as _is_hot", "explode(sequence(0L, coalesce(_lanes, 1) - 1)) as _lane"
+        return rows.join(self._hot, self.keys, "left").selectExpr(*rows.columns, *lanes)
 
 
 def salted_join(many: DataFrame, few: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner or left join of ``many`` with a side that has few rows for each key, but any number of keys."""
-    dealt, repeated = into_lanes(many, few, keys)
-    return dealt.join(repeated, [*keys, "_lane"], how).drop("_lane", "_is_hot")
+    lanes = Lanes(many, keys)
+    return lanes.deal(many).join(lanes.repeat(few), [*keys, "_lane"], how).drop("_lane", "_is_hot")

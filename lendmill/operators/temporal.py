@@ -14,15 +14,18 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from lendmill.functions.time import days_through
-from lendmill.operators.relational import union_all
+from lendmill.operators.relational import BROADCAST_ROW_LIMIT, union_all
+from lendmill.operators.skew import Lanes, salted_join
 from lendmill.workspace import materialize
 
-# In an interval join, keys with more intervals than this get a grid. At most MAX_GRIDS grids are broadcast; any
-# further keys are joined just as exactly, only without the shortcut.
+# In an interval join, the axis of a key with more intervals than this is cut into cells.
 BUSY_KEY_INTERVALS = 32
-MAX_GRIDS = 100_000
+
+# The cuts are quantiles of a sample with so many starts for each cell. They only decide how the work is spread.
+SAMPLED_PER_CELL = 32
 
 _END_OF_TIME = "date'9999-12-31'"
+_REACH = f"max(coalesce(next_update_day, {_END_OF_TIME}))"
 
 
 def by_day(keys: Sequence[str]) -> WindowSpec:
@@ -95,51 +98,82 @@ def interval_join(
     """Left-join points to every interval of their key with ``start <= at < end``; a null end is open.
 
     The three are numeric columns. A plain keyed join would test each point against all of its key's intervals, so
-    the axis of a busy key is cut into cells, and the cell joins the key. That also spreads the key over tasks.
+    the axis of a busy key is cut into cells that hold equally many starts, and the cell joins the key. That also
+    spreads the key over tasks. The cuts are broadcast if a count shows them to be few, and else joined by shuffle.
     """
     keys = list(keys)
     intervals = intervals.dropna(subset=[*keys, start]).where(f"{end} is null or {end} > {start}")
-    grids = F.broadcast(
-        intervals.groupBy(*keys)
-        .agg(F.expr("count(*) as _size"), F.expr(f"double(min({start})) as _low"), F.expr(f"max({start}) as _high"))
-        .where(f"_size > {busy_from}")
-        .orderBy(F.desc("_size"), *keys)
-        .limit(MAX_GRIDS)
-        .selectExpr(*keys, "struct(_low as low, _high - _low + 1 as span, ceil(sqrt(_size)) as cells) as _grid")
-    )
-
-    def cell(position: str) -> str:
-        return f"least(greatest(floor(({position} - _grid.low) / _grid.span * _grid.cells), 0), _grid.cells)"
-
-    cells = f"sequence({cell(start)}, if({end} is null, coalesce(_grid.cells, 0), {cell(end)}))"
-    points = points.join(grids, keys, "left").withColumn("_cell", F.expr(cell(at))).drop("_grid")
-    intervals = intervals.join(grids, keys, "left").withColumn("_cell", F.expr(f"explode({cells})")).drop("_grid")
+    grids = materialize(quantile_cuts(intervals, keys, start, busy_from))
+    all_cuts, most_cuts = grids.selectExpr("zeroifnull(sum(size(_cuts)))", "zeroifnull(max(size(_cuts)))").first()
+
+    def with_cells(rows: DataFrame, **positions: str) -> DataFrame:
+        """Count the key's cuts up to each position, by a binary search that stays within generated code."""
+        if all_cuts <= BROADCAST_ROW_LIMIT:
+            rows = rows.join(F.broadcast(grids), keys, "left")
+        else:
+            rows = salted_join(rows, grids, keys, "left")
+        rows = rows.withColumns(dict.fromkeys(positions, F.lit(0)))
+        for step in (1 << bit for bit in reversed(range(most_cuts.bit_length()))):
+            further = f"{{0}} + if(get(_cuts, {{0}} + {step - 1}) <= {{1}}, {step}, 0)"
+            rows = rows.withColumns({cell: F.expr(further.format(cell, one)) for cell, one in positions.items()})
+        return rows.drop("_cuts")
+
+    bounded = with_cells(intervals, _cell=start, _last=f"coalesce({end}, try_element_at(_cuts, -1))")
+    by_cell = materialize(bounded.withColumn("_cell", F.expr("explode(sequence(_cell, _last))")).drop("_last"))
     covers = f"{start} <= {at} and ({end} is null or {at} < {end})"
-    return _left_join(points, materialize(intervals), [*keys, "_cell"], covers).drop("_cell", start, end)
+    return _left_join(with_cells(points, _cell=at), by_cell, [*keys, "_cell"], covers).drop("_cell", start, end)
+
+
+def quantile_cuts(intervals: DataFrame, keys: Sequence[str], start: str, busy_from: int) -> DataFrame:
+    """For each busy key, the ascending ``_cuts`` that leave about the square root of its intervals in each cell."""
+    sizes = intervals.groupBy(*keys).agg(F.expr("count(*) as _size")).where(f"_size > {busy_from}")
+    ticket = f"shiftrightunsigned(xxhash64({start}), 11) / {2**53}"
+    per_cell = "greatest(size(_starts) div ceil(sqrt(_size)), 1)"
+    return (
+        intervals.join(sizes, list(keys))
+        .where(f"{ticket} * sqrt(_size) < {SAMPLED_PER_CELL}")
+        .groupBy(*keys, "_size")
+        .agg(F.expr(f"sort_array(collect_set({start})) as _starts"))
+        .selectExpr(*keys, f"filter(_starts, (cut, place) -> place % {per_cell} = 0) as _cuts")
+    )
 
 
-def overlay(intervals: DataFrame, feed: DataFrame, keys: Sequence[str]) -> DataFrame:
+def overlay(intervals: DataFrame, feed: DataFrame, keys: Sequence[str], lanes: Lanes | None = None) -> DataFrame:
     """Left-join two tables of intervals day by day, without expanding either into days.
 
     Intervals are cut wherever the feed changes. On any day, an interval has one piece for each feed row that covers
-    the day, with that row's columns, or a single piece with nulls if there is none. Feed rows may overlap.
+    the day, with that row's columns, or a single piece with nulls if there is none. Feed rows may overlap. Give the
+    feed's ``lanes`` if a key can have any number of them; no task then sees more of a key than its days and one lane.
     """
-    pieces = _with_gaps(non_empty(feed.dropna(subset=[*keys, "day"])), keys)
+    feed = non_empty(feed.dropna(subset=[*keys, "day"]))
+    if lanes is None:
+        return intersect(intervals, _with_gaps(feed, keys), keys)
+    longest = feed.groupBy(*keys, "day").agg(F.expr(f"{_REACH} as next_update_day"), F.expr("true as _covered"))
+    gaps = _with_gaps(longest, keys).where("_covered is null").drop("_covered")
+    return intersect(intervals, union_all([feed, gaps]), keys, lanes)
+
+
+def intersect(intervals: DataFrame, timeline: DataFrame, keys: Sequence[str], lanes: Lanes | None = None) -> DataFrame:
+    """An ``overlay`` with a feed that leaves no gap in any key that it has. Its first ``day`` is null, for open."""
+    pieces = timeline.withColumnsRenamed({"day": "_from", "next_update_day": "_until"})
     meet = "coalesce(_from < next_update_day, true) and coalesce(day < _until, true)"
+    if lanes is None:
+        joined = _left_join(intervals, pieces, keys, meet)
+    else:
+        dealt = lanes.deal(pieces).withColumn("_met", F.lit(True))
+        joined = _left_join(lanes.repeat(intervals), dealt, [*keys, "_lane"], meet).where("_met or not _is_hot")
     cut = {"day": F.expr("greatest(day, _from)"), "next_update_day": F.expr("least(next_update_day, _until)")}
-    joined = _left_join(intervals, pieces, keys, meet).withColumns(cut)
-    return joined.selectExpr("*", "_payload.*").drop("_from", "_until", "_payload")
+    return joined.withColumns(cut).drop("_from", "_until", "_lane", "_is_hot", "_met")
 
 
 def _with_gaps(feed: DataFrame, keys: Sequence[str]) -> DataFrame:
     """A feed's rows, plus a blank row for each stretch of time that none of the key's rows covers."""
     payload = ", ".join(column for column in feed.columns if column not in {*keys, "day", "next_update_day"})
-    reach = F.expr(f"max(coalesce(next_update_day, {_END_OF_TIME}))")
     window = by_day(keys)
     marked = feed.withColumns(
         {
-            "_reach_before": reach.over(window.rowsBetween(Window.unboundedPreceding, -1)),
-            "_reach": reach.over(window.rowsBetween(Window.unboundedPreceding, 0)),
+            "_reach_before": F.expr(_REACH).over(window.rowsBetween(Window.unboundedPreceding, -1)),
+            "_reach": F.expr(_REACH).over(window.rowsBetween(Window.unboundedPreceding, 0)),
             "_next_start": F.lead("day").over(window),
         }
     )
@@ -149,9 +183,9 @@ def _with_gaps(feed: DataFrame, keys: Sequence[str]) -> DataFrame:
             true, day, next_update_day, struct({payload}),
             _reach_before is null or _reach_before < day, _reach_before, day, null,
             _next_start is null and _reach < {_END_OF_TIME}, _reach, null, null
-        ) as (_exists, _from, _until, _payload)
+        ) as (_exists, day, next_update_day, _payload)
     """
-    return marked.selectExpr(*keys, pieces).where("_exists").drop("_exists")
+    return marked.selectExpr(*keys, pieces).where("_exists").select(*keys, "day", "next_update_day", "_payload.*")
 
 
 def _left_join(left: DataFrame, right: DataFrame, keys: Sequence[str], condition: str) -> DataFrame:

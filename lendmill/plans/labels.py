@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from lendmill.functions.time import utc_day
 from lendmill.operators.relational import union_all
-from lendmill.operators.temporal import asof_join, coverage, non_empty, runs, validity_intervals
+from lendmill.operators.skew import Lanes
+from lendmill.operators.temporal import asof_join, by_day, coverage, non_empty, runs, validity_intervals
 from lendmill.settings import DEFAULTS, Settings
 from lendmill.sources.tables import SourceFolder, read_source
 
@@ -44,6 +45,65 @@ def emode_intervals(account_intervals: DataFrame, home_chain: str) -> DataFrame:
     )
 
 
+def sweep_labels(account_events: DataFrame, stakes: DataFrame, emode: DataFrame) -> DataFrame:
+    """Cut all of each account's time at the days on which any label starts or ends. The first ``day`` is null.
+
+    Each piece has the account's ``prime_user``, and how many ``multisig_rows``, ``vault_rows`` and ``emode_rows`` cover
+    it. The ends of intervals are summed by day first, so the sweep is as long as the calendar at most.
+    """
+
+    def ends(intervals: DataFrame, count: str) -> DataFrame:
+        steps = f"stack(3, null, 0, day, 1, next_update_day, if(next_update_day is null, 0, -1)) as (day, {count})"
+        return non_empty(intervals).selectExpr(*ACCOUNT, steps)
+
+    counts, so_far = ["multisig_rows", "vault_rows", "emode_rows"], by_day(ACCOUNT)
+    changes = [
+        end_of_day_membership(account_events),
+        account_events.selectExpr(*ACCOUNT, "int(evt_name = 'multisig') as multisig_rows"),
+        ends(stakes, "vault_rows"),
+        ends(emode, "emode_rows"),
+    ]
+    daily = union_all(changes).dropna(subset=ACCOUNT).groupBy(*ACCOUNT, "day")
+    return daily.agg(F.max("prime_user").alias("prime_user"), *(F.sum(name).alias(name) for name in counts)).select(
+        *ACCOUNT,
+        "day",
+        F.lead("day").over(so_far).alias("next_update_day"),
+        F.last("prime_user", ignorenulls=True).over(so_far).alias("prime_user"),
+        *(F.zeroifnull(F.sum(name).over(so_far)).alias(name) for name in counts),
+    )
+
+
+def label_spells(account_events: DataFrame, stakes: DataFrame, emode: DataFrame, lanes: Lanes) -> DataFrame:
+    """All labels of an account at all times, with a row for each e-mode group that it is in, or for none.
+
+    A row stands for so many ``label_copies`` as there are combinations of feed rows that say the same. ``lanes`` are
+    those of the e-mode feed, the only one that can tell any number of different things about an account.
+    """
+    group = [*ACCOUNT, "emode_flag", "pool_id"]
+    in_group = validity_intervals(coverage(emode, group), group).where("covering_rows > 0")
+    groups = lanes.deal(in_group).select(F.struct("*").alias("emode"))
+    covers = """
+        chain = emode.chain and user_address = emode.user_address and _lane = emode._lane
+        and emode.day <= day and coalesce(day < emode.next_update_day, true)
+    """
+    return (
+        lanes.repeat(sweep_labels(account_events, stakes, emode))
+        .join(groups, F.expr(covers), "left")
+        .where("emode is not null or emode_rows = 0 and _lane = 0")
+        .selectExpr(
+            *ACCOUNT,
+            "day",
+            "next_update_day",
+            "prime_user",
+            "int(vault_rows > 0) as vault_staker",
+            "int(multisig_rows > 0) as safe_multisig",
+            "emode.emode_flag as emode_user",
+            "emode.pool_id as emode_group",
+            "greatest(vault_rows, 1) * greatest(multisig_rows, 1) * coalesce(emode.covering_rows, 1) as label_copies",
+        )
+    )
+
+
 def label_timeline(account_events: DataFrame, account_intervals: DataFrame, settings: Settings) -> DataFrame:
     """Each account's maximal runs of days with the same ``prime_user``, ``vault_staker`` and ``emode_group``.
 

@@ -11,7 +11,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendmill.functions.amounts import round_usd
+from lendmill.functions.amounts import round_usd, steady_sum
 from lendmill.operators.temporal import by_day, cut_into_weeks, overlay, validity_intervals, week_number
 from lendmill.sinks.day_table import rebalance_days
 from lendmill.sources.logs import LENDING_ACTIONS, debt_reports
@@ -45,22 +45,38 @@ _UNPRICED_DAY = "double(null) as exchange_rate, double(null) as price, double(nu
 _UNPRICED_WEEK = f"array({', '.join(f'struct({weekday} as weekday, {_UNPRICED_DAY})' for weekday in range(7))})"
 
 
-def daily_action_pivot(ledger: DataFrame) -> DataFrame:
-    """Per user, market and active day: distinct lending transactions, a sum for each action, and their nets."""
-    summed = {
-        **{f"daily_{action}": (action, "amount_token") for action in LENDING_ACTIONS},
-        "transfer_in": ("transfer in", "amount_vtoken"),
-        "transfer_out": ("transfer out", "amount_vtoken"),
-    }
-    sums = [
-        F.expr(f"zeroifnull(sum(if(action = '{action}', {amount}, null))) as {name}")
-        for name, (action, amount) in summed.items()
-    ]
-    transactions = F.expr(f"count(distinct if(action in {LENDING_ACTIONS}, tx_hash, null)) as num_txs")
+def ledger_facts(ledger: DataFrame) -> DataFrame:
+    """All that positions need of the ledger, from one pass over it. Each row of a holding tells one of three things.
+
+    It has the ``amount`` of an ``action`` on a ``day``, or a distinct ``lending_tx`` of that day, or the first day in a
+    named ``market``. An action on an unpriced day names no market. The amounts do not depend on the order of the rows.
+    """
+    is_lending = f"action in {LENDING_ACTIONS}"
+    named = "struct(chain as blockchain, vtoken, underlying_token, underlying_token_address, pool)"
+    actions = ledger.where("user is not null").selectExpr(
+        *HOLDING,
+        "action",
+        "evt_block_date",
+        "evt_block_date as day",
+        f"if({is_lending}, amount_token, amount_vtoken) as amount",
+        f"if({is_lending}, tx_hash, null) as lending_tx",
+        f"if(vtoken is not null and pool is not null, {named}, null) as market",
+    )
+    facts = [[*HOLDING, "evt_block_date", "action"], [*HOLDING, "evt_block_date", "lending_tx"], [*HOLDING, "market"]]
+    grouped = actions.groupingSets(facts, *HOLDING, "evt_block_date", "action", "lending_tx", "market")
+    return grouped.agg(F.expr("min(day) as day"), steady_sum("amount").alias("amount"))
+
+
+def daily_action_pivot(facts: DataFrame) -> DataFrame:
+    """Per user, market and active day: distinct lending transactions, a sum for each action, and their nets.
+
+    The first day in a named ``market`` stays a further row, in which all of these are 0.
+    """
+    summed = {**dict(zip(DAILY_SUMS, LENDING_ACTIONS)), "transfer_in": "transfer in", "transfer_out": "transfer out"}
+    sums = [f"zeroifnull(max(if(action = '{action}', amount, null))) as {name}" for name, action in summed.items()]
     return (
-        ledger.where("user is not null")
-        .groupBy(*HOLDING, F.col("evt_block_date").alias("day"))
-        .agg(transactions, *sums)
+        facts.groupBy(*HOLDING, "day", "market")
+        .agg(F.expr("count(lending_tx) as num_txs"), *map(F.expr, sums))
         .selectExpr(
             "*",
             "daily_supply - daily_redeem as net_daily_supply",
@@ -79,7 +95,7 @@ def running_position_totals(flows: DataFrame) -> DataFrame:
 
 def position_flows(ledger: DataFrame) -> DataFrame:
     """The history of each user's flows and totals in each market."""
-    return running_position_totals(daily_action_pivot(ledger))
+    return running_position_totals(daily_action_pivot(ledger_facts(ledger).where("market is null")).drop("market"))
 
 
 def end_of_day_debt(lending_events: DataFrame) -> DataFrame:
@@ -90,21 +106,16 @@ def end_of_day_debt(lending_events: DataFrame) -> DataFrame:
     return validity_intervals(reports.groupBy(*loan, "day").agg(last_debt), loan)
 
 
-def position_starts(ledger: DataFrame) -> DataFrame:
-    """The ``first_day`` of each user in each named market. An action on an unpriced day names no market."""
-    return (
-        ledger.dropna(subset=["user", "vtoken", "pool"])
-        .withColumnRenamed("chain", "blockchain")
-        .groupBy("user", *POSITION_ATTRIBUTES)
-        .agg(F.expr("min(evt_block_date) as first_day"))
-    )
-
-
 def position_spells(ledger: DataFrame, lending_events: DataFrame) -> DataFrame:
-    """Each position's spells from its first day on, with its totals, its debt, and the flows of ``flow_day``."""
-    flows = validity_intervals(position_flows(ledger), HOLDING).withColumn("flow_day", F.col("day"))
-    spells = flows.join(position_starts(ledger), HOLDING).where("day >= first_day").drop("first_day")
-    return overlay(spells, end_of_day_debt(lending_events).drop("chain"), HOLDING)
+    """Each position's spells from its first day on, with its totals, its debt, and the flows of ``flow_day``.
+
+    The days are partitioned by user and market once. Positions, totals and debts are all found in that arrangement.
+    """
+    days = daily_action_pivot(ledger_facts(ledger))
+    flows = days.withColumn("entered", F.collect_list("market").over(by_day(HOLDING))).where("market is null")
+    spells = validity_intervals(running_position_totals(flows), HOLDING)
+    positions = spells.selectExpr("*", "day as flow_day", "inline(entered)").drop("market", "entered")
+    return overlay(positions, end_of_day_debt(lending_events).drop("chain"), HOLDING)
 
 
 def market_weeks(info: DataFrame) -> DataFrame:

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendmill.operators.relational import partition_evenly
-from lendmill.operators.temporal import non_empty, overlay, validity_intervals
+from lendmill.operators.skew import Lanes
+from lendmill.operators.temporal import intersect, non_empty, overlay
 from lendmill.plans import labels
 from lendmill.plans.period import Period
 from lendmill.plans.positions import (
@@ -83,34 +84,23 @@ def open_spells(spells: DataFrame, since: date | None) -> DataFrame:
     return non_empty(spells.withColumns(bounds))
 
 
-def _counted(feed: DataFrame, copies: str) -> DataFrame:
-    """A feed's distinct rows with their number of ``copies``, so that repeats do not multiply from join to join."""
-    return feed.groupBy(*feed.columns).agg(F.expr(f"count(*) as {copies}"))
-
-
 def fees_in_force(spells: DataFrame, fees_paid: DataFrame) -> DataFrame:
-    """Cut spells by the fee feed's intervals and attach its figures; ``fee_day`` is when they were paid."""
+    """Cut spells by the fee feed's distinct intervals and attach its figures; ``fee_day`` is when they were paid."""
     feed = fees_paid.withColumnsRenamed({"borrower": "user", "contract_address": "vtoken_address", "block_date": "day"})
-    return overlay(spells, _counted(feed, "fee_copies").withColumn("fee_day", F.col("day")), HOLDING)
+    distinct = feed.groupBy(*feed.columns).agg(F.expr("count(*) as fee_copies"))
+    return overlay(spells, distinct.withColumn("fee_day", F.col("day")), HOLDING, Lanes(feed, HOLDING))
 
 
 def account_labels(
     spells: DataFrame, account_events: DataFrame, account_intervals: DataFrame, home_chain: str
 ) -> DataFrame:
-    """Cut spells wherever the user's labels change, and attach them."""
-    interval = [*labels.ACCOUNT, "day", "next_update_day"]
-    members = validity_intervals(labels.end_of_day_membership(account_events), labels.ACCOUNT)
+    """Cut spells wherever the user's labels change, and attach them. One join does for all four feeds."""
     stakes = labels.vault_intervals(account_intervals).where("staked_amount > 0")
-    stakers = stakes.selectExpr(*interval, "1 as vault_staker")
     emode = labels.emode_intervals(account_intervals, home_chain)
-    groups = emode.selectExpr(*interval, "emode_flag as emode_user", "pool_id as emode_group")
-    multisigs = labels.multisig_wallets(account_events).selectExpr("*", "1 as safe_multisig")
+    lanes = Lanes(emode, labels.ACCOUNT)
     return (
         spells.withColumnsRenamed({"blockchain": "chain", "user": "user_address"})
-        .transform(overlay, members, labels.ACCOUNT)
-        .transform(overlay, _counted(stakers, "vault_copies"), labels.ACCOUNT)
-        .transform(overlay, _counted(groups, "emode_copies"), labels.ACCOUNT)
-        .join(_counted(multisigs, "multisig_copies"), labels.ACCOUNT, "left")
+        .transform(intersect, labels.label_spells(account_events, stakes, emode, lanes), labels.ACCOUNT, lanes)
         .fillna(0, LABELS)
         .withColumnsRenamed({"chain": "blockchain", "user_address": "user"})
     )
@@ -139,12 +129,11 @@ def labelled_spells(spells: DataFrame, sources: Sources, settings: Settings, sin
 
     Feeds are trusted as they are: overlapping intervals each give a spell, and equal rows count as its ``repeats``.
     """
-    repeats = " * ".join(f"coalesce({feed}_copies, 1)" for feed in ("fee", "vault", "emode", "multisig"))
     return (
         open_spells(spells, since)
-        .transform(fees_in_force, sources["fees_paid"])
         .transform(account_labels, sources["account_events"], sources["account_intervals"], settings.home_chain)
-        .withColumn("repeats", F.expr(repeats))
+        .transform(fees_in_force, sources["fees_paid"])
+        .withColumn("repeats", F.expr("coalesce(label_copies, 1) * coalesce(fee_copies, 1)"))
     )
 
 

@@ -1,24 +1,27 @@
 from __future__ import annotations
 
 import inspect
+import random
 from dataclasses import replace
 from unittest.mock import Mock
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from lendmill.catalog import BATCH_JOBS
 from lendmill.plans import user_stats
 from lendmill.plans.backfill import BackfillError, backfill, refresh
 from lendmill.plans.jobs import publish_named_tables
 from lendmill.plans.monthly_backfill import backfill_ledger_by_month, finished_months, ledger_progress
-from lendmill.plans.repair import repair
+from lendmill.plans.repair import repair, repair_table
 from lendmill.plans.tables import (
     LEDGER,
     MARKET_INFO,
     MARKET_STATS,
     TABLES,
     USER_STATS,
+    Build,
     NamedWarehouse,
     PublishedTable,
     Warehouse,
@@ -91,6 +94,22 @@ def test_a_repair_rewrites_exactly_the_stale_days(spark, source_dir, tmp_path):
     assert repair(sources, warehouse, SETTINGS).where("rewritten").isEmpty()
 
 
+def test_the_order_of_a_routers_ledger_rows_makes_no_day_stale(spark, source_dir, tmp_path):
+    story, draw = rows.three_day_story(), random.Random(2)
+    for number in range(1_000):
+        time, amount = at(1 + number % 3), draw.uniform(1e8, 1e9)
+        hops = [(rows.MARKET, "0xrouter"), ("0xrouter", f"0xuser{number % 50}")]
+        story["token_transfers"] += [rows.transfer(*hop, time, amount) for hop in hops]
+    sources, warehouse = SourceFolder(spark, source_dir(**story)), Warehouse(spark, tmp_path / "warehouse")
+    backfill(sources, warehouse, SETTINGS, tables=[USER_STATS])
+
+    reordered = warehouse.read(LEDGER).repartition(3, "tx_hash").sortWithinPartitions(F.xxhash64("tx_hash"))
+    warehouse.tables[LEDGER].replace_days(reordered)
+
+    report = repair_table(USER_STATS, Build(sources, warehouse.read, SETTINGS), warehouse.tables[USER_STATS])
+    assert values(report, "rewritten") == [(False,)] * 3
+
+
 def test_named_tables_are_public_and_reports_read_them_without_rebuilding(spark, source_dir, tmp_path, monkeypatch):
     story = rows.three_day_story()
     story["markets"].append(rows.market("0xunpriced", underlying_token_address="0xunknown"))

@@ -6,15 +6,16 @@ import re
 from datetime import date
 
 import pytest
-from pyspark.sql import functions as F
 
 from lendmill.operators.relational import broadcast_if_small, possibly_among, union_all
 from lendmill.plans.period import Period
+from lendmill.plans.positions import position_spells
 from lendmill.plans.tables import LEDGER, MARKET_INFO, TABLES, USER_STATS, Build, ReportInputs, Warehouse
+from lendmill.plans.user_stats import labelled_spells
 from lendmill.settings import DEFAULTS
 from lendmill.sources.logs import lending_logs, receipt_transfer_logs
-from tests.compare import data_files, values
-from tests.rows import account_event, at, emode, stake, three_day_story
+from tests.compare import data_files, rows_by_task
+from tests.rows import account_event, at, emode, fee, stake, three_day_story
 
 pytestmark = pytest.mark.usefixtures("as_on_a_cluster")
 
@@ -24,17 +25,6 @@ def tables(spark, data_root) -> ReportInputs:
     return ReportInputs(spark, str(data_root / "sf0.001"), DEFAULTS)
 
 
-@pytest.fixture
-def plan(capsys, spark_options):
-    spark_options({"spark.sql.maxMetadataStringLength": "5000"})
-
-    def explained(rows) -> str:
-        rows.explain()
-        return capsys.readouterr().out
-
-    return explained
-
-
 @pytest.mark.parametrize("name", TABLES)
 def test_no_table_pairs_all_rows_calls_python_or_funnels_into_one_task(tables, plan, name):
     assert not re.findall("CartesianProduct|NestedLoop|Python|SinglePartition", plan(tables.rows(name)))
@@ -70,11 +60,29 @@ def test_a_flood_of_repeats_is_spread_before_it_is_written_out(spark, source_dir
         "account_intervals": [stake("0xann", 1, None), emode("0xann", 1, None)] * 41,
     }
     stats = ReportInputs(spark, source_dir(**three_day_story(), **feeds), DEFAULTS).rows(USER_STATS)
-    by_task = [count for (count,) in values(stats.groupBy(F.spark_partition_id()).count(), "count")]
+    by_task = rows_by_task(stats)
     assert sum(by_task) == 3 * 41**3 + 1
     assert max(by_task) < sum(by_task) / 3
 
 
+def test_the_position_table_scans_the_ledger_once(tables, plan):
+    ledger_folder = tables.computed(LEDGER).inputFiles()[0].split("/")[-2]
+    assert plan(tables.rows(USER_STATS)).count(ledger_folder) == 1
+
+
+@pytest.mark.parametrize("feed", ["fees_paid", "account_intervals"])
+def test_one_users_distinct_overlapping_intervals_are_spread_over_tasks(spark, source_dir, feed):
+    feeds = {
+        "fees_paid": [fee("0xann", 1, None, interest_paid=float(number)) for number in range(5_000)],
+        "account_intervals": [emode("0xann", 1, None, group=number) for number in range(5_000)],
+    }
+    story = ReportInputs(spark, source_dir(**three_day_story(), **{feed: feeds[feed]}), DEFAULTS)
+    spells = position_spells(story.computed(LEDGER), story.sources["lending_events"])
+    by_task = rows_by_task(labelled_spells(spells, story.sources, DEFAULTS))
+    assert sum(by_task) == 3 * 5_000 + 1
+    assert max(by_task) < sum(by_task) / 2
+
+
 def test_transfers_of_other_tokens_are_left_behind_before_the_shuffle(tables, plan):
     logs = receipt_transfer_logs(tables.sources["token_transfers"], tables.sources["markets"])
     scanning_stage = plan(logs).partition("FileScan")[0].rpartition("Exchange")[2]

@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+import bisect
 import itertools
 from collections import Counter
 
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from lendmill.operators import temporal
-from tests.compare import values
+from lendmill.operators.skew import Lanes
+from tests.compare import assert_same_rows, values
 from tests.rows import day
 
 pytestmark = pytest.mark.usefixtures("as_on_a_cluster")
@@ -70,9 +73,28 @@ def test_interval_join_gives_every_covering_interval(spark, busy_from, intervals
     assert Counter(values(joined, "key", "block", "value")) == Counter(expected)
 
 
+def test_clustered_intervals_are_cut_into_even_cells(spark):
+    starts = spark.range(10_000).selectExpr("'a' as key", "if(id < 9900, id, id * 1000000000) as opens")
+    ((cuts,),) = temporal.quantile_cuts(starts, ["key"], "opens", busy_from=32).drop("key").collect()
+    cells = Counter(bisect.bisect(cuts, opens) for (opens,) in values(starts, "opens"))
+    assert 90 <= len(cells) <= 110 and max(cells.values()) <= 170
+
+
+def test_interval_join_gives_the_same_rows_where_the_cuts_are_too_many_to_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(temporal, "BROADCAST_ROW_LIMIT", 10)
+    points = spark.range(20_000).selectExpr("if(id % 2 = 0, 0, id % 60) as key", "id as block")
+    intervals = spark.range(4_000).selectExpr("id % 50 as key", "id * 5 as opens", "id * 5 + 400 as closes", "id")
+    joined = temporal.interval_join(points, intervals, ["key"], "block", "opens", "closes")
+    covers = F.expr("key = own_key and opens <= block and block < closes")
+    plain = points.join(intervals.withColumnRenamed("key", "own_key"), covers, "left")
+    assert_same_rows(joined, plain.select(*joined.columns))
+
+
+@pytest.mark.parametrize("hot_key", [None, "a"])
 @given(spells=INTERVALS, feed=INTERVALS)
-def test_overlay_equals_a_left_join_of_days(spark, spells, feed):
-    pieces = temporal.overlay(interval_frame(spark, spells, "own"), interval_frame(spark, feed), ["key"])
+def test_overlay_equals_a_left_join_of_days(spark, hot_key, spells, feed):
+    lanes = hot_key and Lanes(spark.range(300).select(F.lit(hot_key).alias("key")), ["key"])
+    pieces = temporal.overlay(interval_frame(spark, spells, "own"), interval_frame(spark, feed), ["key"], lanes)
     days = temporal.date_spine(temporal.cut_into_weeks(pieces, HORIZON), HORIZON)
     expected = [
         (key, today, own, value)
