@@ -121,24 +121,32 @@ def earliest_arrivals(edges: DataFrame) -> DataFrame:
     """The earliest time, ``reached_at``, at which a trail ends at each ``node``.
 
     A trail starts with an edge marked ``usable`` and goes on along edges whose numeric ``time`` never falls. A *way*
-    to a node can be taken if its ``src`` is reached by the time it ``leaves``. Besides its edges each node has one
-    ``shortcut``, which takes in that of its source in every iteration and so doubles in length along a chain.
+    to a node is taken if its ``src`` is reached by the time it ``leaves``, and given up once nothing can arrive there
+    by then. Either way it is not looked at again. A node's earliest way that is still open is also its ``shortcut``,
+    which takes in that of its source in every iteration and so doubles in length along a chain.
     """
     ways = edges.selectExpr("graph", "dst as node", "struct(time as arrives, time as leaves, src) as way", "usable")
-    at_first = F.expr("min(if(usable, way.arrives, null)) as reached_at"), F.expr("min(way) as shortcut")
-    known, improved = materialize(ways.groupBy(*NODE).agg(*at_first)), True
-    longer = "if(earlier.arrives <= way.leaves, struct(way.arrives, earlier.leaves, earlier.src), way)"
+    at_first = "min(if(usable, way.arrives, null)) as reached_at", "min(if(usable, null, way)) as shortcut"
+    known, improved = materialize(ways.groupBy(*NODE).agg(*map(F.expr, at_first))), True
+    judged = ways.selectExpr(*NODE, "way", "not usable as is_open", "false as is_shortcut")
     while improved:
-        shortcuts = known.selectExpr(*NODE, "shortcut as way", "reached_at as before", "true as is_shortcut")
-        sources = known.selectExpr("graph", "node as src", "reached_at as src_reached_at", "shortcut as earlier")
+        open_ways = judged.where("is_open and not is_shortcut").select(*NODE, "way", "is_shortcut")
+        shortcuts = known.where("shortcut is not null").selectExpr(*NODE, "shortcut", "true")
+        sources = known.selectExpr("graph", "node as src", "reached_at", "shortcut as earlier")
+        asked = open_ways.union(shortcuts).withColumn("src", F.col("way.src")).join(sources, ["graph", "src"])
+        answers = asked.where("least(reached_at, earlier.arrives) <= way.leaves").selectExpr(
+            *NODE,
+            "if(is_shortcut, struct(way.arrives, earlier.leaves, earlier.src), way) as way",
+            "(reached_at <= way.leaves) is not true as is_open",
+            "is_shortcut",
+        )
+        judged = materialize(answers, replaces=judged)
         merged = (
-            union_all([ways.where("not usable"), shortcuts])
-            .withColumn("src", F.col("way.src"))
-            .join(sources, ["graph", "src"], "left")
+            union_all([judged, known.where("reached_at is not null").selectExpr(*NODE, "reached_at as before")])
             .groupBy(*NODE)
             .agg(
-                F.expr("min(least(before, if(src_reached_at <= way.leaves, way.arrives, null))) as reached_at"),
-                F.expr(f"min(if(is_shortcut, {longer}, null)) as shortcut"),
+                F.expr("min(least(before, if(is_open, null, way.arrives))) as reached_at"),
+                F.expr("min(if(is_open, struct(way.arrives, not is_shortcut, way), null)).way as shortcut"),
                 F.expr("min(before) as before"),
             )
         )

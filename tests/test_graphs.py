@@ -94,6 +94,15 @@ def test_a_long_trail_takes_few_iterations(spark, monkeypatch):
     assert iterations.call_count <= 11
 
 
+def test_older_and_later_transfers_into_each_wallet_do_not_slow_a_long_trail(spark, monkeypatch):
+    iterations = Mock(wraps=graph.materialize_and_test)
+    monkeypatch.setattr(graph, "materialize_and_test", iterations)
+    into_each = "stack(3, id, 10 + id, 1000 + id, 1L, 2000 + id, 11 + id) as (src, time)"
+    edges = spark.range(500).selectExpr("0 graph", "id + 1 dst", into_each).selectExpr("*", "src = 0 as usable")
+    assert values(graph.earliest_arrivals(edges), "node", "reached_at") == [(hop + 1, 10 + hop) for hop in range(500)]
+    assert iterations.call_count <= 12
+
+
 def test_funding_follows_only_trails_that_run_forward_in_time(spark, peers):
     draw = random.Random(3)
     steps = [(*step, at(draw.randint(1, 8))) for step in random_steps(3, 40, 110)]
