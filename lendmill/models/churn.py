@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,7 +33,7 @@ FEATURES = {
 }
 
 
-def describe_accounts(lending_events: DataFrame, cutoff: date) -> DataFrame:
+def describe_accounts(lending_events: DataFrame, cutoff: date, label_days: Sequence[int] | None = None) -> DataFrame:
     """The features of the accounts recently active at each vantage day, and the ``label`` of then staying away."""
     daily = (
         normalize_actions(lending_events)
@@ -41,7 +42,7 @@ def describe_accounts(lending_events: DataFrame, cutoff: date) -> DataFrame:
         .agg(F.expr("count(*) as events"))
     )
     return (
-        from_each_vantage(daily, vantage_days(lending_events, cutoff))
+        from_each_vantage(daily, vantage_days(lending_events, cutoff, label_days))
         .groupBy("account", "vantage")
         .agg(
             *(F.expr(f"{aggregate} as {name}") for name, aggregate in FEATURES.items()),
@@ -57,12 +58,14 @@ def churn_model(
     target_dir: str | None = None,
     settings: Settings = DEFAULTS,
     cutoff: date | None = None,
+    label_days: Sequence[int] | None = None,
 ) -> DataFrame:
     """Give each recently active account its probability of staying away for 30 days, beside what then happened.
 
     The model is saved to ``target_dir``. By default the 30 days from ``cutoff`` are the last through the run date.
+    It learns from all accounts as they stood ``label_days`` before the cutoff; see ``vantage_days``.
     """
     cutoff = cutoff or last_full_horizon(settings.run_date)
-    accounts = describe_accounts(read_source(spark, source_dir, "lending_events"), cutoff)
+    accounts = describe_accounts(read_source(spark, source_dir, "lending_events"), cutoff, label_days)
     scored = train_and_score(accounts, list(FEATURES), cutoff, target_dir or new_folder(spark, "churn"))
     return scored.selectExpr("account", "idle_days", "label as churned", "probability as churn_probability")

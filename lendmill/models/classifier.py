@@ -27,11 +27,16 @@ def last_full_horizon(run_date: date, days: int = HORIZON_DAYS) -> date:
     return run_date - timedelta(days=days - 1)
 
 
-def vantage_days(lending_events: DataFrame, cutoff: date) -> list[date]:
-    """The cutoff, and the days 30, 45, 60, 90, 120, 180 and so on before it, back to the first event.
+def vantage_days(lending_events: DataFrame, cutoff: date, label_days: Sequence[int] | None = None) -> list[date]:
+    """The cutoff, and the days that lie ``label_days`` before it, each by a whole horizon at least.
 
-    Widening gaps let recent behaviour count most, and keep the work in step with a history of any length.
+    By default these are 30, 45, 60, 90, 120, 180 and so on, back to the first event. Widening gaps let recent
+    behaviour count most, and keep the work in step with a history of any length.
     """
+    if label_days is not None:
+        if any(offset < HORIZON_DAYS for offset in label_days):
+            raise ValueError(f"Labels from under {HORIZON_DAYS} days before the cutoff are not yet known at it")
+        return [cutoff - timedelta(days=offset) for offset in sorted({0, *label_days})]
     first_day = lending_events.agg(F.min(utc_day("evt_block_time"))).first()[0] or cutoff
     days, offset, next_offset = [cutoff], HORIZON_DAYS, HORIZON_DAYS * 3 // 2
     while offset < (cutoff - first_day).days:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,9 +32,11 @@ FEATURES = [
 ]
 
 
-def describe_borrowers(lending_events: DataFrame, liquidations: DataFrame, cutoff: date) -> DataFrame:
+def describe_borrowers(
+    lending_events: DataFrame, liquidations: DataFrame, cutoff: date, label_days: Sequence[int] | None = None
+) -> DataFrame:
     """The features of everyone who had borrowed by each vantage day, and the ``label`` of being liquidated next."""
-    borrower, vantages = ["chain", "account", "vantage"], vantage_days(lending_events, cutoff)
+    borrower, vantages = ["chain", "account", "vantage"], vantage_days(lending_events, cutoff, label_days)
     daily = (
         normalize_actions(lending_events)
         .where("account is not null")
@@ -81,13 +84,15 @@ def liquidation_risk_model(
     target_dir: str | None = None,
     settings: Settings = DEFAULTS,
     cutoff: date | None = None,
+    label_days: Sequence[int] | None = None,
 ) -> DataFrame:
     """Give each borrower the ``risk`` of a liquidation in the 30 days from ``cutoff``, beside what then happened.
 
     The model is saved to ``target_dir``. By default the 30 days are the last ones through the run date.
+    It learns from all accounts as they stood ``label_days`` before the cutoff; see ``vantage_days``.
     """
     sources = SourceFolder(spark, source_dir)
     cutoff = cutoff or last_full_horizon(settings.run_date)
-    borrowers = describe_borrowers(sources["lending_events"], sources["liquidations"], cutoff)
+    borrowers = describe_borrowers(sources["lending_events"], sources["liquidations"], cutoff, label_days)
     scored = train_and_score(borrowers, FEATURES, cutoff, target_dir or new_folder(spark, "liquidation-risk"))
     return scored.selectExpr("chain", "account as borrower", "label as liquidated", "probability as risk")

@@ -69,6 +69,9 @@ def test_churn_covers_the_30_days_on_either_side_of_the_cutoff(spark, source_dir
 
 def test_training_days_reach_back_through_a_long_history(spark):
     first_event = spark.createDataFrame([(at(-700),)], "evt_block_time timestamp")
+    assert vantage_days(first_event, APRIL, [31, 30]) == [APRIL - timedelta(days) for days in (0, 30, 31)]
+    with pytest.raises(ValueError, match="not yet known"):
+        vantage_days(first_event, APRIL, [29])
     offsets = [(APRIL - vantage).days for vantage in vantage_days(first_event, APRIL)]
     assert offsets == [0, 30, 45, 60, 90, 120, 180, 240, 360, 480, 720]
 
