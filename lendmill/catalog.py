@@ -19,8 +19,10 @@ from lendmill.models import anomalies, churn, forecast, liquidation_risk, rate_c
 from lendmill.plans import jobs, labels, ledger, market_stats, parameters, positions, prices
 from lendmill.reports import (
     accounts,
+    attribution,
     audience,
     holders,
+    interest,
     liquidations,
     lots,
     markets,
@@ -101,6 +103,8 @@ BATCH_JOBS = _by_name(
     accounts.emode_group_volume,
     accounts.borrower_fee_ranking,
     statements.supplier_interest_statement,
+    interest.interest_paid_from_logs,
+    attribution.supply_change_attribution,
     liquidations.liquidations_from_logs,
     risk.accrued_debts,
     risk.price_shock_exposure,

@@ -23,6 +23,7 @@ TERMS_OF_DIFFERENCE = {
     "net_daily_borrow": ["daily_borrow", "daily_repay"],
     "net_usd": ["supply_usd", "borrow_usd"],
     "closing_value": ["opening_value", "received", "sent", "closing_value"],
+    **dict.fromkeys(["flow_usd", "interest_usd", "price_usd"], ["opening_usd", "closing_usd"]),
     "interest_earned": ["opening_value", "received", "sent", "closing_value"],
 }
 
@@ -46,7 +47,8 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     for field in schema:
         found, wanted = actual[field.name], expected[field.name]
         if pa.types.is_floating(field.type):
-            terms = [np.abs(expected[name].to_numpy()) for name in TERMS_OF_DIFFERENCE.get(field.name, [field.name])]
+            names = {field.name, *TERMS_OF_DIFFERENCE.get(field.name, [])} & set(schema.names)
+            terms = [np.abs(expected[name].to_numpy()) for name in names]
             margin = RELATIVE_TOLERANCE * np.nan_to_num(np.max(terms, axis=0)) + 1e-11
             same = np.isclose(found.to_numpy(), wanted.to_numpy(), rtol=0, atol=margin, equal_nan=True)
             same &= found.is_null().to_numpy() == wanted.is_null().to_numpy()
