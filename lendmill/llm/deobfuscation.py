@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lendmill.llm.arrays import binaries, is_space, map_characters
+from lendmill.llm.arrays import begins_run, binaries, is_space, map_characters
 from lendmill.llm.corpus import whole_text
 from lendmill.llm.tasks import PieceMemo, chunks, map_batches, over_text, per_worker
 
@@ -52,6 +52,31 @@ LOOK_ALIKES = {
     "*": "aeiou",
 }
 
+# Cyrillic and Greek letters that pass for Latin ones, in one case or the other.
+HOMOGLYPHS = {
+    "a": "аα",
+    "b": "вβ",
+    "c": "с",
+    "d": "ԁ",
+    "e": "еε",
+    "h": "нһη",
+    "i": "іι",
+    "j": "ј",
+    "k": "кκ",
+    "m": "мμ",
+    "n": "пην",
+    "o": "оο",
+    "p": "рρ",
+    "r": "г",
+    "s": "ѕ",
+    "t": "тτ",
+    "u": "иυ",
+    "v": "ν",
+    "w": "ԝω",
+    "x": "хχ",
+    "y": "уγ",
+}
+
 # Signs that are expected between words, and those of them that never begin or end a disguised word.
 PUNCTUATION = ".,;:!?'\"()[]*-_/"
 NEVER_FIRST = ".,;:?'\")[]*-_/#%&" + string.whitespace
@@ -61,11 +86,12 @@ NEVER_LAST = NEVER_FIRST + "!("
 # a space put inside a word, a character that is doubled, and each repeat in a longer run.
 LOOK_ALIKE, STRAY_SIGN, FILLER, SPACING, DOUBLING, STRETCHING = 2.0, 6.0, 2.5, 1.0, 5.0, 0.5
 
-# Paths that fall this far behind the best one are given up, which bounds the work for each character.
-BEAM = 20.0
+# Among spaced letters, the narrowest gap is a plain space whatever its width. A wider one costs this inside a word.
+WIDE_SPACING = 6.0
 
-_DOUBLED = re.compile(r"(.)\1")
-_BREAK = " "
+_AMBIGUOUS = re.compile(rf"(.)\1|[{''.join(HOMOGLYPHS.values())}]")
+_GAP = re.compile(r"\s+")
+_BREAK, _WIDE_GAP = " ", "\t"
 
 
 def symbol_of(character: str) -> int:
@@ -130,15 +156,16 @@ class Decoder:
 
     def restore(self, texts: pa.Array) -> pa.Array:
         """The words of each text, each followed by a space."""
-        restored = self._memo.convert(pc.ascii_lower(texts), _begins_lattice, self._restore_pieces)
+        kept_apart = pc.binary_join_element_wise(pc.ascii_lower(texts).cast(pa.string()), _BREAK, "")
+        restored = self._memo.convert(kept_apart, _begins_lattice, self._restore_pieces)
         return binaries(*restored).cast(pa.string())
 
     def _restore_pieces(self, pieces: list[str]) -> list[bytes]:
         restored = []
         for piece in pieces:
             written = unicodedata.normalize("NFKC", piece).lower().lstrip(NEVER_FIRST).rstrip(NEVER_LAST)
-            has_one_path = written.isalpha() and not _DOUBLED.search(written)
-            meant = written if has_one_path or not any(map(str.isalpha, written)) else self.decode(written)
+            is_plain = not _AMBIGUOUS.search(written) if written.isalpha() else not any(map(str.isalpha, written))
+            meant = written if is_plain else self.decode(_with_even_gaps(written))
             restored.append(f"{meant}{_BREAK}".encode() if meant else b"")
         return restored
 
@@ -146,9 +173,9 @@ class Decoder:
         """The cheapest reading. The paths kept are the best one for each context, with their letters as a chain."""
         costs, paths = self._costs, {0: (0.0, None)}
         for arcs in self.lattice(written):
-            limit, extended = min(cost for cost, _ in paths.values()) + BEAM, {}
+            extended = {}
             for context, (cost, chain) in paths.items():
-                for letter, symbol, price in arcs if cost <= limit else ():
+                for letter, symbol, price in arcs:
                     if letter and (symbol or context):
                         sequence = context * SYMBOLS + symbol
                         after = sequence % CONTEXTS if symbol else 0
@@ -179,19 +206,28 @@ class Decoder:
 
 def _readings(character: str, is_inside: bool, repeat_price: float | None) -> list[tuple[str, float]]:
     if character.isalpha():
-        readings = [(character, 0.0)]
+        readings = [(character, 0.0), *((one, LOOK_ALIKE) for one, twins in HOMOGLYPHS.items() if character in twins)]
     elif character.isspace():
-        readings = [(_BREAK, 0.0), ("", SPACING)]
+        readings = [(_BREAK, 0.0), ("", WIDE_SPACING if character == _WIDE_GAP else SPACING)]
     else:
         readings = [(_BREAK, 0.0 if character in PUNCTUATION else STRAY_SIGN), *[("", FILLER)] * is_inside]
         readings += [(letter, LOOK_ALIKE) for letter in LOOK_ALIKES.get(character, "")]
     return readings if repeat_price is None else [*readings, ("", repeat_price)]
 
 
-def _begins_lattice(data: np.ndarray) -> np.ndarray:
+def _with_even_gaps(written: str) -> str:
+    narrowest = min(map(len, _GAP.findall(written)), default=0)
+    return _GAP.sub(lambda gap: _BREAK if len(gap[0]) == narrowest else _WIDE_GAP, written) if narrowest else written
+
+
+def _begins_lattice(written: np.ndarray) -> np.ndarray:
     """Cut at white space and before the stop or comma ahead of it, but keep s p a c e d characters together."""
-    space = np.pad(is_space(data), 2, constant_values=True)
+    space = is_space(written)
+    counts = ~space | begins_run(space)
+    data, space = written[counts], np.pad(space[counts], 2, constant_values=True)
     in_word = np.pad(((data >= ord("a")) & (data <= ord("z"))) | (data >= 0x80), 2)
     alone = ~space[1:-1] & ~in_word[:-2] & ~in_word[2:]
     closing = ((data == ord(".")) | (data == ord(","))) & space[3:-1] & in_word[:-4] & in_word[1:-3]
-    return (space[2:-2] & ~(alone[:-2] & alone[2:])) | closing
+    begins = np.zeros(len(written), bool)
+    begins[counts] = (space[2:-2] & ~(alone[:-2] & alone[2:])) | closing
+    return begins

@@ -2,12 +2,11 @@
 
 A document is the set of its word shingles. Each of several independent trees sends the sets to nodes by a few of their
 minwise tokens. Only ids and tokens go down the trees; text is fetched for the sets that end up with company, and every
-link is confirmed on the full sets. Two linked sets that share a node of any tree always end up in one group.
+link is confirmed on the full sets.
 
-A small node is compared exhaustively. The large nodes with one *anchor*, their most central member, form a *family*,
-whose members are measured against that anchor. This joins most near copies at once. Each member left outside the
-anchor's group is then compared, in bounded blocks, with all those that exact bounds on their similarity cannot rule
-out. Where the bounds rule out little, that work grows with the number of outsiders times the size of the family.
+A small node is compared exhaustively, and a large one branches again until its children are small; see ``path_trees``.
+Large nodes with one *anchor*, their most central member, hold much the same sets, so their trees go on from there
+together. Their members' texts are read once, to find the shingles by which each differs from the anchor.
 """
 
 from __future__ import annotations
@@ -37,10 +36,10 @@ from lendmill.llm.arrays import (
     structs,
 )
 from lendmill.llm.corpus import document_key, once_each, packed, whole_text
+from lendmill.llm.path_trees import LINKS, intersection_sizes, links_below, spanning_links
 from lendmill.llm.tasks import chunks, over_text
 from lendmill.operators.graph import connected_components
-from lendmill.operators.ordered import in_order, running_sum
-from lendmill.operators.relational import broadcast_if_small
+from lendmill.operators.relational import broadcast_if_small, possibly_among
 from lendmill.workspace import materialize, materialize_and_test
 
 # The minwise tokens on which a tree's root branches. Four keep apart most texts that only share boilerplate.
@@ -50,13 +49,10 @@ TOKEN_BYTES = 2
 # A set counts towards a node's load once more for every so many shingles, which bounds a node's text as well.
 SHINGLES_PER_LOAD = 2048
 
-# The shared shingles that are held as a dense matrix at a time while a block is compared.
-COMPARED_COLUMNS = 4096
+# The chance, allowed for in the number of trees, that a tree keeps a link's ends together below a large root node.
+STAYS_BELOW_ROOT = 0.3
 
-# Bounds are taken for a threshold that is lower by so much, so that rounding cannot rule out a link.
-BOUND_MARGIN = 1e-5
-
-MEASURES = "anchor long, set_id long, linked boolean, distance double, added array<long>"
+DIFFERENCES = "node long, set_id long, trees array<int>, load long, need long, tokens array<long>"
 
 
 @dataclass(frozen=True)
@@ -66,8 +62,8 @@ class ChosenPath:
     Attributes:
         threshold: The Jaccard similarity from which two documents are linked.
         shingle_words: The words in a shingle. Words end at ASCII white space, and A to Z are lower-cased.
-        recall: A floor for the chance that the ends of a link at the threshold share a node. It sets the number of
-            trees with a wide margin: the defaults miss under one such link in 10**9, in nodes of any size.
+        recall: The share of the links at the threshold that are to be found even in large nodes. It sets the number
+            of trees. Where nodes are small, the defaults miss under one such link in 10**9.
         node_limit: The load up to which a node is compared exhaustively, in sets of ordinary size.
     """
 
@@ -82,9 +78,14 @@ class ChosenPath:
 
     @property
     def trees(self) -> int:
-        stays_together = self.threshold**ROOT_TOKENS * self.threshold / (2 + self.threshold)
+        stays_together = self.threshold**ROOT_TOKENS * STAYS_BELOW_ROOT
         return math.ceil(math.log1p(-self.recall) / math.log1p(-stays_together))
 
+    @property
+    def ratio(self) -> tuple[int, int]:
+        """The threshold as a numerator and a denominator, so that links are decided in whole numbers."""
+        return Fraction(self.threshold).limit_denominator(10**6).as_integer_ratio()
+
     def shingle_sets(self, texts: pa.Array) -> list[np.ndarray]:
         """The distinct shingles of each text, as sorted 64-bit hashes."""
         data, offsets = flat_bytes(pc.ascii_lower(texts))
@@ -108,67 +109,40 @@ class ChosenPath:
         )
 
     def compare(self, block: pa.Table) -> pa.Table:
-        """Compare a bounded block exhaustively. Each linked ``src`` gets one ``dst``, the first set that it reaches."""
-        ids, sets = self._members(block)
+        """Compare the texts of a bounded block exhaustively, and return a spanning forest of their links."""
+        (numerator, denominator), sets = self.ratio, self._sets_of(block)
         sizes = np.array([len(members) for members in sets])
-        shared = _intersection_sizes(sets)
-        first = _first_reachable(self._is_link(shared, sizes[:, None] + sizes - shared))
-        linked = ids != ids[first]
-        return pa.table({"src": ids[linked], "dst": ids[first][linked]})
-
-    def measure(self, block: pa.Table) -> pa.Table:
-        """Whether each set is ``linked`` to the ``anchor``, its Jaccard ``distance``, and the shingles ``added``."""
-        ids, sets = self._members(block)
-        anchor = sets[np.searchsorted(ids, block["anchor"][0].as_py())]
-        added = [members[anchor.take(np.searchsorted(anchor, members), mode="clip") != members] for members in sets]
-        n_added = np.array([len(members) for members in added])
-        shared, united = np.array([len(members) for members in sets]) - n_added, len(anchor) + n_added
+        shared = intersection_sizes(np.concatenate(sets), sizes)
+        linked = denominator * shared >= numerator * (sizes[:, None] + sizes - shared)
+        return spanning_links(block["set_id"].to_numpy(), linked)
+
+    def differences(self, block: pa.Table) -> pa.Table:
+        """Each set as the ``tokens`` that it adds to the ``anchor`` or lacks, and the ``need`` that these cause.
+
+        With a threshold of p / q, two sets are linked if q * |intersection| - p * |union| is not negative. That is
+        (q - p) * |anchor|, less p for each token added by either, less q for each one lacking, plus p + q for each that
+        they share. Doubled, the first three terms split evenly into the two sets' needs.
+        """
+        (numerator, denominator), sets = self.ratio, self._sets_of(block)
+        anchor = sets[pc.index(block["set_id"], block["anchor"][0]).as_py()]
+        tokens = [np.setxor1d(members, anchor, assume_unique=True) for members in sets]
+        differing = np.array([len(own) for own in tokens])
+        added = (differing + [len(members) for members in sets] - len(anchor)) // 2
+        cost = numerator * added + denominator * (differing - added)
         return pa.table(
             {
-                "anchor": block["anchor"],
-                "set_id": ids,
-                "linked": self._is_link(shared, united),
-                "distance": 1 - shared / united,
-                "added": lists(np.concatenate(added).view(np.int64), offsets_of(n_added)),
+                "node": block["anchor"],
+                "set_id": block["set_id"],
+                "trees": block["trees"].cast(pa.list_(pa.int32())),
+                "load": block["load"],
+                "need": 2 * cost - (denominator - numerator) * len(anchor),
+                "tokens": lists(np.concatenate(tokens).view(np.int64), offsets_of(differing)),
             }
         )
 
-    def _members(self, block: pa.Table) -> tuple[np.ndarray, list[np.ndarray]]:
-        block = block.sort_by("set_id")
-        texts, ids = block["text"].combine_chunks(), block["set_id"].to_numpy()
-        return ids, [members for chunk in chunks(texts) for members in self.shingle_sets(texts[chunk])]
-
-    def _is_link(self, shared: np.ndarray, united: np.ndarray) -> np.ndarray:
-        least = Fraction(self.threshold).limit_denominator(10**6)
-        return shared * least.denominator >= united * least.numerator
-
-
-def _intersection_sizes(sets: list[np.ndarray]) -> np.ndarray:
-    """How many members any two different sets share."""
-    members = np.concatenate(sets)
-    order = np.argsort(members)
-    begins = begins_run(members[order])
-    shared = ~(begins & np.append(begins[1:], True))
-    rows = np.repeat(np.arange(len(sets)), [len(one) for one in sets])[order][shared]
-    columns = np.cumsum(begins[shared]) - 1
-    width = columns.max(initial=-1) + 1
-    sizes = np.zeros((len(sets), len(sets)), np.int64)
-    for first in range(0, width, COMPARED_COLUMNS):
-        part = slice(*np.searchsorted(columns, [first, first + COMPARED_COLUMNS]))
-        holds = np.zeros((len(sets), min(COMPARED_COLUMNS, width - first)), np.float32)
-        holds[rows[part], columns[part] - first] = 1
-        sizes += (holds @ holds.T).astype(np.int64)
-    return sizes
-
-
-def _first_reachable(linked: np.ndarray) -> np.ndarray:
-    """The lowest row that each row of a symmetric matrix of links reaches, itself included."""
-    first = np.arange(len(linked))
-    while True:
-        lower = np.where(linked, first, first[:, None]).min(axis=1)
-        if np.array_equal(lower, first):
-            return first
-        first = lower[lower]
+    def _sets_of(self, block: pa.Table) -> list[np.ndarray]:
+        texts = block["text"].combine_chunks()
+        return [members for chunk in chunks(texts) for members in self.shingle_sets(texts[chunk])]
 
 
 def near_duplicate_groups(docs: DataFrame, method: ChosenPath = ChosenPath()) -> DataFrame:
@@ -194,23 +168,16 @@ def drop_near_duplicates(docs: DataFrame, method: ChosenPath = ChosenPath()) ->
     return kept.select("row.*")
 
 
-def suspected_copies(docs: DataFrame, method: ChosenPath = ChosenPath()) -> DataFrame:
-    """Each ``doc_id`` that takes the same first branch of some tree as a smaller one. No link is confirmed."""
-    members = _sketches(docs, method).select("key.doc_id", _first_branches(method))
-    firsts = members.groupBy("node").agg(F.min("doc_id").alias("doc_id")).groupBy("doc_id").count()
-    return docs.select("doc_id").join(firsts.where(F.col("count") >= method.trees), "doc_id", "left_anti")
-
-
 def _sketches(docs: DataFrame, method: ChosenPath) -> DataFrame:
     sketch = over_text(method.sketch, "n_shingles long, digest binary, tokens binary")
     return docs.select(document_key(), sketch.alias("sketch")).select("key", "sketch.*")
 
 
 def _first_branches(method: ChosenPath) -> Column:
-    """A row for each tree, with the ``node`` to which its root sends these ``tokens``."""
+    """A row for each ``tree``, with the ``node`` to which its root sends these ``tokens``."""
     width = ROOT_TOKENS * TOKEN_BYTES
     nodes = ", ".join(f"xxhash64({tree}, substr(tokens, {tree * width + 1}, {width}))" for tree in range(method.trees))
-    return F.expr(f"explode(array({nodes})) as node")
+    return F.expr(f"posexplode(array({nodes})) as (tree, node)")
 
 
 def _with_keepers(docs: DataFrame, method: ChosenPath) -> DataFrame:
@@ -249,20 +216,16 @@ def _components(docs: DataFrame, sets: DataFrame, method: ChosenPath) -> DataFra
 
     # Near copies compress so well that the planner would take their stored texts for small enough to broadcast.
     texts = materialize(texts).hint("merge")
-    families = materialize(_measured(placed.where("is_large"), texts, method))
-    to_anchors = families.where("linked and set_id != anchor").selectExpr("set_id as src", "anchor as dst")
-    components = materialize(_connected(_confirmed_links(bins, texts, method).union(to_anchors)))
-    unsettled, any_outside = materialize_and_test(_unsettled(families, components, sets, method), F.col("outside"))
-    if not any_outside:
-        return components
-    return _merged(components, _confirmed_links(_outsider_blocks(unsettled, method), texts, method))
+    large = _differences(placed.where("is_large"), texts, method)
+    below = links_below(large, unit=2 * sum(method.ratio), node_limit=method.node_limit)
+    return _connected(_confirmed_links(bins, texts, method).union(below))
 
 
 def _in_company(level: DataFrame) -> DataFrame:
     """The members of nodes with more than one. A set's ``centrality`` is the company it has in all its nodes."""
     sizes = materialize(level.groupBy("node").agg(F.expr("count(*) as size")).where("size > 1"))
-    centrality = F.sum("size").over(Window.partitionBy("set_id"))
-    return materialize(level.join(sizes, "node").select("node", "set_id", "load", centrality.alias("centrality")))
+    centrality = F.sum("size").over(Window.partitionBy("set_id")).alias("centrality")
+    return materialize(level.join(sizes, "node").select("node", "tree", "set_id", "load", centrality))
 
 
 def _anchored(members: DataFrame, limit: int) -> DataFrame:
@@ -286,107 +249,29 @@ def _anchored(members: DataFrame, limit: int) -> DataFrame:
     )
 
 
-def _measured(members: DataFrame, texts: DataFrame, method: ChosenPath) -> DataFrame:
-    """Measure each member of a family once. The family is spread over slices, each of which also gets the anchor."""
-    slices = members.selectExpr(
-        "anchor", "pmod(xxhash64(set_id), slices) as slice", "explode(array(set_id, anchor)) as set_id"
-    )
-    blocks = slices.distinct().join(texts, "set_id").groupBy("anchor", "slice")
-    return blocks.applyInArrow(lambda block: method.measure(block), MEASURES)
-
-
-def _unsettled(families: DataFrame, components: DataFrame, sets: DataFrame, method: ChosenPath) -> DataFrame:
-    """The members that may still have a link of consequence, and whether each is ``outside`` its anchor's component.
-
-    A set cannot share the shingles that it alone has in the family, which limits the size of its ``largest_partner``.
-    That rules out texts that only share boilerplate, and copies that stray too far by edits of their own.
-    """
-    least = method.threshold - BOUND_MARGIN
-    members = _with_components(families, components, "set_id", "anchor").withColumn(
-        "outside", F.expr("set_id_component != anchor_component")
-    )
-    split = materialize(members.where("outside").select("anchor").distinct())
-    own = (
-        families.join(split, "anchor", "left_semi")
-        .selectExpr("anchor", "set_id", "explode(added) as shingle")
-        .groupBy("anchor", "shingle")
-        .agg(F.min("set_id").alias("set_id"), F.expr("count(*) as holders"))
-        .where("holders = 1")
-        .groupBy("anchor", "set_id")
-        .agg(F.expr("count(*) as n_own"))
-    )
-    sharable = F.expr("n_shingles - coalesce(n_own, 0)")
-    able = materialize(
-        members.select("anchor", "set_id", "outside", "distance")
-        .join(split, "anchor", "left_semi")
-        .join(sets.select("set_id", "n_shingles", "load"), "set_id")
-        .join(own, ["anchor", "set_id"], "left")
-        .where(sharable >= least * F.col("n_shingles"))
-        .withColumn("largest_partner", sharable + sharable / least - F.col("n_shingles"))
+def _differences(members: DataFrame, texts: DataFrame, method: ChosenPath) -> DataFrame:
+    """Set each member against its anchor once. They are spread over slices, each of which also gets the anchor."""
+    with_anchor = "stack(2, set_id, tree, load, anchor, null, null) as (set_id, tree, load)"
+    slices = (
+        members.selectExpr("anchor", "pmod(xxhash64(set_id), slices) as slice", with_anchor)
+        .groupBy("anchor", "slice", "set_id")
+        .agg(F.collect_list("tree").alias("trees"), F.max("load").alias("load"))
     )
-    smallest = able.groupBy("anchor").agg(F.min("n_shingles").alias("smallest"))
-    return able.join(smallest, "anchor").where("largest_partner >= smallest").drop("n_own", "smallest")
-
-
-def _outsider_blocks(members: DataFrame, method: ChosenPath) -> DataFrame:
-    """Blocks in which each outsider meets every member of its family that it could be linked with.
-
-    Outsiders and insiders are each cut into tiles by their distance to the anchor, and a block is a pair of tiles. By
-    the triangle inequality, the distances of two linked sets differ by ``1 - threshold`` at most.
-    """
-    ordered = in_order(members, ["anchor", "outside"], ["distance", "set_id"])
-    counted = ordered.scan(load_before=running_sum("load", include_current=False)).rows
-    tile = F.expr(f"struct(outside, load_before div {method.node_limit} as number)")
-    tiled = materialize(counted.withColumn("tile", tile))
-    tiles = tiled.groupBy("anchor", "tile").agg(
-        F.min("distance").alias("nearest"),
-        F.max("distance").alias("farthest"),
-        F.min("n_shingles").alias("smallest"),
-        F.max("largest_partner").alias("largest_partner"),
-    )
-    one, other = (tiles.select("anchor", F.struct("*").alias(side)) for side in ("one", "other"))
-    pairs = (
-        one.join(other, "anchor")
-        .where("one.tile.outside and other.tile <= one.tile")
-        .where("one.smallest <= other.largest_partner and other.smallest <= one.largest_partner")
-        .withColumn("gap", F.expr("greatest(one.nearest - other.farthest, other.nearest - one.farthest)"))
-        .where(F.col("gap") <= 1 - method.threshold + BOUND_MARGIN)
-        .selectExpr(
-            "anchor", "xxhash64(anchor, one.tile, other.tile) as block", "explode(array(one.tile, other.tile)) as tile"
-        )
-    )
-    return tiled.join(pairs.distinct(), ["anchor", "tile"]).select("block", "set_id")
+    blocks = slices.join(texts, "set_id").groupBy("anchor", "slice")
+    return blocks.applyInArrow(lambda block: method.differences(block), DIFFERENCES).where("load is not null")
 
 
 def _texts(docs: DataFrame, sets: DataFrame) -> DataFrame:
-    """One ``text`` for each ``set_id``."""
-    found = docs.select(document_key(), "text").join(sets.select("key", "set_id"), "key")
+    """One ``text`` for each ``set_id``. Nearly all other texts are left behind in the scan."""
+    wanted = materialize(sets.select("key", "set_id"))
+    found = possibly_among(docs.select(document_key(), "text"), wanted, ["key"]).join(wanted, "key")
     return found.select("set_id", whole_text().alias("text")).dropDuplicates(["set_id"])
 
 
 def _confirmed_links(blocks: DataFrame, texts: DataFrame, method: ChosenPath) -> DataFrame:
     """A spanning forest of the links within each block."""
-    members = blocks.join(texts, "set_id")
-    return members.groupBy("block").applyInArrow(lambda block: method.compare(block), "src long, dst long")
+    return blocks.join(texts, "set_id").groupBy("block").applyInArrow(lambda block: method.compare(block), LINKS)
 
 
 def _connected(links: DataFrame) -> DataFrame:
     return connected_components(links.withColumn("graph", F.lit(0))).selectExpr("node as set_id", "component")
-
-
-def _with_components(rows: DataFrame, components: DataFrame, *columns: str) -> DataFrame:
-    """Add ``<column>_component`` for each column of set ids. A set without links is its own component."""
-    for column in columns:
-        name = f"{column}_component"
-        named = components.selectExpr(f"set_id as {column}", f"component as {name}")
-        rows = rows.join(named, column, "left").withColumn(name, F.coalesce(name, column))
-    return rows
-
-
-def _merged(components: DataFrame, links: DataFrame) -> DataFrame:
-    """The components once these further links are added."""
-    ends = _with_components(links, components, "src", "dst").selectExpr("src_component as src", "dst_component as dst")
-    bridges, any_bridge = materialize_and_test(ends.where("src != dst").distinct(), F.lit(True))
-    if not any_bridge:
-        return components
-    return _connected(bridges.union(components.select("set_id", "component")))

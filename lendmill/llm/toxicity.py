@@ -1,12 +1,12 @@
 """Toxicity scores for text that has first been freed of disguises (see ``deobfuscation``).
 
 The scorer is a logistic regression on *cues*: words, and beginnings of words, that mark toxic documents. Its weights
-cannot be negative, so no amount of friendly text around an insult outweighs it word for word.
+cannot be negative, so no amount of friendly text around an insult outweighs it word for word. Cues are added up within
+overlapping windows that cover the whole text, and the worst window counts, less an allowance for how many there are.
 """
 
 from __future__ import annotations
 
-import itertools
 from collections import Counter
 from dataclasses import dataclass
 
@@ -17,10 +17,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendmill.llm.adam import Adam
-from lendmill.llm.arrays import lists, offsets_of, structs
+from lendmill.llm.arrays import begins_run, lists, offsets_of, structs
 from lendmill.llm.corpus import lottery_ticket, packed
 from lendmill.llm.deobfuscation import Decoder, fit_character_model, with_restored_text
-from lendmill.llm.near_dedup import suspected_copies
+from lendmill.llm.near_dedup import drop_near_duplicates
 from lendmill.llm.tasks import over_text, per_worker
 from lendmill.operators.relational import first_per_key
 from lendmill.workspace import materialize
@@ -38,8 +38,10 @@ FALSE_CUE_SHARE = 0.25
 # Hiding some keeps the regression from counting on insults coming in numbers.
 PENALTY, HIDDEN_SHARE, TRAINING_STEPS = 0.02, 0.3, 400
 
-TYPICAL_WORDS = 200
-EVIDENCE = "words long, found array<struct<cue long, words long>>"
+# Windows begin at every half of this.
+WINDOW_WORDS = 400
+
+EVIDENCE = "windows long, found array<struct<window long, cue long, words long>>"
 
 
 @dataclass(frozen=True)
@@ -60,7 +62,7 @@ class ToxicityModel:
 
         def score_texts(texts: pa.Array) -> pa.Array:
             evidence = _Evidence(finder().evidence(decoder().restore(texts)))
-            return pa.array(evidence.probabilities(weights, evidence.strengths(evidence.counts)))
+            return pa.array(evidence.probabilities(weights, evidence.strengths(evidence.counts, weights)))
 
         return docs.withColumn("score", over_text(score_texts, "double"))
 
@@ -77,6 +79,7 @@ def fit_toxicity_model(
 
     ``labels`` has ``doc_id`` and ``toxic``, 0 or 1. Null labels and ids are passed over, a document with both labels is
     toxic, and one row stands for those that share an id or are near copies. Without a toxic example all scores are low.
+    The scorer has ``max_cues`` cues at most, the clearest ones; a tie goes to the first in alphabetical order.
     """
     character_model = fit_character_model(docs)
     known = labels.where("toxic is not null").join(docs.select("doc_id"), "doc_id", "left_semi")
@@ -85,7 +88,7 @@ def fit_toxicity_model(
     drawn = verdicts.where(ticket * verdicts.count() < sample_documents).orderBy(ticket).limit(sample_documents)
     texts = first_per_key(docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id"), ["doc_id"], ["text"])
     restored = materialize(with_restored_text(texts, character_model).selectExpr("doc_id", "toxic", "restored as text"))
-    sample = restored.join(F.broadcast(materialize(suspected_copies(restored))), "doc_id", "left_anti")
+    sample = materialize(drop_near_duplicates(restored), replaces=restored)
 
     cues = _telling_cues(sample, max_cues)
     finder = per_worker(docs.sparkSession, _CueFinder, cues)
@@ -133,34 +136,41 @@ class _CueFinder:
         self._automaton.make_automaton()
 
     def evidence(self, restored: pa.Array) -> pa.StructArray:
-        """Each restored text's number of ``words``, and each ``cue`` that is ``found`` with its distinct ``words``."""
+        """Each restored text's ``windows``, and each ``cue`` ``found`` in a ``window`` with its distinct ``words``."""
         texts = restored.to_pylist()
-        tallies = [self._tally(f" {text}") if self._automaton else Counter() for text in texts]
-        found = structs(
-            cue=np.fromiter(itertools.chain.from_iterable(tallies), np.int64),
-            words=np.fromiter(itertools.chain.from_iterable(map(Counter.values, tallies)), np.int64),
-        )
-        words = np.array([text.count(" ") for text in texts], np.int64)
-        return structs(words=words, found=lists(found, offsets_of([len(tally) for tally in tallies])))
+        windows = [max((text.count(" ") - 1) // (WINDOW_WORDS // 2), 1) for text in texts]
+        tallies = [self._tally(f" {text}", count) if self._automaton else [] for text, count in zip(texts, windows)]
+        window, cue, words = np.array([entry for tally in tallies for entry in tally], np.int64).reshape(-1, 3).T
+        found = lists(structs(window=window, cue=cue, words=words), offsets_of([len(tally) for tally in tallies]))
+        return structs(windows=np.array(windows, np.int64), found=found)
 
-    def _tally(self, text: str) -> Counter:
-        matches = self._automaton.iter(text)
-        words = {(cue, text[last - length : text.index(" ", last)]) for last, (cue, length) in matches}
-        return Counter(cue for cue, _ in sorted(words))
+    def _tally(self, text: str, windows: int) -> list[tuple[int, int, int]]:
+        words, counted_to, words_before = set(), 0, 0
+        for last, (cue, length) in self._automaton.iter(text):
+            words_before, counted_to = words_before + text.count(" ", counted_to, last - length), last - length
+            half, word = words_before // (WINDOW_WORDS // 2), text[counted_to : text.index(" ", last)]
+            words |= {(max(half - 1, 0), cue, word), (min(half, windows - 1), cue, word)}
+        return [(*entry, count) for entry, count in sorted(Counter(found[:2] for found in words).items())]
 
 
 class _Evidence:
-    """The regression's inputs for some documents, with the cues as a sparse matrix."""
+    """The regression's inputs for some documents, with the cues of their windows as a sparse matrix."""
 
     def __init__(self, evidence: pa.StructArray) -> None:
-        words, found = evidence.flatten()
+        windows, found = evidence.flatten()
         self.documents = np.repeat(np.arange(len(found)), found.value_lengths().to_numpy())
-        self.cues, self.counts = (field.to_numpy() for field in found.flatten().flatten())
-        self.lengths = np.log1p(words.to_numpy() / TYPICAL_WORDS)
-
-    @staticmethod
-    def strengths(counts: np.ndarray) -> np.ndarray:
-        return np.log2(1 + counts)
+        window, self.cues, self.counts = (field.to_numpy() for field in found.flatten().flatten())
+        self.lengths = np.log(windows.to_numpy())
+        self._begins_window = begins_run(self.documents) | begins_run(window)
+
+    def strengths(self, counts: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        """The strength of each cue in its document's worst window, the first on a tie, and 0 in the others."""
+        strengths, windows = np.log2(1 + counts), np.cumsum(self._begins_window) - 1
+        owners = self.documents[self._begins_window]
+        order = np.lexsort([-np.bincount(windows, weights[self.cues] * strengths), owners])
+        is_worst = np.zeros(len(owners), bool)
+        is_worst[order] = begins_run(owners)
+        return strengths * is_worst[windows]
 
     def probabilities(self, weights: np.ndarray, strengths: np.ndarray) -> np.ndarray:
         from_cues = np.bincount(self.documents, weights[self.cues] * strengths, len(self.lengths))
@@ -168,12 +178,12 @@ class _Evidence:
 
 
 def _fit_weights(evidence: _Evidence, toxic: np.ndarray, cues: int) -> np.ndarray:
-    """Length may only excuse: a long text holds more cues by chance. A faint prior keeps the intercept low."""
+    """Length may only excuse: more windows hold a worse one by chance. A faint prior keeps the intercept low."""
     random, prior = np.random.default_rng(0), np.append(np.zeros(cues + 1), -3.0)
     weights = prior.copy()
     adam = Adam([weights], TRAINING_STEPS, rate=0.2)
     for _ in range(TRAINING_STEPS):
-        strengths = evidence.strengths(random.binomial(evidence.counts, 1 - HIDDEN_SHARE))
+        strengths = evidence.strengths(random.binomial(evidence.counts, 1 - HIDDEN_SHARE), weights)
         errors = evidence.probabilities(weights, strengths) - toxic
         of_cues = np.bincount(evidence.cues, errors[evidence.documents] * strengths, cues) + PENALTY
         adam.step([np.append(of_cues, [errors @ evidence.lengths, errors.sum()]) + PENALTY * (weights - prior)])

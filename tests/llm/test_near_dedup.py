@@ -4,6 +4,7 @@ import itertools
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from lendmill.llm import queries
@@ -88,6 +89,26 @@ def test_large_families_of_cut_padded_and_edited_copies_equal_brute_force(spark,
     assert found == groups_by_brute_force(docs, 85)
 
 
+def filled_templates(count: int, slots: int, values: int) -> tuple[list[Doc], list[tuple[int, int]]]:
+    """Pages of one template of 200 words, and the pairs that differ in three slots at most, which is 85% alike."""
+    filled = np.random.default_rng(count).integers(values, size=(count, slots))
+    template = words(9, 200)
+    for slot in range(slots):
+        template[10 + slot * (180 // slots)] = "value{}"
+    close = (np.flatnonzero((filled[:page] != filled[page]).sum(axis=1) <= 3) for page in range(count))
+    links = [(page, other) for page, others in enumerate(close) for other in others.tolist()]
+    return numbered((" ".join(template).format(*page) for page in filled), first=0), links
+
+
+@pytest.mark.parametrize("slots, values", [(6, 60), (12, 4)])
+def test_links_among_thousands_of_pages_of_one_template_are_found_at_the_default_limit(spark, slots, values):
+    docs, links = filled_templates(3_000, slots, values)
+    groups = dict(list(bag(near_duplicate_groups(corpus(spark, docs), ChosenPath(0.85)), "doc_id", "component_id")))
+
+    assert np.mean([groups[one] == groups[other] for one, other in links]) >= 0.99
+    assert all(groups[page] == page for page in groups.keys() - set(itertools.chain(*links)))
+
+
 def test_one_row_of_each_group_stays_with_its_own_columns(spark):
     docs = corpus(spark, [*ODD_DOCS, *numbered([prose(6, 99), prose(6, 100)])])
     kept = drop_near_duplicates(docs)

@@ -37,6 +37,9 @@ def model(spark):
         ("$TUP!D, l0$3r!", "stupid loser "),
         ("what m o r o n", "what moron "),
         ("i.d.i.o.t l-o-s-e-r", "idiot loser "),
+        ("what  i  d  i  o  t", "what idiot "),
+        ("s  t  u  p  i  d    l  o  s  e  r", "stupid loser "),
+        ("іdіоt МОRОN lοsεr", "idiot moron loser "),
         ("stuuuuupid m0000ron", "stupid moron "),
         ("what a good book, 2024.", "what a good book 2024 "),
     ],
@@ -45,7 +48,7 @@ def test_disguises_are_undone_and_plain_words_are_not(model, written, meant):
     assert Decoder(model.character_model).restore(pa.array([written])).to_pylist() == [meant]
 
 
-@pytest.mark.parametrize("written", ["l0$3r", "g00d", "1.d1", "bo*k!s", "aaab", "x1|6"])
+@pytest.mark.parametrize("written", ["l0$3r", "g00d", "1.d1", "bo*k!s", "aaab", "x1|6", "mоr0\tn 1", "q*1|6*z"])
 def test_viterbi_finds_the_cheapest_of_all_paths(model, written):
     def cost(path: tuple) -> float:
         total, context = 0.0, 0
