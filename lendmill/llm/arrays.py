@@ -81,9 +81,11 @@ def odd_multipliers(count: int, seed: int = 0) -> np.ndarray:
     return scramble(np.arange(1, count + 1, dtype=np.uint64) + np.uint64(seed << 40)) | np.uint64(1)
 
 
-def hash_words(symbols: np.ndarray, in_word: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """A 64-bit hash of every run of symbols that are ``in_word``, flat by text."""
-    begins = begins_run(in_word)
+def hash_words(
+    symbols: np.ndarray, in_word: np.ndarray, offsets: np.ndarray, alone: np.ndarray | None = None
+) -> tuple[np.ndarray, np.ndarray]:
+    """A 64-bit hash of every run of symbols that are ``in_word``, flat by text. One that stands ``alone`` is a run."""
+    begins = begins_run(in_word) if alone is None else begins_run(in_word) | begins_run(alone) | alone
     begins[offsets[offsets < len(symbols)]] = True
     begins &= in_word
     letters, starts = symbols[in_word], np.flatnonzero(begins[in_word])

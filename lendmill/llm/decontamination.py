@@ -4,8 +4,11 @@ The items are indexed, and the documents' passages are the queries. Terms are th
 counted. Question and answer are indexed apart, in *pieces* of half a passage at most, and passages overlap by half, so
 a copied piece always lies whole in some passage. A score is BM25 as a share of what the piece's own text would get.
 
-Retrieval follows from the rules for a leak. A document is passed over for an item only if all the runs that they share
-cover too few words for any rule. Otherwise every passage with one of these runs is checked, the best-scoring first.
+Every passage is searched, and only those that reach a piece's *threshold* are checked. That is the lowest score which
+a leak lying within the passage could have: the sum of the piece's lightest terms, as many as such a leak must match.
+
+Runs that many items share, such as a standing instruction, tell nothing about any of them. They are *stock*, and are
+left out of the index as stop words would be.
 
 The index goes to the documents, which are never shuffled to be searched. A benchmark too large for one broadcast is
 cut into shards that share their statistics, and the corpus is read once for each.
@@ -13,10 +16,12 @@ cut into shards that share their statistics, and the corpus is read once for eac
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -28,16 +33,22 @@ from lendmill.operators.ordered import in_order, running_sum
 from lendmill.operators.relational import broadcast_if_small, union_all
 from lendmill.workspace import materialize
 
+log = logging.getLogger(__name__)
+
 # BM25's usual saturation of repeated terms and allowance for length.
 K1, B = 1.2, 0.75
 
+# The code points of kana and of Chinese characters, which are written without spaces.
+UNSPACED = [(0x3040, 0x30FF), (0x3400, 0x9FFF), (0xF900, 0xFAFF), (0xFF66, 0xFF9F), (0x20000, 0x3FFFF)]
+
+HASHED = "struct<words array<long>, terms array<long>>"
 LEAK = pa.struct({"item": pa.int64(), **dict.fromkeys(("score", "question_overlap", "answer_overlap"), pa.float64())})
 LEAKS = "array<struct<item long, score double, question_overlap double, answer_overlap double>>"
 
 
 @dataclass(frozen=True)
 class LeakRules:
-    """What counts as a leak. Words are runs of letters and digits, whatever their case.
+    """What counts as a leak. Words are runs of letters and digits, whatever their case, or unspaced characters.
 
     Attributes:
         passage_words: The length of a passage.
@@ -46,6 +57,8 @@ class LeakRules:
         telling_words: An item has leaked if both parts are found, or one part with so many words overlapping.
         shard_words: The most words of items that are broadcast at a time, give or take one item.
         verbatim_words: An item has also leaked if a document has so many of its words in a row, however long it is.
+        stock_items: A run is stock if so many different items have it. Stock words never count as telling or verbatim,
+            and a part is found only if its other words are too. An item that has no others must be there whole.
     """
 
     passage_words: int = 128
@@ -54,11 +67,12 @@ class LeakRules:
     telling_words: int = 10
     shard_words: int = 1_000_000
     verbatim_words: int = 13
+    stock_items: int = 5
 
     def __post_init__(self) -> None:
         # A verbatim stretch that leads from the question into the answer must hold a whole run of one of them.
         holds_run = self.verbatim_words >= 2 * self.run_words - 1 >= 1
-        if not (holds_run and self.min_overlap > 0 and self.telling_words >= 1):
+        if not (holds_run and self.min_overlap > 0 and self.telling_words >= 1 and self.stock_items >= 2):
             raise ValueError(f"A setting is out of range: {self}")
 
 
@@ -68,18 +82,26 @@ def split_off_answers(benchmark: DataFrame) -> DataFrame:
     A single sentence is a question without an answer.
     """
     text = whole_text()
-    question = F.nullif(F.regexp_extract(text, r"(?s)^(.*(?:[.?!:]\s|\n))(?=.*?[\p{L}\p{N}])", 1), F.lit(""))
+    question = F.nullif(F.regexp_extract(text, r"(?s)^(.*(?:[.?!:]\s|[\n。？！：]))(?=.*?[\p{L}\p{N}])", 1), F.lit(""))
     answer = F.substr(text, F.length(question) + 1)
     return benchmark.select("item_id", F.coalesce(question, text).alias("question"), answer.alias("answer"))
 
 
+def wordless_items(items: DataFrame) -> DataFrame:
+    """The items that cannot be indexed, since neither part has a letter or a digit."""
+    return items.where(~F.concat_ws("", "question", "answer").rlike(r"[\p{L}\p{N}]"))
+
+
 def find_leaks(docs: DataFrame, items: DataFrame, rules: LeakRules = LeakRules()) -> DataFrame:
     """Each document's ``key`` with each ``item_id`` in it, its ``score``, ``question_overlap`` and ``answer_overlap``.
 
     ``items`` has ``item_id``, ``question`` and ``answer``. A part that is null or has no words has a null overlap, and
-    the other decides alone. An item of fewer than ``run_words`` words proves nothing and is never found. Null and
-    empty texts hold nothing. Repeated rows, of either table, are reported once.
+    the other decides alone. An item of fewer than ``run_words`` words is found only in a document that has no other
+    words, and the ``wordless_items`` are logged. Null and empty texts hold nothing. Repeated rows, of either table, are
+    reported once, and of passages with the same score the first counts.
     """
+    if wordless := wordless_items(items).count():
+        log.warning("%d benchmark items have no word to search for", wordless)
     numbered = _numbered(items, rules)
     postings = materialize(_postings(numbered, rules))
     last_shard = numbered.agg(F.max("shard")).first()[0] or 0
@@ -111,72 +133,99 @@ def drop_contaminated(docs: DataFrame, items: DataFrame, rules: LeakRules = Leak
 
 def _words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     symbols, offsets = map_characters(texts, lambda character: ord(character.lower()[0]) * character.isalnum())
-    return hash_words(symbols, symbols != 0, offsets)
+    highest = symbols.max(initial=0)
+    unspaced = [(first <= symbols) & (symbols <= last) for first, last in UNSPACED if first <= highest]
+    return hash_words(symbols, symbols != 0, offsets, np.any(unspaced, axis=0) if unspaced else None)
+
 
+def _analyze(questions: pa.Array, answers: pa.Array, run_words: int) -> pa.StructArray:
+    """The hashed words and terms of both parts. An item that is shorter than a run is all question."""
+    whole = pc.binary_join_element_wise(questions, answers, pa.scalar(" ", questions.type))
+    is_short = np.diff(_words(whole)[1]) < run_words
 
-def _analyze(texts: pa.Array, run_words: int) -> pa.StructArray:
-    words, word_offsets = _words(texts)
-    terms, term_offsets = hash_ngrams(words, word_offsets, run_words)
-    return structs(words=lists(words.view(np.int64), word_offsets), terms=lists(terms.view(np.int64), term_offsets))
+    def hashed(texts: pa.Array) -> pa.StructArray:
+        words, offsets = _words(texts)
+        terms, term_offsets = hash_ngrams(words, offsets, run_words)
+        return structs(words=lists(words.view(np.int64), offsets), terms=lists(terms.view(np.int64), term_offsets))
+
+    questions, answers = pc.if_else(is_short, whole, questions), pc.if_else(is_short, "", answers)
+    return structs(question=hashed(questions), answer=hashed(answers))
 
 
 def _numbered(items: DataFrame, rules: LeakRules) -> DataFrame:
-    """Each usable ``item`` by number, with the hashed ``words`` and ``terms`` of both parts, and its ``shard``."""
-    analyzed = items.select("item_id", "question", "answer").distinct()
-    for part in ("question", "answer"):
-        # One part at a time: each further Python step in a task starts a worker, which then stays with the executor.
-        hashed = over_text(lambda texts: _analyze(texts, rules.run_words), "words array<long>, terms array<long>")
-        analyzed = materialize(analyzed.withColumn("text", F.col(part).cast("string")).withColumn(part, hashed))
-    usable = analyzed.selectExpr(
-        "item_id", "question", "answer", "size(question.words) + size(answer.words) as n_words"
-    ).where(f"n_words >= {rules.run_words}")
+    """Each ``item`` with words by number, with the hashed ``words`` and ``terms`` of both parts, and its ``shard``."""
+    analyze = F.arrow_udf(lambda *parts: _analyze(*parts, rules.run_words), f"question {HASHED}, answer {HASHED}")
+    usable = (
+        items.selectExpr("item_id", "string(question) as question", "string(answer) as answer")
+        .distinct()
+        .select("item_id", analyze.asNondeterministic()(whole_text("question"), whole_text("answer")).alias("parts"))
+        .selectExpr("item_id", "parts.*", "size(parts.question.words) + size(parts.answer.words) as n_words")
+        .where("n_words > 0")
+    )
     stored = materialize(usable.withColumn("item", F.monotonically_increasing_id()))
     counted = in_order(stored, [], ["item"]).scan(words_before=running_sum("n_words", include_current=False)).rows
     return materialize(counted.withColumn("shard", F.expr(f"words_before div {rules.shard_words}")))
 
 
-def _parts(items: DataFrame, rules: LeakRules) -> DataFrame:
-    """Each ``part`` to index, with its ``terms`` of ``term_words`` each. These cover ``least_words`` in any leak.
+def _occurrences(items: DataFrame, rules: LeakRules) -> DataFrame:
+    """Each ``term`` at each ``place`` of each ``part``, its length in ``term_words``, and whether it ``is_stock``.
 
-    A part shorter than a run is left out if it only counts together with the longer one.
+    A part shorter than a run is one term, and is left out if it only counts together with the longer part. A short
+    item's term passes for a whole run, which only an equally short document can match.
     """
     longest = "greatest(size(question.words), size(answer.words))"
-    enough_alone = min(rules.telling_words, rules.verbatim_words - rules.run_words + 1)
-    return (
-        items.selectExpr("*", "posexplode(array(question, answer)) as (part, hashed)")
+    terms = (
+        items.selectExpr("*", "xxhash64(question, answer) as wording")
+        .selectExpr("*", "posexplode(array(question, answer)) as (part, hashed)")
         .where(f"size(hashed.words) >= least({rules.run_words}, {rules.telling_words}, {longest})")
         .selectExpr(
             "shard",
             "item",
+            "wording",
             "part",
-            "hashed.terms",
-            f"least(size(hashed.words), {rules.run_words}) as term_words",
-            f"least({enough_alone}, ceil({rules.min_overlap}D * {longest})) as least_words",
+            f"least(if(n_words >= {rules.run_words}, size(hashed.words), null), {rules.run_words}) as term_words",
+            "posexplode(hashed.terms) as (place, term)",
         )
     )
+    shared = terms.groupBy("term").agg(F.expr(f"count(distinct wording) >= {rules.stock_items} as is_stock"))
+    return terms.join(shared.where("is_stock"), "term", "left").fillna(False, "is_stock")
 
 
 def _postings(items: DataFrame, rules: LeakRules) -> DataFrame:
     """Each ``term`` of each ``piece`` of each ``item``, with its share of the piece's BM25 score as ``weight``.
 
-    Its ``evidence`` is the most words that it can cover, as a share of the fewest that make a leak.
+    The piece's ``threshold`` is in the same shares. Stock terms are listed too, without a piece if they are left out.
     """
-    cut = _parts(items, rules).withColumn("pieces", F.ceil(F.size("terms") / (rules.passage_words // 2)))
-    pieces, terms = (total or 1 for total in cut.agg(F.sum("pieces"), F.sum(F.size("terms"))).first())
+    left_out = F.expr("is_stock and bool_or(not is_stock) over (partition by item)")
+    occurrences = materialize(_occurrences(items, rules).withColumn("left_out", left_out))
     counts = materialize(
-        cut.withColumn("length", F.size("terms"))
-        .selectExpr("*", "posexplode(terms) as (place, term)")
-        .groupBy("shard", "item", F.expr("2 * (place * pieces div length) + part as piece"), "term", "term_words")
-        .agg(F.count("*").alias("frequency"), F.expr("sum(term_words / least_words) as evidence"))
+        occurrences.where("not left_out")
+        .withColumn("place", F.expr("row_number() over (partition by item, part order by place) - 1"))
+        .withColumn("length", F.expr("count(*) over (partition by item, part)"))
+        .withColumn("piece", F.expr(f"2 * (place * ceil(length / {rules.passage_words // 2}) div length) + part"))
+        .groupBy("shard", "item", "piece", "term", "term_words", "is_stock")
+        .agg(F.count("*").alias("frequency"))
     )
+    pieces, terms = (total or 1 for total in counts.selectExpr("count(distinct item, piece)", "sum(frequency)").first())
     rarities = counts.groupBy("term").agg(F.expr(f"ln(1 + ({pieces} - count(*) + 0.5D) / (count(*) + 0.5D)) as idf"))
-    piece = Window.partitionBy("item", "piece")
-    damping = K1 * (1 - B + B * F.sum("frequency").over(piece) / (terms / pieces))
-    scored = counts.join(rarities, "term").withColumn(
-        "bm25", F.col("idf") * F.col("frequency") * (K1 + 1) / (F.col("frequency") + damping)
+    piece, frequency = Window.partitionBy("item", "piece"), F.col("frequency")
+    damping = K1 * (1 - B + B * F.col("length") / (terms / pieces))
+
+    # A verbatim stretch may be split evenly between question and answer. A part that is found has enough runs to cover
+    # its share of the words, and some piece has its share of those.
+    verbatim_terms = (rules.verbatim_words + 1) // 2 - rules.run_words + 1
+    least_terms = F.least(F.ceil(rules.min_overlap * F.col("length") / F.col("term_words")), F.lit(verbatim_terms))
+    lighter = F.sum(frequency).over(piece.orderBy(F.col("weight") / frequency, "term")) - frequency
+    among_lightest = F.greatest(F.least(least_terms - lighter, frequency), F.lit(0))
+    indexed = (
+        counts.join(rarities, "term")
+        .withColumn("length", F.sum(frequency).over(piece))
+        .withColumn("bm25", F.col("idf") * frequency * (K1 + 1) / (frequency + damping))
+        .withColumn("weight", F.col("bm25") / F.sum("bm25").over(piece))
+        .withColumn("threshold", F.col("weight") * among_lightest / frequency)
+        .select(*counts.drop("frequency").columns, "weight", F.sum("threshold").over(piece).alias("threshold"))
     )
-    weight = (F.col("bm25") / F.sum("bm25").over(piece)).alias("weight")
-    return scored.select("shard", "item", "piece", "term", "term_words", "evidence", weight)
+    return union_all([indexed, occurrences.where("left_out").select("shard", "term", "is_stock").distinct()])
 
 
 def _search(docs: DataFrame, items: DataFrame, postings: DataFrame, rules: LeakRules) -> DataFrame:
@@ -188,20 +237,20 @@ def _search(docs: DataFrame, items: DataFrame, postings: DataFrame, rules: LeakR
 
 
 class _Shard:
-    """Some items with their index, as a task holds them."""
+    """Some items with their index, as a task holds them. Weights are indexed in units of their piece's threshold."""
 
     def __init__(self, items: pa.Table, postings: pa.Table) -> None:
         self._items = items.sort_by("item").combine_chunks()
-        pieces, entries = np.unique(np.c_[postings["item"], postings["piece"]], axis=0, return_inverse=True)
-        rows = np.searchsorted(self._items["item"].to_numpy(), pieces[:, 0])
-        terms, weights = postings["term"].to_numpy(), postings["weight"].to_numpy()
-        self._row_of_entry = rows.tolist()
+        self._stock = frozenset(postings["term"].filter(postings["is_stock"]).to_numpy().view(np.uint64).tolist())
+        postings = postings.drop_null()
+        pieces, firsts, entries = np.unique(
+            np.c_[postings["item"], postings["piece"]], axis=0, return_index=True, return_inverse=True
+        )
+        terms, weights, thresholds = (postings[name].to_numpy() for name in ("term", "weight", "threshold"))
+        self._row_of_entry = np.searchsorted(self._items["item"].to_numpy(), pieces[:, 0]).tolist()
+        self._thresholds = thresholds[firsts].tolist()
         self._term_sizes = np.unique(postings["term_words"]).tolist()
-        self._index = BlockMaxIndex(terms.view(np.uint64), entries, weights)
-        self._least_score = weights.min(initial=1)
-        held, numbers = np.unique(np.c_[terms, rows[entries]], axis=0, return_inverse=True)
-        evidence = np.bincount(numbers, postings["evidence"].to_numpy())
-        self._evidence = BlockMaxIndex(held[:, 0].view(np.uint64), held[:, 1], evidence)
+        self._index = BlockMaxIndex(terms.view(np.uint64), entries, weights / thresholds)
 
     def leaks(self, texts: pa.Array, rules: LeakRules) -> pa.ListArray:
         """The items in each text, each as its best-scoring passage that passes the check shows it."""
@@ -213,19 +262,15 @@ class _Shard:
                 parts = [self._items[part][row].values.to_numpy().view(np.uint64) for part in ("question", "answer")]
                 reach, whole = sum(map(len, parts)), words[word_offsets[text] : word_offsets[text + 1]]
                 nearby = whole[max(start - reach, 0) : start + rules.passage_words + reach]
-                if overlaps := _verified_overlaps(parts, nearby, rules):
+                if overlaps := _verified_overlaps(parts, nearby, self._stock, rules):
                     found[text][row] = (self._items["item"][row].as_py(), min(score, 1.0), *overlaps)
         return pa.array([list(leaks.values()) for leaks in found], pa.list_(LEAK))
 
     def _retrieve(self, words: np.ndarray, offsets: np.ndarray, rules: LeakRules) -> list[tuple[int, int, int, float]]:
-        """The passages worth checking, each as a text, its first word, an entry and a score; the best first."""
+        """The passages that reach a threshold, each as a text, its first word, an entry and a score; the best first."""
         if not self._term_sizes:
             return []
-        texts, places, terms = self._known_terms(words, offsets)
-        suspects = {(text, row) for text, row, _ in self._evidence.search(texts, self._evidence.look_up(terms)[1], 1)}
-        suspected = np.isin(texts, [text for text, _ in suspects])
-        texts, places, numbers = texts[suspected], places[suspected], self._index.look_up(terms[suspected])[1]
-
+        texts, places, numbers = self._known_terms(words, offsets)
         stride = rules.passage_words // 2
         passage_offsets = offsets_of(np.maximum((np.diff(offsets) - 1) // stride, 1))
         first, last = passage_offsets[texts], passage_offsets[texts + 1] - 1
@@ -233,39 +278,61 @@ class _Shard:
         passages = np.append(np.maximum(beginning_here - 1, first), np.minimum(beginning_here, last))
 
         hits = []
-        for passage, entry, score in self._index.search(passages, np.tile(numbers, 2), self._least_score):
+        for passage, entry, score in self._index.search(passages, np.tile(numbers, 2), threshold=1):
             text = np.searchsorted(passage_offsets, passage, "right") - 1
-            if (text, self._row_of_entry[entry]) in suspects:
-                hits.append((text, (passage - passage_offsets[text]) * stride, entry, score))
+            hits.append((text, (passage - passage_offsets[text]) * stride, entry, score * self._thresholds[entry]))
         return sorted(hits, key=lambda hit: (-hit[3], hit[1]))
 
     def _known_terms(self, words: np.ndarray, offsets: np.ndarray) -> list[np.ndarray]:
-        """The text, the place in it and the hash of every run of words that is in the index."""
+        """The text, the place in it and the number in the index of every run of words that is indexed."""
         found = []
         for size in self._term_sizes:
             terms, term_offsets = hash_ngrams(words, offsets, size)
-            places, _ = self._index.look_up(terms)
+            places, numbers = self._index.look_up(terms)
             texts = np.searchsorted(term_offsets, places, "right") - 1
-            found.append((texts, places - term_offsets[texts], terms[places]))
+            found.append((texts, places - term_offsets[texts], numbers))
         return [np.concatenate(column) for column in zip(*found)]
 
 
-def _verified_overlaps(parts: list[np.ndarray], nearby: np.ndarray, rules: LeakRules) -> list[float | None]:
+def _verified_overlaps(
+    parts: list[np.ndarray], nearby: np.ndarray, stock: frozenset[int], rules: LeakRules
+) -> list[float | None]:
     """The share of each part that overlaps the nearby words, if that amounts to a leak; otherwise nothing."""
-    counts = [_overlapping_words(part, nearby, rules.run_words) if len(part) else 0 for part in parts]
-    found = [count >= rules.min_overlap * len(part) for part, count in zip(parts, counts)]
-    telling = any(is_found and count >= rules.telling_words for is_found, count in zip(found, counts))
-    if all(found) or telling or _shares_run(np.concatenate(parts), nearby, rules.verbatim_words):
-        return [count / len(part) if len(part) else None for part, count in zip(parts, counts)]
-    return []
+    lengths = np.array([len(part) for part in parts])
+    covered, own, own_covered = np.transpose([_word_counts(part, nearby, stock, rules.run_words) for part in parts])
+    found = (covered >= rules.min_overlap * lengths) & (own_covered >= rules.min_overlap * own)
+    if own.any():
+        telling = found & (own_covered >= rules.telling_words)
+        leaked = found.all() or telling.any() or _is_quoted(np.concatenate(parts), nearby, stock, rules)
+    else:
+        leaked = (covered == lengths).all()
+    return [count / length if length else None for count, length in zip(covered, lengths)] if leaked else []
+
+
+def _word_counts(part: np.ndarray, nearby: np.ndarray, stock: frozenset[int], run_words: int) -> list[int]:
+    """How many words of a part are in runs that are ``nearby``, that are not stock, and that are both."""
+    size = min(run_words, len(part))
+    if not size:
+        return [0, 0, 0]
+    is_nearby, is_own = _is_nearby(part, nearby, size), ~_is_stock(part, stock, size)
+    return [np.count_nonzero(np.convolve(runs, np.ones(size))) for runs in (is_nearby, is_own, is_nearby & is_own)]
 
 
-def _shares_run(item: np.ndarray, nearby: np.ndarray, size: int) -> bool:
-    return len(item) >= size and _overlapping_words(item, nearby, size) > 0
+def _is_quoted(item: np.ndarray, nearby: np.ndarray, stock: frozenset[int], rules: LeakRules) -> bool:
+    if len(item) < rules.verbatim_words:
+        return False
+    runs_in_quote = np.ones(rules.verbatim_words - rules.run_words + 1)
+    stock_runs = np.convolve(_is_stock(item, stock, rules.run_words), runs_in_quote, "valid")
+    return (_is_nearby(item, nearby, rules.verbatim_words) & (stock_runs == 0)).any()
 
 
-def _overlapping_words(part: np.ndarray, nearby: np.ndarray, run_words: int) -> int:
-    """How many words of ``part`` are in a run that is also ``nearby``. A shorter part is one run."""
-    size = min(run_words, len(part))
-    runs, (_, split, _) = hash_ngrams(np.append(part, nearby), offsets_of([len(part), len(nearby)]), size)
-    return np.count_nonzero(np.convolve(np.isin(runs[:split], runs[split:]), np.ones(size)))
+def _runs(words: np.ndarray, size: int) -> np.ndarray:
+    return hash_ngrams(words, offsets_of([len(words)]), size)[0]
+
+
+def _is_nearby(words: np.ndarray, nearby: np.ndarray, size: int) -> np.ndarray:
+    return np.isin(_runs(words, size), _runs(nearby, size))
+
+
+def _is_stock(words: np.ndarray, stock: frozenset[int], size: int) -> np.ndarray:
+    return np.array([run in stock for run in _runs(words, size).tolist()])

@@ -1,5 +1,7 @@
 from __future__ import annotations
 
+import math
+import random
 import re
 from collections import Counter
 
@@ -8,7 +10,14 @@ import pyarrow.parquet as pq
 import pytest
 
 from lendmill.llm import queries
-from lendmill.llm.decontamination import LeakRules, drop_contaminated, flag_contaminated, split_off_answers
+from lendmill.llm.decontamination import (
+    LeakRules,
+    drop_contaminated,
+    find_leaks,
+    flag_contaminated,
+    split_off_answers,
+    wordless_items,
+)
 from lendmill.llm.wand import BlockMaxIndex
 from tests.compare import values
 from tests.llm.corpora import LONG_TEXT, ODD_DOCS, Doc, bag, corpus, numbered, prose, sample_column, words
@@ -48,6 +57,7 @@ def test_leaks_are_found_wherever_they_lie_and_clean_documents_are_left_alone(sp
         QUESTION: (1,),
         f"{ESSAY} {item}": (1, 2),
         prose(504, 12): (None,),
+        **dict.fromkeys(["one", "ONE"], (5,)),
     }
     clean = [ANSWER, prose(501, 8), " ".join(reversed(words(501, 30))), prose(9, 300)]
     docs = [*ODD_DOCS, *numbered([*leaking, *clean]), *[Doc(None, QUESTION)] * 2]
@@ -92,6 +102,97 @@ def test_the_slightest_overlaps_that_count_are_retrieved(spark):
     assert flagged_excerpts(spark, items, leaking + clean) == [True] * 3 + [False] * 3
 
 
+def runs_of(parts: list[str], size: int) -> list[tuple]:
+    return list(zip(*(parts[start:] for start in range(size))))
+
+
+def plain_bm25(items: dict[int, tuple[list[str], list[str]]]) -> list[tuple[int, dict[tuple, float], float]]:
+    """Each piece of items without stock runs or short parts, as its item, its terms' weights and its threshold."""
+    pieces = []
+    for item, parts in items.items():
+        for terms in (runs_of(part, 4) for part in parts):
+            count = math.ceil(len(terms) / 64)
+            for piece in range(count):
+                pieces.append((item, [one for place, one in enumerate(terms) if place * count // len(terms) == piece]))
+    holders = Counter(term for _, terms in pieces for term in set(terms))
+    mean_length, index = np.mean([len(terms) for _, terms in pieces]), []
+    for item, terms in pieces:
+        damping, frequencies = 1.2 * (0.25 + 0.75 * len(terms) / mean_length), Counter(terms)
+        idf = {term: math.log(1 + (len(pieces) - holders[term] + 0.5) / (holders[term] + 0.5)) for term in terms}
+        scores = {term: idf[term] * count * 2.2 / (count + damping) for term, count in frequencies.items()}
+        weights = {term: score / sum(scores.values()) for term, score in scores.items()}
+        lightest = sorted(weights[term] / frequencies[term] for term in terms)
+        index.append((item, weights, sum(lightest[: min(4, math.ceil(len(terms) / 8))])))
+    return index
+
+
+def is_plain_leak(parts: tuple[list[str], list[str]], nearby: list[str]) -> bool:
+    held = set(runs_of(nearby, 4))
+    starts = ([start for start, run in enumerate(runs_of(part, 4)) if run in held] for part in parts)
+    covered = [len({start + step for start in own for step in range(4)}) for own in starts]
+    found = [count for count, part in zip(covered, parts) if 2 * count >= len(part)]
+    quoted = set(runs_of(parts[0] + parts[1], 13)) & set(runs_of(nearby, 13))
+    return len(found) == 2 or max(found, default=0) >= 10 or bool(quoted)
+
+
+def test_pairs_and_scores_equal_a_plain_bm25_of_every_passage_and_piece(spark):
+    draw, phrases = random.Random(3), [words(seed, 3 + seed % 5) for seed in range(700, 790)]
+
+    def sentence(most: int) -> list[str]:
+        return [word for phrase in draw.choices(phrases, k=draw.randint(2, most)) for word in phrase]
+
+    items = {item: (sentence(25), sentence(4)) for item in range(30)}
+    texts = []
+    for question, answer in draw.choices(list(items.values()), k=150):
+        excerpt = (question + answer)[draw.randrange(len(question)) :][: draw.randint(4, 60)]
+        texts.append([*sentence(30), *(word for word in excerpt if draw.random() < 0.92), *words(len(texts), 70)])
+
+    expected, index, outcomes = {}, plain_bm25(items), Counter()
+    for doc_id, text in enumerate(texts):
+        for start in range(0, max(len(text) - 64, 1), 64):
+            asked = set(runs_of(text[start : start + 131], 4))
+            for item, weights, threshold in index:
+                score, reach = sum(weights[term] for term in asked & weights.keys()), sum(map(len, items[item]))
+                retrieved = score >= threshold - 1e-12
+                leaked = retrieved and is_plain_leak(items[item], text[max(start - reach, 0) : start + 128 + reach])
+                outcomes[score > 0, retrieved, leaked] += 1
+                if leaked:
+                    expected[doc_id, item] = max(score, expected.get((doc_id, item), 0))
+
+    benchmark = spark.createDataFrame([(item, *map(" ".join, parts)) for item, parts in items.items()], ITEMS)
+    found = find_leaks(corpus(spark, numbered(map(" ".join, texts), 0)), benchmark, LeakRules(stock_items=99))
+    assert {(row.key.doc_id, row.item_id): row.score for row in found.collect()} == pytest.approx(expected, rel=1e-5)
+    assert len(outcomes) == 4 and min(outcomes.values()) > 50
+
+
+def test_an_instruction_that_many_items_share_flags_nothing_by_itself(spark):
+    instruction = "Please choose the single best answer from the four options given below and say why"
+    items = [(item, prose(item, 8), instruction) for item in range(20, 26)]
+    items += [(item, f"{instruction}: {prose(item, 8)}", prose(item + 10, 5)) for item in range(30, 36)]
+    leaking = [f"{prose(20, 8)}? {instruction}", f"{instruction} {prose(30, 8)} {prose(40, 5)}"]
+    clean = [instruction, f"{words(20, 8)[-1]} {instruction}", f"{instruction} {prose(30, 2)}"]
+    assert flagged_excerpts(spark, items, leaking + clean) == [True] * 2 + [False] * 3
+
+
+def test_an_item_made_only_of_stock_runs_must_be_there_whole(spark):
+    items = [(10 * a + b, f"how much is {a} when you add {b} to it", None) for a in range(6) for b in range(6)]
+    excerpts = ["How much is 2 when you add 3 to it?", "How much is 2 when you add 9 to it?"]
+    assert flagged_excerpts(spark, items, excerpts) == [True, False]
+
+
+def test_items_without_spaces_are_found_and_items_without_words_are_reported(spark, caplog):
+    item = "长江是亚洲最长的河流，它最终流入哪一片海域？答案是东海。"
+    items = split_off_answers(spark.createDataFrame([(1, item), (2, "?!"), (3, None)], "item_id long, text string"))
+    docs = numbered([item, f"今天的练习如下{item}请大家记住", "黄河是中国第二长的河流，它流经九个省区。"])
+
+    flagged = flag_contaminated(corpus(spark, docs), items)
+
+    assert values(flagged, "doc_id", "contaminated") == [(100, True), (101, True), (102, False)]
+    assert values(items.where("item_id = 1"), "answer") == [("答案是东海。",)]
+    assert values(wordless_items(items), "item_id") == [(2,), (3,)]
+    assert "2 benchmark items have no word" in caplog.text
+
+
 def test_the_last_sentence_of_an_item_is_its_answer(spark):
     texts = [(1, "First. Which is it? The second.\n"), (2, "Only 3.5 sentences."), (3, None)]
     items = split_off_answers(spark.createDataFrame(texts, "item_id long, text string"))
