@@ -60,16 +60,24 @@ def untrained(classes: int, hidden: int, random: np.random.Generator) -> Network
     return Network(*(part.astype(np.float32) for part in (inputs, recurrent, outputs, np.zeros((classes, 1)))))
 
 
-def probabilities(network: Network, windows: np.ndarray) -> np.ndarray:
-    """(T, K, B): the probability of each class at each position of (T, B) windows."""
-    return _read_out(network, (step.state for step in _run(network, windows)), windows.shape)
+def probabilities(network: Network, windows: np.ndarray, state: np.ndarray | None = None) -> np.ndarray:
+    """(T, K, B): the probability of each class at each position of (T, B) windows, entered in ``state``."""
+    return _read_out(network, (step.state for step in _run(network, windows, windows, state)), windows.shape)
+
+
+def state_between(network: Network, before: np.ndarray, after: np.ndarray) -> np.ndarray | None:
+    """(2, B, H): the state in which the two directions enter windows, having read the bytes on either side."""
+    state = None
+    for step in _run(network, before, after):
+        state = step.state
+    return state
 
 
 def gradient(network: Network, windows: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> Network:
-    """Backpropagate through time the cross-entropy of every position, weighted by (T, B), against (B,) labels."""
-    steps = list(_run(network, windows))
+    """Backpropagate through time the cross-entropy of every position, given (T, B) labels and weights."""
+    steps = list(_run(network, windows, windows))
     errors = _read_out(network, (step.state for step in steps), windows.shape)
-    errors[:, labels, np.arange(len(labels))] -= 1
+    errors[np.arange(len(windows))[:, None], labels, np.arange(windows.shape[1])] -= 1
     errors *= weights[:, None]
     errors_as_read = np.stack([errors, errors[::-1]], axis=1)
 
@@ -87,7 +95,7 @@ def gradient(network: Network, windows: np.ndarray, labels: np.ndarray, weights:
         at_state = at_state * (1 - step.update) + (at_recalled @ _transposed(network.recurrent)).sum(axis=0)
 
     gates, rows, hidden = network.inputs.shape
-    fed_rows = _input_rows(windows)[::-1].ravel()
+    fed_rows = _input_rows(windows, windows)[::-1].ravel()
     by_unit = np.transpose(at_inputs, (1, 4, 0, 2, 3)).reshape(gates * hidden, -1)
     inputs = np.reshape([np.bincount(fed_rows, unit, rows) for unit in by_unit], (gates, hidden, rows))
     return Network(_transposed(inputs), recurrent, outputs, errors.sum(axis=(0, 2))[:, None])
@@ -102,14 +110,17 @@ def train(network: Network, batches: Iterator[tuple[np.ndarray, ...]], steps: in
         adam.step(slope / excess for slope in slopes)
 
 
-def _input_rows(windows: np.ndarray) -> np.ndarray:
+def _input_rows(forward: np.ndarray, backward: np.ndarray) -> np.ndarray:
     """(T, 2, B): the row of ``inputs`` that each direction reads at each step."""
-    return np.stack([windows, windows[::-1]], axis=1) + np.array([[0], [256]])
+    return np.stack([forward, backward[::-1]], axis=1) + np.array([[0], [256]])
 
 
-def _run(network: Network, windows: np.ndarray) -> Iterator[Step]:
-    state = np.zeros((2, windows.shape[1], network.inputs.shape[2]), network.inputs.dtype)
-    for rows in _input_rows(windows):
+def _run(
+    network: Network, forward: np.ndarray, backward: np.ndarray, state: np.ndarray | None = None
+) -> Iterator[Step]:
+    if state is None:
+        state = np.zeros((2, forward.shape[1], network.inputs.shape[2]), network.inputs.dtype)
+    for rows in _input_rows(forward, backward):
         fed, recalled = network.inputs.take(rows, axis=1), state @ network.recurrent
         fed[:2] += recalled[:2]
         reset, update = _sigmoid_in_place(fed[:2])

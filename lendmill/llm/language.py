@@ -1,12 +1,14 @@
 """Language identification by a bidirectional gated recurrent network over bytes (see ``gru``).
 
-The network is fitted on a bounded sample. It then reads every byte of every text, in consecutive windows so that
-texts of any length run side by side, and labels each position. A document's probabilities are the mean over its
-letters, so a mixed document gets each language's share.
+The network is fitted on windows from anywhere in the whole texts of a bounded sample of documents. It then reads every
+byte of every text and labels each position. Texts are cut into windows, so that any length runs side by side, and each
+direction enters a window in the state that the bytes ahead of it lead to. A document's probabilities are the mean over
+its letters, so a mixed document gets each language's share.
 """
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -27,18 +29,23 @@ UNDETERMINED = "und"
 LETTER = r"\p{L}"
 
 # Texts are read in windows of so many bytes, and so many windows at a time, which keeps a step within the CPU's cache.
-WINDOW_BYTES, WINDOWS_AT_ONCE = 128, 512
+WINDOW_BYTES, WINDOWS_AT_ONCE = 256, 512
 
-# A sampled document lends an excerpt from a random place, and each training step draws short windows from those.
-EXCERPT_CHARACTERS, TRAINING_WINDOW_BYTES, TRAINING_WINDOWS = 512, 48, 128
+# Each training step takes so many new windows, of so many bytes.
+TRAINING_WINDOWS, TRAINING_WINDOW_BYTES = 128, 48
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """A trained ``network``, and the ``languages`` that its classes stand for."""
+    """A trained ``network``, and the ``languages`` that its classes stand for.
+
+    The state in which a window is entered comes from ``context_bytes`` on either side, well beyond the span over which
+    the network has learned to remember anything.
+    """
 
     languages: list[str]
     network: gru.Network
+    context_bytes: int = 2 * TRAINING_WINDOW_BYTES
 
     def predict(self, docs: DataFrame) -> DataFrame:
         """Add ``lang_pred``, the likeliest language of the whole text, and its probability ``score``.
@@ -61,8 +68,12 @@ class LanguageModel:
         starts = offsets[owners] + spans(0, counts) * WINDOW_BYTES
         for first in range(0, len(starts), WINDOWS_AT_ONCE):
             group = slice(first, first + WINDOWS_AT_ONCE)
-            windows = _windows(data, starts[group], offsets[owners[group] + 1], WINDOW_BYTES)
-            yield windows, owners[group], gru.probabilities(self.network, windows)
+            first_bytes, ends, context = offsets[owners[group]], offsets[owners[group] + 1], self.context_bytes
+            places = starts[group] + np.arange(-context, WINDOW_BYTES + context)[:, None]
+            in_context = _bytes_at(data, places, first_bytes, ends)
+            before, windows, after = np.split(in_context, [context, context + WINDOW_BYTES])
+            state = gru.state_between(self.network, before, after)
+            yield windows, owners[group], gru.probabilities(self.network, windows, state)
 
     def _pool(self, texts: pa.Array) -> pa.StructArray:
         sums = np.zeros((len(texts), len(self.languages)))
@@ -94,49 +105,67 @@ def fit_language_model(
     Rows without a language or a letter are passed over. If none is left, the model calls every text ``und``. The time
     to read a byte grows about in proportion to the ``hidden`` units; many languages need more of them, and more steps.
     """
-    sample = _sample_excerpts(docs, sample_documents, seed)
+    sample = _sample_windows(docs, sample_documents, max(steps, 1) * TRAINING_WINDOWS, seed)
     languages = sorted(sample["lang"].unique().to_pylist()) or [UNDETERMINED]
     random = np.random.default_rng(seed)
     network = gru.untrained(len(languages), hidden, random)
     if len(languages) > 1:
         labels = pc.index_in(sample["lang"], pa.array(languages)).to_numpy()
-        gru.train(network, _training_batches(sample["text"].combine_chunks(), labels, random), steps)
+        gru.train(network, _training_batches(sample["window"].combine_chunks(), labels, random), steps)
     return LanguageModel(languages, network)
 
 
-def _sample_excerpts(docs: DataFrame, size: int, seed: int) -> pa.Table:
-    """The ``lang`` and an excerpt, ``text``, of at most ``size`` distinct documents. No language is ever gathered."""
+def _sample_windows(docs: DataFrame, documents: int, windows: int, seed: int) -> pa.Table:
+    """The ``lang`` and bytes of enough ``windows``, drawn evenly from the whole texts of at most so many ``documents``.
+
+    They are cut out in the scan, so no text is shuffled and no language is ever gathered.
+    """
     labelled = docs.where(F.col("lang").isNotNull()).select(F.col("lang").cast("string"), "text")
+    labelled = labelled.select("lang", lottery_ticket("text", seed), whole_text().alias("text"))
     counts = materialize(labelled.groupBy("lang").count())
-    quota = size / max(counts.count(), 1)
-    start = f"1 + int(pmod(xxhash64(ticket), greatest(length(text) - {EXCERPT_CHARACTERS} + 1, 1)))"
-    excerpts = (
-        labelled.join(broadcast_if_small(counts), "lang")
-        .select("lang", "count", lottery_ticket("text", seed), whole_text().alias("text"))
-        .where((F.col("ticket") * F.col("count") < quota) & F.col("text").rlike(LETTER))
-        .selectExpr("lang", "ticket", f"substr(text, {start}, {EXCERPT_CHARACTERS}) as text")
+    quota = documents / max(counts.count(), 1)
+    thinned = labelled.join(broadcast_if_small(counts), "lang").where(F.col("ticket") * F.col("count") < quota)
+    distinct = thinned.where(F.col("text").rlike(LETTER)).select("lang", "ticket").distinct()
+    drawn = materialize(distinct.orderBy(F.xxhash64("ticket"), "lang").limit(documents))
+
+    each = -(-windows // max(drawn.count(), 1))
+    start = f"1 + int(pmod(xxhash64(ticket, number), greatest(length(text) - {TRAINING_WINDOW_BYTES} + 1, 1)))"
+    cut = (
+        labelled.join(F.broadcast(drawn), ["lang", "ticket"])
+        .selectExpr("lang", "ticket", "binary(text) as text")
+        .selectExpr(
+            "lang",
+            "ticket",
+            f"posexplode(transform(sequence(1, {each}), number -> substr(text, {start}, {TRAINING_WINDOW_BYTES})))",
+        )
+        .selectExpr("lang", "xxhash64(lang, ticket, pos) as turn", "col as window")
     )
-    return excerpts.distinct().orderBy(F.xxhash64("ticket"), "lang").limit(size).toArrow()
+    return cut.distinct().toArrow().sort_by("turn")
 
 
 def _training_batches(
-    texts: pa.Array, labels: np.ndarray, random: np.random.Generator
+    windows: pa.Array, labels: np.ndarray, random: np.random.Generator
 ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Random windows with their labels and the weights of their letters. Half are cut short, as some texts are."""
-    data, offsets = flat_bytes(pc.ascii_lower(texts))
-    leeway = np.maximum(np.diff(offsets) - TRAINING_WINDOW_BYTES, 0)
-    while True:
-        drawn = random.integers(len(texts), size=TRAINING_WINDOWS)
-        starts = offsets[drawn] + random.integers(leeway[drawn] + 1)
+    """The windows in turn, with the label and the weight of each position.
+
+    Half are cut short, as some texts are. Half go on with another window's bytes, so that the network learns to let go
+    of a language instead of keeping to the first that it has seen.
+    """
+    data, offsets = flat_bytes(windows)
+    data = np.frombuffer(data.tobytes().lower(), np.uint8)
+    for first in itertools.count(0, TRAINING_WINDOWS):
+        drawn = np.arange(first, first + TRAINING_WINDOWS) % len(windows)
+        starts = offsets[drawn]
         ends = np.minimum(offsets[drawn + 1], starts + random.integers(2, 2 * TRAINING_WINDOW_BYTES, TRAINING_WINDOWS))
-        windows = _windows(data, starts, ends, TRAINING_WINDOW_BYTES)
-        yield windows, labels[drawn], _in_letter(windows) / windows.size
+        positions = np.arange(TRAINING_WINDOW_BYTES)[:, None]
+        own = np.arange(TRAINING_WINDOWS) - (positions >= random.integers(2 * TRAINING_WINDOW_BYTES, size=len(drawn)))
+        batch = _bytes_at(data, starts[own] + positions, starts[own], ends[own])
+        yield batch, labels[drawn[own]], _in_letter(batch) / batch.size
 
 
-def _windows(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:
-    """A column of ``size`` bytes for each start, padded from its end on."""
-    places = starts + np.arange(size)[:, None]
-    return np.where(places < ends, data.take(places, mode="clip"), np.uint8(gru.PADDING))
+def _bytes_at(data: np.ndarray, places: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The bytes at columns of places, with padding where a place lies outside its column's start and end."""
+    return np.where((starts <= places) & (places < ends), data.take(places, mode="clip"), np.uint8(gru.PADDING))
 
 
 def _in_letter(windows: np.ndarray) -> np.ndarray:

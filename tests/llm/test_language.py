@@ -3,12 +3,13 @@ from __future__ import annotations
 import random
 import zlib
 from collections import Counter
+from dataclasses import replace
 
 import numpy as np
 import pytest
 
 from lendmill.llm import gru, queries
-from lendmill.llm.language import UNDETERMINED, fit_language_model
+from lendmill.llm.language import UNDETERMINED, LanguageModel, _sample_windows, fit_language_model
 from tests.llm.corpora import ODD_DOCS, Doc, bag, corpus, numbered, sample_column
 
 # The first two made-up languages have the same letters, so only a network that follows their order tells them apart.
@@ -58,6 +59,44 @@ def test_every_position_is_labelled_and_the_whole_text_is_pooled(spark, model):
     assert sum(span.end - span.start for span in row.lang_spans if span.lang == "up") == pytest.approx(20_000, rel=0.05)
 
 
+def plain_probabilities(network: gru.Network, text: str) -> np.ndarray:
+    """Run each direction over the whole text, a byte at a time, and take the mean over its letters."""
+    data = text.encode().lower()
+    scores = np.tile(network.bias.T.astype(float), (len(data), 1))
+    for direction, places in enumerate([range(len(data)), reversed(range(len(data)))]):
+        state = np.zeros(network.inputs.shape[2])
+        for place in places:
+            fed, recalled = network.inputs[:, 256 * direction + data[place]], state @ network.recurrent[:, direction]
+            reset, update = 1 / (1 + np.exp(-fed[:2] - recalled[:2]))
+            state = (1 - update) * state + update * np.tanh(fed[2] + reset * recalled[2])
+            scores[place] += network.outputs[direction] @ state
+    chances = np.exp(scores) / np.exp(scores).sum(axis=1, keepdims=True)
+    return chances[[byte >= 0x80 or chr(byte).isalpha() for byte in data]].mean(axis=0)
+
+
+@pytest.mark.parametrize("context_bytes, tolerance", [(LanguageModel.context_bytes, 0.02), (2_000, 1e-4)])
+def test_reading_in_windows_equals_one_plain_pass_over_the_whole_text(spark, model, context_bytes, tolerance):
+    mixed = [f"{speech('up', n, 20 * n)}, 7 {speech('greek', n, 61)}. {speech('down', n, 45)}" for n in range(1, 9)]
+    rows = replace(model, context_bytes=context_bytes).predict(corpus(spark, numbered(["A", *mixed]))).collect()
+    for row in rows:
+        chances = plain_probabilities(model.network, row.text)
+        assert row.lang_pred == model.languages[chances.argmax()]
+        assert row.score == pytest.approx(chances.max(), abs=tolerance)
+
+
+def test_a_tie_goes_to_the_first_language_by_name(spark, model):
+    undecided = model.network._replace(outputs=0 * model.network.outputs, bias=0 * model.network.bias)
+    row = replace(model, network=undecided).predict(corpus(spark, numbered(["abc"]))).first()
+    assert (row.lang_pred, row.score) == ("down", pytest.approx(1 / 3))
+
+
+def test_training_windows_come_from_all_over_a_long_text(spark):
+    text = "".join(letter * 40_000 for letter in "abcdefghij")
+    windows = _sample_windows(corpus(spark, [Doc(1, text, "long")] * 2), documents=5, windows=2_000, seed=0)["window"]
+    counts = Counter(window[0] for window in windows.to_pylist())
+    assert sorted(counts.values()) == pytest.approx([200] * 10, abs=50)
+
+
 def test_exactly_the_texts_without_a_letter_are_undetermined(spark, model):
     rows = model.label_spans(model.predict(corpus(spark, ODD_DOCS))).collect()
     expected = Counter((doc.doc_id, not any(map(str.isalpha, doc.text or ""))) for doc in ODD_DOCS)
