@@ -73,7 +73,8 @@ def mine_hard_negatives(anchors: DataFrame, rows: DataFrame, mining: Mining = Mi
         .groupBy(F.col("anchor_id").alias("vec_id"))
         .agg(F.expr("collect_list(array(positive_id, positive_score)) as positives"))
     )
-    together = (side.withColumn("group", F.lit(0)) for side in (materialize(anchors.join(positives, "vec_id")), rows))
+    anchors = materialize(anchors.join(positives, "vec_id"))
+    together = (side.withColumn("group", F.isnotnull("label")) for side in (anchors, rows))
     found = search_in_blocks(*together, lambda *tile: _negatives(*tile, mining), NEGATIVES, mining.block_rows)
     order = [F.desc("negative_score"), "negative_id"]
     return top_per_key(found, ["anchor_id", "positive_id"], order, mining.negatives, "rank").select(

@@ -11,9 +11,10 @@ may be any number of sources and one of them may hold most of the corpus.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,6 +27,9 @@ WORD = r"[^\x20\x09-\x0D]+"
 
 Schedule = Sequence[float]
 
+# What a mix is sorted by. It is not among the mix's columns, but Spark can sort by it until the rows are stored.
+_PLACE = "_place_in_lendmill_mix"
+
 
 @dataclass(frozen=True)
 class Curriculum:
@@ -102,7 +106,30 @@ def mix(docs: DataFrame, curriculum: Curriculum) -> DataFrame:
     copies = plan_mix(docs, curriculum).selectExpr("key", "n_rows", "explode(positions) as position")
     copies, any_repeated = materialize_and_test(copies, F.col("n_rows") > 1)
     rows = packed(docs, _mixing_key())
-    return (once_each(rows) if any_repeated else rows).join(copies, "key").orderBy("position", "key").select("row.*")
+    placed = (once_each(rows) if any_repeated else rows).join(copies, "key")
+    return placed.select("row.*", F.struct("position", "key").alias(_PLACE)).orderBy(_PLACE).drop(_PLACE)
+
+
+def stored_order(mixed: DataFrame) -> tuple[DataFrame, list[Column]]:
+    """The rows of a ``mix`` as a stored table, and the columns that sort it into training order.
+
+    The rows may come straight from the mix or from the files that it was written to, and may have been repartitioned
+    since. Any other rows are taken in the order in which they are stored, or else in which they come.
+    """
+    if _can_sort(mixed, lambda: F.col(_PLACE)):
+        mixed = materialize(mixed.orderBy(_PLACE))
+    elif not _can_sort(mixed, lambda: mixed.metadataColumn("_metadata")):
+        mixed = materialize(mixed)
+    origin = mixed.metadataColumn("_metadata")
+    return mixed, [F.length(origin.file_path), origin.file_path, origin.row_index]
+
+
+def _can_sort(rows: DataFrame, column: Callable[[], Column]) -> bool:
+    try:
+        rows.orderBy(column())
+    except AnalysisException:
+        return False
+    return True
 
 
 def _mixing_key() -> Column:

@@ -113,6 +113,7 @@ def personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
         *(f"bigint(size(filter(base, span -> span.kind = '{kind}'))) as n_{kind}" for kind in CERTAIN_KINDS),
         f"sha2({listed('base')}, 256) as base_sha256",
         f"{listed('spans')} as spans",
+        "bigint(size(spans)) as n_spans",
     )
 
 

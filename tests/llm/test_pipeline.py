@@ -10,7 +10,7 @@ import pyarrow.parquet as pq
 
 import corpus_pipeline
 from tests.compare import values
-from tests.llm.corpora import ODD_DOCS, Doc, corpus_table, prose
+from tests.llm.corpora import ODD_DOCS, Doc, corpus, corpus_table, prose
 
 ITEM = f"{prose(901, 25)}? {prose(902, 5)}."
 CLEAN = [Doc(seed, prose(seed, 120), "en", f"source {seed % 3}") for seed in range(500, 590)]
@@ -45,5 +45,16 @@ def test_each_stage_removes_its_own_cases_and_the_tokens_follow_the_mix(spark, t
     assert in_token_order == tables[-1]["doc_id"].to_pylist()
 
 
+def test_the_token_order_is_the_same_whether_the_mix_is_stored_repartitioned_or_passed_on(
+    spark, tmp_path, as_on_a_cluster
+):
+    mixed = corpus_pipeline.mix_sources(spark, corpus(spark, CLEAN).withColumnRenamed("kind", "_metadata"), "")
+    mixed.write.parquet(f"{tmp_path}/mixed")
+    stored, expected = spark.read.parquet(f"{tmp_path}/mixed"), [row.doc_id for row in mixed.collect()]
+    for docs in (mixed, mixed.repartition(5), stored.repartition(5)):
+        listed = corpus_pipeline.write_token_files(spark, docs, "")
+        assert [doc_id for _, doc_id in values(listed, "start", "doc_id")] == expected
+
+
 def test_an_empty_corpus_passes_all_stages(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_inputs(tmp_path, [])).collect() == []
