@@ -5,7 +5,8 @@ Each stage takes the session, the documents that the stage before it kept, and t
 
 Texts of any length are read whole. A null or empty one passes the three filters, and the mix then leaves it out since
 it has no words. A repeated row is a copy like any other, and goes with the near duplicates. Documents without an id
-or a source are kept like the rest. An empty table stays empty through all stages.
+or a source are kept like the rest. An empty table stays empty through all stages. Of near duplicates the smallest id
+stays, and rows that tie in their training position follow their ids.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 
 from lendmill.llm.corpus import is_held_out, read_table
 from lendmill.llm.decontamination import drop_contaminated, split_off_answers
-from lendmill.llm.mixing import mix
+from lendmill.llm.mixing import mix, stored_order
 from lendmill.llm.near_dedup import drop_near_duplicates
 from lendmill.llm.queries import CURRICULUM, END_OF_DOCUMENT
 from lendmill.llm.token_files import TokenFiles
@@ -45,11 +46,10 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def write_token_files(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Encode the rows in the order in which they are stored, and list each one's place in the ``folder`` written."""
-    file = F.input_file_name()
-    as_stored = [F.length(file), file, F.input_file_block_start(), F.monotonically_increasing_id()]
+    """Encode the rows in training order, and list each one's place in the ``folder`` written."""
+    docs, training_order = stored_order(docs)
     files = TokenFiles(spark, new_folder(spark, "tokens"))
-    files.write(docs, END_OF_DOCUMENT, as_stored)
+    files.write(docs, END_OF_DOCUMENT, training_order)
     return files.documents().withColumn("folder", F.lit(files.folder))
 
 
