@@ -9,6 +9,7 @@ natural logarithms of probabilities.
 from __future__ import annotations
 
 import re
+import statistics
 import string
 import unicodedata
 from collections.abc import Iterator
@@ -86,12 +87,18 @@ NEVER_LAST = NEVER_FIRST + "!("
 # a space put inside a word, a character that is doubled, and each repeat in a longer run.
 LOOK_ALIKE, STRAY_SIGN, FILLER, SPACING, DOUBLING, STRETCHING = 2.0, 6.0, 2.5, 1.0, 5.0, 0.5
 
-# Among spaced letters, the narrowest gap is a plain space whatever its width. A wider one costs this inside a word.
-WIDE_SPACING = 6.0
+# Where the gaps between spaced letters differ, those of an odd width part words. Reading a gap against that costs this.
+MISREAD_GAP = 12.0
 
+# So many signs without a letter between them are a number or a rule, and part the words around them.
+SIGNS_IN_A_CODE = 9
+
+_SIGNS = re.escape("".join(LOOK_ALIKES))
+_CODE = re.compile(rf"(?:[{_SIGNS}](?:_|[^\w{_SIGNS}])*+){{{SIGNS_IN_A_CODE},}}+")
+_STRETCHED = re.compile(r"(\S)\1{3,}")
 _AMBIGUOUS = re.compile(rf"(.)\1|[{''.join(HOMOGLYPHS.values())}]")
 _GAP = re.compile(r"\s+")
-_BREAK, _WIDE_GAP = " ", "\t"
+_BREAK, _USUAL_GAP, _ODD_GAP = " ", "\v", "\t"
 
 
 def symbol_of(character: str) -> int:
@@ -165,7 +172,7 @@ class Decoder:
         for piece in pieces:
             written = unicodedata.normalize("NFKC", piece).lower().lstrip(NEVER_FIRST).rstrip(NEVER_LAST)
             is_plain = not _AMBIGUOUS.search(written) if written.isalpha() else not any(map(str.isalpha, written))
-            meant = written if is_plain else self.decode(_with_even_gaps(written))
+            meant = written if is_plain else _BREAK.join(filter(None, map(self.decode, _possible_words(written))))
             restored.append(f"{meant}{_BREAK}".encode() if meant else b"")
         return restored
 
@@ -208,22 +215,35 @@ def _readings(character: str, is_inside: bool, repeat_price: float | None) -> li
     if character.isalpha():
         readings = [(character, 0.0), *((one, LOOK_ALIKE) for one, twins in HOMOGLYPHS.items() if character in twins)]
     elif character.isspace():
-        readings = [(_BREAK, 0.0), ("", WIDE_SPACING if character == _WIDE_GAP else SPACING)]
+        prices = {_USUAL_GAP: (MISREAD_GAP, 0.0), _ODD_GAP: (0.0, MISREAD_GAP)}.get(character, (0.0, SPACING))
+        readings = list(zip((_BREAK, ""), prices))
     else:
         readings = [(_BREAK, 0.0 if character in PUNCTUATION else STRAY_SIGN), *[("", FILLER)] * is_inside]
         readings += [(letter, LOOK_ALIKE) for letter in LOOK_ALIKES.get(character, "")]
     return readings if repeat_price is None else [*readings, ("", repeat_price)]
 
 
-def _with_even_gaps(written: str) -> str:
-    narrowest = min(map(len, _GAP.findall(written)), default=0)
-    return _GAP.sub(lambda gap: _BREAK if len(gap[0]) == narrowest else _WIDE_GAP, written) if narrowest else written
+def _possible_words(written: str) -> list[str]:
+    """What lies between the codes. No word has a letter four times in a row, so three stand for any longer run."""
+    return _CODE.split(_with_marked_gaps(_STRETCHED.sub(r"\1\1\1", written)))
+
+
+def _with_marked_gaps(written: str) -> str:
+    """Each gap as one character: a plain space if all are equally wide, and else the mark of a usual or an odd one."""
+    widths = sorted(map(len, _GAP.findall(written)))
+    if len(set(widths)) < 2:
+        return _GAP.sub(_BREAK, written)
+    usual = statistics.mode(widths)
+    return _GAP.sub(lambda gap: _USUAL_GAP if len(gap[0]) == usual else _ODD_GAP, written)
 
 
 def _begins_lattice(written: np.ndarray) -> np.ndarray:
-    """Cut at white space and before the stop or comma ahead of it, but keep s p a c e d characters together."""
+    """Cut at white space and before the stop or comma ahead of it, but keep s p a c e d characters together.
+
+    Only the first byte of each character, and of each gap, counts for this.
+    """
     space = is_space(written)
-    counts = ~space | begins_run(space)
+    counts = (~space | begins_run(space)) & (written & 0xC0 != 0x80)
     data, space = written[counts], np.pad(space[counts], 2, constant_values=True)
     in_word = np.pad(((data >= ord("a")) & (data <= ord("z"))) | (data >= 0x80), 2)
     alone = ~space[1:-1] & ~in_word[:-2] & ~in_word[2:]

@@ -41,6 +41,9 @@ PENALTY, HIDDEN_SHARE, TRAINING_STEPS = 0.02, 0.3, 400
 # Windows begin at every half of this.
 WINDOW_WORDS = 400
 
+# The odds are divided by the number of windows to this power at most, so that a book cannot drown one toxic passage.
+MOST_ALLOWANCE = 0.5
+
 EVIDENCE = "windows long, found array<struct<window long, cue long, words long>>"
 
 
@@ -187,5 +190,5 @@ def _fit_weights(evidence: _Evidence, toxic: np.ndarray, cues: int) -> np.ndarra
         errors = evidence.probabilities(weights, strengths) - toxic
         of_cues = np.bincount(evidence.cues, errors[evidence.documents] * strengths, cues) + PENALTY
         adam.step([np.append(of_cues, [errors @ evidence.lengths, errors.sum()]) + PENALTY * (weights - prior)])
-        weights[:cues], weights[-2] = np.maximum(weights[:cues], 0), min(weights[-2], 0)
+        weights[:cues], weights[-2] = np.maximum(weights[:cues], 0), np.clip(weights[-2], -MOST_ALLOWANCE, 0)
     return weights

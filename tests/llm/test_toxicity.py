@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import itertools
+import math
 import random
 
 import numpy as np
@@ -10,9 +11,10 @@ import pyarrow as pa
 import pytest
 
 from lendmill.llm import queries
+from lendmill.llm.corpus import is_held_out, read_table
 from lendmill.llm.deobfuscation import CONTEXTS, SYMBOLS, Decoder, fit_character_model, with_restored_text
 from lendmill.llm.toxicity import THRESHOLD, fit_toxicity_model
-from tests.llm.corpora import LONG_TEXT, ODD_DOCS, bag, corpus, numbered, prose, sample_column
+from tests.llm.corpora import LONG_TEXT, ODD_DOCS, bag, corpus, numbered, prose, sample_column, words
 
 INSULTS = ["idiot", "stupid", "loser", "moron"]
 LABELS = "doc_id long, toxic int"
@@ -38,9 +40,12 @@ def model(spark):
         ("what m o r o n", "what moron "),
         ("i.d.i.o.t l-o-s-e-r", "idiot loser "),
         ("what  i  d  i  o  t", "what idiot "),
+        ("what a l  o  s  e  r", "what a loser "),
         ("s  t  u  p  i  d    l  o  s  e  r", "stupid loser "),
         ("іdіоt МОRОN lοsεr", "idiot moron loser "),
+        ("m о r о n", "moron "),
         ("stuuuuupid m0000ron", "stupid moron "),
+        (f"l0ser{'3.14159,' * 5}m0ron", "loser moron "),
         ("what a good book, 2024.", "what a good book 2024 "),
     ],
 )
@@ -77,6 +82,36 @@ def test_disguised_insults_go_and_odd_rows_stay(spark, model):
     assert bag(kept) == bag(corpus(spark, ODD_DOCS))
 
 
+def test_scores_equal_a_plain_regression_on_the_worst_window_of_the_restored_text(spark, model):
+    def plain_score(restored: list[str]) -> float:
+        windows = [set(restored[start : start + 400]) for start in range(0, max(len(restored) - 200, 1), 200)]
+        counts = [[sum(f"{word} ".startswith(cue) for word in window) for cue in model.cues] for window in windows]
+        worst = (np.log2(1 + np.array(counts)) @ model.weights[:-2]).max()
+        return 1 / (1 + math.exp(-worst - model.weights[-2] * math.log(len(windows)) - model.weights[-1]))
+
+    draw, texts = random.Random(4), []
+    for length in (0, 1, 199, 200, 201, 399, 400, 401, 600, 601, *range(700, 2_000, 90)):
+        text = words(length, length)
+        for place in draw.sample(range(length), min(length, 4)):
+            text[place] = draw.choice([*INSULTS, "idiots", "m0r0nic"])
+        texts.append(" ".join(text))
+    rows = model.score(with_restored_text(corpus(spark, numbered(texts)), model.character_model)).collect()
+    assert [row.score for row in rows] == pytest.approx([plain_score(row.restored.split()) for row in rows])
+
+
+def test_a_million_clean_characters_stay_and_go_with_one_toxic_passage(spark, sample_dir):
+    docs, labels = (read_table(spark, sample_dir, name) for name in ("documents", "labels"))
+    fitted = fit_toxicity_model(docs, labels.where(~is_held_out()))
+    unseen = fitted.score(docs.where(is_held_out())).orderBy("doc_id").collect()
+    clean = "\n".join(row.text or "" for row in unseen + unseen[::-1] if row.score < 0.1)[:1_000_000]
+    toxic = sorted((row for row in unseen if row.score >= THRESHOLD), key=lambda row: row.score)
+    passage = toxic[len(toxic) // 2].text
+
+    books = numbered([clean, f"{clean[:500_000]} {passage} {clean[500_000:]}"])
+    assert len(clean) == 1_000_000
+    assert bag(fitted.drop_toxic(corpus(spark, books)), "doc_id") == {(100,): 1}
+
+
 def test_null_and_empty_texts_have_no_words_and_one_low_score(spark, model):
     docs = model.score(with_restored_text(corpus(spark, numbered([None, "", " ... "])), model.character_model))
     [(restored, score)] = bag(docs, "restored", "score")
