@@ -101,7 +101,8 @@ def one_edit_pairs(vocabulary: DataFrame) -> DataFrame:
     ``vocabulary`` has each non-empty ``word`` once, with a count ``n``. Its partner is ``other``, with ``other_n``.
     """
     edges = materialize(trie_edges(vocabulary).withColumn("depth", F.length("node")))
-    levels = [vocabulary.selectExpr("word", "n", "0 as position", "'' as node", "0 as edits", "bigint(null) as node_n")]
+    at_root = vocabulary.selectExpr("word", "n", "0 as position", "'' as node", "0 as edits", "bigint(null) as node_n")
+    levels = [materialize(at_root)]
     while True:
         frontier = levels[-1].where("position < length(word)").drop("node_n")
         highest, deepest = frontier.selectExpr("min(length(node))", "max(length(node))").first()

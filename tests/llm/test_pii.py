@@ -10,9 +10,12 @@ from collections import Counter
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+import regex
 
 from lendmill.llm import queries, weak_supervision
-from lendmill.llm.pii import candidates, find_personal_data, redact
+from lendmill.llm.pii import candidates, find_personal_data, fit_span_classifier, redact
+from lendmill.llm.pii_rules import FINDERS, KINDS
+from lendmill.workspace import materialize
 from tests.llm.corpora import LONG_TEXT, ODD_DOCS, bag, corpus, corpus_table, numbered
 
 
@@ -52,10 +55,42 @@ def test_certain_spans_equal_those_of_the_plain_patterns(spark, tmp_path):
         ]
         expected[doc.doc_id, *map(len, spans), hashlib.sha256(",".join(sum(spans, [])).encode()).hexdigest()] += 1
 
-    assert bag(queries.personal_data(spark, str(tmp_path)).drop("spans")) == expected
+    assert bag(queries.personal_data(spark, str(tmp_path)).drop("spans", "n_spans")) == expected
     assert all(sum(row[kind] for row in expected) > 20 for kind in (1, 2, 3, 4))
 
 
+def test_all_spans_equal_plain_matching_scoring_and_settling_of_overlaps(spark):
+    phrases = ["Dear Maria Lindqvist", "Software Foundation", "ship to 12 Acacia Avenue", "call 555-867-5309", "order"]
+    phrases += ["+1", "(434) 555-2368", "ssn 123-45-6789", "token = ghp_0a1b2c3d4e5f6a7b8c9d0e", "bob [at] example.com"]
+    phrases += ["email ann@example.org", "host 10.2.3.4", "card 4111 1111 1111 1111", "version 300.1.1.1", "🙂", "and"]
+    docs = numbered(" ".join(random.Random(seed).choices(phrases, k=12)) for seed in range(300))
+    proposed = materialize(candidates(corpus(spark, docs)))
+    weights, rows = fit_span_classifier(proposed).weights, proposed.where("kind is not null").collect()
+
+    def overlap(one, others) -> bool:
+        return any(one.start < other.end and other.start < one.end for other in others)
+
+    def is_likely(row) -> bool:
+        features = row.asDict() | {"constant": 1, f"is_{row.kind}": 1}
+        return sum(weight * features.get(name, 0) for name, weight in weights.items()) >= 0
+
+    expected = {}
+    for doc in docs:
+        own = [row for row in rows if row.key.doc_id == doc.doc_id]
+        own.sort(key=lambda row: (row.start, -row.end, row.kind))
+        patterns = [(finder.kind, finder.pattern.replace(r"\w", "A-Za-z0-9_")) for finder in FINDERS]
+        matches = [(kind, *one.span()) for kind, pattern in patterns for one in regex.finditer(pattern, doc.text)]
+        assert sorted((row.kind, row.start, row.end) for row in own) == sorted(matches)
+        certain = [row for row in own if row.certain]
+        likely = [row for row in own if is_likely(row) and not overlap(row, certain)]
+        kept = certain + [row for place, row in enumerate(likely) if not overlap(row, likely[:place])]
+        expected[doc.doc_id] = sorted((KINDS.index(row.kind), row.start, row.end) for row in kept)
+
+    found = find_personal_data(corpus(spark, docs)).collect()
+    assert {row.doc_id: [(KINDS.index(one.kind), one.start, one.end) for one in row.spans] for row in found} == expected
+    assert {span[0] for spans in expected.values() for span in spans} == set(range(len(KINDS)))
+
+
 def test_votes_add_spans_and_redaction_replaces_them(spark):
     redacted = {
         "🙂 Write to ann@example.org or call 555-867-5309.": "🙂 Write to [email] or call [phone].",
