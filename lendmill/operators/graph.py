@@ -15,7 +15,7 @@ import itertools
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lendmill.operators.relational import union_all
+from lendmill.operators.relational import BROADCAST_ROW_LIMIT, union_all
 from lendmill.workspace import materialize, materialize_and_test
 
 NODE = ["graph", "node"]
@@ -170,9 +170,12 @@ def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
         )
     )
 
+    few_graphs = nodes.select("graph").distinct().count() <= BROADCAST_ROW_LIMIT
+
     def scores(received: DataFrame) -> DataFrame:
         spread = received.groupBy("graph").agg(F.expr("(1 - sum(received)) / count(*) as spread"))
-        return received.join(spread, "graph").selectExpr("graph", "id", "received + spread as score")
+        joined = received.join(F.broadcast(spread) if few_graphs else spread, "graph")
+        return joined.selectExpr("graph", "id", "received + spread as score")
 
     nothing = nodes.selectExpr("graph", "id", "0D as received")
     received = nothing
