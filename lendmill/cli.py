@@ -17,6 +17,7 @@ from lendmill.audits.published import table_checks
 from lendmill.catalog import BATCH_JOBS, STREAM_JOBS
 from lendmill.operators.relational import union_all
 from lendmill.plans.backfill import BACKFILL_CUTOFF, backfill, publish_deliveries, refresh
+from lendmill.plans.ledger_updates import ledger_state, update_ledger
 from lendmill.plans.log_store import log_table, merge_deliveries
 from lendmill.plans.market_totals import MarketTotals
 from lendmill.plans.monthly_backfill import backfill_ledger_by_month, ledger_progress
@@ -90,8 +91,9 @@ def _parser() -> argparse.ArgumentParser:
     command("files", _files, warehouse)
     command("list", _list)
 
-    update = command("update-markets", _update_markets, build)
-    update.add_argument("--totals", required=True, help="folder of the stored totals per market and day")
+    update = command("update", _update, build)
+    update.add_argument("--state", required=True, help="folder for what each run leaves to the next")
+    update.add_argument("--markets-only", action="store_true", help="leave the ledger as it is")
     update.add_argument(
         "--until", required=True, type=_moment, help="time before which all deliveries have landed (default zone: UTC)"
     )
@@ -186,10 +188,14 @@ def _refresh(arguments: argparse.Namespace) -> None:
     refresh(*_build_inputs(arguments), **_rebuild_options(arguments))
 
 
-def _update_markets(arguments: argparse.Namespace) -> None:
-    """Make both market tables equal to a full build, reading only the logs and calls delivered since the last time."""
+def _update(arguments: argparse.Namespace) -> None:
+    """Bring the market tables and the ledger up to date from what was delivered since the last time, however late."""
     sources, warehouse, settings = _build_inputs(arguments)
-    publish_deliveries(sources, warehouse, settings, MarketTotals(sources.spark, arguments.totals), arguments.until)
+    totals = MarketTotals(sources.spark, f"{arguments.state}/market_totals")
+    publish_deliveries(sources, warehouse, settings, totals, arguments.until)
+    if not arguments.markets_only:
+        state = ledger_state(sources.spark, f"{arguments.state}/ledger_days")
+        print(f"Rebuilt {len(update_ledger(sources, warehouse, settings, state, arguments.until))} ledger days")
 
 
 def _repair(arguments: argparse.Namespace) -> None:

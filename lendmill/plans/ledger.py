@@ -52,6 +52,18 @@ SCHEMA = columns(
     emode_label=TEXT,
 )
 
+# What the ledger takes from each day of the market table.
+MARKET_COLUMNS = [
+    "vtoken_address",
+    "vtoken",
+    "pool",
+    "underlying_token",
+    "underlying_token_address",
+    "underlying_token_decimals",
+    "exchange_rate",
+    "price",
+]
+
 
 def lending_actions(lending_events: DataFrame) -> DataFrame:
     """A ledger row for each event that moves a positive amount. ``amount_vtoken`` stays in raw units."""
@@ -95,17 +107,8 @@ def with_block_date(actions: DataFrame) -> DataFrame:
 
 def attach_market_day(actions: DataFrame, info: DataFrame) -> DataFrame:
     """Add the market's attributes and daily price. The lookup is by address and day, whatever the chain."""
-    market_days = broadcast_if_small(info).selectExpr(
-        "day as evt_block_date",
-        "vtoken_address",
-        "vtoken",
-        "pool",
-        "underlying_token",
-        "underlying_token_address",
-        "underlying_token_decimals",
-        "exchange_rate",
-        "price as daily_price",
-    )
+    market_days = broadcast_if_small(info).select("day", *MARKET_COLUMNS)
+    market_days = market_days.withColumnsRenamed({"day": "evt_block_date", "price": "daily_price"})
     return actions.join(market_days, ["evt_block_date", "vtoken_address"], "left")
 
 

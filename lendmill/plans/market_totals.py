@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from datetime import datetime, timedelta, timezone
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,15 +19,13 @@ from lendmill.operators.relational import union_all
 from lendmill.plans.market_info import PUBLISHED_MARKET, with_published_keys
 from lendmill.plans.market_stats import daily_accrual_totals, daily_net_supply
 from lendmill.plans.parameters import daily_rate_totals
-from lendmill.sinks.keyed_table import KeyedTable
+from lendmill.sinks.delivery_state import DeliveryState
 from lendmill.sources.logs import MARKET
 from lendmill.sources.schemas import DATE, INT, LONG, RAW, TEXT, columns
-from lendmill.sources.tables import Sources
+from lendmill.sources.tables import Deliveries, Sources
 
 MARKET_DAY = [*MARKET, "day"]
 
-_EPOCH, _TICK = datetime(1970, 1, 1, tzinfo=timezone.utc), timedelta(microseconds=1)
-
 
 @dataclass(frozen=True)
 class DailyTotals:
@@ -61,19 +59,10 @@ SCHEMA = columns(
 
 
 class MarketTotals:
-    """The totals stored in ``folder``, with each market-day's ``source_rows`` and the ``last_run`` that brought one.
-
-    A run is stored as one batch, numbered by the moment up to which it took deliveries. The totals and the record of
-    what they include thus change together or not at all, and a run that fails can simply be started again.
-    """
+    """The totals stored in ``folder``, with each market-day's ``source_rows`` and the ``last_run`` with one."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self._table = KeyedTable(spark, folder, SCHEMA, MARKET_DAY)
-
-    def delivered_until(self) -> datetime | None:
-        """The moment before which all deliveries are included, unless no run has finished yet."""
-        last = self._table.last_batch()
-        return None if last < 0 else _EPOCH + last * _TICK
+        self.state = DeliveryState(spark, folder, SCHEMA, MARKET_DAY)
 
     def add_deliveries(self, sources: Sources, until: datetime) -> None:
         """Add the rows ingested since the last run and before ``until``, which must lie safely in the past.
@@ -81,34 +70,30 @@ class MarketTotals:
         The sources may still hold earlier deliveries; the scans skip them. A run that reaches no further than an
         earlier one adds nothing.
         """
-        since = self.delivered_until()
-        if since is not None and until <= since:
+        if self.state.reaches(until):
             return
-        sources.check(DAILY_TOTALS)
-        arrival = F.col("ingested_at")
-        is_new = arrival < until if since is None else (arrival >= since) & (arrival < until)
-        parts = []
+        new, parts = Deliveries(sources, self.state.delivered_until(), until), []
+        new.check(DAILY_TOTALS)
         for name, totals in DAILY_TOTALS.items():
-            rows = sources[name].where(is_new)
-            counted = rows.groupBy(*MARKET, totals.day().alias("day")).agg(F.expr("count(*) as source_rows"))
-            parts += [totals.reduce(rows), counted]
+            counted = new[name].groupBy(*MARKET, totals.day().alias("day")).agg(F.expr("count(*) as source_rows"))
+            parts += [totals.reduce(new[name]), counted]
 
-        run = self._table.batch_count() + 1
-        both = union_all([self._table.read(), union_all(parts).withColumn("last_run", F.lit(run))])
+        run = self.state.batch_count() + 1
+        both = union_all([self.state.read(), union_all(parts).withColumn("last_run", F.lit(run))])
         merged = both.groupBy(*MARKET_DAY).agg(
             F.max("last_run").alias("last_run"),
             *(F.sum(name).alias(name) for name in _COUNTS),
             *(wide.merged_total(name).alias(name) for name in _SUMS),
         )
-        self._table.upsert((until - _EPOCH) // _TICK, merged.where(F.col("last_run") == run))
+        self.state.finish_run(until, merged.where(F.col("last_run") == run))
 
     def of(self, source: str) -> DataFrame:
         """The totals of one source, as reducing all its deliveries so far would give them."""
         totals = DAILY_TOTALS[source]
-        return self._table.read().select(*MARKET_DAY, *totals.counts, *totals.sums).dropna(subset=totals.counts[0])
+        return self.state.read().select(*MARKET_DAY, *totals.counts, *totals.sums).dropna(subset=totals.counts[0])
 
     def with_delivery_counts(self, table: DataFrame) -> DataFrame:
         """Add ``source_rows`` and ``last_run`` to a market table. A day without any row has 0 and null."""
-        counts = with_published_keys(self._table.read())
+        counts = with_published_keys(self.state.read())
         joined = table.join(counts, [*PUBLISHED_MARKET, "day"], "left")
         return joined.selectExpr(*table.columns, "zeroifnull(source_rows) as source_rows", "last_run")

@@ -2,46 +2,54 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lendmill.functions.time import midnight
+from lendmill.functions.time import midnight, utc_day
+from lendmill.sinks.day_table import is_among
 from lendmill.sources.tables import PARTITION_DAY
 
 
 @dataclass(frozen=True)
 class Period:
-    """The days from ``since`` until before ``until``. A side that is ``None`` is open."""
+    """The days from ``since`` until before ``until``, or ``only`` some of them. A side that is ``None`` is open."""
 
     since: date | None = None
     until: date | None = None
+    only: frozenset[date | None] | None = None
+
+    @classmethod
+    def of(cls, days: Collection[date | None]) -> Period:
+        """Just these days, which need not be adjacent and may include the null day."""
+        return cls(since=None if None in days else min(days, default=None), only=frozenset(days))
 
     def days_of(self, rows: DataFrame, column: str) -> DataFrame:
         """The rows whose date lies in the period. The null day counts as earlier than any other."""
-        return self._within(rows, column, F.lit)
+        return rows if self == ALL_HISTORY else rows.where(self._holds(F.col(column), F.lit, F.col(column)))
 
     def moments_of(self, rows: DataFrame, column: str) -> DataFrame:
         """The rows whose timestamp lies in the period. Of a ``dated`` source, no other day's partition is opened.
 
-        Spark cannot know that a partition's date is that of the timestamp, so the bounds are stated for both.
+        Spark cannot know that a partition's date is that of the timestamp, so the period is stated for both.
         """
-        if PARTITION_DAY in rows.columns:
-            day = F.col(PARTITION_DAY)
-            if self.since is not None:
-                rows = rows.where(day.isNull() | (day >= self.since))
-            if self.until is not None:
-                rows = rows.where(day.isNull() | (day < self.until))
-        return self._within(rows.drop(PARTITION_DAY), column, midnight)
-
-    def _within(self, rows: DataFrame, column: str, bound) -> DataFrame:
+        if self != ALL_HISTORY:
+            rows = rows.where(self._holds(F.col(column), midnight, utc_day(column)))
+            if PARTITION_DAY in rows.columns:
+                day = F.col(PARTITION_DAY)
+                rows = rows.where(day.isNull() | self._holds(day, F.lit, day))
+        return rows.drop(PARTITION_DAY)
+
+    def _holds(self, time: Column, bound: Callable[[date], Column], day: Column) -> Column:
+        holds = F.lit(True) if self.only is None else is_among(day, self.only)
         if self.since is not None:
-            rows = rows.where(F.col(column) >= bound(self.since))
+            holds &= time >= bound(self.since)
         if self.until is not None:
-            rows = rows.where((F.col(column) < bound(self.until)) | (F.isnull(column) & F.lit(self.since is None)))
-        return rows
+            holds &= (time < bound(self.until)) | (time.isNull() & F.lit(self.since is None))
+        return holds
 
 
 ALL_HISTORY = Period()

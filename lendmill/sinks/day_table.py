@@ -38,9 +38,9 @@ def rebalance_days(rows: DataFrame, day_column: str, *further_keys: str) -> Data
     return rows.hint("rebalance", _DAY_PARTITIONS, day_column, *further_keys)
 
 
-def is_among(day_column: str, days: Collection[date | None]) -> Column:
+def is_among(day: str | Column, days: Collection[date | None]) -> Column:
     """Whether a row belongs to one of ``days``, which may include the null day."""
-    day = F.col(day_column)
+    day = F.col(day) if isinstance(day, str) else day
     listed = day.isNotNull() & day.isin([one for one in days if one is not None])
     return listed | day.isNull() if None in days else listed
 

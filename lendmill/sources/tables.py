@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Iterable, Mapping
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lendmill.files import StoragePath
@@ -98,6 +100,20 @@ class SourceCatalog(Sources):
         return table.select(*declared.names)
 
 
+class Deliveries(Sources):
+    """Of other sources, the rows ingested from ``since`` until before ``until``. Tables that do not tell stay whole."""
+
+    def __init__(self, whole: Sources, since: datetime | None, until: datetime) -> None:
+        super().__init__(whole.spark)
+        self.whole, self.since, self.until = whole, since, until
+
+    def open(self, name: str) -> DataFrame:
+        rows, arrival = self.whole.dated(name), F.col("ingested_at")
+        if "ingested_at" not in rows.columns:
+            return rows
+        return (rows if self.since is None else rows.where(arrival >= self.since)).where(arrival < self.until)
+
+
 def read_source(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read one checked table of a source folder."""
     return SourceFolder(spark, folder)[name]

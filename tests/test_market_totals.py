@@ -48,7 +48,7 @@ def test_late_rows_restate_all_later_days_once_even_if_their_run_fails(spark, so
         stats = totals.with_delivery_counts(warehouse.read(MARKET_STATS))
         return values(stats, "day", "token_supply", "token_borrows", "reserve_revenue_acum", "source_rows", "last_run")
 
-    assert totals.delivered_until() is None
+    assert totals.state.delivered_until() is None
     assert published_until(at(20)) == [
         (day(1), 100, None, 0, 2, 1),
         (day(2), 100, 30, 2, 4, 1),
@@ -58,7 +58,7 @@ def test_late_rows_restate_all_later_days_once_even_if_their_run_fails(spark, so
         broken.setattr(PublishedTable, "write", Mock(side_effect=OSError("The disk is full")))
         published_until(at(21))
     totals.add_deliveries(sources, at(20, 18))
-    assert totals.delivered_until() == at(21)
+    assert totals.state.delivered_until() == at(21)
     assert published_until(at(21)) == [
         (day(1), 300, None, 0, 4, 2),
         (day(2), 300, 50, 4, 5, 2),
