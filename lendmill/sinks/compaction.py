@@ -23,6 +23,9 @@ SMALL_FILE_SHARE = 1 / 16
 
 def compact(table: DayTable, since: date | None = None, file_rows: int = FILE_ROWS) -> list[date | None]:
     """Rewrite the fragmented days from ``since`` on in place, and return them. Other days' files stay untouched."""
+    files = table.read().inputFiles()
+    if len({file.rpartition("/")[0] for file in files}) == len(files):
+        return []
     loads = _day_loads(table, file_rows)
     if since is not None:
         loads = loads.where(F.col("day") >= since)
