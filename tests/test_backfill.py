@@ -132,7 +132,7 @@ def test_named_tables_are_public_and_reports_read_them_without_rebuilding(spark,
         for name, job in BATCH_JOBS.items()
         if "warehouse" in inspect.signature(job).parameters
     }
-    assert len(reports) == 14
+    assert len(reports) == 16
     assert values(reports["account_daily_portfolio"].where("user = '0xbob'"), "day", "supply_usd") == [(day(3), 80)]
 
 
