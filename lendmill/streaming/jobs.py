@@ -87,9 +87,18 @@ def token_balances(
 
 
 def minute_valuation(
-    lending_events: DataFrame, prices_minute: DataFrame, markets: DataFrame, folder: str, settings: Settings = DEFAULTS
+    lending_events: DataFrame,
+    prices_minute: DataFrame,
+    markets: DataFrame,
+    folder: str,
+    settings: Settings = DEFAULTS,
+    lanes: int = 8,
 ) -> StreamJob:
-    """Value each lending action with every quote of its minute, whichever of the two arrives first."""
+    """Value each lending action with every quote of its minute, whichever of the two arrives first.
+
+    The actions of a token and minute are dealt into ``lanes``, each of which keeps the quotes. That is part of the
+    saved state, so another number of lanes needs a new folder.
+    """
     shown = ["chain", "evt_tx_hash", "evt_index", "evt_name", "evt_block_time"]
     actions = (
         normalize_actions(lending_events)
@@ -100,14 +109,16 @@ def minute_valuation(
             "token",
             minute_start("evt_block_time").alias("price_time"),
             scale_fixed_point("amount", "decimals").alias("amount_token"),
+            F.expr(f"int(pmod(xxhash64(evt_tx_hash, evt_index), {lanes})) as lane"),
         )
     )
     quotes = (
         mask_price_spikes(quotes_of_markets(prices_minute, markets), settings.spike)
         .where("price is not null")
         .selectExpr("blockchain as chain", "contract_address as token", "price_time", "price")
+        .withColumn("lane", F.expr(f"explode(sequence(0, {lanes - 1}))"))
     )
-    matches = fold_copies(actions).join(quotes, ["chain", "token", "price_time"])
+    matches = fold_copies(actions).join(quotes, ["chain", "token", "price_time", "lane"])
     valued = matches.selectExpr(*shown, "price", "amount_token * price as amount_usd", "copies")
     return appending(unfold_copies(valued), folder)
 
