@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from lendmill.functions.time import days_through
 from lendmill.operators.relational import BROADCAST_ROW_LIMIT, union_all
 from lendmill.operators.skew import Lanes, salted_join
-from lendmill.workspace import materialize
+from lendmill.workspace import materialize, materialize_and_measure
 
 # In an interval join, the axis of a key with more intervals than this is cut into cells.
 BUSY_KEY_INTERVALS = 32
@@ -103,25 +103,33 @@ def interval_join(
     """
     keys = list(keys)
     intervals = intervals.dropna(subset=[*keys, start]).where(f"{end} is null or {end} > {start}")
-    grids = materialize(quantile_cuts(intervals, keys, start, busy_from))
-    all_cuts, most_cuts = grids.selectExpr("zeroifnull(sum(size(_cuts)))", "zeroifnull(max(size(_cuts)))").first()
+    covers = f"{start} <= {at} and ({end} is null or {at} < {end})"
+    sizes = F.expr("sum(size(_cuts))"), F.expr("max(size(_cuts))")
+    grids, (all_cuts, most_cuts) = materialize_and_measure(quantile_cuts(intervals, keys, start, busy_from), *sizes)
+    if not all_cuts:
+        return _left_join(points, intervals, keys, covers).drop(start, end)
 
-    def with_cells(rows: DataFrame, **positions: str) -> DataFrame:
-        """Count the key's cuts up to each position, by a binary search that stays within generated code."""
+    def with_cuts(rows: DataFrame) -> DataFrame:
         if all_cuts <= BROADCAST_ROW_LIMIT:
-            rows = rows.join(F.broadcast(grids), keys, "left")
-        else:
-            rows = salted_join(rows, grids, keys, "left")
-        rows = rows.withColumns(dict.fromkeys(positions, F.lit(0)))
-        for step in (1 << bit for bit in reversed(range(most_cuts.bit_length()))):
-            further = f"{{0}} + if(get(_cuts, {{0}} + {step - 1}) <= {{1}}, {step}, 0)"
-            rows = rows.withColumns({cell: F.expr(further.format(cell, one)) for cell, one in positions.items()})
-        return rows.drop("_cuts")
-
-    bounded = with_cells(intervals, _cell=start, _last=f"coalesce({end}, try_element_at(_cuts, -1))")
-    by_cell = materialize(bounded.withColumn("_cell", F.expr("explode(sequence(_cell, _last))")).drop("_last"))
-    covers = f"{start} <= {at} and ({end} is null or {at} < {end})"
-    return _left_join(with_cells(points, _cell=at), by_cell, [*keys, "_cell"], covers).drop("_cell", start, end)
+            return rows.join(F.broadcast(grids), keys, "left")
+        return salted_join(rows, grids, keys, "left")
+
+    points = _with_cell(with_cuts(points), "_cell", at, most_cuts).drop("_cuts")
+    by_cell = (
+        with_cuts(intervals)
+        .transform(_with_cell, "_first", start, most_cuts)
+        .transform(_with_cell, "_last", f"coalesce({end}, try_element_at(_cuts, -1))", most_cuts)
+        .selectExpr(*intervals.columns, "explode(sequence(_first, _last)) as _cell")
+    )
+    return _left_join(points, materialize(by_cell), [*keys, "_cell"], covers).drop("_cell", start, end)
+
+
+def _with_cell(rows: DataFrame, cell: str, position: str, most_cuts: int) -> DataFrame:
+    """Count the ``_cuts`` up to a position, by a binary search that is unrolled to stay within generated code."""
+    rows = rows.withColumn(cell, F.lit(0))
+    for step in (2**bit for bit in reversed(range(most_cuts.bit_length()))):
+        rows = rows.withColumn(cell, F.expr(f"{cell} + if(get(_cuts, {cell} + {step - 1}) <= {position}, {step}, 0)"))
+    return rows
 
 
 def quantile_cuts(intervals: DataFrame, keys: Sequence[str], start: str, busy_from: int) -> DataFrame:

@@ -52,10 +52,19 @@ def materialize(rows: DataFrame, replaces: DataFrame | None = None) -> DataFrame
     return scan
 
 
+def materialize_and_measure(
+    rows: DataFrame, *aggregates: Column, replaces: DataFrame | None = None
+) -> tuple[DataFrame, list]:
+    """Materialize ``rows`` and take ``aggregates`` of them in the same pass. Of no rows, any of these may be null."""
+    observation = Observation()
+    named = {f"measure_{number}": aggregate for number, aggregate in enumerate(aggregates)}
+    stored = materialize(rows.observe(observation, *(one.alias(name) for name, one in named.items())), replaces)
+    return stored, [observation.get.get(name) for name in named]
+
+
 def materialize_and_test(
     rows: DataFrame, condition: Column, replaces: DataFrame | None = None
 ) -> tuple[DataFrame, bool]:
     """Materialize ``rows`` and tell, from the same pass, whether any of them meets ``condition``."""
-    observation = Observation()
-    stored = materialize(rows.observe(observation, F.count_if(condition).alias("matches")), replaces)
-    return stored, bool(observation.get.get("matches"))
+    stored, (matches,) = materialize_and_measure(rows, F.count_if(condition), replaces=replaces)
+    return stored, bool(matches)
