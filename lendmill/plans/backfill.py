@@ -66,7 +66,7 @@ def publish_periods(
     keep_replaced: bool = False,
     totals: MarketTotals | None = None,
 ) -> None:
-    """Build a period of each named table, in dependency order.
+    """Build a period of each named table, in dependency order. Any other table that they read must be stored.
 
     Each day that the new rows have is replaced whole, so running again doubles nothing. All sources are checked before
     anything is written. If a table fails, those that read it are skipped, the rest are still built, and
@@ -85,7 +85,7 @@ def publish_periods(
         table.mark_built()
         compact(table, period.since)
 
-    built: set[str] = set()
+    built = TABLES.keys() - periods.keys()
     failed: dict[str, BaseException] = {}
     while ready := [name for name in waiting if built.issuperset(TABLES[name].depends_on)]:
         for name, outcome in side_by_side(sources.spark, publish, ready).items():
