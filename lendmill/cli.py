@@ -21,6 +21,7 @@ from lendmill.plans.ledger_updates import ledger_state, update_ledger
 from lendmill.plans.log_store import log_table, merge_deliveries
 from lendmill.plans.market_totals import MarketTotals
 from lendmill.plans.monthly_backfill import backfill_ledger_by_month, ledger_progress
+from lendmill.plans.position_updates import PositionState, update_positions
 from lendmill.plans.repair import repair
 from lendmill.plans.tables import LEDGER, TABLES, NamedWarehouse, Warehouse
 from lendmill.session import STREAMING_OPTIONS, build_session
@@ -93,7 +94,7 @@ def _parser() -> argparse.ArgumentParser:
 
     update = command("update", _update, build)
     update.add_argument("--state", required=True, help="folder for what each run leaves to the next")
-    update.add_argument("--markets-only", action="store_true", help="leave the ledger as it is")
+    update.add_argument("--markets-only", action="store_true", help="leave the ledger and the positions as they are")
     update.add_argument(
         "--until", required=True, type=_moment, help="time before which all deliveries have landed (default zone: UTC)"
     )
@@ -189,13 +190,15 @@ def _refresh(arguments: argparse.Namespace) -> None:
 
 
 def _update(arguments: argparse.Namespace) -> None:
-    """Bring the market tables and the ledger up to date from what was delivered since the last time, however late."""
+    """Bring the four tables up to date from what was delivered since the last time, however late."""
     sources, warehouse, settings = _build_inputs(arguments)
     totals = MarketTotals(sources.spark, f"{arguments.state}/market_totals")
     publish_deliveries(sources, warehouse, settings, totals, arguments.until)
     if not arguments.markets_only:
         state = ledger_state(sources.spark, f"{arguments.state}/ledger_days")
         print(f"Rebuilt {len(update_ledger(sources, warehouse, settings, state, arguments.until))} ledger days")
+        held = PositionState(sources.spark, f"{arguments.state}/positions")
+        print(f"Rebuilt {len(update_positions(sources, warehouse, settings, held, arguments.until))} position days")
 
 
 def _repair(arguments: argparse.Namespace) -> None:

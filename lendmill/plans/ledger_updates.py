@@ -8,9 +8,10 @@ older changes to these two need a repair.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendmill.operators.relational import union_all
@@ -32,9 +33,14 @@ def ledger_state(spark: SparkSession, folder: str) -> DeliveryState:
     return DeliveryState(spark, folder, SCHEMA, ["evt_block_date"])
 
 
+def row_digest(names: Sequence[str]) -> Column:
+    """A hash of these columns and of which are null, in a type in which any number of them sum exactly."""
+    return F.xxhash64(*names, *map(F.isnull, names)).cast(RAW)
+
+
 def market_digests(info: DataFrame) -> DataFrame:
     """Per day, a ``market_digest`` of all that the ledger takes from the market table, in whatever order."""
-    row_hash = F.xxhash64(*MARKET_COLUMNS, *map(F.isnull, MARKET_COLUMNS)).cast(RAW)
+    row_hash = row_digest(MARKET_COLUMNS)
     return info.groupBy(F.col("day").alias("evt_block_date")).agg(F.sum(row_hash).alias("market_digest"))
 
 

@@ -19,6 +19,7 @@ from lendmill.sources.tables import read_source
 
 # Flows, debts and fees are looked up without the chain, so one address on two chains shares them.
 HOLDING = ["user", "vtoken_address"]
+LOAN = ["chain", "vtoken_address", "user"]
 POSITION_ATTRIBUTES = ["blockchain", "vtoken_address", "vtoken", "underlying_token", "underlying_token_address", "pool"]
 
 DAILY_SUMS = [f"daily_{action}" for action in LENDING_ACTIONS]
@@ -45,11 +46,12 @@ _UNPRICED_DAY = "double(null) as exchange_rate, double(null) as price, double(nu
 _UNPRICED_WEEK = f"array({', '.join(f'struct({weekday} as weekday, {_UNPRICED_DAY})' for weekday in range(7))})"
 
 
-def ledger_facts(ledger: DataFrame) -> DataFrame:
+def ledger_facts(ledger: DataFrame, markets_by_day: bool = False) -> DataFrame:
     """All that positions need of the ledger, from one pass over it. Each row of a holding tells one of three things.
 
     It has the ``amount`` of an ``action`` on a ``day``, or a distinct ``lending_tx`` of that day, or the first day in a
     named ``market``. An action on an unpriced day names no market. The amounts do not depend on the order of the rows.
+    With ``markets_by_day`` every day in a market is told, so that the facts of a day depend on no other day.
     """
     is_lending = f"action in {LENDING_ACTIONS}"
     named = "struct(chain as blockchain, vtoken, underlying_token, underlying_token_address, pool)"
@@ -62,8 +64,9 @@ def ledger_facts(ledger: DataFrame) -> DataFrame:
         f"if({is_lending}, tx_hash, null) as lending_tx",
         f"if(vtoken is not null and pool is not null, {named}, null) as market",
     )
-    facts = [[*HOLDING, "evt_block_date", "action"], [*HOLDING, "evt_block_date", "lending_tx"], [*HOLDING, "market"]]
-    grouped = actions.groupingSets(facts, *HOLDING, "evt_block_date", "action", "lending_tx", "market")
+    daily = [*HOLDING, "evt_block_date"]
+    facts = [[*daily, "action"], [*daily, "lending_tx"], [*(daily if markets_by_day else HOLDING), "market"]]
+    grouped = actions.groupingSets(facts, *daily, "action", "lending_tx", "market")
     return grouped.agg(F.expr("min(day) as day"), steady_sum("amount").alias("amount"))
 
 
@@ -98,24 +101,37 @@ def position_flows(ledger: DataFrame) -> DataFrame:
     return running_position_totals(daily_action_pivot(ledger_facts(ledger).where("market is null")).drop("market"))
 
 
+def last_debt_reports(lending_events: DataFrame) -> DataFrame:
+    """Each loan's last ``report`` of each ``day``. Over several deliveries, the greatest of theirs is the last."""
+    reports = debt_reports(lending_events).withColumnsRenamed({"contract_address": "vtoken_address", "account": "user"})
+    return reports.groupBy(*LOAN, "day").agg(F.max("report").alias("report"))
+
+
+def debt_intervals(last_reports: DataFrame) -> DataFrame:
+    """The ``borrow_balance_raw`` that each day's last report states, until the next."""
+    debts = last_reports.selectExpr(*LOAN, "day", "double(report.accountborrows) as borrow_balance_raw")
+    return validity_intervals(debts, LOAN)
+
+
 def end_of_day_debt(lending_events: DataFrame) -> DataFrame:
     """The debt that a borrower's last event of each day reports, as intervals. It accrues no interest meanwhile."""
-    reports = debt_reports(lending_events).withColumnsRenamed({"contract_address": "vtoken_address", "account": "user"})
-    loan = ["chain", "vtoken_address", "user"]
-    last_debt = F.expr("double(max(report).accountborrows) as borrow_balance_raw")
-    return validity_intervals(reports.groupBy(*loan, "day").agg(last_debt), loan)
+    return debt_intervals(last_debt_reports(lending_events))
 
 
 def position_spells(ledger: DataFrame, lending_events: DataFrame) -> DataFrame:
-    """Each position's spells from its first day on, with its totals, its debt, and the flows of ``flow_day``.
+    """Each position's spells from its first day on, with its totals, its debt, and the flows of ``flow_day``."""
+    return spells_of(daily_action_pivot(ledger_facts(ledger)), end_of_day_debt(lending_events))
+
+
+def spells_of(days: DataFrame, debts: DataFrame) -> DataFrame:
+    """The spells that the ``daily_action_pivot`` of the whole ledger and all ``debt_intervals`` make.
 
     The days are partitioned by user and market once. Positions, totals and debts are all found in that arrangement.
     """
-    days = daily_action_pivot(ledger_facts(ledger))
     flows = days.withColumn("entered", F.collect_list("market").over(by_day(HOLDING))).where("market is null")
     spells = validity_intervals(running_position_totals(flows), HOLDING)
     positions = spells.selectExpr("*", "day as flow_day", "inline(entered)").drop("market", "entered")
-    return overlay(positions, end_of_day_debt(lending_events).drop("chain"), HOLDING)
+    return overlay(positions, debts.drop("chain"), HOLDING)
 
 
 def market_weeks(info: DataFrame) -> DataFrame:

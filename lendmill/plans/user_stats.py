@@ -134,6 +134,7 @@ def labelled_spells(spells: DataFrame, sources: Sources, settings: Settings, sin
         .transform(account_labels, sources["account_events"], sources["account_intervals"], settings.home_chain)
         .transform(fees_in_force, sources["fees_paid"])
         .withColumn("repeats", F.expr("coalesce(label_copies, 1) * coalesce(fee_copies, 1)"))
+        .drop("label_copies", "fee_copies")
     )
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+from collections import defaultdict
 from collections.abc import Collection
 from datetime import date
 
@@ -72,6 +74,17 @@ class DayTable:
             self._scan = self.spark.read.schema(self.schema).parquet(self.path.uri).to(self.schema)
         return self._scan
 
+    def day_versions(self) -> dict[date | None, str]:
+        """For each stored day, a text that changes whenever the day is written. No file is opened for it.
+
+        It is a digest of the names of the day's files, which Spark makes unique to each write.
+        """
+        digests = defaultdict(hashlib.sha256)
+        for file in sorted(self.at(self.path.uri).read().inputFiles()) if self.path.exists() else ():
+            *_, folder, name = file.split("/")
+            digests[folder.partition("=")[2]].update(name.encode())
+        return {None if day == _NULL_DAY else date.fromisoformat(day): one.hexdigest() for day, one in digests.items()}
+
     def day_sizes(self) -> DataFrame:
         """The ``row_count``, ``files`` and ``bytes`` of each stored ``day``. No column is read for it."""
         file_size = "if(_metadata.row_index = 0, _metadata.file_size, null) as file_size"
