@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import hashlib
 import itertools
+import math
 import string
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,6 +19,9 @@ from lendmill.files import StoragePath
 from lendmill.llm.corpus import whole_text
 from lendmill.workspace import materialize
 
+# So many entries make a file of about 128 MB.
+DIGESTS_PER_BUCKET = 3_000_000
+
 
 def text_digest() -> Column:
     """The SHA-256 of the text with A to Z lower-cased, as 32 bytes. A null text counts as empty."""
@@ -28,8 +32,8 @@ class DigestIndex:
     """The ``digest`` of every text seen so far, with the ``keep_id`` of the document that stands for it.
 
     The index lives in ``folder`` and needs no metastore: any later session can open it there. Its number of
-    ``buckets`` is fixed when it is first written, by default at the session's number of shuffle partitions.
-    Give it one writer at a time.
+    ``buckets`` is fixed when it is first written, by default at the session's number of shuffle partitions; an
+    index that has outgrown them is ``compacted_into`` a new folder. Give it one writer at a time.
     """
 
     def __init__(self, spark: SparkSession, folder: str, buckets: int | None = None) -> None:
@@ -81,6 +85,17 @@ class DigestIndex:
             "doc_id", "keep_id", "group_size", "doc_id <=> keep_id as kept", "digest"
         )
 
+    def compacted_into(self, folder: str, digests_per_bucket: int = DIGESTS_PER_BUCKET) -> DigestIndex:
+        """A copy in ``folder`` with as many buckets as its size calls for, each one sorted file. This index stays.
+
+        Every append adds a file to each bucket, and a bucket of several files must be sorted for each merge. The copy
+        need not be, if ``spark.sql.legacy.bucketedTableScan.outputOrdering`` is on. A second attempt doubles nothing.
+        """
+        entries = self.entries()
+        copy = DigestIndex(self.spark, folder, max(math.ceil(entries.count() / digests_per_bucket), 1))
+        copy.unseen(entries).write.insertInto(copy.table)
+        return copy
+
     def _merged_with(self, digests: DataFrame, how: str) -> DataFrame:
         """Deal rows into the index's buckets and merge them with it there."""
         return digests.repartition(self.buckets, "digest").join(self.entries().hint("merge"), "digest", how)

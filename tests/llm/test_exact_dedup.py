@@ -51,6 +51,22 @@ def test_the_index_is_merged_in_place_and_without_python(spark, tmp_path, capsys
     assert plan.count("Exchange") == 1 and "Python" not in plan
 
 
+def test_a_compacted_copy_has_one_sorted_file_a_bucket_and_the_same_answers(spark, tmp_path, spark_options, plan):
+    index = DigestIndex(spark, f"{tmp_path}/grown", buckets=2)
+    assert index.compacted_into(f"{tmp_path}/empty").entries().isEmpty()
+    index.add(corpus(spark, [Doc(number, f"text {number}") for number in range(100)]), appends=3)
+    for _ in range(2):
+        copy = index.compacted_into(f"{tmp_path}/compact", digests_per_bucket=40)
+    assert (copy.buckets, len(copy.entries().inputFiles()), len(index.entries().inputFiles())) == (3, 3, 6)
+    assert bag(copy.entries()) == bag(index.entries())
+
+    spark_options({"spark.sql.legacy.bucketedTableScan.outputOrdering": "true"})
+    delivery = corpus(spark, [Doc(200, "TEXT 7"), Doc(201, "new")])
+    digests = delivery.select(text_digest().alias("digest"))
+    assert [plan(one.unseen(digests)).count("Sort [") for one in (index, copy)] == [2, 1]
+    assert values(copy.add(delivery), "doc_id", "keep_id") == [(200, 7), (201, 201)]
+
+
 def test_an_empty_delivery_has_no_answers(spark, tmp_path):
     assert DigestIndex(spark, str(tmp_path)).add(corpus(spark, []), appends=2).collect() == []
 
