@@ -24,7 +24,7 @@ from lendmill.operators.relational import union_all
 from lendmill.operators.skew import salted_join
 from lendmill.workspace import materialize, materialize_and_test
 
-LETTER_RUN = r"[A-Za-zÀ-ÿ]+"
+LETTER = "[A-Za-zÀ-ÿ]"
 
 
 @dataclass(frozen=True)
@@ -46,11 +46,13 @@ class VariantRules:
             raise ValueError(f"A setting is out of range: {self}")
 
 
-def word_occurrences(docs: DataFrame, pattern: str = LETTER_RUN) -> DataFrame:
+def word_occurrences(docs: DataFrame, letter: str = LETTER, least_letters: int = 1) -> DataFrame:
     """The ``doc_id`` and ``word`` of every run of letters in the whole texts, with only A to Z lower-cased.
 
-    A null or empty text has none. A repeated row, or one without an id, counts like any other.
+    A null or empty text has none. A repeated row, or one without an id, counts like any other. Where shorter words
+    take no part anyway, give their ``least_letters`` here, and the scan makes no rows of them.
     """
+    pattern = f"{letter}{{{least_letters},}}"
     runs = docs.select("doc_id", F.explode(F.regexp_extract_all(whole_text(), F.lit(pattern), 0)).alias("run"))
     letter_by_letter = F.translate("run", string.ascii_uppercase, string.ascii_lowercase)
     lowered = F.when(F.length("run") == F.octet_length("run"), F.lower("run")).otherwise(letter_by_letter)
@@ -64,8 +66,9 @@ def group_variants(occurrences: DataFrame, rules: VariantRules = VariantRules())
     in code point order. The root is where following forms ends, so the words of a group share it. Null words are passed
     over, other columns are ignored, and no words give no rows.
     """
-    counted = occurrences.where(F.length("word") >= rules.least_letters).groupBy("word").agg(F.count("*").alias("n"))
-    vocabulary = materialize(counted.where(F.col("n") >= rules.least_count))
+    # Spark would push a filter on the length below whatever makes the words, and so make each of them twice.
+    counted = occurrences.groupBy("word").agg(F.count_if(F.length("word") >= rules.least_letters).alias("n"))
+    vocabulary = materialize(counted.where(F.col("n") >= max(rules.least_count, 1)))
     nearby = (
         one_edit_pairs(vocabulary)
         .selectExpr("stack(2, word, other, other_n, other, word, n) as (word, near, near_n)")
@@ -100,7 +103,10 @@ def one_edit_pairs(vocabulary: DataFrame) -> DataFrame:
 
     ``vocabulary`` has each non-empty ``word`` once, with a count ``n``. Its partner is ``other``, with ``other_n``.
     """
-    edges = materialize(trie_edges(vocabulary).withColumn("depth", F.length("node")))
+    trie = materialize(trie_edges(vocabulary))
+    next_letters = F.expr("concat_ws('', collect_list(left(label, 1))) as next_letters")
+    onward = trie.groupBy(F.col("node").alias("child")).agg(next_letters)
+    edges = materialize(trie.join(onward, "child", "left").withColumn("depth", F.length("node")), replaces=trie)
     at_root = vocabulary.selectExpr("word", "n", "0 as position", "'' as node", "0 as edits", "bigint(null) as node_n")
     levels = [materialize(at_root)]
     while True:
@@ -123,7 +129,9 @@ def _with_parting_node(nodes: DataFrame) -> DataFrame:
 def _one_level_down(frontier: DataFrame, edges: DataFrame) -> DataFrame:
     """The states that one edge leads to, if they have more to read or have found a neighbour.
 
-    Only one end of a pair looks for the other: the longer word, or else the one that sorts later.
+    Only one end of a pair looks for the other: the longer word, or else the one that sorts later. A state that has
+    spent its edit, as most have, is joined just with the edge that starts with its next letter, and is not even stored
+    unless that letter is among the ``next_letters`` of the node that it has reached.
     """
 
     def reads_label(word_skip: int, label_skip: int) -> str:
@@ -140,11 +148,14 @@ def _one_level_down(frontier: DataFrame, edges: DataFrame) -> DataFrame:
             edits = 0 and {end} + 1 = length(word) and {reads_label(0, 0)}, {end} + 1, 1
         ) as (possible, position, edits)
     """
+    goes_on = f"position < length(word) and (edits = 0 or contains(next_letters, {own}))"
+    asking = frontier.selectExpr("*", f"if(edits = 0, '', {own}) as letter")
+    offering = edges.selectExpr("*", f"explode(array('', {offered})) as letter")
     return (
-        salted_join(frontier, edges, ["node"])
-        .selectExpr("word", "n", "child as node", "child_n as node_n", moves)
-        .where("possible and (position < length(word) or edits = 1 and node_n is not null)")
-        .drop("possible")
+        salted_join(asking, offering, ["node", "letter"])
+        .selectExpr("word", "n", "child as node", "child_n as node_n", "next_letters", moves)
+        .where(f"possible and ({goes_on} or position = length(word) and edits = 1 and node_n is not null)")
+        .drop("possible", "next_letters")
     )
 
 

@@ -50,6 +50,12 @@ def variants_by_plain_python(words: Iterable[str], rules: VariantRules = Variant
     )
 
 
+def test_the_scan_can_leave_out_short_runs_and_cuts_no_long_one(spark):
+    docs = [*ODD_DOCS, *numbered(["five5 fives Sixths,Sevenths×ÀÉÎÕÜÿ"])]
+    expected = Counter((doc.doc_id, run) for doc in docs for run in runs_of(doc.text) if len(run) >= 6)
+    assert bag(word_occurrences(corpus(spark, docs), least_letters=6)) == expected
+
+
 def test_the_trie_has_nodes_only_where_words_branch_or_end(spark):
     words = spark.createDataFrame([("tea", 1), ("team", 2), ("tent", 3), ("über", 4)], VOCABULARY)
     assert values(trie_edges(words), "node", "label", "child", "child_n") == [
