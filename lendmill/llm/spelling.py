@@ -8,6 +8,9 @@ edit, and stands where another word ends, has found a neighbour. No two words ar
 The trie has nodes only where words branch or end, and an edge carries all the letters between them. Nothing is lost by
 that: the one edit between two words can always be made where they first differ, which is a node. So the rounds follow
 the branchings on the deepest path, however long a word is.
+
+A crawl holds "aaaah" in a thousand lengths, which makes one path a thousand levels deep. States that are still under
+way after ``SINGLE_LEVELS`` rounds therefore take all their remaining levels together, and find the same neighbours.
 """
 
 from __future__ import annotations
@@ -26,6 +29,9 @@ from lendmill.workspace import materialize, materialize_and_test
 
 LETTER = "[A-Za-zÀ-ÿ]"
 
+# More levels than the words of a language branch into.
+SINGLE_LEVELS = 20
+
 
 @dataclass(frozen=True)
 class VariantRules:
@@ -98,24 +104,30 @@ def trie_edges(vocabulary: DataFrame) -> DataFrame:
     return _with_parting_node(nodes).selectExpr("node", "substr(child, length(node) + 1) as label", "child", "child_n")
 
 
-def one_edit_pairs(vocabulary: DataFrame) -> DataFrame:
+def one_edit_pairs(vocabulary: DataFrame, single_levels: int = SINGLE_LEVELS) -> DataFrame:
     """Each two words that differ by one inserted, deleted or replaced code point, once.
 
     ``vocabulary`` has each non-empty ``word`` once, with a count ``n``. Its partner is ``other``, with ``other_n``.
+    ``single_levels`` bounds the number of rounds, and changes no pair.
     """
+    if single_levels < 1:
+        raise ValueError("At least one level must be walked")
     trie = materialize(trie_edges(vocabulary))
     next_letters = F.expr("concat_ws('', collect_list(left(label, 1))) as next_letters")
     onward = trie.groupBy(F.col("node").alias("child")).agg(next_letters)
     edges = materialize(trie.join(onward, "child", "left").withColumn("depth", F.length("node")), replaces=trie)
     at_root = vocabulary.selectExpr("word", "n", "0 as position", "'' as node", "0 as edits", "bigint(null) as node_n")
-    levels = [materialize(at_root)]
+    levels, deeper = [materialize(at_root)], []
     while True:
         frontier = levels[-1].where("position < length(word)").drop("node_n")
         highest, deepest = frontier.selectExpr("min(length(node))", "max(length(node))").first()
         if highest is None:
             break
+        if len(levels) > single_levels:
+            deeper.append(_all_levels_down(frontier, edges, highest))
+            break
         levels.append(materialize(_one_level_down(frontier, edges.where(F.col("depth").between(highest, deepest)))))
-    arrived = union_all(levels).where("position = length(word)")
+    arrived = union_all([union_all(levels).where("position = length(word)"), *deeper])
     return arrived.selectExpr("word", "n", "node as other", "node_n as other_n")
 
 
@@ -159,6 +171,29 @@ def _one_level_down(frontier: DataFrame, edges: DataFrame) -> DataFrame:
     )
 
 
+def _all_levels_down(frontier: DataFrame, edges: DataFrame, highest: int) -> DataFrame:
+    """The neighbours, as ``node`` and ``node_n``, that states of at least ``highest`` letters' depth have yet to find.
+
+    Nodes are named by their prefix, so a state knows where reading on without an edit leads. One that has its edit left
+    is put at every fork on its word's path at once, and spends it there or on its last letter. After that, the rest of
+    its word names the one node at which it can end.
+    """
+    stem = f"left(child, {highest}) as stem"
+    forks = edges.where(f"length(next_letters) > 1 and length(child) >= {highest}")
+    fork_depths = forks.groupBy(F.expr(stem)).agg(F.expr("collect_set(length(child)) as depths"))
+    unspent = frontier.where("edits = 0").withColumn("stem", F.left("node", F.lit(highest)))
+    ahead = "explode(filter(depths, depth -> depth >= position and depth < length(word))) as position"
+    at_forks = salted_join(unspent, fork_depths, ["stem"]).selectExpr("word", "n", ahead, "edits")
+    at_forks = materialize(at_forks.withColumn("node", F.left("word", "position")))
+    turned = _one_level_down(at_forks, edges.where(f"depth >= {highest}"))
+
+    off_own_path = union_all([frontier, turned]).where("not startswith(word, node)")
+    read_on = off_own_path.selectExpr("word", "n", "concat(node, substr(word, position + 1)) as node")
+    cut_short = unspent.where("position < length(word) - 1").selectExpr("word", "n", "left(word, length(word) - 1)")
+    word_ends = edges.where("child_n is not null").selectExpr("child as node", "child_n as node_n")
+    return read_on.union(cut_short).join(word_ends, "node")
+
+
 def _roots(forms: DataFrame) -> DataFrame:
     """The ``root`` of each ``word`` that has a form. Counts rise along the way, so there are no cycles."""
     links, any_moved = forms.where("form is not null").selectExpr("word", "form as root"), True

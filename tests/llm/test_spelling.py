@@ -7,9 +7,11 @@ import random
 import re
 from collections import Counter, defaultdict
 from collections.abc import Iterable
+from unittest.mock import Mock
 
 import pytest
 
+from lendmill.llm import spelling
 from lendmill.llm.spelling import VariantRules, group_variants, one_edit_pairs, trie_edges, word_occurrences
 from tests.compare import values
 from tests.llm.corpora import ODD_DOCS, Doc, bag, corpus, numbered, sample_column
@@ -67,16 +69,30 @@ def test_the_trie_has_nodes_only_where_words_branch_or_end(spark):
     ]
 
 
-def test_the_walk_finds_each_pair_that_comparing_all_words_finds_once(spark, as_on_a_cluster):
+@pytest.mark.parametrize("single_levels", [1, 4, spelling.SINGLE_LEVELS])
+def test_the_walk_finds_each_pair_that_comparing_all_words_finds_once(spark, as_on_a_cluster, single_levels):
     draw = random.Random(1)
     words = {"".join(draw.choices("abé", k=draw.randint(1, 8))) for _ in range(900)}
-    found = one_edit_pairs(spark.createDataFrame([(word, len(word)) for word in words], VOCABULARY)).collect()
+    vocabulary = spark.createDataFrame([(word, len(word)) for word in words], VOCABULARY)
+    found = one_edit_pairs(vocabulary, single_levels).collect()
 
     expected = [pair for pair in itertools.combinations(sorted(words), 2) if are_one_edit_apart(*pair)]
     assert sorted(tuple(sorted([row.word, row.other])) for row in found) == expected
     assert all((row.n, row.other_n) == (len(row.word), len(row.other)) for row in found)
 
 
+def test_one_word_in_a_thousand_lengths_takes_a_bounded_number_of_rounds(spark, monkeypatch):
+    words = ["a" * length for length in range(1, 1_001)]
+    words += [f"{start}{'a' * length}{end}" for length in range(60) for start in ("", "w") for end in ("h", "rgh")]
+    words += ["a" * 700] * 5
+    rules, rounds = VariantRules(least_letters=1, least_count=1), Mock(wraps=spelling._one_level_down)
+    monkeypatch.setattr(spelling, "_one_level_down", rounds)
+
+    found = group_variants(spark.createDataFrame([(word,) for word in words], "word string"), rules)
+    assert bag(found) == variants_by_plain_python(words, rules)
+    assert rounds.call_count == spelling.SINGLE_LEVELS + 1
+
+
 def test_forms_ties_and_roots_by_hand(spark):
     counts = {"spelling": 625, "speling": 125, "spelin": 25, "spelün": 5, "spelan": 4, "speli": 900}
     counts |= {"matter": 25, "batter": 25, "latter": 5, "ÄPFELS": 24, "äpfels": 5}
