@@ -16,7 +16,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendmill.llm.arrays import lists, offsets_of, spans, structs
@@ -65,6 +65,17 @@ class PivotIndex:
         elsewhere = search(self._to_other_cells(queries.join(bars, "vec_id", "left")))
         return best(at_home.drop("rank").union(elsewhere)).select("query_id", "rank", "vec_id", "score")
 
+    def extended(self, vectors: DataFrame) -> PivotIndex:
+        """The index with these ``quantized`` vectors too. Only they are measured, and each replaces any of its id."""
+        added = materialize(_measured(vectors, self.pivots))
+        return PivotIndex(self.pivots, materialize(self.rows.join(added, "vec_id", "left_anti").unionByName(added)))
+
+    def save(self, folder: str) -> None:
+        """Write the index to a new folder, for ``load_pivot_index``. The pivots go last, so no half of one loads."""
+        self.rows.write.parquet(f"{folder}/rows")
+        pivots = pa.table({"place": np.arange(len(self.pivots)), "vector": self.pivots})
+        self.rows.sparkSession.createDataFrame(pivots).coalesce(1).write.parquet(f"{folder}/pivots")
+
     def _to_other_cells(self, queries: DataFrame) -> DataFrame:
         """Repeat each query for every other cell whose extent does not rule out the score ``to_beat``."""
         extents = (
@@ -107,6 +118,12 @@ def build_pivot_index(vectors: DataFrame, pivots: int = 32, sample_rows: int = 4
     return PivotIndex(picked, materialize(_measured(vectors, picked)))
 
 
+def load_pivot_index(spark: SparkSession, folder: str) -> PivotIndex:
+    """The index that was saved to ``folder``, by this application or an earlier one."""
+    pivots = spark.read.parquet(f"{folder}/pivots").toArrow().sort_by("place")
+    return PivotIndex(pivots["vector"].combine_chunks(), spark.read.parquet(f"{folder}/rows"))
+
+
 def score_ceilings(queries: pa.Table, table: np.ndarray, squared_lengths: np.ndarray) -> np.ndarray:
     """A bound on each query's score with each candidate, whose distances to the pivots are a column of ``table``."""
     (own,) = matrices(queries["distances"])

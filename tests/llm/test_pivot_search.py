@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from lendmill.llm import queries
-from lendmill.llm.pivot_search import build_pivot_index, score_ceilings, score_in_bound_order
+from lendmill.llm.pivot_search import build_pivot_index, load_pivot_index, score_ceilings, score_in_bound_order
 from lendmill.llm.vectors import exact_factors, matrices, quantized
 from tests.compare import assert_same_rows
 from tests.llm.corpora import bag, twin_rows
@@ -42,6 +42,15 @@ def test_a_query_with_few_candidates_gets_them_all_and_one_with_none_gets_no_row
     assert top_k(spark, [Embedding(0, [1.0])], 5) == top_k(spark, [], 5) == Counter()
 
 
+@pytest.mark.parametrize("at_first", [0, 120])
+def test_a_saved_index_takes_new_and_changed_vectors(spark, tmp_path, at_first):
+    earlier, later = coarse_embeddings(1, at_first, 6), coarse_embeddings(2, 200, 6)[100:] + ODD_EMBEDDINGS
+    build_pivot_index(quantized(embedding_table(spark, earlier)), pivots=6).save(tmp_path / "index")
+    index = load_pivot_index(spark, tmp_path / "index").extended(quantized(embedding_table(spark, later)))
+    found = index.top_k(index.rows.where("vec_id % 5 = 0"), 3)
+    assert bag(found) == top_k_by_brute_force(earlier[:100] + later, 3)
+
+
 def test_ceilings_hold_and_rule_out_most_candidates_that_lie_on_a_plain_surface(spark):
     draw = np.random.default_rng(0)
     points = draw.normal(size=(3_000, 3)) @ draw.normal(size=(3, 32))
