@@ -57,14 +57,15 @@ def _parser() -> argparse.ArgumentParser:
     origin.add_argument("--source", help="folder of the source tables")
     origin.add_argument("--database", help="catalog database of the source tables")
     build.add_argument("--parts", type=_json_file, help="JSON file of the catalog tables that sources are stacked from")
-    build.add_argument(
-        "--partitioned",
-        nargs=2,
-        action="append",
-        default=[],
-        metavar=("TABLE", "COLUMN"),
-        help="a source table and the column that partitions it by the date of its events; may be repeated",
-    )
+    for option, moment in (("--partitioned", "its events"), ("--by-arrival", "ingested_at")):
+        build.add_argument(
+            option,
+            nargs=2,
+            action="append",
+            default=[],
+            metavar=("TABLE", "COLUMN"),
+            help=f"a source table and the column that partitions it by the date of {moment}; may be repeated",
+        )
 
     rebuild = argparse.ArgumentParser(add_help=False, parents=[build])
     rebuild.add_argument("--tables", nargs="+", choices=TABLES, default=list(TABLES), help="default: all four")
@@ -152,10 +153,11 @@ def _build_inputs(arguments: argparse.Namespace) -> tuple[Sources, Warehouse, Se
     if not (arguments.source or arguments.database or arguments.parts):
         raise SystemExit("Name the sources with --source, --database or --parts")
     spark, sources = build_session(), None
+    layouts = dict(arguments.partitioned), dict(arguments.by_arrival)
     if arguments.source:
-        sources = SourceFolder(spark, arguments.source, dict(arguments.partitioned))
+        sources = SourceFolder(spark, arguments.source, *layouts)
     elif arguments.database:
-        sources = SourceCatalog(spark, arguments.database, dict(arguments.partitioned))
+        sources = SourceCatalog(spark, arguments.database, *layouts)
     if arguments.parts:
         sources = StackedSources.from_document(spark, arguments.parts, rest=sources)
     return sources, _warehouse(arguments), _settings(arguments)

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendmill.operators.relational import union_all
+from lendmill.plans.arrival_index import ArrivalIndex
 from lendmill.plans.backfill import refresh_cutoff
 from lendmill.plans.ledger import MARKET_COLUMNS, union_ledger, with_block_date
 from lendmill.plans.period import Period
@@ -74,8 +75,9 @@ def update_ledger(
     stale = materialize(stale_days(new, warehouse.read(MARKET_INFO), state.read(), settings))
     days = sorted(row.evt_block_date for row in stale.collect())
 
+    needed = ArrivalIndex(sources.spark, (state.path / "arrivals").uri).holding(sources, days, until)
     table = warehouse.tables[LEDGER]
-    TABLES[LEDGER].write(Build(Deliveries(sources, None, until), warehouse.read, settings, Period.of(days)), table)
+    TABLES[LEDGER].write(Build(needed, warehouse.read, settings, Period.of(days)), table)
     table.mark_built()
     state.finish_run(until, stale.withColumn("last_run", F.lit(state.batch_count() + 1)))
     return days

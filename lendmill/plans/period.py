@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from lendmill.functions.time import midnight, utc_day
 from lendmill.sinks.day_table import is_among
-from lendmill.sources.tables import PARTITION_DAY
+from lendmill.sources.tables import ARRIVAL_DAY, PARTITION_DAY
 
 
 @dataclass(frozen=True)
@@ -41,7 +41,7 @@ class Period:
             if PARTITION_DAY in rows.columns:
                 day = F.col(PARTITION_DAY)
                 rows = rows.where(day.isNull() | self._holds(day, F.lit, day))
-        return rows.drop(PARTITION_DAY)
+        return rows.drop(PARTITION_DAY, ARRIVAL_DAY)
 
     def _holds(self, time: Column, bound: Callable[[date], Column], day: Column) -> Column:
         holds = F.lit(True) if self.only is None else is_among(day, self.only)

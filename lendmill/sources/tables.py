@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Iterable, Mapping
-from datetime import datetime
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,14 +17,22 @@ from lendmill.sources.schemas import DATE, SOURCE_SCHEMAS, TEXT, SchemaError, ch
 # The UTC date of a row's event or price time as its partition states it; null for a row that is in no such partition.
 PARTITION_DAY = "partition_day"
 
+# The same for the UTC date of its ``ingested_at``.
+ARRIVAL_DAY = "arrival_day"
 
-def partition_day(name: str, table: DataFrame, column: str) -> Column:
-    """A table's partition column, of dates or of ISO text, as ``PARTITION_DAY``."""
+
+def partition_days(name: str, table: DataFrame, by_event: str | None, by_arrival: str | None) -> list[Column]:
+    """Whichever partition columns a table has, of dates or of ISO text, as ``PARTITION_DAY`` and ``ARRIVAL_DAY``."""
+    named = {PARTITION_DAY: by_event, ARRIVAL_DAY: by_arrival}
+    return [_as_date(name, table, column).alias(day) for day, column in named.items() if column]
+
+
+def _as_date(name: str, table: DataFrame, column: str) -> Column:
     found = {field.name.lower(): field.dataType for field in table.schema}.get(column.lower())
     if found not in (DATE, TEXT):
         problem = "is missing" if found is None else f"is {found.simpleString()}, not date"
         raise SchemaError(f"{name}: the partition column {column} {problem}")
-    return table[column].cast(DATE).alias(PARTITION_DAY)
+    return table[column].cast(DATE)
 
 
 class Sources(ABC):
@@ -35,17 +43,17 @@ class Sources(ABC):
         self._opened: dict[str, DataFrame] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self.dated(name).drop(PARTITION_DAY)
+        return self.dated(name).drop(PARTITION_DAY, ARRIVAL_DAY)
 
     def dated(self, name: str) -> DataFrame:
-        """A table together with its ``PARTITION_DAY``, if it has one, by which a ``Period`` skips whole partitions."""
+        """A table with any ``PARTITION_DAY`` and ``ARRIVAL_DAY`` that it has, by which whole partitions are skipped."""
         if name not in self._opened:
             self._opened[name] = self.open(name)
         return self._opened[name]
 
     @abstractmethod
     def open(self, name: str) -> DataFrame:
-        """Return the declared columns of a table and its ``PARTITION_DAY`` if any, or raise ``SchemaError``."""
+        """Return the declared columns of a table and its partition days if any, or raise ``SchemaError``."""
 
     def check(self, names: Iterable[str]) -> None:
         """Open all the named tables, and report the faults of all of them in one ``SchemaError``."""
@@ -62,56 +70,78 @@ class Sources(ABC):
 class SourceFolder(Sources):
     """Tables stored as ``<folder>/<name>.parquet``, each a file or a folder of files.
 
-    ``partition_columns`` names, by table, a column that partitions it by the UTC date of its event or price time.
+    ``partition_columns`` names, by table, a column that partitions it by the UTC date of its event or price time, and
+    ``arrival_columns`` one that does so by that of ``ingested_at``. A table may have both.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, partition_columns: Mapping[str, str] | None = None) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        partition_columns: Mapping[str, str] | None = None,
+        arrival_columns: Mapping[str, str] | None = None,
+    ) -> None:
         super().__init__(spark)
         self.folder = str(folder).rstrip("/")
         self.partition_columns = partition_columns or {}
+        self.arrival_columns = arrival_columns or {}
 
     def open(self, name: str) -> DataFrame:
         path, declared = f"{self.folder}/{name}.parquet", SOURCE_SCHEMAS[name]
-        column = self.partition_columns.get(name)
+        layout = self.partition_columns.get(name), self.arrival_columns.get(name)
         # Spark learns a schema from one file. It should be of the newest day, which every run reads anyway.
-        days = StoragePath(self.spark, path).glob(f"{column}=[0-9]*") if column else []
+        days = [day for by in filter(None, layout) for day in StoragePath(self.spark, path).glob(f"{by}=[0-9]*")]
         found = self.spark.read.load(days[-1].uri, "parquet", basePath=path) if days else self.spark.read.parquet(path)
         check_schema(name, found.schema, declared)
-        if column is None:
+        if not any(layout):
             return self.spark.read.schema(declared).parquet(path)
         further = [field for field in found.schema if field.name.lower() not in declared.names]
         table = self.spark.read.schema(StructType([*declared, *further])).parquet(path)
-        return table.select(*declared.names, partition_day(name, table, column))
+        return table.select(*declared.names, *partition_days(name, table, *layout))
 
 
 class SourceCatalog(Sources):
-    """Tables or views registered as ``<database>.<name>``, with ``partition_columns`` as for a ``SourceFolder``."""
-
-    def __init__(self, spark: SparkSession, database: str, partition_columns: Mapping[str, str] | None = None) -> None:
+    """Tables or views registered as ``<database>.<name>``, with partition columns as for a ``SourceFolder``."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        database: str,
+        partition_columns: Mapping[str, str] | None = None,
+        arrival_columns: Mapping[str, str] | None = None,
+    ) -> None:
         super().__init__(spark)
         self.database = database
         self.partition_columns = partition_columns or {}
+        self.arrival_columns = arrival_columns or {}
 
     def open(self, name: str) -> DataFrame:
         table, declared = self.spark.table(f"{self.database}.{name}"), SOURCE_SCHEMAS[name]
         check_schema(name, table.schema, declared)
-        if column := self.partition_columns.get(name):
-            return table.select(*declared.names, partition_day(name, table, column))
-        return table.select(*declared.names)
+        layout = self.partition_columns.get(name), self.arrival_columns.get(name)
+        return table.select(*declared.names, *partition_days(name, table, *layout))
 
 
 class Deliveries(Sources):
-    """Of other sources, the rows ingested from ``since`` until before ``until``. Tables that do not tell stay whole."""
+    """Of other sources, the rows ingested from ``since`` until before ``until``. Tables that do not tell stay whole.
+
+    Of a table that is partitioned by arrival, no other day's files are opened.
+    """
 
     def __init__(self, whole: Sources, since: datetime | None, until: datetime) -> None:
         super().__init__(whole.spark)
         self.whole, self.since, self.until = whole, since, until
 
     def open(self, name: str) -> DataFrame:
-        rows, arrival = self.whole.dated(name), F.col("ingested_at")
+        rows, arrival, day = self.whole.dated(name), F.col("ingested_at"), F.col(ARRIVAL_DAY)
         if "ingested_at" not in rows.columns:
             return rows
-        return (rows if self.since is None else rows.where(arrival >= self.since)).where(arrival < self.until)
+        last_moment = self.until.astimezone(timezone.utc) - timedelta(microseconds=1)
+        rows, in_time = rows.where(arrival < self.until), day <= last_moment.date()
+        if self.since is not None:
+            rows = rows.where(arrival >= self.since)
+            in_time &= day >= self.since.astimezone(timezone.utc).date()
+        return rows.where(day.isNull() | in_time) if ARRIVAL_DAY in rows.columns else rows
 
 
 def read_source(spark: SparkSession, folder: str, name: str) -> DataFrame:
