@@ -40,11 +40,20 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str | Co
 
 def possibly_among(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
     """All rows whose key is in ``wanted``, and a few others. A Bloom filter picks them without shuffling ``rows``."""
+    return _join_filter(rows, wanted, keys, "left_semi")
+
+
+def certainly_not_among(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Just the rows that ``possibly_among`` leaves out."""
+    return _join_filter(rows, wanted, keys, "left_anti")
+
+
+def _join_filter(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     ticket = f"xxhash64({', '.join(keys)})"
     word = f"({ticket} & {FILTER_WORDS - 1})"
     bits = " | ".join(f"shiftleft(1L, int(shiftright({ticket}, {shift}) & 63))" for shift in (32, 40, 48))
     words = wanted.groupBy(F.expr(f"{word} as _word")).agg(F.expr(f"bit_or({bits}) as _bits"))
-    return rows.join(F.broadcast(words), F.expr(f"{word} = _word and (({bits}) & ~_bits) = 0"), "left_semi")
+    return rows.join(F.broadcast(words), F.expr(f"{word} = _word and (({bits}) & ~_bits) = 0"), how)
 
 
 def fold_copies(rows: DataFrame) -> DataFrame:
