@@ -96,6 +96,9 @@ def _parser() -> argparse.ArgumentParser:
     update = command("update", _update, build)
     update.add_argument("--state", required=True, help="folder for what each run leaves to the next")
     update.add_argument("--markets-only", action="store_true", help="leave the ledger and the positions as they are")
+    update.add_argument(
+        "--quotes-since", type=date.fromisoformat, help="first day whose minute quotes may have changed (default: any)"
+    )
     update.add_argument(
         "--until", required=True, type=_moment, help="time before which all deliveries have landed (default zone: UTC)"
     )
@@ -198,7 +201,8 @@ def _update(arguments: argparse.Namespace) -> None:
     publish_deliveries(sources, warehouse, settings, totals, arguments.until)
     if not arguments.markets_only:
         state = ledger_state(sources.spark, f"{arguments.state}/ledger_days")
-        print(f"Rebuilt {len(update_ledger(sources, warehouse, settings, state, arguments.until))} ledger days")
+        days = update_ledger(sources, warehouse, settings, state, arguments.until, arguments.quotes_since)
+        print(f"Rebuilt {len(days)} ledger days")
         held = PositionState(sources.spark, f"{arguments.state}/positions")
         print(f"Rebuilt {len(update_positions(sources, warehouse, settings, held, arguments.until))} position days")
 

@@ -124,6 +124,12 @@ def interval_join(
     return _left_join(points, materialize(by_cell), [*keys, "_cell"], covers).drop("_cell", start, end)
 
 
+def with_cell_among(rows: DataFrame, cell: str, position: str, cuts: Sequence[int]) -> DataFrame:
+    """Add as ``cell`` how many of some ascending ``cuts``, of which there is at least one, lie up to a position."""
+    listed = F.expr(f"array({', '.join(map(str, cuts))})")
+    return _with_cell(rows.withColumn("_cuts", listed), cell, position, len(cuts)).drop("_cuts")
+
+
 def _with_cell(rows: DataFrame, cell: str, position: str, most_cuts: int) -> DataFrame:
     """Count the ``_cuts`` up to a position, by a binary search that is unrolled to stay within generated code."""
     rows = rows.withColumn(cell, F.lit(0))

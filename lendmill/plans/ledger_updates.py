@@ -1,83 +1,122 @@
 """Keeping the ledger current by rebuilding just the days that new deliveries touch, however far back they lie.
 
-A ledger day depends on no other. It is stale if an action of that day has arrived since the last run, or if the market
-table now says something else about the day than when it was built. Only those days' source partitions are then read.
-Minute quotes and e-mode groups do not tell when they arrived, so the routine refresh's days are always rebuilt too;
-older changes to these two need a repair.
+A ledger day depends on no other. It is stale if an action of that day has arrived since the last run, if a market with
+transfers on that day has entered or left the registry, or if the market table, the minute quotes or the e-mode groups
+now say something else about the day than when it was built. Only those days' source partitions are then read. The
+routine refresh's days are always rebuilt too; older logs that were changed in place need a repair.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from datetime import date, datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendmill.operators.relational import union_all
 from lendmill.plans.arrival_index import ArrivalIndex
 from lendmill.plans.backfill import refresh_cutoff
-from lendmill.plans.ledger import MARKET_COLUMNS, union_ledger, with_block_date
+from lendmill.plans.feed_digests import emode_digests, market_digests, quote_digests
+from lendmill.plans.labels import emode_intervals
+from lendmill.plans.ledger import union_ledger, with_block_date
 from lendmill.plans.period import Period
 from lendmill.plans.tables import LEDGER, MARKET_INFO, TABLES, Build, Warehouse
 from lendmill.settings import Settings
 from lendmill.sinks.delivery_state import DeliveryState
-from lendmill.sources.schemas import DATE, INT, RAW, columns
+from lendmill.sinks.keyed_table import DELETED
+from lendmill.sources.logs import MARKET, exclude_markets, in_listed_markets, keyed_markets
+from lendmill.sources.schemas import DATE, INT, LONG, RAW, TEXT, columns
 from lendmill.sources.tables import Deliveries, Sources
-from lendmill.workspace import materialize
+from lendmill.workspace import materialize, materialize_and_test
 
-SCHEMA = columns(evt_block_date=DATE, market_digest=RAW, last_run=INT)
+DIGESTS = ["market_digest", "quote_digest", "emode_digest"]
+
+SCHEMA = columns(evt_block_date=DATE, first_block=LONG, last_block=LONG, **dict.fromkeys(DIGESTS, RAW), last_run=INT)
+LISTED = columns(**dict.fromkeys(MARKET, TEXT))
 
 
 def ledger_state(spark: SparkSession, folder: str) -> DeliveryState:
-    """For each ledger day, the ``last_run`` that rebuilt it and a digest of the market rows that it was built from."""
+    """For each ledger day, the ``last_run`` that rebuilt it, its blocks on the home chain, and its feeds' digests."""
     return DeliveryState(spark, folder, SCHEMA, ["evt_block_date"])
 
 
-def row_digest(names: Sequence[str]) -> Column:
-    """A hash of these columns and of which are null, in a type in which any number of them sum exactly."""
-    return F.xxhash64(*names, *map(F.isnull, names)).cast(RAW)
-
+def registry_changes(markets: DataFrame, listed_before: DataFrame, settings: Settings) -> DataFrame:
+    """The lending markets that have entered the registry, and as ``DELETED`` those that have left it."""
+    listed = keyed_markets(exclude_markets(markets, settings.non_markets))
+    both = listed.selectExpr(*MARKET, f"false as {DELETED}").union(listed_before.selectExpr(*MARKET, "true"))
+    sides = both.groupBy(*MARKET).agg(F.expr(f"every({DELETED}) as {DELETED}"), F.expr(f"any({DELETED}) as was_listed"))
+    return sides.where(f"{DELETED} or not was_listed").drop("was_listed")
 
-def market_digests(info: DataFrame) -> DataFrame:
-    """Per day, a ``market_digest`` of all that the ledger takes from the market table, in whatever order."""
-    row_hash = row_digest(MARKET_COLUMNS)
-    return info.groupBy(F.col("day").alias("evt_block_date")).agg(F.sum(row_hash).alias("market_digest"))
 
+def stale_days(
+    news: DataFrame,
+    sources: Sources,
+    info: DataFrame,
+    built: DataFrame,
+    settings: Settings,
+    quotes_since: date | None = None,
+) -> DataFrame:
+    """Each ``evt_block_date`` that must be rebuilt, with the blocks and digests that it will then have.
 
-def stale_days(new: Sources, info: DataFrame, built_from: DataFrame, settings: Settings) -> DataFrame:
-    """Each ``evt_block_date`` that must be rebuilt, with the ``market_digest`` that it will then have."""
-    actions = with_block_date(union_ledger(new["lending_events"], new["token_transfers"], new["markets"], settings))
+    ``news`` has the chain, time and block of every log that enters or leaves the ledger. A day before ``quotes_since``
+    that is rebuilt gets no ``quote_digest``, so the next run that looks at its quotes rebuilds it again.
+    """
+    block = F.when(F.col("chain") == settings.home_chain, F.col("evt_block_number"))
+    arrived = {"first_block": block, "last_block": block, "has_news": F.lit(True)}
     signs = [
-        actions.selectExpr("evt_block_date", "true as has_news"),
+        with_block_date(news).withColumns(arrived).select("evt_block_date", *arrived),
         market_digests(info),
-        built_from.selectExpr("evt_block_date", "market_digest as built_from"),
+        quote_digests(sources, settings, Period(since=quotes_since)),
+        built.select("evt_block_date", "first_block", "last_block", F.struct(*DIGESTS).alias("built")),
     ]
-    days = union_all(signs).where("evt_block_date is not null").groupBy("evt_block_date")
-    summed = days.agg(*(F.max(name).alias(name) for name in ("has_news", "market_digest", "built_from")))
+    largest = (F.max(name).alias(name) for name in ("last_block", "has_news", "market_digest", "quote_digest", "built"))
+    by_day = union_all(signs).where("evt_block_date is not null").groupBy("evt_block_date")
+    days = materialize(by_day.agg(F.min("first_block").alias("first_block"), *largest))
+
+    spans = days.where("first_block is not null").select("evt_block_date", F.struct("first_block", "last_block"))
+    emode = emode_digests(emode_intervals(sources["account_intervals"], settings.home_chain), dict(spans.collect()))
+    is_quoted = F.lit(True) if quotes_since is None else F.col("evt_block_date") >= quotes_since
+    compared = days.join(emode, "evt_block_date", "left").withColumn(
+        "quote_digest", F.when(is_quoted, F.zeroifnull("quote_digest"))
+    )
+    new_markets, new_quotes, new_groups = (F.expr(f"{name} is distinct from built.{name}") for name in DIGESTS)
     is_recent = F.col("evt_block_date") >= refresh_cutoff(settings)
-    stale = summed.where(F.expr("has_news or market_digest is distinct from built_from") | is_recent)
-    return stale.select("evt_block_date", "market_digest")
+    is_stale = F.col("has_news") | is_recent | new_markets | new_groups | (is_quoted & new_quotes)
+    return compared.where(is_stale).drop("has_news", "built")
 
 
 def update_ledger(
-    sources: Sources, warehouse: Warehouse, settings: Settings, state: DeliveryState, until: datetime
+    sources: Sources,
+    warehouse: Warehouse,
+    settings: Settings,
+    state: DeliveryState,
+    until: datetime,
+    quotes_since: date | None = None,
 ) -> list[date]:
     """Bring the ledger up to the deliveries before ``until`` and to the stored market table; return the days rebuilt.
 
-    The run is recorded only after its days are stored, so one that fails finds the same days again. A run that reaches
-    no further than an earlier one does nothing.
+    All minute quotes are scanned for changes, or only those from ``quotes_since`` on. Earlier transfers are scanned
+    only in a run in which the registry has changed. The run is recorded after its days are stored, so one that fails
+    finds the same days again. A run that reaches no further than an earlier one does nothing.
     """
     if state.reaches(until):
         return []
     sources.check(TABLES[LEDGER].sources)
-    new = Deliveries(sources, state.delivered_until(), until)
-    stale = materialize(stale_days(new, warehouse.read(MARKET_INFO), state.read(), settings))
+    since, listed = state.delivered_until(), DeliveryState(sources.spark, (state.path / "markets").uri, LISTED, MARKET)
+    new = Deliveries(sources, since, until)
+    news = [union_ledger(new["lending_events"], new["token_transfers"], new["markets"], settings)]
+    changes = registry_changes(sources["markets"], listed.read(), settings)
+    changes, any_changed = materialize_and_test(changes, F.lit(True))
+    if any_changed and since is not None:
+        earlier = in_listed_markets(Deliveries(sources, None, since)["token_transfers"], changes)
+        news.append(earlier.selectExpr("chain", "block_time as evt_block_time", "block_number as evt_block_number"))
+
+    info, table = warehouse.read(MARKET_INFO), warehouse.tables[LEDGER]
+    stale = materialize(stale_days(union_all(news), sources, info, state.read(), settings, quotes_since))
     days = sorted(row.evt_block_date for row in stale.collect())
-
     needed = ArrivalIndex(sources.spark, (state.path / "arrivals").uri).holding(sources, days, until)
-    table = warehouse.tables[LEDGER]
     TABLES[LEDGER].write(Build(needed, warehouse.read, settings, Period.of(days)), table)
     table.mark_built()
     state.finish_run(until, stale.withColumn("last_run", F.lit(state.batch_count() + 1)))
+    listed.finish_run(until, changes)
     return days

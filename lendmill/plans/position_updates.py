@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from lendmill.operators.relational import union_all
 from lendmill.operators.temporal import by_day, date_spine, non_empty, validity_intervals
-from lendmill.plans.ledger_updates import row_digest
+from lendmill.plans.feed_digests import row_digest
 from lendmill.plans.period import Period
 from lendmill.plans.positions import (
     DAILY_SUMS,
