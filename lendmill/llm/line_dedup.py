@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from lendmill.llm.arrays import begins_run, flat_bytes, lists, spans, structs
 from lendmill.llm.corpus import document_key, packed, whole_text
 from lendmill.llm.tasks import chunks, over_text
+from lendmill.operators.relational import certainly_not_among, possibly_among, union_all
 from lendmill.workspace import materialize
 
 HASH_BYTES = 16
@@ -64,6 +65,8 @@ def apply_bitmaps(docs: DataFrame, bitmaps: DataFrame) -> DataFrame:
     """Every row with only its kept lines as ``text``, and with ``n_lines`` (before) and ``n_dropped``.
 
     A null or empty text is one empty line, and comes out empty. Columns that already have these names are replaced.
+    Texts without a bitmap go straight from the scan to the result, save a few that a Bloom filter mistakes. Both
+    tables are read more than once for that, so they should be stored.
     """
     text = whole_text("row.text")
     kept_text = F.arrow_udf(_kept_texts, "string")(text, "keep_bitmap")
@@ -73,8 +76,10 @@ def apply_bitmaps(docs: DataFrame, bitmaps: DataFrame) -> DataFrame:
         .withField("n_lines", (F.regexp_count(text, F.lit("\n")) + 1).cast("long"))
         .withField("n_dropped", F.coalesce("n_dropped", F.lit(0)))
     )
-    joined = packed(docs).join(bitmaps, "key", "left").withColumn("kept_text", kept_text)
-    return joined.select(row.alias("row")).select("row.*")
+    touched = possibly_among(packed(docs), bitmaps, ["key.doc_id"]).join(bitmaps, "key", "left")
+    untouched = certainly_not_among(packed(docs), bitmaps, ["key.doc_id"])
+    both = union_all([touched.withColumn("kept_text", kept_text), untouched.withColumn("kept_text", text)])
+    return both.select(row.alias("row")).select("row.*")
 
 
 def drop_repeated_lines(docs: DataFrame, min_characters: int = 10) -> DataFrame:

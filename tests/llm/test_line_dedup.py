@@ -5,10 +5,11 @@ import math
 import random
 from collections import Counter
 
+import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from lendmill.llm import queries
+from lendmill.llm import line_dedup, queries
 from lendmill.llm.line_dedup import decode_bitmap, drop_repeated_lines, encode_bitmap, keep_bitmaps
 from tests.compare import assert_same_rows
 from tests.llm.corpora import LONG_TEXT, ODD_DOCS, Doc, bag, corpus, numbered, prose, twin_rows
@@ -45,6 +46,16 @@ def test_only_documents_that_lose_a_line_get_a_bitmap(spark):
     assert bag(keep_bitmaps(corpus(spark, docs)), "key.doc_id", "keep_bitmap") == {(101, bytes([1, 2])): 1}
 
 
+def test_texts_without_a_bitmap_do_not_pass_through_python_again(spark, monkeypatch):
+    def marked(texts: pa.Array, bitmaps: pa.Array) -> pa.Array:
+        return pa.repeat("passed through", len(texts))
+
+    monkeypatch.setattr(line_dedup, "_kept_texts", marked)
+    texts = ["a line that they share", "own\na line that they share", "a line of its own"]
+    kept = drop_repeated_lines(corpus(spark, numbered(texts)))
+    assert bag(kept, "text") == {(texts[0],): 1, ("passed through",): 1, (texts[2],): 1}
+
+
 @settings(max_examples=200)
 @given(st.sets(st.integers(0, 20) | st.integers(0, 20_000)))
 def test_bitmaps_round_trip(dropped):
