@@ -72,6 +72,23 @@ def plan(capsys, spark_options):
     return explained
 
 
+@pytest.fixture
+def plans_run(spark):
+    """The final physical plans of the statements that a function runs, as texts."""
+    store = spark._jsparkSession.sharedState().statusStore()
+
+    def statements() -> list:
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        return list(spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava(store.executionsList()))
+
+    def run(work) -> list[str]:
+        last = max((one.executionId() for one in statements()), default=-1)
+        work()
+        return [one.physicalPlanDescription() for one in statements() if one.executionId() > last]
+
+    return run
+
+
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
