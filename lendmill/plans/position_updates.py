@@ -27,7 +27,6 @@ from lendmill.plans.positions import (
     debt_intervals,
     last_debt_reports,
     ledger_facts,
-    priced_weeks,
     spells_of,
     write_out_copies,
 )
@@ -122,9 +121,9 @@ def day_digests(spells: DataFrame, info: DataFrame, run_date: date) -> DataFrame
 def position_days(spells: DataFrame, info: DataFrame, days: Collection[date], run_date: date) -> DataFrame:
     """The table's rows of just these days, arranged by day. No week without one of them is shuffled or expanded."""
     period = Period.of(days)
-    weeks = priced_weeks(open_spells(spells, period.since), period.days_of(info, "day"), run_date)
+    weeks = arrange_by_week(open_spells(spells, period.since), period.days_of(info, "day"), run_date)
     wanted = weeks.where(F.col("week").isin({(day - date(1970, 1, 1)).days // 7 for day in days}))
-    return period.days_of(write_out_copies(published_days(arrange_by_week(wanted), run_date)), "day")
+    return period.days_of(write_out_copies(published_days(wanted, run_date)), "day")
 
 
 def update_positions(
