@@ -6,6 +6,9 @@ many hops in an iteration, so long paths stay affordable.
 
 Figures per node are also written before they are joined to the edges. Spark splits the partition of a hub only if
 both sides of the join come straight from a shuffle, which an aggregate on the join's own key does not.
+
+The search for cycles joins by sorting and merging. Left to itself, Spark would pass every working table whose files are
+small through the driver, again in each iteration.
 """
 
 from __future__ import annotations
@@ -29,7 +32,8 @@ def both_ways(edges: DataFrame) -> DataFrame:
 def _at_both_ends(edges: DataFrame, nodes: DataFrame, value: str) -> DataFrame:
     """The edges with both ends among ``nodes``, with those nodes' ``value`` as ``at_src`` and ``at_dst``."""
     for end in ("src", "dst"):
-        edges = edges.join(nodes.selectExpr("graph", f"node as {end}", f"{value} as at_{end}"), ["graph", end])
+        at_end = nodes.selectExpr("graph", f"node as {end}", f"{value} as at_{end}")
+        edges = edges.join(at_end.hint("merge"), ["graph", end])
     return edges
 
 
@@ -38,7 +42,7 @@ def with_group_summary(members: DataFrame) -> DataFrame:
     group = ["graph", "component"]
     members = materialize(members)
     summaries = materialize(members.groupBy(*group).agg(F.expr("min(node) as smallest"), F.expr("count(*) as size")))
-    return members.join(summaries, group).drop("component")
+    return members.join(summaries.hint("merge"), group).drop("component")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -78,13 +82,27 @@ def strongly_connected_components(edges: DataFrame) -> DataFrame:
 
     By divide and conquer. Edges that cannot be on a cycle are trimmed, and each node learns its lowest ancestor and
     descendant. Where these are the same node, that names its component; and as no cycle mixes different pairs, only
-    the edges within a pair are left for the next draw.
+    the edges within a pair are left for the next draw. Nodes are numbered across all graphs first, which makes every
+    iteration's shuffles narrow.
     """
     edges = materialize(edges.select("graph", "src", "dst").distinct())
+    nodes = materialize(_passable(edges).withColumn("id", F.monotonically_increasing_id()))
+    numbered = _at_both_ends(edges, nodes, "id").selectExpr("0 as graph", "at_src as src", "at_dst as dst")
+    members = _split_into_components(materialize(numbered, replaces=edges)).selectExpr("node as id", "component")
+    return nodes.join(members.hint("merge"), "id").select(*NODE, "component")
+
+
+def _passable(edges: DataFrame) -> DataFrame:
+    """The nodes that an edge enters and an edge leaves."""
+    ends = both_ways(edges).groupBy(*NODE).agg(F.expr("min(outgoing) != max(outgoing) as passable"))
+    return ends.where("passable")
+
+
+def _split_into_components(edges: DataFrame) -> DataFrame:
+    """Draw until no edge of a working table is left undecided."""
     found = []
     for draw in itertools.count():
-        passable = both_ways(edges).groupBy(*NODE).agg(F.expr("min(outgoing) != max(outgoing) as passable"))
-        steps = materialize(both_ways(_at_both_ends(edges, materialize(passable.where("passable")), "passable")))
+        steps = materialize(both_ways(_at_both_ends(edges, materialize(_passable(edges)), "passable")))
         lowest = materialize(_lowest_reachable(steps, draw), replaces=steps)
         found.append(lowest.where("ancestor = descendant").selectExpr(*NODE, "ancestor as component"))
         rest = _at_both_ends(edges, lowest.where("ancestor != descendant"), "struct(ancestor, descendant)")
@@ -104,7 +122,8 @@ def _lowest_reachable(steps: DataFrame, draw: int) -> DataFrame:
     improved = True
     while improved:
         asked = steps.unionByName(known.selectExpr(*search, "lowest.node as neighbour"))
-        answers = asked.join(known.withColumnRenamed("node", "neighbour"), ["graph", "neighbour", "outgoing"])
+        told = known.withColumnRenamed("node", "neighbour")
+        answers = asked.join(told.hint("merge"), ["graph", "neighbour", "outgoing"])
         merged = (
             union_all([answers, known.selectExpr("*", "lowest as before")])
             .groupBy(*search)

@@ -86,6 +86,16 @@ def test_a_ring_may_be_longer_than_the_call_stack(peers):
     assert set(values(found, "ring_id", "ring_size")) == {("r0000", 3_000)}
 
 
+def test_the_search_for_rings_sends_no_table_through_the_driver(spark, spark_options, plans_run):
+    spark_options({"spark.sql.autoBroadcastJoinThreshold": "10m"})
+    steps = [("bnb", "a", "b"), ("bnb", "b", "a"), ("bnb", "b", "c"), ("base", "c", "b"), ("base", "b", "a")]
+    transfers = spark.createDataFrame(steps, ["chain", "src", "dst"]).selectExpr("struct(chain) market", "src", "dst")
+    found = []
+    plans = plans_run(lambda: found.extend(values(wallets.rings(transfers), "chain", "address", "ring_id")))
+    assert found == [("bnb", "a", "a"), ("bnb", "b", "a")]
+    assert plans and not any("BroadcastExchange" in plan for plan in plans)
+
+
 def test_a_long_trail_takes_few_iterations(spark, monkeypatch):
     iterations = Mock(wraps=graph.materialize_and_test)
     monkeypatch.setattr(graph, "materialize_and_test", iterations)
